@@ -243,13 +243,20 @@ def _pattern_sums(
 
     n_cells = layout.offsets[-1]
     slots = (block.inputs + layout.offsets[:-1, None] + group * n_cells).ravel()
-    is_filled = np.zeros(len(patterns) * n_cells, bool)
+    filled, places = _distinct(slots, len(patterns) * n_cells)
+    sums = np.bincount(places, np.tile(weights, len(block.inputs)))
+    return [("weights", (patterns[filled // n_cells] << CELL_BITS | filled % n_cells, sums))]
+
+
+def _distinct(slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots and each one's place among them, without a sort unless they are sparse."""
+    if n_slots > 32 * max(len(slots), MAX_SUMS):
+        return np.unique(slots, return_inverse=True)
+    is_filled, place = np.zeros(n_slots, bool), np.empty(n_slots, np.int32)
     is_filled[slots] = True
     filled = np.flatnonzero(is_filled)
-    place = np.empty(len(is_filled), np.int32)
     place[filled] = np.arange(len(filled))
-    sums = np.bincount(place.take(slots), np.tile(weights, len(block.inputs)))
-    return [("weights", (patterns[filled // n_cells] << CELL_BITS | filled % n_cells, sums))]
+    return filled, place.take(slots)
 
 
 def _merge_sums(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresift.operators.ordering import running
-from faresift.operators.scaling import numeric_values
+from faresift.operators.tallies import NUMBER, per_value
 
 MISSING = 0
 MAX_BINS = 8192
@@ -103,15 +103,9 @@ class Bins:
         cuts are exact, and exact quantile bins otherwise. A `nominal` one gets a bin for each of
         its MAX_BINS commonest codes; rarer codes share the last bin.
         """
-        numbers = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in features))
         is_nominal = F.col("feature").isin(*nominal)
-        values = (
-            numeric_values(numbers, features)
-            .where(F.isnotnull("value"))
-            .groupBy("feature", "value")
-            .agg(F.count("*").alias("n"))
-            .withColumn("rarity", F.when(is_nominal, -F.col("n")))
-        )
+        values = per_value(rows, features, NUMBER, F.count("*").alias("n"))
+        values = values.withColumn("rarity", F.when(is_nominal, -F.col("n")))
         quantile = F.expr(f"(2 * running_n - n) * {max_bins} div (2 * total_n)")
         own_bin = is_nominal | (F.col("group_size") <= max_bins)
         edges = (

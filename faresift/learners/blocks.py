@@ -17,6 +17,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from faresift.operators.dealing import Share, map_hands
+from faresift.runtime import hadoop_path
 
 # Partial results of at most this many bytes in all are collected rather than shuffled.
 COLLECT_BYTES = 128 << 20
@@ -55,6 +56,7 @@ class Blocks:
         self.n_partitions = blocks.getNumPartitions()
         self._blocks = blocks.persist(STORAGE)
         self._blocks.checkpoint()
+        self._checkpointed: list[RDD] = [self._blocks]
         self._retired: list[RDD] = []
         self._updates = 0
 
@@ -82,7 +84,7 @@ class Blocks:
 
     def __exit__(self, *_: object) -> None:
         self._retired.append(self._blocks)
-        self._release()
+        self._release(checkpoints_kept=0)
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Change every block. The work is done as part of the next pass."""
@@ -91,6 +93,7 @@ class Blocks:
         self._updates += 1
         if self._updates % CHECKPOINT_EVERY == 0:
             self._blocks.checkpoint()
+            self._checkpointed.append(self._blocks)
 
     def aggregate(
         self,
@@ -125,9 +128,14 @@ class Blocks:
         self._release()
         return results
 
-    def _release(self) -> None:
+    def _release(self, checkpoints_kept: int = 1) -> None:
+        """Free the cache and the checkpoints of the earlier states that this object made."""
         while self._retired:
             self._retired.pop().unpersist()
+        while len(self._checkpointed) > checkpoints_kept:
+            if location := self._checkpointed.pop(0).getCheckpointFile():
+                files, path = hadoop_path(self.context, location)
+                files.delete(path, True)
 
 
 def _merge_by_key(parts: RDD, merge: Callable[[list], Any]) -> RDD:

@@ -57,14 +57,9 @@ def exact_stumps(
 
 def _search(rows: DataFrame, features: Sequence[str], node: Column, weight: Column) -> list[Row]:
     """The best cut of each node; rows with a null node are left out."""
-    numbers = rows.select(
-        *(F.col(name).cast("double") for name in features),
-        "fraud",
-        node.alias("_node"),
-        weight.alias("_weight"),
-    ).where(F.isnotnull("_node"))
+    placed = rows.withColumns({"_node": node, "_weight": weight}).where(F.isnotnull("_node"))
     weights = cuts.class_weights(F.col("_weight"))
-    candidates = cuts.candidate_cuts(numbers, features, weights, ["_node"]).withColumns(
+    candidates = cuts.candidate_cuts(placed, features, weights, ["_node"]).withColumns(
         {
             "slot": F.array_position(F.lit(list(features)), F.col("feature")) - 1,
             "gain": cuts.impurity_decrease("gini"),

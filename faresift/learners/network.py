@@ -85,7 +85,7 @@ class Network(Settings):
         counts = (F.when(own, F.col("copies")).otherwise(0).alias(x) for x, own in pools.items())
         needed = rows.select("row_id", "fraud", *n_codes, *numeric, *counts)
         with Blocks.pack(needed, n_rows, list(pools), partial(_arrays, n_codes, numeric)) as blocks:
-            n_workers = max(blocks.n_partitions, math.ceil(n_rows / HAND_ROWS))
+            n_workers = max(1, blocks.n_partitions, math.ceil(n_rows / HAND_ROWS))
             n_legs = max(1, math.ceil(n_rows / (n_workers * self.batch_size * self.sync_steps)))
             shared = blocks.context.broadcast(parameters)
             while len(history) < self.epochs and not history.is_stalled(self.patience):
@@ -192,7 +192,8 @@ class EmbeddingNetwork(Network, Learner):
     code_limit: int = setting(50_000, whole(2))
 
     def fit(self, data: TrainingSet, progress: Folder) -> Fitted:
-        n_codes = {name: min(max(n, 1), self.code_limit) for name, n in data.n_codes.items()}
+        sizes = data.dictionary.sizes.items()
+        n_codes = {name: min(max(size.n_codes, 1), self.code_limit) for name, size in sizes}
         rows, n_rows, numeric = data.subset("train"), data.sizes["train"].total, data.spec.numeric
         shape, parameters, history = self.train(rows, n_rows, n_codes, numeric, progress)
         table = parameters["embeddings"][0].astype(float)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faresift.functions.labels import DECISION_THRESHOLD, class_counts
 from faresift.functions.values import number_array, ratio
-from faresift.operators.joins import salted_lookup
+from faresift.operators.joins import lookup
 from faresift.operators.metrics import CELLS, cell_counts, metric
 from faresift.operators.ordering import running
 from faresift.runtime import materialise
@@ -115,7 +115,7 @@ def tuned_thresholds(validation: DataFrame, test: DataFrame, by: Sequence[str])
         .agg(best.alias("best"))
         .select(*by, "best.threshold", "best.validation_f1")
     )
-    judged = salted_lookup(test, chosen, by, "row_id")
+    judged = lookup(test, chosen, by, "row_id")
     counts = judged.groupBy(*by).agg(*cell_counts(F.expr("int(score >= threshold)")))
     return (
         chosen.join(counts, list(by), "left")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faresift.functions.labels import entropy_mass, gini_mass
+from faresift.operators.joins import lookup
 from faresift.operators.ordering import running
-from faresift.operators.scaling import numeric_values
+from faresift.operators.tallies import NUMBER, TEXT, per_value
 
 TIE_TOLERANCE = 1e-12
 GAIN_TOLERANCE = 1e-9
@@ -27,15 +28,14 @@ def candidate_cuts(
 
     Each amount x is summed as `left_x`, `right_x` and `total_x`. Missing values go right.
     """
-    measured = rows.select(*by, *features, *(value.alias(x) for x, value in amounts.items()))
-    per_value = (
-        numeric_values(measured, features, keep=[*by, *amounts])
-        .groupBy(*by, "feature", "value")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumn("is_missing", F.isnull("value"))
-    )
+    totals = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    values = per_value(rows, features, NUMBER, *totals, by=by)
     ranked = running(
-        per_value, [*by, "feature"], ["is_missing", "value"], sums=list(amounts), following=["value"]
+        values.withColumn("is_missing", F.isnull("value")),
+        [*by, "feature"],
+        ["is_missing", "value"],
+        sums=list(amounts),
+        following=["value"],
     )
     # Between two neighbouring doubles the middle can round up, which would send both left.
     middle = "value / 2 + next_value / 2"
@@ -52,14 +52,11 @@ def candidate_cuts(
 def best_cuts(
     cuts: DataFrame, by: Sequence[str], precedence: Sequence[str], tolerance: float
 ) -> DataFrame:
-    """Per group, the first cut by `precedence` among those within `tolerance` of the top `gain`.
-
-    Each partition reduces to its own leaders by gain, so finding the top gain shuffles little.
-    """
+    """Per group, the first cut by `precedence` among those within `tolerance` of the top `gain`."""
     top = cuts.groupBy(*by).agg(F.max("gain").alias("top_gain"))
     rest = [name for name in cuts.columns if name not in by]
     return (
-        cuts.join(top, list(by))
+        lookup(cuts, top, by, "threshold")
         .where(F.col("gain") >= F.col("top_gain") - tolerance)
         .groupBy(*by)
         .agg(F.min_by(F.struct(*rest, "top_gain"), F.struct(*precedence)).alias("cut"))
@@ -131,10 +128,10 @@ def category_order(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     For two classes, the best of all splits into two sets is one of these (Breiman et al., 1984).
     """
+    totals = F.count("*").alias("n_tickets"), F.sum("fraud").alias("n_fraud")
     rates = (
-        rows.unpivot(["fraud"], list(features), "feature", "category")
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("n_tickets"), F.sum("fraud").alias("n_fraud"))
+        per_value(rows, features, TEXT, *totals)
+        .withColumnRenamed("value", "category")
         .selectExpr("*", "n_fraud / n_tickets AS fraud_rate", "category IS NULL AS is_null")
     )
     counts = ["n_tickets", "n_fraud"]

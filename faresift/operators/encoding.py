@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,26 +14,28 @@ from pyspark.sql import functions as F
 
 from faresift.operators.joins import salted_lookup
 from faresift.operators.ordering import running
+from faresift.operators.tallies import TEXT, per_value
 from faresift.runtime import materialise, small_frame
 
+ENTRIES = "feature string, code int, category string, n_tickets bigint"
 UNSEEN = -1
 MAX_EMBEDDING_WIDTH = 50
 
+CONSTANT_BYTES = 24 << 10
 BROADCAST_BYTES = 64 << 20
 ENTRY_OVERHEAD_BYTES = 64
 
 
 def category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """`n_tickets` per `feature` and `category`, null included, from one scan of all columns."""
-    values = rows.unpivot([], list(features), "feature", "category")
-    return values.groupBy("feature", "category").agg(F.count("*").alias("n_tickets"))
+    counts = per_value(rows, features, TEXT, F.count("*").alias("n_tickets"))
+    return counts.withColumnRenamed("value", "category")
 
 
 def dictionary_entries(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each column's values with their codes: from 0 in code point order, null last."""
     if not features:
-        schema = "feature string, code int, category string, n_tickets bigint"
-        return small_frame(rows.sparkSession, [], schema)
+        return small_frame(rows.sparkSession, [], ENTRIES)
     counts = category_counts(rows, features).withColumn("is_null", F.isnull("category"))
     ranked = running(counts, ["feature"], ["is_null", "category"])
     return ranked.selectExpr("feature", "int(position - 1) AS code", "category", "n_tickets")
@@ -68,26 +71,25 @@ class CategoryDictionary:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the categorical columns by their codes; an unknown value gets `UNSEEN`.
 
-        The smallest dictionaries share one broadcast as far as `broadcast_bytes` allows. Each of
-        the others is joined through a salted shuffle.
+        A tiny dictionary becomes a constant in the plan. Larger ones are broadcast, smallest first,
+        as far as `broadcast_bytes` allows, and the rest are joined through a salted shuffle.
         """
-        small = self._broadcast_features()
-        shared = self.entries.where(F.col("feature").isin(small)).select(
-            F.concat("feature", F.lit("="), "category"), "code"
-        )
-        encoded, codes = rows, {}
-        for slot, feature in enumerate(self.features):
-            code, key = f"_code_{slot}", f"_key_{slot}"
-            if feature in small:
-                matches = F.concat(F.lit(f"{feature}="), feature) == F.col(key)
-                encoded = encoded.join(F.broadcast(shared.toDF(key, code)), matches, "left")
+        encoded, codes, budget = rows, {}, self.broadcast_bytes
+        for feature, size in sorted(self.sizes.items(), key=lambda item: item[1].n_bytes):
+            budget -= size.n_bytes
+            code = f"_code_{len(codes)}"
+            if budget >= 0 and feature in self._constants:
+                found = self._constants[feature][F.col(feature)]
             else:
                 own = self.entries.where(F.col("feature") == feature).select("category", "code")
-                encoded = salted_lookup(encoded, own.toDF(feature, code), [feature], "row_id", rows)
-            null_code = self.sizes[feature].n_values
-            unmatched = F.when(F.isnull(feature), null_code).otherwise(UNSEEN)
-            codes[feature] = F.coalesce(code, unmatched).alias(feature)
-        return encoded.select(*(codes.get(name, name) for name in rows.columns))
+                own, found = own.toDF(feature, code), F.col(code)
+                if budget >= 0:
+                    encoded = encoded.join(F.broadcast(own), feature, "left")
+                else:
+                    encoded = salted_lookup(encoded, own, [feature], "row_id", rows)
+            unmatched = F.expr(f"if(`{feature}` IS NULL, {size.n_values}, {UNSEEN})")
+            codes[feature] = F.coalesce(found, unmatched)
+        return encoded.withColumns(codes).select(*rows.columns)
 
     def slots(self) -> DataFrame:
         """The slot that each value owns in a one-hot vector over all columns."""
@@ -98,10 +100,10 @@ class CategoryDictionary:
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Each row's sparse indicator vector. A value that owns no slot sets none."""
         slots = [
-            F.when(F.col(name).between(0, self.sizes[name].n_codes - 1), F.col(name) + first)
+            f"if(`{name}` BETWEEN 0 AND {self.sizes[name].n_codes - 1}, `{name}` + {first}, -1)"
             for name, first in self._first_slots().items()
         ]
-        hot = F.array_remove(F.array(*(slot.otherwise(UNSEEN) for slot in slots)), UNSEEN)
+        hot = F.array_remove(F.array(*map(F.expr, slots)), -1)
         n_slots = F.lit(sum(size.n_codes for size in self.sizes.values()))
         return self.encode(rows).select("row_id", n_slots.alias("n_slots"), hot.alias("hot_slots"))
 
@@ -109,15 +111,19 @@ class CategoryDictionary:
         counts = (size.n_codes for size in self.sizes.values())
         return dict(zip(self.features, accumulate(counts, initial=0)))
 
-    def _broadcast_features(self) -> list[str]:
-        by_size = sorted(self.features, key=lambda feature: self.sizes[feature].n_bytes)
-        totals = accumulate(self.sizes[feature].n_bytes for feature in by_size)
-        return [feature for feature, total in zip(by_size, totals) if total <= self.broadcast_bytes]
+    @cached_property
+    def _constants(self) -> dict[str, Column]:
+        """The tiny dictionaries as maps. A map is searched in order, so common values go first."""
+        tiny = {name: {} for name, size in self.sizes.items() if size.n_bytes <= CONSTANT_BYTES}
+        entries = self.entries.where(F.col("feature").isin(*tiny) & F.isnotnull("category"))
+        for entry in sorted(entries.collect(), key=lambda entry: -entry.n_tickets):
+            tiny[entry.feature][entry.category] = entry.code
+        return {x: F.from_json(F.lit(json.dumps(own)), "map<string,int>") for x, own in tiny.items()}
 
 
 def count_unseen(features: Sequence[str]) -> Column:
     """How many of an encoded row's values the dictionary did not know."""
-    return sum(((F.col(name) == UNSEEN).cast("int") for name in features), F.lit(0))
+    return F.expr(" + ".join(["0", *(f"int(`{name}` = {UNSEEN})" for name in features)]))
 
 
 def embedding_width(n_categories: int) -> int:

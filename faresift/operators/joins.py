@@ -1,4 +1,4 @@
-"""A lookup that stays balanced when one key holds much of the table."""
+"""Lookups that stay balanced when one key holds much of the table."""
 
 from __future__ import annotations
 
@@ -7,9 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faresift.runtime import materialise
+
+BROADCAST_ROWS = 100_000
 SALTS_PER_CORE = 4
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join a narrow `table` with one row per key: broadcast if it counts few, else salted."""
+    table = materialise(table)
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_lookup(rows, table, keys, spread_by)
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresift.runtime import materialise
 
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def running(
     rows: DataFrame,
@@ -34,50 +38,54 @@ def running(
     """
     # The range bounds are sampled, so both uses below must see one stored copy of the slices.
     sliced = materialise(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_rows", F.lit(1))
-    summed = {"_rows": ("position", "group_size")}
-    summed |= {name: (f"running_{name}", f"total_{name}") for name in sums}
-
-    inside = Window.partitionBy(*by, "_slice").orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_slice = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    across = Window.partitionBy("_group").orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole_group = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _slice")
+    )
+    keys, ordering = ", ".join([*by, "_slice"]), ", ".join(order)
+    inside = f"PARTITION BY {keys} ORDER BY {ordering}"
+    across = "PARTITION BY _group ORDER BY _slice"
 
-    per_slice, local, carried, combined = [], {}, {}, {}
-    for name, (partial, total) in summed.items():
-        amount = F.sum(name)
-        per_slice.append(amount.alias(name))
-        local |= {partial: amount.over(so_far), total: amount.over(whole_slice)}
-        carried |= {partial: amount.over(earlier), total: amount.over(whole_group)}
-        combined[partial] = F.col(partial) + F.zeroifnull(f"_carry.{partial}")
-        combined[total] = F.coalesce(f"_carry.{total}", total)
+    # Each result needs a summary per slice, a window inside the slice and one across the summaries.
+    summaries, local, carried, combined = {}, {}, {}, {}
+    totals = [("1", "position", "group_size"), *((x, f"running_{x}", f"total_{x}") for x in sums)]
+    for amount, partial, total in totals:
+        summaries[total] = f"sum({amount})"
+        local[partial] = f"sum({amount}) OVER ({inside} {SO_FAR})"
+        local[total] = f"sum({amount}) OVER ({inside} {ALL})"
+        carried[partial] = f"sum({total}) OVER ({across} {EARLIER})"
+        carried[total] = f"sum({total}) OVER ({across} {ALL})"
+        combined[partial] = f"{partial} + coalesce(_carry.{partial}, 0)"
+        combined[total] = f"coalesce(_carry.{total}, {total})"
     for name in minima:
         lowest = f"lowest_{name}"
-        per_slice.append(F.min(name).alias(name))
-        local[lowest], carried[lowest] = F.min(name).over(so_far), F.min(name).over(earlier)
-        combined[lowest] = F.least(lowest, f"_carry.{lowest}")
-    if following:
-        wanted = F.struct(*following)
-        per_slice.append(F.min_by(wanted, F.struct(*order)).alias("_first"))
-        local["_next"] = F.lead(wanted).over(inside)
-        carried["_next"] = F.lead("_first").over(across)
-        combined |= {f"next_{x}": F.coalesce("_next", "_carry._next")[x] for x in following}
+        summaries[lowest] = f"min({name})"
+        local[lowest] = f"min({name}) OVER ({inside} {SO_FAR})"
+        carried[lowest] = f"min({lowest}) OVER ({across} {EARLIER})"
+        combined[lowest] = f"least({lowest}, _carry.{lowest})"
+    for name in following:
+        after = f"next_{name}"
+        summaries[after] = f"min_by({name}, struct({ordering}))"
+        local[after] = f"lead({name}) OVER ({inside})"
+        carried[after] = f"lead({after}) OVER ({across})"
+        combined[after] = f"if(position = group_size, _carry.{after}, {after})"
 
+    if sliced.rdd.getNumPartitions() <= 1:
+        return sliced.selectExpr("*", *_named(local)).drop("_slice")
     # As a struct, the key also matches groups that contain nulls.
-    group = F.struct(*by, F.lit(0).alias("_any"))
+    group = f"struct({', '.join([*by, '0'])}) AS _group"
     carry = (
         sliced.groupBy(*by, "_slice")
-        .agg(*per_slice)
-        .withColumn("_group", group)
-        .withColumn("_carry", F.struct(*(value.alias(name) for name, value in carried.items())))
-        .where(F.col("_carry.group_size") > F.col("_rows"))
+        .agg(*map(F.expr, _named(summaries)))
+        .selectExpr("*", group)
+        .selectExpr("*", f"struct({', '.join(_named(carried))}) AS _carry")
+        .where("_carry.group_size > group_size")
         .select("_group", "_slice", "_carry")
     )
     return (
-        sliced.withColumns({**local, "_group": group})
+        sliced.selectExpr("*", group, *_named(local))
         .join(F.broadcast(carry), ["_group", "_slice"], "left")
-        .select(*rows.columns, *(value.alias(name) for name, value in combined.items()))
+        .selectExpr(*(f"`{name}`" for name in rows.columns), *_named(combined))
     )
+
+
+def _named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]

@@ -19,7 +19,7 @@ def register_runs(spark: SparkSession, input_path: str, output_path: str) -> Dat
 
     The first run starts the table from `saved_models`. Stored rows are never rewritten.
     """
-    folder = Folder(spark, str(output_path)) / "model_versions"
+    folder = Folder(spark, output_path) / "model_versions"
     runs, batches = read_table(spark, input_path, "train_runs"), folder.numbers()
     if batches:
         added = tracking.next_versions(folder.read_parts("", VERSIONS), runs)
@@ -39,11 +39,12 @@ def merge_metrics(spark: SparkSession, input_path: str, output_path: str) -> Dat
     The entries are kept too, so a replayed one is recognised. A metric is recomputed from all its
     entries; their number only grows, which makes it the version of the stored row.
     """
-    folder, keys = Folder(spark, str(output_path)) / "run_metrics", ("run_id", "metric_name")
+    folder, keys = Folder(spark, output_path) / "run_metrics", ("run_id", "metric_name")
     entries = UpsertTable(folder / "entries", ENTRIES, ("run_id", "entry_no"), "entry_no")
     current = UpsertTable(folder / "current", f"{ENTRIES}, n_entries bigint", keys, "n_entries")
     log = tracking.reported(read_table(spark, input_path, "run_metrics"))
     arriving = log.where(F.isnull("epoch_no")).select(*keys, "metric_value", "entry_no")
     entries.upsert(arriving)
-    current.upsert(tracking.current_metrics(entries.read().join(arriving, list(keys), "left_semi")))
+    touched = arriving.select(*keys).distinct()
+    current.upsert(tracking.current_metrics(entries.read()).join(touched, list(keys)))
     return current.read()

@@ -21,7 +21,7 @@ def collect_votes(spark: SparkSession, input_path: str, output_path: str) -> Dat
     """Write and return the complete `votes`; `coverage` says how many tickets lack one."""
     logged = logged_votes(spark, input_path)
     tables = {"votes": votes.fully_voted(logged), "coverage": votes.vote_coverage(logged)}
-    return (Folder(spark, str(output_path)) / "ensemble").replace(tables)["votes"]
+    return (Folder(spark, output_path) / "ensemble").replace(tables)["votes"]
 
 
 def refit_combiner(spark: SparkSession, input_path: str) -> DataFrame:

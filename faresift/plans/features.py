@@ -18,7 +18,7 @@ def build_dictionary(
 ) -> DataFrame:
     """Write and return the value-to-code dictionary of every categorical column."""
     entries = dictionary_entries(read_tickets(spark, input_path, spec).rows, spec.categorical)
-    return (Folder(spark, str(output_path)) / "dictionary").replace({"entries": entries})["entries"]
+    return (Folder(spark, output_path) / "dictionary").replace({"entries": entries})["entries"]
 
 
 def measure_numbers(
@@ -26,7 +26,7 @@ def measure_numbers(
 ) -> DataFrame:
     """Write and return the statistics that both scalers need."""
     table = column_statistics(read_tickets(spark, input_path, spec).rows, spec.numeric)
-    return (Folder(spark, str(output_path)) / "scaler").replace({"statistics": table})["statistics"]
+    return (Folder(spark, output_path) / "scaler").replace({"statistics": table})["statistics"]
 
 
 def one_hot_tickets(
@@ -35,7 +35,7 @@ def one_hot_tickets(
     """Write the table of `slots` and return every ticket's sparse indicator vector."""
     tickets = read_tickets(spark, input_path, spec).rows
     dictionary = CategoryDictionary.fit(tickets, spec.categorical)
-    (Folder(spark, str(output_path)) / "one_hot").replace({"slots": dictionary.slots()})
+    (Folder(spark, output_path) / "one_hot").replace({"slots": dictionary.slots()})
     return dictionary.one_hot(tickets)
 
 
@@ -44,7 +44,7 @@ def prepare_feed(
 ) -> DataFrame:
     """Save encoders fitted to the tickets, and apply the reloaded ones to the newest feed rows."""
     fitted = Encoders.fit(read_tickets(spark, input_path, spec).rows, spec)
-    folder = Folder(spark, str(output_path)) / "encoders"
+    folder = Folder(spark, output_path) / "encoders"
     encoders = Encoders.load(folder.supersede(lambda to: to.fill(fitted.tables(spark))), spec)
     feed = read_table(spark, input_path, "ticket_feed").select("row_id", "revision", *spec.features)
     encoded = encoders.apply(newest_per_key(feed, ["row_id"], "revision"))

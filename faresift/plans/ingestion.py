@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresift.operators.joins import salted_lookup
+from faresift.operators.joins import lookup
 from faresift.schema import TICKETS, FeatureSpec
 from faresift.sources import exports
 from faresift.sources.folders import Folder
@@ -47,7 +47,7 @@ class ExportStore:
         loads = self.folder.numbers()
         if loads:
             seen = self.files().select("file_name", F.lit(True).alias("seen"))
-            marked = salted_lookup(lines, seen, ["file_name"], "line_no")
+            marked = lookup(lines, seen, ["file_name"], "line_no")
             lines = marked.where(F.isnull("seen")).drop("seen")
         if not loads or not lines.isEmpty():
             self.add(lines, max(loads, default=0) + 1)
@@ -77,7 +77,7 @@ def ingest_exports(
     spark: SparkSession, input_path: str, output_path: str, spec: FeatureSpec = TICKETS
 ) -> ExportStore:
     """Load the exports that are new since the last run into `output_path/exports`."""
-    store = ExportStore(Folder(spark, str(output_path)) / "exports", spec)
+    store = ExportStore(Folder(spark, output_path) / "exports", spec)
     store.add_new_files(export_lines(spark, input_path))
     return store
 
@@ -91,7 +91,7 @@ def merge_feed(
     spark: SparkSession, input_path: str, output_path: str, spec: FeatureSpec = TICKETS
 ) -> DataFrame:
     """Upsert `ticket_feed` into a stored copy of the tickets, made on the first run, and return it."""
-    table = ticket_table(Folder(spark, str(output_path)) / "current_tickets", spec)
+    table = ticket_table(Folder(spark, output_path) / "current_tickets", spec)
     table.seed(read_tickets(spark, input_path, spec).rows.withColumn("revision", F.lit(0)))
     table.upsert(read_table(spark, input_path, "ticket_feed").select(*spec.columns, "revision"))
     return table.read()

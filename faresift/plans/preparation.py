@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from faresift.functions.labels import is_labelled
 from faresift.learners.base import TrainingSet
-from faresift.operators.encoding import CategoryDictionary
+from faresift.operators.encoding import ENTRIES, CategoryDictionary
 from faresift.operators.resampling import balance_report, oversample_sets, oversampled_sizes
-from faresift.operators.scaling import Scaler
+from faresift.operators.scaling import STATISTICS, Scaler
 from faresift.operators.splitting import ClassSizes, split
 from faresift.runtime import in_parallel, spread
 from faresift.schema import TICKETS, FeatureSpec, require_columns
@@ -41,8 +41,8 @@ class Encoders:
     def load(cls, folder: Folder, spec: FeatureSpec) -> Encoders:
         """Read what `tables` gave, once it is written to `folder`."""
         (scaling,) = (folder / "scaler").names()
-        scaler = Scaler.from_frame((folder / "scaler" / scaling).read(), spec.numeric)
-        dictionary = CategoryDictionary((folder / "dictionary").read(), spec.categorical)
+        scaler = Scaler.from_frame((folder / "scaler" / scaling).read(STATISTICS), spec.numeric)
+        dictionary = CategoryDictionary((folder / "dictionary").read(ENTRIES), spec.categorical)
         return cls(dictionary, scaler, scaling)
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
@@ -78,17 +78,17 @@ def prepare(
     the `unlabelled` tickets and, for a text input, the `rejected` lines.
     """
     source = read_tickets(spark, input_path, spec)
-    set_id = stable_id(source.fingerprint, spec, settings)
-    folder = Folder(spark, str(output_path)) / "prepared" / set_id
+    set_id = stable_id(source.fingerprint(), settings)
+    folder = Folder(spark, output_path) / "prepared" / set_id
     folder.publish(partial(_write, source, settings))
 
     encoders = Encoders.load(folder, spec)
     counts = {(r.stage, r.fraud): r.n_rows for r in (folder / "class_counts").read().collect()}
     sizes = {stage: ClassSizes(counts[stage, 0], counts[stage, 1]) for stage, _ in counts}
-    n_codes = {name: size.n_codes for name, size in encoders.dictionary.sizes.items()}
     rows = (folder / "rows").read(f"{spec.encoded_schema}, copies int, subset_name string")
     rows = rows.select(*spec.columns, "subset_name", "copies")
-    return Prepared(set_id, folder, settings, TrainingSet(rows, spec, sizes, n_codes), encoders)
+    data = TrainingSet(rows, spec, sizes, encoders.dictionary)
+    return Prepared(set_id, folder, settings, data, encoders)
 
 
 def _write(source: TicketSource, settings: Preparation, to: Folder) -> None:
@@ -113,12 +113,10 @@ def _write(source: TicketSource, settings: Preparation, to: Folder) -> None:
     labelled = ClassSizes(*map(sum, zip(*subsets.values())))
     tables = {
         "rows": encoders.apply(resampled),
-        "unlabelled": tickets.where(F.isnull("fraud") | ~is_labelled()),
         "class_counts": balance_report(
             to.spark, {"labelled": labelled, **subsets, "resampled": targets}
         ),
         **encoders.tables(to.spark),
+        **source.set_aside(),
     }
-    if source.rejected is not None:
-        tables["rejected"] = source.rejected
     to.fill(tables, partition_by=["subset_name"])

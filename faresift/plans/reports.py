@@ -15,7 +15,7 @@ from faresift.runtime import materialise, small_frame
 
 def score_reports(scores: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """All reports on labelled scores, from one ranking. `summary` has one row per group."""
-    points = curves.operating_points(scores, by)
+    points = materialise(curves.operating_points(scores, by))
     summary = materialise(metrics.with_metrics(curves.summarise_points(points, by)))
     return {
         "summary": summary,

@@ -64,7 +64,7 @@ def score_tickets(
     scores = score_versions(rows, versions, ["row_id"]).select(
         "model_name", "row_id", "version_no", "score", decision().alias("prediction")
     )
-    folder = Folder(spark, str(output_path)) / "scores" / kind
+    folder = Folder(spark, output_path) / "scores" / kind
     return folder.replace({"scores": scores}, VERSION)["scores"]
 
 
@@ -79,7 +79,7 @@ def evaluate_models(spark: SparkSession, input_path: str, output_path: str) -> D
     counted = [name for name in tables["summary"].columns if name not in (*VERSION, "auc")]
     tables["summary"] = names.join(tables["summary"], VERSION, "left").fillna(0, counted)
     tables["metrics"] = metrics.metric_rows(tables["summary"].drop(*metrics.METRICS), VERSION)
-    folder = Folder(spark, str(output_path)) / "evaluation"
+    folder = Folder(spark, output_path) / "evaluation"
     return folder.replace(tables, ["model_name"])["summary"]
 
 
@@ -177,7 +177,7 @@ def prune_tree(
         .drop("version_no")
     )
     node_table = small_frame(spark, nodes, f"ccp_alpha double, {TREE_NODES}")
-    folder = Folder(spark, str(output_path)) / "pruned" / model_name
+    folder = Folder(spark, output_path) / "pruned" / model_name
     return folder.replace({"results": results, "tree_nodes": node_table})["results"]
 
 

@@ -32,7 +32,7 @@ from faresift.settings import Preparation
 from faresift.sources.folders import Folder
 from faresift.sources.models import load_model
 from faresift.sources.runlog import Registry, RunLog, RunRecord
-from faresift.sources.tables import stable_id
+from faresift.sources.tables import read_tickets, stable_id
 
 LEARNERS: dict[str, Learner] = {
     "decision_tree": DecisionTree(),
@@ -68,7 +68,7 @@ class Run:
         spec: FeatureSpec = TICKETS,
     ) -> Run:
         """The run behind a registered version, by default the newest."""
-        output = Folder(spark, str(output_path))
+        output = Folder(spark, output_path)
         return cls(output, Registry(output / "registry").run_id(model_name, version_no), spec)
 
     @property
@@ -116,7 +116,7 @@ def train(
     """Train `learner` on the `tickets.parquet` or `data.csv` of `input_path`."""
     started_at = datetime.now(UTC)
     prepared = prepare(spark, input_path, output_path, preparation or learner.preparation, spec)
-    run = Run(Folder(spark, str(output_path)), stable_id(prepared.set_id, learner), spec)
+    run = Run(Folder(spark, output_path), stable_id(prepared.set_id, learner), spec)
 
     def fit(to: Folder) -> None:
         write_model(to, learner.fit(prepared.data, run.folder / "progress"), prepared.encoders)
@@ -139,6 +139,20 @@ def train(
     return run
 
 
+def predict(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    model_name: str,
+    version_no: int | None = None,
+    spec: FeatureSpec = TICKETS,
+) -> DataFrame:
+    """Score the tickets of `input_path` with a model that is registered in `output_path`."""
+    run = Run.registered(spark, output_path, model_name, version_no, spec)
+    source = read_tickets(spark, input_path, spec)
+    return (run.folder / "predictions" / source.fingerprint()).keep(lambda: run.score(source.rows))
+
+
 def _write_reports(prepared: Prepared, model: Model, scores: DataFrame, to: Folder) -> None:
     test = scores.where(F.col("subset_name") == "test")
     tables = reports.score_reports(test)

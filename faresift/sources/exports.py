@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from faresift.functions.values import decimal_number
-from faresift.runtime import hadoop_path
+from faresift.operators.joins import lookup
+from faresift.runtime import hadoop_path, materialise
 from faresift.schema import TICKETS, FeatureSpec
 
 EXPORT_FILE = "data.csv"
@@ -49,10 +50,10 @@ def scan_exports(
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give scanned lines their `line_no`, from 1, without gathering a file in one task.
 
-    Ids rise by one along a split, so a line's number is its distance from the split's first id
-    plus the lines in the file's earlier splits.
+    Tags rise by one along a split, so a line's number is its tag plus one shift per split. The
+    tagged lines are stored, because a second scan might cut the files differently.
     """
-    tagged = scanned.withColumn("tag", F.monotonically_increasing_id())
+    tagged = materialise(scanned.withColumn("tag", F.monotonically_increasing_id()))
     splits = tagged.groupBy("file_name", "split_start").agg(
         F.count("*").alias("n_lines"), F.max("tag").alias("last_tag")
     )
@@ -61,7 +62,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         "split_start",
         "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_tag AS shift",
     )
-    numbered = tagged.join(shifts, ["file_name", "split_start"])
+    numbered = lookup(tagged, shifts, ["file_name", "split_start"], "tag")
     return numbered.selectExpr("file_name", "tag + shift AS line_no", "line")
 
 

@@ -25,6 +25,9 @@ class Folder:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "path", str(self.path))
+
     @classmethod
     def scratch(cls, spark: SparkSession, name: str) -> Folder:
         """A folder in the cluster's shared storage that nothing else uses."""

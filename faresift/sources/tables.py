@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,37 +29,64 @@ def stable_id(*parts: object) -> int:
 
 @dataclass(frozen=True)
 class TicketSource:
-    """Validated tickets, where they lie, and the export lines that could not be read."""
+    """Tickets in a Parquet table."""
 
-    rows: DataFrame
-    spec: FeatureSpec
     location: Folder
-    rejected: DataFrame | None = None
+    spec: FeatureSpec
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.spec.conform(self.location.read())
+
+    def set_aside(self) -> dict[str, DataFrame]:
+        """The tables of what cannot be trained on."""
+        return {"unlabelled": self.rows.where("fraud IS NULL OR fraud NOT IN (0, 1)")}
 
-    @property
     def fingerprint(self) -> int:
         """Changes when a file is added, removed or rewritten. No file content is read."""
         reader = self.location.spark.read.format("binaryFile")
         files = reader.load(self.location.path, recursiveFileLookup=True)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return stable_id(files.agg(digest).collect()[0][0])
+        return stable_id(self.spec, files.agg(digest).collect()[0][0])
+
+
+class TextSource(TicketSource):
+    """Tickets in a semicolon-separated file with a header. It is parsed once, on first use."""
+
+    # A row whose only fault is its label still shapes the encoders, like any unlabelled row.
+    READABLE = "outcome IN ('accepted', 'bad_label')"
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._parsed.where(self.READABLE).select(*self.spec.columns)
+
+    def set_aside(self) -> dict[str, DataFrame]:
+        unreadable = self._parsed.where(f"NOT {self.READABLE}")
+        return super().set_aside() | {"rejected": exports.rejected_lines(unreadable)}
+
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        spark, path = self.location.spark, self.location.path
+        header = tuple(spark.read.csv(path, sep=";", header=True).columns)
+        if header != self.spec.columns:
+            raise ValueError(f"{path} has the columns {header}, not {self.spec.columns}")
+        parsed = exports.parse_lines(exports.read_export_lines(spark, path), self.spec)
+        slim = parsed.withColumns(
+            {
+                "file_name": F.lit(exports.EXPORT_FILE),
+                "line": F.expr(f"if({self.READABLE}, NULL, line)"),
+            }
+        )
+        return Folder.scratch(spark, "parsed").keep(lambda: slim)
 
 
 def read_tickets(spark: SparkSession, folder: str, spec: FeatureSpec = TICKETS) -> TicketSource:
     """The tickets of an input folder: its `tickets.parquet`, or else its `data.csv`."""
-    table, export = Folder(spark, table_path(folder, "tickets")), Folder(spark, str(folder))
-    if table.exists():
-        return TicketSource(spec.conform(table.read()), spec, table)
-    file = export / exports.EXPORT_FILE
-    if not file.exists():
-        raise FileNotFoundError(f"{folder} holds neither tickets.parquet nor {exports.EXPORT_FILE}")
-    header = tuple(spark.read.csv(file.path, sep=";", header=True).columns)
-    if header != spec.columns:
-        raise ValueError(f"{file.path} has the columns {header}, not the declared {spec.columns}")
-    scanned = exports.scan_exports(spark, export.path, spark.read)
-    lines = exports.number_lines(scanned.where(F.col("file_name") == exports.EXPORT_FILE))
-    parsed = exports.parse_lines(lines, spec)
-    # A row whose only fault is its label still shapes the encoders, like any unlabelled row.
-    readable = F.col("outcome").isin("accepted", "bad_label")
-    rejected = exports.rejected_lines(parsed.where(~readable))
-    return TicketSource(parsed.where(readable).select(*header), spec, file, rejected)
+    sources = (
+        TicketSource(Folder(spark, table_path(folder, "tickets")), spec),
+        TextSource(Folder(spark, folder) / exports.EXPORT_FILE, spec),
+    )
+    for source in sources:
+        if source.location.exists():
+            return source
+    raise FileNotFoundError(f"{folder} holds neither tickets.parquet nor {exports.EXPORT_FILE}")

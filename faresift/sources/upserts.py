@@ -40,15 +40,19 @@ class UpsertTable:
         if self._last_number() is None:
             (self.folder / "base" / 0).write(rows)
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Merge a batch. A caller that numbers its batches (from 1) has replays skipped."""
-        number = number or (self._last_number() or 0) + 1
-        (self.folder / "changes" / number).write(newest_per_key(rows, self.keys, self.version))
+    def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
+        """Merge a batch. False if the caller numbers its batches (from 1) and this is a replay."""
+        while number is None:
+            if self.upsert(rows, (self._last_number() or 0) + 1):
+                return True
+        newest = newest_per_key(rows, self.keys, self.version)
+        is_new = (self.folder / "changes" / number).write(newest)
         if number % COMPACT_EVERY == 0:
             base, changes = self._parts()
             changed = sum(batch.size() for batch in changes)
             if base is None or changed >= COMPACT_AT_SHARE * base.size():
                 self.compact()
+        return is_new
 
     def compact(self) -> None:
         """Fold the pending batches into a new base, which makes reading cheap again."""

@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faresift.settings import NONE, Settings, setting, whole
 from faresift.sources.folders import Folder
 from faresift.sources.upserts import UpsertTable
 
 
 @dataclass(frozen=True)
-class Pace:
+class Pace(Settings):
     """How a stream takes its files. Without an `interval` it takes what is there and stops."""
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int | None = setting(None, whole(1) | NONE)
 
     @property
     def options(self) -> dict[str, int]:
@@ -63,7 +64,10 @@ def batch_table(folder: Folder, rows: DataFrame, keys: Sequence[str]) -> UpsertT
 
 
 def upsert_batch(table: UpsertTable, rows: DataFrame, batch_id: int) -> None:
-    table.upsert(rows.withColumn("batch_no", F.lit(batch_id + 1).cast("bigint")), batch_id + 1)
+    number = batch_id + 1
+    if not table.upsert(rows.withColumn("batch_no", F.lit(number).cast("bigint")), number):
+        # A replayed batch is stored already, but only computing it commits the stream's state.
+        rows.write.format("noop").mode("append").save()
 
 
 def keep_current(aggregates: DataFrame, keys: Sequence[str], folder: Folder, pace: Pace) -> Stream:

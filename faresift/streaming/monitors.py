@@ -31,7 +31,7 @@ def scaler_statistics(
 
     The scaler is fitted on the first start and stored, so a restart judges by the same range.
     """
-    folder = Folder(spark, str(output_path)) / "number_stream"
+    folder = Folder(spark, output_path) / "number_stream"
     fitted = (folder / "scaler").keep(
         lambda: column_statistics(read_tickets(spark, input_path, spec).rows, spec.numeric)
     )
@@ -59,7 +59,7 @@ def unseen_categories(
     spec: FeatureSpec = TICKETS,
 ) -> Stream:
     """Keep the arriving category values that the tickets lacked when the stream first started."""
-    folder = Folder(spark, str(output_path)) / "category_stream"
+    folder = Folder(spark, output_path) / "category_stream"
     known = (folder / "known").keep(
         lambda: category_counts(read_tickets(spark, input_path, spec).rows, spec.categorical)
     )
@@ -93,7 +93,7 @@ def daily_confusion(
         .withColumn("score_date", utc_date("scored_at"))
     )
     daily = metrics.confusion_counts(scores, key).select("*", metrics.metric("f1_score"))
-    return keep_current(daily, key, Folder(spark, str(output_path)) / "confusion_stream", pace)
+    return keep_current(daily, key, Folder(spark, output_path) / "confusion_stream", pace)
 
 
 def sweep_leaders(
@@ -104,7 +104,7 @@ def sweep_leaders(
     A correction can dethrone a leader, so each run's last F1 is stored, and the sweeps that a
     batch touches are ranked again. `train_runs` is read for every batch to see new trials.
     """
-    folder = Folder(spark, str(output_path)) / "sweep_stream"
+    folder = Folder(spark, output_path) / "sweep_stream"
     run_scores = UpsertTable(folder / "runs", RUN_SCORES, ("run_id",), "entry_no")
     leaders = UpsertTable(folder / "table", LEADERS, ("sweep_id",), "batch_no")
 

@@ -30,7 +30,7 @@ def ingest_exports(
 
     Each batch becomes one load of an `ExportStore`. The stream's table is the account per file.
     """
-    folder = Folder(spark, str(output_path)) / "export_stream"
+    folder = Folder(spark, output_path) / "export_stream"
     store, table = ExportStore(folder / "exports", spec), table_path(input_path, "export_lines")
     if Folder(spark, table).exists():
         lines = arriving(spark, table, EXPORT_LINES, pace)
@@ -51,7 +51,7 @@ def upsert_tickets(
     spec: FeatureSpec = TICKETS,
 ) -> Stream:
     """Keep each ticket's highest revision. The table decides by revision, so no state is needed."""
-    folder = Folder(spark, str(output_path)) / "ticket_stream"
+    folder = Folder(spark, output_path) / "ticket_stream"
     table = ticket_table(folder / "table", spec)
     feed = arriving_tickets(spark, input_path, pace, spec).select(*spec.columns, "revision")
     writer = feed.writeStream.foreachBatch(lambda rows, batch_id: table.upsert(rows, batch_id + 1))
@@ -67,7 +67,7 @@ def score_tickets(
     spec: FeatureSpec = TICKETS,
 ) -> Stream:
     """Append one score per ticket revision, from the version that is current at the start."""
-    folder = Folder(spark, str(output_path)) / "score_stream"
+    folder = Folder(spark, output_path) / "score_stream"
     versions = SavedModels(spark, input_path, spec).newest(TREE_KINDS, model_name)
     key = ["row_id", "revision"]
     # Scoring comes first so that only a few narrow columns are shuffled to drop repeats.

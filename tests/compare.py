@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 DUCKDB_TYPES = {
@@ -55,3 +56,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
         types = [DUCKDB_TYPES.get(str(kind), str(kind)) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def auc(scores: pd.DataFrame) -> float:
+    """The area under the ROC curve of `score` against `fraud`, from mid-ranks."""
+    ranks = scores.score.rank()[scores.fraud == 1]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (len(scores) - len(ranks))
