@@ -24,7 +24,7 @@ from faresift.learners.base import Fitted, Learner, TrainingSet
 from faresift.learners.bins import MAX_BINS, Bins, Layout
 from faresift.learners.blocks import Block
 from faresift.learners.growth import Grower
-from faresift.learners.histograms import TIE_TOLERANCE, TINY
+from faresift.learners.histograms import TIE_TOLERANCE, TINY, distinct
 from faresift.learners.models import TreeModel
 from faresift.learners.trees import NodeRow
 from faresift.runtime import small_frame
@@ -215,8 +215,8 @@ def log_shrinkage(stump: Stump) -> float:
 
 
 def _row_counts(layout: Layout, block: Block) -> list[tuple[str, np.ndarray]]:
-    cells = block.inputs + layout.offsets[:-1, None]
-    return [("rows", np.bincount(cells.ravel(), minlength=layout.offsets[-1]))]
+    counts = [np.bincount(bins, minlength=size) for bins, size in zip(block.inputs, layout.sizes)]
+    return [("rows", np.concatenate(counts))]
 
 
 def _sum_over_left(layout: Layout, bins: np.ndarray, amounts: dict, kind: type) -> np.ndarray:
@@ -240,23 +240,12 @@ def _pattern_sums(
     bits = {cut: 2 << place for place, cut in enumerate(watched)}
     pattern = _sum_over_left(layout, block.inputs, bits, np.int64) + block.label
     patterns, group = np.unique(pattern, return_inverse=True)
-
-    n_cells = layout.offsets[-1]
-    slots = (block.inputs + layout.offsets[:-1, None] + group * n_cells).ravel()
-    filled, places = _distinct(slots, len(patterns) * n_cells)
-    sums = np.bincount(places, np.tile(weights, len(block.inputs)))
-    return [("weights", (patterns[filled // n_cells] << CELL_BITS | filled % n_cells, sums))]
-
-
-def _distinct(slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct slots and each one's place among them, without a sort unless they are sparse."""
-    if n_slots > 32 * max(len(slots), MAX_SUMS):
-        return np.unique(slots, return_inverse=True)
-    is_filled, place = np.zeros(n_slots, bool), np.empty(n_slots, np.int32)
-    is_filled[slots] = True
-    filled = np.flatnonzero(is_filled)
-    place[filled] = np.arange(len(filled))
-    return filled, place.take(slots)
+    parts = []
+    for bins, size, offset in zip(block.inputs, layout.sizes, layout.offsets):
+        filled, places = distinct(group * size + bins)
+        keys = patterns.take(filled // size) << CELL_BITS | filled % size + offset
+        parts.append((keys, np.bincount(places, weights)))
+    return [("weights", _merge_sums(parts))]
 
 
 def _merge_sums(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

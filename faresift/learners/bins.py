@@ -38,6 +38,13 @@ class Layout:
         """The first cell of each feature, then the number of cells."""
         return np.cumsum([0, *self.sizes])
 
+    def cells_of(self, features: Sequence[int]) -> np.ndarray:
+        return np.concatenate([self._cells[slot] for slot in features])
+
+    @cached_property
+    def _cells(self) -> list[np.ndarray]:
+        return np.split(np.arange(self.offsets[-1], dtype=np.int32), self.offsets[1:-1])
+
     @cached_property
     def feature_of(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -104,7 +111,7 @@ class Bins:
         its MAX_BINS commonest codes; rarer codes share the last bin.
         """
         is_nominal = F.col("feature").isin(*nominal)
-        values = per_value(rows, features, NUMBER, F.count("*").alias("n"))
+        values = per_value(rows, features, NUMBER, F.count("*").alias("n")).dropna(subset="value")
         values = values.withColumn("rarity", F.when(is_nominal, -F.col("n")))
         quantile = F.expr(f"(2 * running_n - n) * {max_bins} div (2 * total_n)")
         own_bin = is_nominal | (F.col("group_size") <= max_bins)

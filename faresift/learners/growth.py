@@ -150,21 +150,15 @@ class Grower:
 def _node_histograms(
     orders: Mapping[Sample, Sequence[_Order]], layout: Layout, block: Block
 ) -> Iterator[tuple[tuple[int, int], Histogram]]:
-    bins, offsets = block.inputs, layout.offsets[:-1, None]
+    bins, everything = block.inputs, range(len(layout.sizes))
     for sample, group in orders.items():
         statistics = sample(block)
         sampled = np.flatnonzero(statistics[0] > 0)
         for tree_no, splits, features in group:
             for node, rows in descend(splits, bins, sampled):
-                if node not in features:
-                    continue
-                if (tried := features[node]) is None:
-                    cells = bins.take(rows, axis=1) + offsets
-                else:
-                    cells = [bins[slot].take(rows) for slot in tried] + offsets.take(tried, axis=0)
-                repeated = statistics.take(rows, axis=1).repeat(len(cells), axis=0)
-                histogram = Histogram.tally(cells.ravel(), repeated.reshape(len(statistics), -1))
-                yield (tree_no, node), histogram
+                if node in features:
+                    tried = features[node] or everything
+                    yield (tree_no, node), Histogram.of(bins, statistics, rows, tried, layout)
 
 
 def _search(

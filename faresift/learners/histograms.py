@@ -6,13 +6,13 @@ trees and (rows, gradient, hessian) for boosted ones. Only cells with rows are s
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from faresift.learners.bins import Bins
+from faresift.learners.bins import Bins, Layout
 from faresift.learners.trees import Split, depth
 
 # Gains per row that differ by less than this tie; the first feature and the lowest cut then win.
@@ -27,15 +27,42 @@ class Histogram(NamedTuple):
     sums: np.ndarray
 
     @classmethod
-    def tally(cls, cells: np.ndarray, statistics: Iterable[np.ndarray]) -> Histogram:
-        totals = [np.bincount(cells, values) for values in statistics]
+    def of(
+        cls,
+        bins: np.ndarray,
+        statistics: np.ndarray,
+        rows: np.ndarray,
+        features: Sequence[int],
+        layout: Layout,
+    ) -> Histogram:
+        """Sum the statistics of `rows`, feature by feature so that the work stays in the cache."""
+        own, cells = statistics.take(rows, axis=1), layout.cells_of(features)
+        totals, start = np.zeros((len(own), len(cells))), 0
+        for slot in features:
+            index = np.add(bins[slot].take(rows), start, dtype=np.intp)
+            for total, values in zip(totals, own):
+                np.add.at(total, index, values)
+            start += layout.sizes[slot]
         filled = np.flatnonzero(totals[0] > 0)
-        return cls(filled.astype(np.int32), np.array([total.take(filled) for total in totals]))
+        return cls(cells.take(filled), totals.take(filled, axis=1))
 
     @classmethod
     def merge(cls, parts: Sequence[Histogram]) -> Histogram:
-        cells = np.concatenate([part.cells for part in parts], dtype=np.intp)
-        return cls.tally(cells, np.concatenate([part.sums for part in parts], axis=1))
+        cells, places = distinct(np.concatenate([part.cells for part in parts], dtype=np.intp))
+        sums = np.concatenate([part.sums for part in parts], axis=1)
+        return cls(cells.astype(np.int32), np.array([np.bincount(places, own) for own in sums]))
+
+
+def distinct(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots and each one's place among them, without a sort unless they are sparse."""
+    n_slots = slots.max() + 1
+    if n_slots > 256 * len(slots):
+        return np.unique(slots, return_inverse=True)
+    is_filled, place = np.zeros(n_slots, bool), np.empty(n_slots, np.intp)
+    is_filled[slots] = True
+    filled = np.flatnonzero(is_filled)
+    place[filled] = np.arange(len(filled))
+    return filled, place.take(slots)
 
 
 @dataclass(frozen=True)

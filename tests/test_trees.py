@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from faresift.learners import adaboost, blocks, boosting, growth
 from faresift.learners.adaboost import AdaBoost
+from faresift.learners.bins import Bins
 from faresift.learners.blocks import Block, Blocks
 from faresift.learners.boosting import (
     GradientBoosting,
@@ -29,7 +31,7 @@ from faresift.sources.folders import Folder
 from faresift.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, is_close
-from tests.tables import TOY, labelled, read, write_toy
+from tests.tables import NAN, TOY, labelled, read, write_toy
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +59,16 @@ def nodes_of(fitted):
     return list(node_rows(fitted.model.trees, fitted.model.bins))
 
 
+def test_bins_are_exact_while_values_are_few_and_quantiles_beyond(spark):
+    values = [*range(100), *[None, NAN] * 200]
+    rows = small_frame(spark, zip(values, [7] * 500), "x double, code int")
+    assert Bins.fit(rows, ["x", "code"], max_bins=100).is_exact
+    coarse = Bins.fit(rows, ["x", "code"], ["code"], max_bins=4)
+    assert not coarse.is_exact and coarse.features[0].high.tolist() == [24, 49, 74, 99]
+    new = pa.table({"x": [None, NAN, -5, 25, 100], "code": [None, 7, 7, -1, 8]})
+    assert coarse.assign(new).tolist() == [[0, 0, 1, 2, 5], [0, 1, 1, 2, 2]]
+
+
 @pytest.mark.parametrize(
     "settings",
     [
