@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from faresift.plans import (
     bookkeeping,
     combining,
+    comparison,
     features,
     ingestion,
     preparation,
@@ -40,7 +41,7 @@ JOBS: dict[str, Callable] = {
     "undersample-hardest": sampling.undersample_by_hardness,
     "smote": sampling.smote_tickets,
     "adasyn": sampling.adasyn_tickets,
-    "compare-resampling": sampling.compare_methods,
+    "compare-resampling": comparison.compare_methods,
     "train": training.train,
     "predict": training.predict,
     "sweep": sweeps.sweep,

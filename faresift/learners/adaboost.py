@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -81,7 +81,7 @@ def rounds_frame(spark: SparkSession, stumps: Iterable[Stump]) -> DataFrame:
 
 
 def stump_model(stumps: Iterable[Stump]) -> TreeModel:
-    """The weighted vote as log-odds. Stumps on one cut merge into a tree; its gain is their weight."""
+    """The weighted vote as log-odds. Stumps on one cut merge, with their weight as the gain."""
     totals: dict[tuple[str, float], np.ndarray] = defaultdict(lambda: np.zeros(3))
     for stump in stumps:
         totals[stump.feature, stump.threshold] += (stump.alpha, *stump.votes)
@@ -117,7 +117,7 @@ class StumpBooster:
         n_cells = len(self._rows_left)
         costs = np.full(n_cells, np.inf)
         while len(self._not_a_cut) < n_cells:
-            watched, n_sums = self._choose_watched(costs)
+            watched, n_sums = self._choose_watched(self._likely_cuts(costs))
             keys, weights = self._sum_weights(watched, n_sums)
             patterns, lengths = np.unique(keys >> CELL_BITS, return_counts=True)
             label = patterns & 1
@@ -172,28 +172,40 @@ class StumpBooster:
         threshold, _ = feature.cut_between(cut - first, cut - first + 1)
         return Stump.weigh(feature.name, threshold, (left, right), self._learning_rate)
 
-    def _choose_watched(self, costs: np.ndarray) -> tuple[list[int], float]:
-        """Recently used and promising cuts, and a bound on the number of sums that they lead to.
-
-        One more cut at most doubles the sums. It also adds at most one sum per feature for each
-        row between it and the nearest watched cut of its feature, or an end of the feature.
-        """
-        offsets = self._layout.offsets.tolist()
-        leaders = [first + int(costs[first:end].argmin()) for first, end in zip(offsets, offsets[1:])]
+    def _likely_cuts(self, costs: np.ndarray) -> Iterable[int]:
+        """The cuts that were used lately and each feature's best one, the likeliest first."""
+        features = pairwise(self._layout.offsets.tolist())
+        leaders = [first + int(costs[first:end].argmin()) for first, end in features]
         leaders = sorted((cut for cut in leaders if costs[cut] < np.inf), key=costs.__getitem__)
         recent = list(islice(reversed(self._jumps), 4 * MAX_WATCHED))
+        return dict.fromkeys([*recent[:3], *leaders[:3], *recent, *leaders])
+
+    def _choose_watched(self, cuts: Iterable[int]) -> tuple[list[int], float]:
+        """As many of `cuts` as MAX_SUMS allows, and a bound on the number of sums they lead to.
+
+        A cut that makes m + 1 stretches of a feature out of m multiplies the patterns by at most
+        (m + 1) / m. Alternatively, it adds at most one sum per feature for each row between it and
+        the nearest watched cut or end of its feature. It is charged whichever is less.
+        """
         watched: list[int] = []
-        marks = defaultdict(lambda: [0, self._n_rows])
-        n_sums = 2 * offsets[-1]
-        for cut in dict.fromkeys([*recent[:3], *leaders[:3], *recent, *leaders]):
-            own, position = marks[self._layout.feature_of[cut]], self._rows_left[cut]
-            gap = min(abs(position - mark) for mark in own)
-            added = min(n_sums, gap * len(self._layout.sizes))
-            if n_sums + added <= MAX_SUMS and len(watched) < MAX_WATCHED:
-                watched.append(cut)
-                own.append(position)
-                n_sums += added
-        return watched, n_sums
+        marks, stretches = defaultdict(lambda: [0, self._n_rows]), defaultdict(lambda: 1)
+        by_patterns, by_rows = 2 * len(self._rows_left), 0
+        for cut in cuts:
+            feature, position = self._layout.feature_of[cut], self._rows_left[cut]
+            for_rows = len(self._layout.sizes) * min(abs(position - x) for x in marks[feature])
+            for_patterns = by_patterns / stretches[feature]
+            if by_patterns + by_rows + min(for_rows, for_patterns) > MAX_SUMS:
+                continue
+            if for_rows < for_patterns:
+                by_rows += for_rows
+            else:
+                by_patterns += for_patterns
+                stretches[feature] += 1
+            marks[feature].append(position)
+            watched.append(cut)
+            if len(watched) == MAX_WATCHED:
+                break
+        return watched, by_patterns + by_rows
 
     def _sum_weights(self, watched: list[int], n_sums: float) -> tuple[np.ndarray, np.ndarray]:
         vote = _Vote(self._constant, self._jumps, self._log_scale)

@@ -29,6 +29,12 @@ class TrainingSet:
     def subset(self, *names: str) -> DataFrame:
         return self.rows.where(F.col("subset_name").isin(*names))
 
+    def with_held_out(self, *names: str) -> tuple[DataFrame, int]:
+        """The training rows plus the named subsets, marked `held_out`, and their number."""
+        held_out = (F.col("subset_name") != "train").cast("int")
+        n_rows = sum(self.sizes[name].total for name in ("train", *names))
+        return self.subset("train", *names).withColumn("held_out", held_out), n_rows
+
 
 @dataclass(frozen=True)
 class Fitted:

@@ -102,13 +102,12 @@ class Booster(Learner):
         return GradientSample(count_of(self.subsample, pool_size), seed)
 
     def fit(self, data: TrainingSet, progress: Folder) -> Fitted:
-        subsets = ["train", "validation"] if self.early_stopping_rounds else ["train"]
-        if not set(subsets) <= set(data.sizes):
+        watched = ["validation"] if self.early_stopping_rounds else []
+        if not set(watched) <= set(data.sizes):
             raise ValueError("early stopping needs a validation share")
-        rows = data.subset(*subsets).selectExpr("*", "int(subset_name != 'train') AS held_out")
-        n_rows = sum(data.sizes[name].total for name in subsets)
+        rows, n_rows = data.with_held_out(*watched)
         nominal = data.spec.categorical if self.splits_sets else ()
-        pools = ("copies", "held_out")[: len(subsets)]
+        pools = ("copies", "held_out") if watched else ("copies",)
         legit, fraud = data.sizes["resampled"]
         base_margin = math.log((fraud or 0.5) / (legit or 0.5))
 
@@ -179,7 +178,7 @@ def _restore(progress: Folder, bins: Bins) -> tuple[list[Tree], LossHistory]:
 
 @dataclass(frozen=True)
 class GradientBoosting(Booster):
-    """Stochastic gradient boosting (Friedman, 2002): least-squares trees with Newton leaf values."""
+    """Stochastic gradient boosting (Friedman, 2002): least-squares trees with Newton leaves."""
 
     name: ClassVar[str] = "gradient_boosting"
 

@@ -65,7 +65,7 @@ def _search(rows: DataFrame, features: Sequence[str], node: Column, weight: Colu
             "gain": cuts.impurity_decrease("gini"),
         }
     )
-    return cuts.best_cuts(candidates, ["_node"], ["slot", "threshold"], cuts.TIE_TOLERANCE).collect()
+    return cuts.best_cuts(candidates, ["_node"], ["slot", "threshold"]).collect()
 
 
 def _grow_by_search(

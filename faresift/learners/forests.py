@@ -92,7 +92,7 @@ TUNED_TREE = DecisionTree(
 
 @dataclass(frozen=True)
 class RandomForest(DecisionTree):
-    """The mean of trees that each see a bootstrap of `max_samples` and, per split, `max_features`."""
+    """The mean of trees that each see `max_samples` rows and, per split, `max_features`."""
 
     name: ClassVar[str] = "random_forest"
 

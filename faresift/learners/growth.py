@@ -79,7 +79,7 @@ class Grower:
             for number, node in waiting:
                 examined[number].add(node)
             if sum(map(len, examined)) > MAX_NODES:
-                raise ValueError(f"the trees exceed {MAX_NODES} nodes; tighten their stopping rules")
+                raise ValueError(f"the trees exceed {MAX_NODES} nodes; make them stop earlier")
             waiting = [
                 (number, node)
                 for number in sorted({number for number, _ in waiting})

@@ -192,7 +192,9 @@ def _cell_order(histogram: Histogram, bins: Bins, rule: GrowthRule) -> np.ndarra
     return order
 
 
-def _all_stretches(cells: np.ndarray, bins: Bins, rule: GrowthRule) -> tuple[np.ndarray, np.ndarray]:
+def _all_stretches(
+    cells: np.ndarray, bins: Bins, rule: GrowthRule
+) -> tuple[np.ndarray, np.ndarray]:
     """Every low end short of the whole row; second-order trees also try it and the high ends."""
     feature = bins.layout.feature_of.take(cells)
     starts = feature.searchsorted(np.arange(len(bins.features) + 1))

@@ -126,7 +126,9 @@ class TreeModel(RowModel):
         return sigmoid(margin) if self.kind == "logit" else margin / len(self.trees)
 
     def decide(self, rows: pa.Table) -> np.ndarray:
-        return self.margin(rows) > 0 if self.kind == "logit" else self.score(rows) > DECISION_THRESHOLD
+        if self.kind == "logit":
+            return self.margin(rows) > 0
+        return self.score(rows) > DECISION_THRESHOLD
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         return small_frame(spark, node_rows(self.trees, self.bins), TREE_NODES)

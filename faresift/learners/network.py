@@ -156,7 +156,8 @@ def _held_out_loss(
     if len(rows := np.flatnonzero(copies)):
         inputs = shape.inputs(shared.value, *(array[rows] for array in block.inputs))
         margin = network_margin(inputs, shape.layers(shared.value), shape.activation)
-        yield "loss", np.array([margin_loss(margin, block.label[rows]) @ copies[rows], copies.sum()])
+        losses = margin_loss(margin, block.label[rows])
+        yield "loss", np.array([losses @ copies[rows], copies.sum()])
 
 
 def _save(folder: Folder, parameters: Parameters, history: LossHistory) -> None:

@@ -67,7 +67,7 @@ class StackedEnsemble(Learner):
             VOTES,
             progress / "combiner",
         )
-        margins = network_margin(np.array(PATTERNS, float), shape.layers(parameters), shape.activation)
+        margins = network_margin(np.array(PATTERNS), shape.layers(parameters), shape.activation)
         model = StackedModel(voters, sigmoid(margins).tolist())
         return Fitted(model, {"loss_history": history.to_frame(spark, "epoch_no")})
 

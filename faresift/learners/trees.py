@@ -179,4 +179,5 @@ def _split_of(row: NodeRow, bins: Bins) -> Split:
         members[MISSING] = row.missing_left
         return Split(slot, row.missing_left, members=members)
     limit = -np.inf if row.threshold is None else row.threshold
-    return Split(slot, row.missing_left, row.threshold, int(feature.high.searchsorted(limit, "right")))
+    last_left = int(feature.high.searchsorted(limit, "right"))
+    return Split(slot, row.missing_left, row.threshold, last_left)

@@ -115,8 +115,8 @@ def tuned_thresholds(validation: DataFrame, test: DataFrame, by: Sequence[str])
         .agg(best.alias("best"))
         .select(*by, "best.threshold", "best.validation_f1")
     )
-    judged = lookup(test, chosen, by, "row_id")
-    counts = judged.groupBy(*by).agg(*cell_counts(F.expr("int(score >= threshold)")))
+    tested = lookup(test, chosen, by, "row_id")
+    counts = tested.groupBy(*by).agg(*cell_counts(F.expr("int(score >= threshold)")))
     return (
         chosen.join(counts, list(by), "left")
         .fillna(0, list(CELLS))

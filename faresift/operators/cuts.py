@@ -50,7 +50,7 @@ def candidate_cuts(
 
 
 def best_cuts(
-    cuts: DataFrame, by: Sequence[str], precedence: Sequence[str], tolerance: float
+    cuts: DataFrame, by: Sequence[str], precedence: Sequence[str], tolerance: float = TIE_TOLERANCE
 ) -> DataFrame:
     """Per group, the first cut by `precedence` among those within `tolerance` of the top `gain`."""
     top = cuts.groupBy(*by).agg(F.max("gain").alias("top_gain"))
@@ -89,7 +89,7 @@ def best_impurity_cuts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     kept = [name for name in cuts.columns if name not in IMPURITY_MASS]
     gains = cuts.unpivot(kept, list(IMPURITY_MASS), "criterion", "gain")
-    best = best_cuts(gains, ["criterion", "feature"], ["threshold"], TIE_TOLERANCE)
+    best = best_cuts(gains, ["criterion", "feature"], ["threshold"])
     return best.select("criterion", *kept, F.col("gain").alias("decrease"))
 
 
@@ -100,7 +100,7 @@ def best_newton_cuts(
     l2: float = 1.0,
     min_hessian: float = 1.0,
 ) -> DataFrame:
-    """Per group and feature, the cut that one more second-order boosting step would gain most from."""
+    """Per group and feature, the best cut for one more step of second-order boosting."""
     amounts = {"g": F.expr("score - fraud"), "h": F.expr("score * (1 - score)")}
 
     def step(side: str) -> Column:

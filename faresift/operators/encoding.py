@@ -118,7 +118,8 @@ class CategoryDictionary:
         entries = self.entries.where(F.col("feature").isin(*tiny) & F.isnotnull("category"))
         for entry in sorted(entries.collect(), key=lambda entry: -entry.n_tickets):
             tiny[entry.feature][entry.category] = entry.code
-        return {x: F.from_json(F.lit(json.dumps(own)), "map<string,int>") for x, own in tiny.items()}
+        texts = {name: F.lit(json.dumps(codes)) for name, codes in tiny.items()}
+        return {name: F.from_json(text, "map<string,int>") for name, text in texts.items()}
 
 
 def count_unseen(features: Sequence[str]) -> Column:

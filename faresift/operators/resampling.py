@@ -136,7 +136,8 @@ def tree_samples(
         )
 
     schema = "row_id bigint, fraud int, bootstrap_counts array<int>, in_subsample array<boolean>"
-    return map_hands(rows.selectExpr("row_id", "fraud", "1 AS unit"), n_rows, ["unit"], draw, schema)
+    single = rows.selectExpr("row_id", "fraud", "1 AS unit")
+    return map_hands(single, n_rows, ["unit"], draw, schema)
 
 
 def one_side_sample(

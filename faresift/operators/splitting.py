@@ -119,7 +119,7 @@ class RandomOrder:
 def subset_sizes(
     sizes: ClassSizes, test_share: float, validation_share: float = 0.0
 ) -> dict[str, ClassSizes]:
-    """Test takes its share of all rows, validation its share of the rest, and train what is left."""
+    """Test takes its share of all rows, validation its share of the rest; train is left."""
     subsets = {}
     for name, share in (("test", test_share), ("validation", validation_share)):
         if not 0 <= share < 1:

@@ -64,7 +64,7 @@ def sweep_runs(runs: DataFrame) -> DataFrame:
 
 
 def typed_settings(params: DataFrame, grid: Grid = TREE_GRID) -> DataFrame:
-    """One row per run with the grid's settings, typed like its choices; unreadable ones are null."""
+    """One row per run with the grid's settings, typed like its choices or else null."""
 
     def typed(name: str) -> Column:
         text, choices = F.col(name), grid[name]
@@ -143,7 +143,7 @@ def epoch_losses(metrics: DataFrame) -> DataFrame:
     """The last logged `loss` and `val_loss` of each run and epoch."""
     names = ("loss", "val_loss")
     losses = [
-        F.max_by("metric_value", F.when(F.col("metric_name") == name, F.col("entry_no"))).alias(name)
+        F.expr(f"max_by(metric_value, entry_no) FILTER (WHERE metric_name = '{name}') AS {name}")
         for name in names
     ]
     entries = reported(metrics).where(F.isnotnull("epoch_no") & F.col("metric_name").isin(*names))

@@ -19,7 +19,7 @@ FILE_COUNTS = ("n_lines", *(f"n_{name}" for name in exports.OUTCOMES), "n_fraud"
 
 @dataclass(frozen=True)
 class ExportStore:
-    """Numbered loads, each of which publishes its `tickets`, `rejected` lines and `files` at once."""
+    """Numbered loads; each publishes its `tickets`, `rejected` lines and `files` at once."""
 
     folder: Folder
     spec: FeatureSpec = TICKETS
@@ -68,9 +68,9 @@ class ExportStore:
 
 
 def export_lines(spark: SparkSession, input_path: str) -> DataFrame:
-    """The raw lines of an input folder: its `export_lines.parquet`, or else every `data.csv` in it."""
+    """The raw lines of a folder: its `export_lines.parquet`, or else every `data.csv` in it."""
     table = Folder(spark, table_path(input_path, "export_lines"))
-    return table.read() if table.exists() else exports.read_export_lines(spark, str(input_path))
+    return table.read() if table.exists() else exports.read_export_lines(Folder(spark, input_path))
 
 
 def ingest_exports(
@@ -90,7 +90,7 @@ def ticket_table(folder: Folder, spec: FeatureSpec = TICKETS) -> UpsertTable:
 def merge_feed(
     spark: SparkSession, input_path: str, output_path: str, spec: FeatureSpec = TICKETS
 ) -> DataFrame:
-    """Upsert `ticket_feed` into a stored copy of the tickets, made on the first run, and return it."""
+    """Upsert `ticket_feed` into a stored copy of the tickets, which the first run makes."""
     table = ticket_table(Folder(spark, output_path) / "current_tickets", spec)
     table.seed(read_tickets(spark, input_path, spec).rows.withColumn("revision", F.lit(0)))
     table.upsert(read_table(spark, input_path, "ticket_feed").select(*spec.columns, "revision"))

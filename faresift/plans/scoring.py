@@ -74,7 +74,8 @@ def evaluate_models(spark: SparkSession, input_path: str, output_path: str) -> D
     scores = score_versions(_labelled(spark, input_path), versions, ["fraud"])
     # Rounding lets scores tie that differ only in the order of a floating-point sum.
     scale = 10.0**SCORE_DECIMALS
-    tables = score_reports(scores.withColumn("score", F.rint(F.col("score") * scale) / scale), VERSION)
+    rounded = F.rint(F.col("score") * scale) / scale
+    tables = score_reports(scores.withColumn("score", rounded), VERSION)
     names = small_frame(spark, [v[:2] for v in versions], "model_name string, version_no int")
     counted = [name for name in tables["summary"].columns if name not in (*VERSION, "auc")]
     tables["summary"] = names.join(tables["summary"], VERSION, "left").fillna(0, counted)
@@ -159,13 +160,14 @@ def prune_tree(
     model_name: str = "decision_tree",
     alphas: Sequence[float] = CCP_ALPHAS,
 ) -> DataFrame:
-    """Prune a stored tree at each cost per leaf, write the `tree_nodes` and return the `results`."""
+    """Prune a stored tree at each cost per leaf; write `tree_nodes` and return the `results`."""
     sizes, pruned, nodes = [], [], []
     for _, _, model in SavedModels(spark, input_path).newest(TREE_KINDS, model_name):
         for number, alpha in enumerate(alphas):
             tree, risk = _prune_by_gini(model.trees[0], alpha)
             sizes.append((number, alpha, len(tree.leaves()), risk))
-            pruned.append(Version(model_name, number, TreeModel.of("mean", 0.0, [tree], model.bins)))
+            scorer = TreeModel.of("mean", 0.0, [tree], model.bins)
+            pruned.append(Version(model_name, number, scorer))
             nodes += [(alpha, *node) for node in node_rows([tree], model.bins)]
 
     scores = score_versions(_labelled(spark, input_path), pruned, ["fraud"])

@@ -123,8 +123,8 @@ def train(
 
     (run.folder / "model").publish(fit)
     # Scoring with the model as it was read back ensures that the saved one gives these scores.
-    model = run.model()
-    scores = (run.folder / "scores").keep(lambda: model.transform(prepared.data.rows, SCORED_COLUMNS))
+    model, rows = run.model(), prepared.data.rows
+    scores = (run.folder / "scores").keep(lambda: model.transform(rows, SCORED_COLUMNS))
     (run.folder / "reports").publish(partial(_write_reports, prepared, model, scores))
 
     (summary,) = run.table("reports/summary").collect()
@@ -135,7 +135,8 @@ def train(
     settings = logged_settings(learner, prepared.settings)
     record = RunRecord(run.run_id, learner.name, settings, results, started_at, None, losses)
     RunLog(run.output / "log").record(run.run_id, [record])
-    run.register(learner.name)
+    if prepared.data.sizes["train"].total:
+        run.register(learner.name)
     return run
 
 
@@ -154,7 +155,9 @@ def predict(
 
 
 def _write_reports(prepared: Prepared, model: Model, scores: DataFrame, to: Folder) -> None:
-    test = scores.where(F.col("subset_name") == "test")
+    """Report on the test rows or, for a split without any, on the validation rows."""
+    held_out = "test" if "test" in prepared.data.sizes else "validation"
+    test = scores.where(F.col("subset_name") == held_out)
     tables = reports.score_reports(test)
     right = "try_divide(100 * sum(if(prediction = fraud, copies, 0)), sum(copies))"
     train_accuracy = F.lit(scores.selectExpr(right).collect()[0][0]).cast("double")

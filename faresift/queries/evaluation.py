@@ -1,4 +1,4 @@
-"""Judging logged scores: confusion counts, curves, thresholds and the votes of an ensemble.
+"""Evaluating logged scores: confusion counts, curves, thresholds and the votes of an ensemble.
 
 All of these use the labelled rows of `score_log` whose score is a probability, each once.
 """
@@ -28,7 +28,8 @@ COUNTS = f"counts AS (SELECT scorer, subset_name, {cells_sql()} FROM usable GROU
 
 POINTS = """points AS (
     SELECT scorer, subset_name, score AS threshold, sum(fraud) AS frauds, sum(1 - fraud) AS others,
-           sum(sum(fraud)) OVER falling::BIGINT AS tp, sum(sum(1 - fraud)) OVER falling::BIGINT AS fp,
+           sum(sum(fraud)) OVER falling::BIGINT AS tp,
+           sum(sum(1 - fraud)) OVER falling::BIGINT AS fp,
            sum(sum(fraud)) OVER own AS all_frauds, sum(sum(1 - fraud)) OVER own AS all_others
     FROM usable GROUP BY scorer, subset_name, score
     WINDOW own AS (PARTITION BY scorer, subset_name),

@@ -59,7 +59,8 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 ONE_HOT_SQL = f"""
 WITH {DICTIONARY}, {CODED}
-SELECT row_id, (SELECT count(*) FROM dictionary)::INT AS n_slots, list(hot ORDER BY hot) AS hot_slots
+SELECT row_id, (SELECT count(*) FROM dictionary)::INT AS n_slots,
+       list(hot ORDER BY hot) AS hot_slots
 FROM (SELECT row_id, (dense_rank() OVER (ORDER BY slot_no, code) - 1)::INT AS hot FROM coded)
 GROUP BY row_id
 """
@@ -131,7 +132,8 @@ def pack_network_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 NETWORK_INPUTS_SQL = f"""
 WITH {DICTIONARY}, {CODED}
-SELECT row_id, codes, [{each("coalesce(" + STANDARDISED + ", 0)", TICKETS.numeric)}] AS numbers, fraud
+SELECT row_id, codes,
+       [{each("coalesce(" + STANDARDISED + ", 0)", TICKETS.numeric)}] AS numbers, fraud
 FROM tickets
 JOIN (SELECT row_id, list(code ORDER BY slot_no) AS codes FROM coded GROUP BY row_id) USING (row_id)
 WHERE fraud IN (0, 1)

@@ -15,10 +15,11 @@ EXPORT_FIELDS = """fields AS (
            [if(x IN ('', 'NA', 'N/A', 'NULL', 'NaN'), NULL, x)
             FOR x IN [if(starts_with(p, '"'), replace(p[2:-2], '""', '"'), p)
                       FOR p IN regexp_extract_all(text || ';', '("(?:[^"]|"")*"|[^;]*);', 1)]] AS f
-    FROM (SELECT *, if(ends_with(line, chr(13)), left(line, -1), line) AS text FROM export_lines))"""
+    FROM (SELECT *, if(ends_with(line, chr(13)), left(line, -1), line) AS text
+          FROM export_lines))"""
 
 EXPORT_OUTCOMES = f"""{EXPORT_FIELDS},
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN skipped THEN 'skipped'
         WHEN len(f) <> 27 THEN 'bad_width'
@@ -41,7 +42,7 @@ SELECT file_name, line_no, f[1]::BIGINT AS row_id,
        {each("f[{slot} + 2] AS {name}", TICKETS.categorical)},
        {each("f[{slot} + 19]::DOUBLE AS {name}", TICKETS.numeric)},
        f[27]::INT AS fraud
-FROM judged WHERE outcome = 'accepted'
+FROM checked WHERE outcome = 'accepted'
 """
 
 
@@ -55,7 +56,7 @@ EXPORT_VALIDATION_SQL = f"""
 WITH {EXPORT_OUTCOMES}
 SELECT file_name, count(*) AS n_lines,
        {each("count(*) FILTER (outcome = '{name}') AS n_{name}", exports.OUTCOMES)}
-FROM judged GROUP BY file_name
+FROM checked GROUP BY file_name
 """
 
 
@@ -67,7 +68,8 @@ def infer_export_schema(spark: SparkSession, folder: str) -> DataFrame:
 INFERRED_TYPES_SQL = f"""
 WITH {EXPORT_FIELDS}
 SELECT file_name, column_name, count(x) AS n_values, count(*) - count(x) AS n_null,
-       CASE WHEN count(*) FILTER (regexp_full_match(x, '[+-]?[0-9]{{1,18}}')) = count(*) THEN 'bigint'
+       CASE WHEN count(*) FILTER (regexp_full_match(x, '[+-]?[0-9]{{1,18}}')) = count(*)
+                THEN 'bigint'
             WHEN count({decimal_sql("x")}) = count(x) THEN 'double'
             ELSE 'string' END AS inferred_type
 FROM (SELECT file_name, unnest({list(TICKETS.columns)}) AS column_name, unnest(f) AS x

@@ -28,6 +28,7 @@ def tree_walk_sql(rows: str, wanted: str, key: str = "row_id") -> str:
     `leaves` has one row per row and tree, and `scored` one per row and model. `age` is 1 for a
     model's newest version.
     """
+    column = "WHEN '{name}' THEN {name}"
     return f"""
 models AS (
     SELECT * FROM (
@@ -39,13 +40,14 @@ walk AS (
     FROM {rows}, (SELECT * FROM tree_nodes JOIN models USING (model_id) WHERE node_no = 0)
     UNION ALL
     SELECT {key}, model_id, tree_no,
-           CASE WHEN text IS NULL AND (x IS NULL OR isnan(x)) THEN if(missing_left, left_no, right_no)
+           CASE WHEN text IS NULL AND (x IS NULL OR isnan(x))
+                    THEN if(missing_left, left_no, right_no)
                 WHEN x <= threshold OR list_contains(left_values, text) THEN left_no
                 ELSE right_no END
     FROM (
         SELECT {key}, n.*,
-               CASE feature {each("WHEN '{name}' THEN {name}", TICKETS.categorical, " ")} END AS text,
-               CASE feature {each("WHEN '{name}' THEN {name}", TICKETS.numeric, " ")} END AS x
+               CASE feature {each(column, TICKETS.categorical, " ")} END AS text,
+               CASE feature {each(column, TICKETS.numeric, " ")} END AS x
         FROM walk JOIN tree_nodes n USING (model_id, tree_no, node_no) JOIN {rows} USING ({key})
         WHERE feature IS NOT NULL)),
 leaves AS (
@@ -55,7 +57,8 @@ leaves AS (
     WHERE feature IS NULL),
 scored AS (
     SELECT {key}, fraud, model_name, version_no, age,
-           if(kind = 'mean', avg(node_value), 1 / (1 + exp(-base_margin - sum(node_value)))) AS score,
+           if(kind = 'mean', avg(node_value),
+              1 / (1 + exp(-base_margin - sum(node_value)))) AS score,
            (score > 0.5)::INT AS prediction
     FROM leaves GROUP BY {key}, fraud, model_name, version_no, age, kind, base_margin)"""
 
@@ -155,7 +158,8 @@ def prune_saved_tree(spark: SparkSession, folder: str) -> DataFrame:
 def impurity_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features of every stored tree model, ranked by their share of its split gains."""
     models = read_table(spark, folder, "saved_models").where(F.col("kind").isin(*TREE_KINDS))
-    shares = importance.gain_shares(models, read_table(spark, folder, "tree_nodes"), TICKETS.features)
+    nodes = read_table(spark, folder, "tree_nodes")
+    shares = importance.gain_shares(models, nodes, TICKETS.features)
     return shares.select(*scoring.VERSION, "feature", "importance", "rank_no")
 
 
@@ -170,8 +174,8 @@ shares AS (
           FROM units WHERE unit_gain > 0)
     GROUP BY model_id, feature)
 SELECT model_name, version_no, feature, coalesce(share, 0) AS importance,
-       row_number() OVER (
-           PARTITION BY model_id ORDER BY round(coalesce(share, 0), 9) DESC, feature)::INT AS rank_no
+       row_number() OVER (PARTITION BY model_id
+                          ORDER BY round(coalesce(share, 0), 9) DESC, feature)::INT AS rank_no
 FROM (SELECT *, unnest({list(TICKETS.features)}) AS feature
       FROM saved_models WHERE kind IN {TREE_KINDS})
 LEFT JOIN shares USING (model_id, feature)

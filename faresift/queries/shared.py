@@ -67,7 +67,7 @@ def categories_sql(table: str) -> str:
 
 
 def numbers_sql(table: str) -> str:
-    """The rows of `table` once per numeric column, with `feature` and `x`, null if it is missing."""
+    """The rows of `table` once per numeric column, with `feature` and `x`, null if missing."""
     select = "SELECT *, '{name}' AS feature, if(isnan({name}), NULL, {name}) AS x FROM " + table
     return f"({each(select, TICKETS.numeric, ' UNION ALL ')})"
 

@@ -20,7 +20,8 @@ from faresift.queries.tracking import LATEST_F1
 from faresift.streaming import monitors, tickets
 
 REVISIONS = """revisions AS (
-    SELECT DISTINCT ON (row_id, revision) *, make_timestamp(epoch_us(changed_at))::DATE AS change_date
+    SELECT DISTINCT ON (row_id, revision) *,
+           make_timestamp(epoch_us(changed_at))::DATE AS change_date
     FROM ticket_feed)"""
 
 
@@ -37,7 +38,7 @@ SELECT file_name, count(*) FILTER (outcome = 'accepted') AS n_accepted,
        count(*) FILTER (outcome NOT IN ('accepted', 'skipped')) AS n_rejected,
        count(*) FILTER (outcome = 'accepted' AND f[27] = '1') AS n_fraud,
        count(*) FILTER (outcome = 'accepted' AND f[27] IS NULL) AS n_unlabelled
-FROM judged GROUP BY file_name
+FROM checked GROUP BY file_name
 """
 
 
@@ -110,7 +111,7 @@ def stream_sweep_leader(spark: SparkSession, folder: str) -> DataFrame:
 
 SWEEP_LEADERS_SQL = f"""
 WITH {LATEST_F1}
-SELECT sweep_id, count(*) AS n_reported, first(run_id ORDER BY f1_score DESC, run_id) AS best_run_id,
-       max(f1_score) AS best_f1
+SELECT sweep_id, count(*) AS n_reported,
+       first(run_id ORDER BY f1_score DESC, run_id) AS best_run_id, max(f1_score) AS best_f1
 FROM train_runs JOIN f1 USING (run_id) WHERE sweep_id IS NOT NULL GROUP BY sweep_id
 """

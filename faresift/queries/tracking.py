@@ -56,10 +56,12 @@ WITH versions AS (
     SELECT model_name, version_no, model_id, NULL::BIGINT AS run_id FROM saved_models
     UNION ALL
     SELECT model_name,
-           (coalesce((SELECT max(version_no) FROM saved_models s WHERE s.model_name = r.model_name), 0)
-            + row_number() OVER (PARTITION BY model_name ORDER BY ended_at NULLS LAST, run_id))::INT,
+           (coalesce(highest, 0) + row_number() OVER (
+               PARTITION BY model_name ORDER BY ended_at NULLS LAST, run_id))::INT,
            NULL, run_id
-    FROM train_runs r
+    FROM train_runs
+    LEFT JOIN (SELECT model_name, max(version_no) AS highest FROM saved_models GROUP BY ALL)
+        USING (model_name)
     WHERE status = 'FINISHED' AND model_name NOT IN {tracking.UNREGISTERED_MODELS})
 SELECT *, version_no = max(version_no) OVER (PARTITION BY model_name) AS is_latest FROM versions
 """

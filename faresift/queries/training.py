@@ -1,4 +1,4 @@
-"""The training jobs with their default settings. Each returns the scores of all labelled tickets."""
+"""The training jobs with their default settings, returning the labelled tickets' scores."""
 
 from __future__ import annotations
 
@@ -77,14 +77,15 @@ def boosting_with_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
 def learned_category_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The vector that the fraud network learns for each station, product and other value."""
     run = _run(spark, folder, "embedding_network")
-    vectors = run.table("model/net_embeddings").selectExpr("feature", "int(category) AS slot", "embedding")
+    vectors = run.table("model/net_embeddings")
+    vectors = vectors.selectExpr("feature", "int(category) AS slot", "embedding")
     slot = F.col("code") % LEARNERS["embedding_network"].code_limit
     entries = run.table("model/dictionary").withColumn("slot", slot)
     return entries.join(vectors, ["feature", "slot"]).drop("slot")
 
 
 def score_feed_with_new_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Register a forest, fetch it from the registry and score the newest revision of each new ticket."""
+    """Register a forest, fetch it from the registry and score the feed's newest revisions."""
     output = _run(spark, folder, "random_forest").output
     feed = newest_per_key(read_table(spark, folder, "ticket_feed"), ["row_id"], "revision")
     return Run.registered(spark, output.path, "random_forest").score(feed, ("row_id", "revision"))

@@ -1,4 +1,4 @@
-"""Semicolon-separated ticket exports: reading their lines, judging them and typing them.
+"""Semicolon-separated ticket exports: reading, checking and typing their lines.
 
 Lines are parsed with column expressions rather than by the CSV reader, which knows only one
 spelling of null, accepts loose numbers and cannot say why it rejected a line.
@@ -9,14 +9,15 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from faresift.functions.values import decimal_number
+from faresift.functions.values import decimal_number, whole_number
 from faresift.operators.joins import lookup
 from faresift.runtime import hadoop_path, materialise
 from faresift.schema import TICKETS, FeatureSpec
+from faresift.sources.folders import Folder
 
 EXPORT_FILE = "data.csv"
 
@@ -32,14 +33,14 @@ OUTCOMES = ("skipped", "accepted", *FAULTS)
 
 
 def scan_exports(
-    spark: SparkSession, path: str, reader: DataFrameReader | DataStreamReader
+    folder: Folder, reader: DataFrameReader | DataStreamReader, names: str = EXPORT_FILE
 ) -> DataFrame:
-    """The lines of every export below `path`, with the file's relative name and split."""
-    files, location = hadoop_path(spark, path)
+    """The lines of all files below `folder` that match `names`, with relative name and split."""
+    files, location = hadoop_path(folder.spark, folder.path)
     root = files.makeQualified(location).toUri().getRawPath().rstrip("/")
     inside = F.regexp_replace("_metadata.file_path", r"^[^/]*:(//[^/]*)?", "")
     relative = F.regexp_replace(F.substr(inside, F.lit(len(root) + 2)), r"\+", "%2B")
-    lines = reader.text(path, lineSep="\n", pathGlobFilter=EXPORT_FILE, recursiveFileLookup=True)
+    lines = reader.text(folder.path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
     return lines.select(
         F.url_decode(relative).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -66,9 +67,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name", "tag + shift AS line_no", "line")
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name`, `line_no` and `line` of every export below `path`."""
-    return number_lines(scan_exports(spark, path, spark.read))
+def read_export_lines(folder: Folder, names: str = EXPORT_FILE) -> DataFrame:
+    """The `file_name`, `line_no` and `line` of every export below `folder`."""
+    return number_lines(scan_exports(folder, folder.spark.read, names))
 
 
 def split_fields(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
@@ -85,6 +86,7 @@ def split_fields(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
         for slot, name in enumerate(spec.columns)
     }
     tokens = ", ".join(map(repr, NULL_TOKENS))
+    values = {name: F.expr(f"if(`{name}` IN ({tokens}), NULL, `{name}`)") for name in texts}
     return (
         lines.withColumn("line", F.regexp_replace(line, r"\r\z", ""))
         # A generator keeps later filters from being pushed below it and splitting the line again.
@@ -96,7 +98,7 @@ def split_fields(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
                 **texts,
             }
         )
-        .withColumns({name: F.expr(f"if(`{name}` IN ({tokens}), NULL, `{name}`)") for name in texts})
+        .withColumns(values)
         .drop("_pieces")
     )
 
@@ -118,7 +120,7 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
         F.col("row_id").try_cast("bigint"),
         *spec.categorical,
         *(F.col(name).try_cast("double") for name in spec.numeric),
-        F.col("fraud").try_cast("int"),
+        whole_number(F.col("fraud")).alias("fraud"),
     )
 
 

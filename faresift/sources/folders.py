@@ -100,7 +100,7 @@ class Folder:
         return self.read(rows.schema)
 
     def fill(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
-        """Write tables side by side into a staged folder, partitioned where they have the columns."""
+        """Write tables into a staged folder at once, partitioned where they have the columns."""
 
         def write(name: str) -> None:
             own = [column for column in partition_by if column in tables[name].columns]
@@ -125,4 +125,7 @@ class Folder:
     ) -> dict[str, DataFrame]:
         """Publish `tables` together as the newest edition, and read them back."""
         edition = self.supersede(lambda to: to.fill(tables, partition_by))
-        return {x: (edition / x).read(rows.schema).select(*rows.columns) for x, rows in tables.items()}
+        return {
+            name: (edition / name).read(rows.schema).select(*rows.columns)
+            for name, rows in tables.items()
+        }

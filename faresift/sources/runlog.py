@@ -42,7 +42,8 @@ class RunLog:
         rows: dict[str, list[tuple]] = {table: [] for table in LOG_TABLES}
         for run in runs:
             own = run.run_id
-            rows["train_runs"] += [(own, run.sweep_id, run.model_name, "FINISHED", run.started_at, now)]
+            span = (run.started_at, now)
+            rows["train_runs"] += [(own, run.sweep_id, run.model_name, "FINISHED", *span)]
             rows["run_params"] += [(own, key, str(value)) for key, value in run.settings.items()]
             entries = [
                 (key, epoch_no, value)

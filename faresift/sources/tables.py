@@ -51,7 +51,7 @@ class TicketSource:
 
 
 class TextSource(TicketSource):
-    """Tickets in a semicolon-separated file with a header. It is parsed once, on first use."""
+    """Tickets in a semicolon-separated file or a folder of its parts, parsed on first use."""
 
     # A row whose only fault is its label still shapes the encoders, like any unlabelled row.
     READABLE = "outcome IN ('accepted', 'bad_label')"
@@ -70,13 +70,10 @@ class TextSource(TicketSource):
         header = tuple(spark.read.csv(path, sep=";", header=True).columns)
         if header != self.spec.columns:
             raise ValueError(f"{path} has the columns {header}, not {self.spec.columns}")
-        parsed = exports.parse_lines(exports.read_export_lines(spark, path), self.spec)
-        slim = parsed.withColumns(
-            {
-                "file_name": F.lit(exports.EXPORT_FILE),
-                "line": F.expr(f"if({self.READABLE}, NULL, line)"),
-            }
-        )
+        parsed = exports.parse_lines(exports.read_export_lines(self.location, "*"), self.spec)
+        name = f"concat_ws('/', '{exports.EXPORT_FILE}', nullif(file_name, ''))"
+        line = f"if({self.READABLE}, NULL, line)"
+        slim = parsed.withColumns({"file_name": F.expr(name), "line": F.expr(line)})
         return Folder.scratch(spark, "parsed").keep(lambda: slim)
 
 

@@ -29,7 +29,7 @@ def scaler_statistics(
 ) -> Stream:
     """Keep daily statistics of arriving numbers, and count those beyond the fitted range.
 
-    The scaler is fitted on the first start and stored, so a restart judges by the same range.
+    The scaler is fitted on the first start and stored, so a restart uses the same range.
     """
     folder = Folder(spark, output_path) / "number_stream"
     fitted = (folder / "scaler").keep(

@@ -15,8 +15,8 @@ from faresift.sources.tables import table_path
 from faresift.streaming.core import Pace, Stream, arriving, start
 
 
-def arriving_tickets(spark: SparkSession, input_path: str, pace: Pace, spec: FeatureSpec) -> DataFrame:
-    return arriving(spark, table_path(input_path, "ticket_feed"), spec.feed_schema, pace)
+def arriving_tickets(spark: SparkSession, folder: str, pace: Pace, spec: FeatureSpec) -> DataFrame:
+    return arriving(spark, table_path(folder, "ticket_feed"), spec.feed_schema, pace)
 
 
 def ingest_exports(
@@ -35,10 +35,12 @@ def ingest_exports(
     if Folder(spark, table).exists():
         lines = arriving(spark, table, EXPORT_LINES, pace)
     else:
-        lines = exports.scan_exports(spark, str(input_path), spark.readStream.options(**pace.options))
+        reader = spark.readStream.options(**pace.options)
+        lines = exports.scan_exports(Folder(spark, input_path), reader)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        store.add(batch if "line_no" in batch.columns else exports.number_lines(batch), batch_id + 1)
+        numbered = batch if "line_no" in batch.columns else exports.number_lines(batch)
+        store.add(numbered, batch_id + 1)
 
     return Stream(start(lines.writeStream.foreachBatch(load), folder, pace), store.files)
 

@@ -82,7 +82,7 @@ def stumps(columns, label, weight, n_rounds, learning_rate=1.0):
 
 
 def newton_leaves(columns, n_nominal, gradient, hessian, l2, n_leaves):
-    """The row sets of a tree grown best leaf first, trying every cut and every set of categories."""
+    """The row sets of a tree grown best leaf first, trying every cut and category set."""
 
     def worth(rows):
         return gradient[rows].sum() ** 2 / (hessian[rows].sum() + l2)
@@ -116,8 +116,10 @@ def leaf_of(ticket: dict, nodes: dict[int, dict], stop_at=()) -> dict:
         value = ticket[node["feature"]]
         if value is None or value != value:
             left = node["missing_left"]
+        elif isinstance(value, str):
+            left = value in node["left_values"]
         else:
-            left = value in node["left_values"] if type(value) is str else value <= node["threshold"]
+            left = value <= node["threshold"]
         node = nodes[node["left_no"] if left else node["right_no"]]
     return node
 

@@ -39,7 +39,7 @@ def configured(spark):
 
 @pytest.fixture
 def as_if_large(configured):
-    """Make small tables take the plans of large ones: many partitions and no automatic broadcast."""
+    """Give small tables the plans of large ones: many partitions and no automatic broadcast."""
     configured("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configured("spark.sql.autoBroadcastJoinThreshold", "-1")
 

@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 from faresift.schema import TICKETS, FeatureSpec
 
 NAN = float("nan")
-ODD_TEXTS = ["", "a", "A", "a ", "10", "2", "é", "é", "￮", "\U0001f686", 'x;"y"', None]
+ODD_TEXTS = ["", "a", "A", "a ", "10", "2", 'x;"y"', None]
+ODD_TEXTS += ["\u00e9", "e\u0301", "\uffee", "\U0001f686"]
 ODD_NUMBERS = [0.0, -0.0, 1.5, -7.25, 3.0, 1e6, NAN, None]
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -59,21 +60,24 @@ def export_line(row_id="7", text="x", number="1.5", fraud="0") -> str:
 
 def export_lines() -> list[str]:
     header = ";".join(TICKETS.columns)
-    texts = ['"a;b"', '"say ""no"""', '""', '"NA"', "N/A", " NULL", "na", '";"', "é\U0001f686"]
-    numbers = ["-.5", "5.", "+1E-3", "1e999", "1,5", " 1", "1d", "Infinity", "NaN", '"4"', "0x1", "."]
+    texts = ['"a;b"', '"say ""no"""', '""', '"NA"', "N/A", " NULL", "na", '";"', "\u00e9\U0001f686"]
+    numbers = ["-.5", "5.", "+1E-3", "NaN", '"4"']
+    numbers += ["1e999", "1,5", " 1", "1d", "Infinity", "0x1", "."]
+    row_ids = ["", "-1", "1.0", "9" * 18, "9" * 19, "\u0663", "007"]
+    labels = ["1", "", "NULL", "2", "1.0", "1\r", "1\r\r", '"1"']
     return [
-        "﻿" + header,
+        "\ufeff" + header,
         *(export_line(text=text) for text in texts),
         *(export_line(number=number) for number in numbers),
-        *(export_line(row_id=row_id) for row_id in ["", "-1", "1.0", "9" * 18, "9" * 19, "٣", "007"]),
-        *(export_line(fraud=fraud) for fraud in ["1", "", "NULL", "2", "1.0", "1\r", "1\r\r", '"1"']),
+        *(export_line(row_id=row_id) for row_id in row_ids),
+        *(export_line(fraud=fraud) for fraud in labels),
         export_line(row_id="x", number="y", fraud="z"),
         *["", "\r", header, "1;2", export_line() + ";", export_line(), export_line()],
     ]
 
 
 def write_awkward_tables(template: Path, folder: Path) -> Path:
-    """Tables with the schemas and models of `template`, full of nulls, ties, repeats and hot keys."""
+    """Tables like those of `template`, but full of nulls, ties, repeats and hot keys."""
     random = np.random.default_rng(0)
 
     def write(name: str, columns: dict, repeated: int = 0) -> None:
@@ -88,7 +92,7 @@ def write_awkward_tables(template: Path, folder: Path) -> Path:
         n = len(row_ids)
         columns = {name: pick(random, texts, n) for name in TICKETS.categorical}
         columns |= {name: pick(random, numbers, n) for name in TICKETS.numeric}
-        columns = {name: values[:1] * (n // 3) + values[n // 3 :] for name, values in columns.items()}
+        columns = {name: own[:1] * (n // 3) + own[n // 3 :] for name, own in columns.items()}
         return {"row_id": row_ids, **columns, "fraud": pick(random, [0] * 8 + [1, None, -1, 2], n)}
 
     constant = {"duplex": ["x"] * 300, "place": [None] * 300}

@@ -76,7 +76,8 @@ def hard_scores(spark):
     random = np.random.default_rng(5)
     fraud = (random.random(30_000) < 0.1).astype(int)
     signal = random.normal(fraud)
-    groups = {"narrow": 0.4 + 1e-9 * signal, "tied": (signal > 0) / 2, "few": signal[:23] / 20 + 0.5}
+    groups = {"narrow": 0.4 + 1e-9 * signal, "tied": (signal > 0) / 2}
+    groups["few"] = 0.5 + signal[:23] / 20
     rows = [(name, *pair) for name, scores in groups.items() for pair in zip(fraud, scores)]
     rows += [("calm", 0, 0.3), ("grim", 1, 0.3)]
     return small_frame(spark, rows, "g string, fraud int, score double").repartition(8)
@@ -85,7 +86,7 @@ def hard_scores(spark):
 def test_approximate_auc_is_within_its_bound(hard_scores):
     exact = curves.summarise_points(curves.operating_points(hard_scores, ["g"]), ["g"])
     expected = {row.g: (row.n_fraud, row.n_legit, row.auc) for row in exact.collect()}
-    estimates = {g: tuple(rest) for g, *rest in curves.approximate_auc(hard_scores, ["g"]).collect()}
+    estimates = {row.g: row[1:] for row in curves.approximate_auc(hard_scores, ["g"]).collect()}
     assert estimates == {g: pytest.approx(row, abs=0.0012) for g, row in expected.items()}
 
 
@@ -94,7 +95,8 @@ def test_approximate_roc_points_are_within_their_bound(hard_scores):
     points = curves.approximate_roc_points(hard_scores, ["g"]).toPandas().sort_values("fpr_pct")
     assert points.g.value_counts().to_dict() == {"narrow": 99, "tied": 99, "few": 99}
     for name, own in points.groupby("g"):
-        legit, fraud = (own_class.to_numpy() for _, own_class in scores[scores.g == name].groupby("fraud").score)
+        group = scores[scores.g == name]
+        legit, fraud = (group.score[group.fraud == label].to_numpy() for label in (0, 1))
         thresholds, budget = own.threshold.to_numpy()[:, None], own.fpr_pct / 100
         assert own.threshold.isin(legit).all() and own.threshold.is_monotonic_decreasing
         assert ((legit > thresholds).mean(axis=1) <= budget + 0.002).all()

@@ -83,7 +83,8 @@ def test_stored_network_equals_a_plain_forward_pass(spark, request, tables):
 
 
 def test_learned_embeddings_cover_every_category(spark, awkward):
-    vectors, tickets = training.learned_category_embeddings(spark, awkward).toPandas(), read(awkward)
+    vectors = training.learned_category_embeddings(spark, awkward).toPandas()
+    tickets = read(awkward)
     assert set(vectors.feature) == set(TICKETS.categorical)
     for name, own in vectors.groupby("feature"):
         assert set(own.category) == set(tickets[name])

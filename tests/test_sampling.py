@@ -16,12 +16,13 @@ from tests.tables import labelled, read
 
 
 def classes(spark, n_legit, n_fraud):
-    return spark.range(n_legit + n_fraud).selectExpr("id AS row_id", f"int(id < {n_fraud}) AS fraud")
+    ids = spark.range(n_legit + n_fraud)
+    return ids.selectExpr("id AS row_id", f"int(id < {n_fraud}) AS fraud")
 
 
 def assert_evenly_drawn(chosen: pd.Series, groups: pd.Series) -> None:
-    counts = chosen.groupby(groups.to_numpy()).agg(["sum", "count"])
-    assert ((counts["sum"] - chosen.mean() * counts["count"]).abs() <= 4 * counts["count"] ** 0.5).all()
+    drawn, sizes = chosen.groupby(groups).sum(), chosen.groupby(groups).size()
+    assert ((drawn - chosen.mean() * sizes).abs() <= 4 * sizes**0.5).all()
 
 
 @pytest.mark.parametrize(

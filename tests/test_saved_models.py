@@ -41,12 +41,17 @@ def test_pruning_equals_weakest_link_cutting(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
     trees = read(folder, "saved_models").query("model_name == 'decision_tree'")
     own = [("model_id", "=", trees.model_id[trees.version_no.idxmax()])]
-    nodes = {n["node_no"]: n for n in pq.read_table(folder / "tree_nodes.parquet", filters=own).to_pylist()}
+    table = pq.read_table(folder / "tree_nodes.parquet", filters=own)
+    nodes = {node["node_no"]: node for node in table.to_pylist()}
     tickets, expected = pq.read_table(folder / "tickets.parquet").to_pylist(), []
     for alpha in scoring.CCP_ALPHAS:
         risks = weakest_link_leaves(nodes, alpha)
-        seen = Counter((t["fraud"], brute_force.leaf_of(t, nodes, risks)["node_value"] > 0.5) for t in tickets)
-        expected.append((alpha, len(risks), sum(risks.values()), seen[1, 1], seen[0, 1], seen[0, 0], seen[1, 0]))
+        seen = Counter(
+            (ticket["fraud"], brute_force.leaf_of(ticket, nodes, risks)["node_value"] > 0.5)
+            for ticket in tickets
+        )
+        counts = seen[1, 1], seen[0, 1], seen[0, 0], seen[1, 0]
+        expected.append((alpha, len(risks), sum(risks.values()), *counts))
     assert_same_rows(scoring.prune_tree(spark, folder, tmp_path).collect(), expected)
     stored = pd.read_parquet(tmp_path / "pruned/decision_tree/1/tree_nodes")
     assert stored.ccp_alpha.value_counts().to_dict() == {row[0]: 2 * row[1] - 1 for row in expected}
@@ -58,7 +63,8 @@ def test_a_rerun_replaces_scores_and_reports(spark, awkward, tmp_path):
     assert (tmp_path / "scores/mean/2/scores/model_name=random_forest/version_no=3").is_dir()
     scoring.evaluate_models(spark, awkward, tmp_path)
     written = {path.parent.name for path in tmp_path.glob("evaluation/1/*/model_name=adaboost")}
-    assert {"confusion_matrix", "class_report", "roc_curve", "precision_recall_curve", "metrics"} < written
+    assert {"confusion_matrix", "class_report", "metrics"} < written
+    assert {"roc_curve", "precision_recall_curve"} < written
 
 
 def test_scoring_refuses_tickets_that_lack_a_feature(spark, awkward, tmp_path):
@@ -71,7 +77,8 @@ def test_scoring_refuses_tickets_that_lack_a_feature(spark, awkward, tmp_path):
 
 def test_an_empty_registry_gives_empty_results(spark, awkward, tmp_path):
     folder = shutil.copytree(awkward, tmp_path / "in")
-    pq.write_table(pq.read_table(awkward / "saved_models.parquet")[:0], folder / "saved_models.parquet")
+    registry = folder / "saved_models.parquet"
+    pq.write_table(pq.read_schema(registry).empty_table(), registry)
     results = [
         scoring.score_tickets(spark, folder, tmp_path, "mean"),
         scoring.evaluate_models(spark, folder, tmp_path),

@@ -19,7 +19,8 @@ ROWS = "k int, text string, v int"
 
 
 def failing(spark):
-    return spark.range(4).selectExpr("int(id) AS k", "if(id < 3, '', raise_error('stop')) AS text", "9 AS v")
+    text = "if(id < 3, '', raise_error('stop')) AS text"
+    return spark.range(4).selectExpr("int(id) AS k", text, "9 AS v")
 
 
 def test_a_folder_is_published_once_and_never_in_part(spark, tmp_path):
@@ -49,7 +50,8 @@ def test_replacing_adds_an_edition_and_removes_nothing(spark, tmp_path):
 
 
 def test_upserts_agree_in_any_order_with_replays_and_compaction(spark, tmp_path):
-    batches = [[(1, "old", 1), (2, "b", 1)], [(1, None, 3), (1, None, 3)], [(1, "mid", 2), (4, "d", 1)]]
+    batches = [[(1, "old", 1), (2, "b", 1)], [(1, None, 3)] * 2, [(1, "mid", 2), (4, "d", 1)]]
+    expected = [(1, None, 3), (2, "b", 1), (3, "c", 0), (4, "d", 1)]
     for number, order in enumerate(list(permutations(batches))[::2]):
         table = UpsertTable(Folder(spark, tmp_path) / number, ROWS, ("k",), "v")
         table.seed(small_frame(spark, [(1, "seed", 0), (3, "c", 0)], ROWS))
@@ -59,7 +61,7 @@ def test_upserts_agree_in_any_order_with_replays_and_compaction(spark, tmp_path)
                 table.compact()
         with pytest.raises(Exception, match="stop"):
             table.upsert(failing(spark))
-        assert sorted(table.read().collect()) == [(1, None, 3), (2, "b", 1), (3, "c", 0), (4, "d", 1)]
+        assert sorted(table.read().collect()) == expected
 
 
 def test_registering_again_never_renumbers(spark, awkward, tmp_path):
@@ -71,7 +73,8 @@ def test_registering_again_never_renumbers(spark, awkward, tmp_path):
         for source in (tmp_path, awkward, awkward)
     ]
     assert states[0] < states[1] == states[2]
-    assert len({row[:2] for row in states[2]}) == len({row[2:] for row in states[2]}) == len(states[2])
+    versions, models = ({row[key] for row in states[2]} for key in (slice(2), slice(2, 4)))
+    assert len(versions) == len(models) == len(states[2])
 
 
 def test_metrics_merged_in_overlapping_batches_equal_one_merge(spark, awkward, tmp_path):
@@ -89,7 +92,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     for name in names:
         (tmp_path / "a b" / name).parent.mkdir(parents=True)
         (tmp_path / "a b" / name).write_text("".join(f"{no}\n" for no in range(1, 1001)))
-    lines = read_export_lines(spark, str(tmp_path / "a b")).collect()
+    lines = read_export_lines(Folder(spark, tmp_path / "a b")).collect()
     assert_same_rows(lines, [(name, no, str(no)) for name in names for no in range(1, 1001)])
 
 

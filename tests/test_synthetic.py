@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from faresift.operators import neighbours
+from faresift.operators import neighbours, regions
 from faresift.operators.neighbours import NeighbourSearch
 from faresift.plans import sampling as jobs
 from faresift.queries import sampling
@@ -57,13 +57,11 @@ def test_neighbours_among_few_points_or_many_copies(spark, n_points, n_copies):
 
 
 def test_a_large_cell_is_searched_region_by_region(monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 128)
+    monkeypatch.setattr(regions, "CELL_ROWS", 128)
     numbers = np.random.default_rng(4).normal(size=(1200, 4)).round(1)
-    points = neighbours.Points(np.arange(1200), numbers, np.empty((1200, 0), int))
-    lists = neighbours.Shortlists(points, points, 5, 0.0)
-    lists.search()
+    points = regions.Points(np.arange(1200), numbers, np.empty((1200, 0), int))
     expected = np.sort(brute_force.distances(pd.DataFrame(numbers)).to_numpy())[:, :5]
-    assert np.allclose(np.sqrt(lists.squares), expected)
+    assert np.allclose(regions.Shortlists(points, points, 5).distances, expected)
 
 
 @on_both
@@ -74,17 +72,20 @@ def test_smote_places_frauds_between_neighbours(spark, request, tmp_path, tables
     needed = 2 * (tickets.fraud == 0).sum() // 5 - len(points)
     assert sorted(made.synthetic_no) == list(range(1, needed + 1))
     base, towards = points.loc[made.base_id].to_numpy(), points.loc[made.neighbour_id].to_numpy()
-    assert np.allclose(np.vstack(made.numbers), base + made.gap.to_numpy()[:, None] * (towards - base))
+    assert np.allclose(np.vstack(made.numbers), base + np.c_[made.gap] * (towards - base))
     matrix = brute_force.distances(points)
     reach = fifth_distance(matrix)[made.base_id].to_numpy() + 1e-9
     assert (pair_values(matrix, made.base_id, made.neighbour_id) <= reach).all()
     assert made.gap.between(0, 1).all() and abs(made.gap.mean() - 0.5) < 1.2 / needed**0.5
     stored = pd.read_parquet(tmp_path / "smote/1/tickets")
-    assert stored.is_synthetic.value_counts().to_dict() == {False: len(labelled(tickets)), True: needed}
+    assert np.bincount(stored.is_synthetic).tolist() == [len(labelled(tickets)), needed]
 
 
-@on_both
-def test_mixed_smote_counts_categories_in_distance_and_takes_their_mode(spark, request, tables):
+@pytest.mark.parametrize("tables, cell_rows", [("medium", 40), ("medium", 2048), ("awkward", 2048)])
+def test_mixed_smote_counts_categories_in_distance_and_takes_their_mode(
+    spark, request, monkeypatch, tables, cell_rows
+):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
     folder = request.getfixturevalue(tables)
     tickets, made = read(folder), sampling.smote_mixed_oversample(spark, folder).toPandas()
     points = fraud_points(tickets)
@@ -104,7 +105,8 @@ def test_adasyn_makes_more_where_non_frauds_are_near(spark, small):
     label = labelled(tickets).set_index("row_id").fraud
     everyone = brute_force.distances(brute_force.standardise(tickets).loc[label.index])
     needed = 2 * (label == 0).sum() // 5 - label.sum()
-    assert np.allclose(made.n_synthetic, needed * made.n_legit_near / made.n_legit_near.sum(), atol=0.5)
+    shares = made.n_legit_near / made.n_legit_near.sum()
+    assert np.allclose(made.n_synthetic, needed * shares, atol=0.5)
     points = fraud_points(tickets)
     among_frauds = brute_force.distances(points)
     assert sorted(made.row_id) == sorted(points.index)

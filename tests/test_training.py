@@ -41,7 +41,7 @@ def toy(tmp_path):
 
 
 @pytest.mark.parametrize("name", LEARNERS)
-def test_learner_finds_held_out_fraud_and_reloads_to_equal_scores(spark, medium, shared_output, name):
+def test_learner_finds_fraud_and_reloads_to_equal_scores(spark, medium, shared_output, name):
     run = train(spark, medium, shared_output, LEARNERS[name].changed(SHORTER.get(name, {})))
     scores = run.table("scores").toPandas().set_index("row_id")
     assert sorted(scores.index) == sorted(labelled(read(medium)).row_id)
@@ -60,7 +60,7 @@ def test_learner_finds_held_out_fraud_and_reloads_to_equal_scores(spark, medium,
         assert run.table("reports/importances").toPandas().importance.sum() == pytest.approx(1)
 
 
-def test_a_stopped_run_finishes_once_and_other_settings_make_a_version(spark, toy, tmp_path, monkeypatch):
+def test_reruns_add_nothing_and_other_settings_add_a_version(spark, toy, tmp_path, monkeypatch):
     output = tmp_path / "out"
     with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
         failing = spark.range(1).selectExpr("string(raise_error('stopped')) AS x")
@@ -71,7 +71,8 @@ def test_a_stopped_run_finishes_once_and_other_settings_make_a_version(spark, to
 
     first = train(spark, toy, output, DecisionTree(), spec=TOY)
     written = files_of(output)
-    assert train(spark, toy, output, DecisionTree(), spec=TOY) == first and files_of(output) == written
+    assert train(spark, toy, output, DecisionTree(), spec=TOY) == first
+    assert files_of(output) == written
 
     second = train(spark, toy, output, DecisionTree(max_depth=2), spec=TOY)
     versions = Registry(first.output / "registry").versions("decision_tree").collect()
@@ -82,7 +83,7 @@ def test_a_stopped_run_finishes_once_and_other_settings_make_a_version(spark, to
     assert ("max_depth", "2") in [row[1:] for row in log.table("run_params").where(own).collect()]
     assert set(METRICS) < {row.metric_name for row in log.table("run_metrics").where(own).collect()}
     predicted = predict(spark, toy, output, "decision_tree", 1, TOY)
-    assert_same_rows(predicted.collect(), first.table("scores").select(*predicted.columns).collect())
+    assert_same_rows(predicted.collect(), first.table("scores")[predicted.columns].collect())
 
 
 def test_a_text_export_trains_the_same_model(spark, toy, tmp_path):
@@ -104,7 +105,8 @@ def test_held_out_features_do_not_shape_a_model_fitted_on_training_rows(spark, t
     scores = first.table("scores").toPandas()
     assert scores.groupby("fraud").copies.sum().tolist() == [700, 500]
     tickets = read(toy)
-    tickets.loc[tickets.row_id.isin(scores.row_id[scores.copies == 0]), ["colour", "size"]] = "A", 99
+    held_out = tickets.row_id.isin(scores.row_id[scores.copies == 0])
+    tickets.loc[held_out, ["colour", "size"]] = "A", 99
     pq.write_table(pa.table(tickets), toy / "tickets.parquet")
     second = train(spark, toy, tmp_path, DecisionTree(), settings, TOY)
     assert second.run_id != first.run_id
@@ -119,7 +121,9 @@ def test_preparation_sets_unlabelled_rows_aside(spark, awkward, shared_output):
         assert len(pd.read_parquet(folder / f"rows/subset_name={subset}")) == counts[subset]
 
 
-@pytest.mark.parametrize("name", ["random_forest", "adaboost", "embedding_network", "stacked_ensemble"])
+@pytest.mark.parametrize(
+    "name", ["random_forest", "adaboost", "embedding_network", "stacked_ensemble"]
+)
 @pytest.mark.parametrize("n_rows", [0, 4])
 def test_learners_cope_with_next_to_no_rows(spark, tmp_path, name, n_rows):
     learner = LEARNERS[name].changed(SHORTER.get(name, {}))
@@ -151,7 +155,8 @@ def test_bad_settings_are_refused(name, changes):
 
 
 def test_command_line_passes_folders_and_settings(spark, toy, tmp_path, capsys):
-    command = ["train", "--input", str(toy), "--output", str(tmp_path), "--learner", "decision_tree"]
+    command = ["train", "--input", str(toy), "--output", str(tmp_path)]
+    command += ["--learner", "decision_tree"]
     command += ["--categorical", *TOY.categorical, "--numeric", *TOY.numeric]
     main([*command, "--set", "learner.max_depth=1", "preparation.test_share=0.5"])
     run = Run.registered(spark, tmp_path, "decision_tree", spec=TOY)

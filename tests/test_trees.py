@@ -80,12 +80,11 @@ def test_bins_are_exact_while_values_are_few_and_quantiles_beyond(spark):
 def test_decision_tree_equals_brute_force(data, train, settings):
     model = settings.fit(data).model
     (tree,) = model.trees
-    rules = [
-        (node, *((TOY.features.index(model.features[s.feature]), s.threshold) if s else (None, None)))
-        + tree.sums[node]
-        for node in tree.nodes()
-        for s in [tree.splits.get(node)]
-    ]
+    cuts = {
+        node: (TOY.features.index(model.features[split.feature]), split.threshold)
+        for node, split in tree.splits.items()
+    }
+    rules = [(node, *cuts.get(node, (None, None)), *tree.sums[node]) for node in tree.nodes()]
     assert_same_rows(rules, brute_force.tree_rules(*arrays(train), settings))
 
 
@@ -158,13 +157,14 @@ def test_leafwise_trees_equal_an_exhaustive_best_first_search(data, train, progr
 
 
 def test_newton_leaves_obey_their_penalties(data, train, progress):
-    settings = NewtonBoosting(n_estimators=1, reg_alpha=2.0, reg_lambda=5, min_child_weight=8, gamma=1)
+    settings = NewtonBoosting(1, reg_alpha=2.0, reg_lambda=5, min_child_weight=8, gamma=1)
     model = settings.fit(data, progress).model
     _, label, copies = arrays(train)
     p, steps = sigmoid(model.base_margin), model.margin(train) - model.base_margin
     assert min(model.trees[0].gains.values()) > 1
     for step in set(steps) - {0}:
-        pull, curvature = (copies * (label - p))[steps == step].sum(), p * (1 - p) * copies[steps == step].sum()
+        inside = copies * (steps == step)
+        pull, curvature = inside @ (label - p), p * (1 - p) * inside.sum()
         assert curvature >= 8
         assert step == pytest.approx(0.3 * (pull - 2 * np.sign(pull)) / (curvature + 5))
 
