@@ -16,7 +16,7 @@ from faresift.learners.bins import MAX_BINS, Bins
 from faresift.learners.blocks import Block, Blocks
 from faresift.learners.growth import Grower, TreePlan
 from faresift.learners.histograms import GrowthRule
-from faresift.learners.history import LossHistory
+from faresift.learners.history import LossHistory, mean_loss
 from faresift.learners.models import TreeModel, margin_loss, node_rows, sigmoid
 from faresift.learners.trees import Tree
 from faresift.runtime import small_frame
@@ -124,7 +124,7 @@ class Booster(Learner):
         self, grower: Grower, base_margin: float, pool_size: int, progress: Folder
     ) -> tuple[list[Tree], LossHistory]:
         trees, history = _restore(progress, grower.bins)
-        grower.blocks.update(partial(_add_trees, list(trees), base_margin))
+        grower.blocks.update(partial(_add_trees, [tree.bare() for tree in trees], base_margin))
         n_tried = count_of(self.max_features, len(grower.bins.features))
         for round_no in range(len(trees) // self.trees_per_round + 1, self.n_estimators + 1):
             if history.is_stalled(self.early_stopping_rounds):
@@ -134,7 +134,7 @@ class Booster(Learner):
                 [TreePlan(self.rule, self.sample(pool_size, s), s, None, n_tried) for s in seeds]
             )
             trees += added
-            grower.blocks.update(partial(_add_trees, added, base_margin))
+            grower.blocks.update(partial(_add_trees, [tree.bare() for tree in added], base_margin))
             if self.early_stopping_rounds:
                 history.add(*_losses(grower.blocks))
             if round_no % SAVE_EVERY == 0 and round_no < self.n_estimators:
@@ -148,7 +148,7 @@ def _add_trees(trees: Sequence[Tree], base_margin: float, block: Block) -> Block
     return block._replace(margin=sum((tree.predict(block.inputs) for tree in trees), margin))
 
 
-def _losses(blocks: Blocks) -> list[float]:
+def _losses(blocks: Blocks) -> list[float | None]:
     """The mean log loss of the training and the held-out rows."""
 
     def sums(block: Block) -> list[tuple[str, np.ndarray]]:
@@ -156,7 +156,7 @@ def _losses(blocks: Blocks) -> list[float]:
         return [(pool, np.array([loss @ n, n.sum()])) for pool, n in block.copies.items()]
 
     totals = blocks.aggregate(sums, sum, 512 * blocks.n_partitions)
-    return [loss / max(n_rows, 1) for loss, n_rows in (totals["copies"], totals["held_out"])]
+    return [mean_loss(totals.get(pool)) for pool in ("copies", "held_out")]
 
 
 def _save(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from faresift.runtime import small_frame
 
 
+def mean_loss(total: Sequence[float] | None) -> float | None:
+    """The mean from a (summed loss, rows) pair; None if there were no rows."""
+    return None if total is None or not total[1] else total[0] / total[1]
+
+
 @dataclass
 class LossHistory:
-    losses: list[tuple[float, float | None]] = field(default_factory=list)
+    losses: list[tuple[float | None, float | None]] = field(default_factory=list)
 
     def __len__(self) -> int:
         return len(self.losses)
 
-    def add(self, train_loss: float, val_loss: float | None) -> None:
+    def add(self, train_loss: float | None, val_loss: float | None) -> None:
         self.losses.append((train_loss, val_loss))
 
     @property

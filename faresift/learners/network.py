@@ -22,7 +22,7 @@ from faresift.functions.chance import random_fraction
 from faresift.learners.backprop import OPTIMIZERS, Architecture, Parameters, apply_gradients
 from faresift.learners.base import Fitted, Learner, TrainingSet
 from faresift.learners.blocks import Block, Blocks
-from faresift.learners.history import LossHistory
+from faresift.learners.history import LossHistory, mean_loss
 from faresift.learners.models import ACTIVATIONS, NetworkModel, margin_loss, network_margin
 from faresift.operators.dealing import HAND_ROWS
 from faresift.runtime import small_frame
@@ -100,16 +100,12 @@ class Network(Settings):
                         shared = blocks.context.broadcast(parameters)
                 measuring = partial(_held_out_loss, shape, shared)
                 measured = blocks.aggregate(measuring, sum, 256 * blocks.n_partitions).get("loss")
-                history.add(_mean(trained), _mean(measured))
+                history.add(mean_loss(trained), mean_loss(measured))
                 _save(progress / len(history), parameters, history)
             shared.destroy()
         return shape, parameters, history
 
 
-def _mean(total: np.ndarray | None) -> float | None:
-    return None if total is None or not total[1] else total[0] / total[1]
-
-
 def _arrays(
     n_codes: dict[str, int], numeric: Sequence[str], hand: pa.Table
 ) -> tuple[np.ndarray, np.ndarray]:

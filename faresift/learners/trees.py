@@ -82,6 +82,10 @@ class Tree:
             result[rows] = self.values[leaf]
         return result
 
+    def bare(self) -> Tree:
+        """Only what `predict` needs, for sending to tasks."""
+        return Tree(self.splits, values={leaf: float(self.values[leaf]) for leaf in self.leaves()})
+
     def cut_back(self, keep: Callable[[int], bool]) -> Tree:
         """The tree with every split that `keep` refuses turned into a leaf."""
         splits, stack = {}, [ROOT]
