@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from faresift.learners.adaboost import Stump, StumpBooster, log_shrinkage, rounds_frame
-from faresift.learners.bins import MAX_BINS, Bins
+from faresift.learners.bins import Bins
 from faresift.learners.forests import DecisionTree
 from faresift.learners.growth import Grower
 from faresift.learners.trees import ROOT, Split, Tree, children, depth
@@ -21,6 +21,8 @@ from faresift.operators import cuts
 from faresift.operators.splitting import ClassSizes
 from faresift.runtime import small_frame
 
+# About as many bins as 16 bits can number.
+MAX_BINS = 65_000
 RULES = "node_no int, depth int, feature string, threshold double, n_tickets bigint, n_fraud bigint"
 
 

@@ -68,7 +68,8 @@ def running(
         carried[after] = f"lead({after}) OVER ({across})"
         combined[after] = f"if(position = group_size, _carry.{after}, {after})"
 
-    if sliced.rdd.getNumPartitions() <= 1:
+    n_slices = sliced.rdd.getNumPartitions()
+    if n_slices <= 1:
         return sliced.selectExpr("*", *_named(local)).drop("_slice")
     # As a struct, the key also matches groups that contain nulls.
     group = f"struct({', '.join([*by, '0'])}) AS _group"
@@ -81,7 +82,8 @@ def running(
         .select("_group", "_slice", "_carry")
     )
     return (
-        sliced.selectExpr("*", group, *_named(local))
+        sliced.repartitionById(n_slices, "_slice")
+        .selectExpr("*", group, *_named(local))
         .join(F.broadcast(carry), ["_group", "_slice"], "left")
         .selectExpr(*(f"`{name}`" for name in rows.columns), *_named(combined))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from faresift.functions.values import present
 from faresift.runtime import small_frame
 
 METHODS = ("standard", "maxabs")
+STEADY_DIGITS = 12
 STATISTICS = (
     "feature string, n_values bigint, n_missing bigint, mean_value double, std_value double, "
     "max_abs double"
@@ -76,6 +78,22 @@ class Scaler:
         rows = [(feature, *values) for feature, values in self.statistics.items()]
         return small_frame(spark, rows, STATISTICS)
 
+    def steadied(self) -> Scaler:
+        """Mean and deviation rounded to about 1e-12 deviations.
+
+        Their last bits depend on the order in which partial sums arrive, and would otherwise decide
+        which of two equally distant points is the nearer.
+        """
+
+        def steady(own: Statistics) -> Statistics:
+            if not own.std_value:
+                return own
+            digits = STEADY_DIGITS - math.floor(math.log10(own.std_value))
+            mean, deviation = round(own.mean_value, digits), round(own.std_value, digits)
+            return own._replace(mean_value=mean, std_value=deviation)
+
+        return Scaler({feature: steady(own) for feature, own in self.statistics.items()})
+
     def scaled(self, feature: str, method: str = "standard") -> Column:
         """The scaled column. Missing values give null; a zero scale counts as 1."""
         fitted = self.statistics[feature]

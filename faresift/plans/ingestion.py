@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.operators.joins import lookup
+from faresift.runtime import spread
 from faresift.schema import TICKETS, FeatureSpec
 from faresift.sources import exports
 from faresift.sources.folders import Folder
@@ -70,7 +71,9 @@ class ExportStore:
 def export_lines(spark: SparkSession, input_path: str) -> DataFrame:
     """The raw lines of a folder: its `export_lines.parquet`, or else every `data.csv` in it."""
     table = Folder(spark, table_path(input_path, "export_lines"))
-    return table.read() if table.exists() else exports.read_export_lines(Folder(spark, input_path))
+    if table.exists():
+        return spread(table.read(), "line_no")
+    return exports.read_export_lines(Folder(spark, input_path))
 
 
 def ingest_exports(

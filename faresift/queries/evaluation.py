@@ -14,6 +14,7 @@ from faresift.queries.shared import (
     METRIC_FORMULAS,
     RANK_SUM_AUC,
     USABLE,
+    all_bits_sql,
     all_tickets,
     cells_sql,
     each,
@@ -247,8 +248,7 @@ VOTE_PATTERNS_SQL = f"""
 WITH {USABLE}, {VOTED}
 SELECT subset_name, vote_leafwise, vote_newton, vote_gradient, count(row_id) AS n_tickets,
        count(*) FILTER (fraud = 1) AS n_fraud, avg(fraud) AS fraud_rate
-FROM (SELECT DISTINCT subset_name FROM voted)
-{each("CROSS JOIN (VALUES (0), (1)) v{slot}({name})", votes.VOTES, " ")}
+FROM (SELECT subset_name, {all_bits_sql(*votes.VOTES)} FROM voted GROUP BY subset_name)
 LEFT JOIN voted USING (subset_name, vote_leafwise, vote_newton, vote_gradient)
 GROUP BY ALL
 """

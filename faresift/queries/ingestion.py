@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresift.plans import ingestion
 from faresift.queries.shared import NEWEST_REVISIONS, decimal_sql, each, new_output
-from faresift.runtime import spread
 from faresift.schema import TICKETS
 from faresift.sources import exports
 
@@ -48,7 +47,7 @@ FROM checked WHERE outcome = 'accepted'
 
 def validate_ticket_exports(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each export are usable, and the first fault of the others."""
-    parsed = exports.parse_lines(spread(ingestion.export_lines(spark, folder), "line_no"))
+    parsed = exports.parse_lines(ingestion.export_lines(spark, folder))
     return exports.outcome_counts(parsed).drop("n_fraud", "n_unlabelled")
 
 
@@ -62,7 +61,7 @@ FROM checked GROUP BY file_name
 
 def infer_export_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Each export's column types as its values suggest them, which exposes stray values."""
-    return exports.inferred_types(spread(ingestion.export_lines(spark, folder), "line_no"))
+    return exports.inferred_types(ingestion.export_lines(spark, folder))
 
 
 INFERRED_TYPES_SQL = f"""

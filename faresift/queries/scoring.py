@@ -12,6 +12,7 @@ from faresift.queries.shared import (
     LABELLED,
     METRIC_FORMULAS,
     RANK_SUM_AUC,
+    all_bits_sql,
     cells_sql,
     each,
     mid_ranks_sql,
@@ -122,11 +123,9 @@ outcomes AS (
     FROM scored GROUP BY model_name, fraud, row_id)
 SELECT model_name, fraud, old_prediction, new_prediction, old_version, new_version,
        count(row_id) AS n_tickets
-FROM (SELECT model_name, min(version_no) AS old_version, max(version_no) AS new_version
+FROM (SELECT model_name, min(version_no) AS old_version, max(version_no) AS new_version,
+             {all_bits_sql("fraud", "old_prediction", "new_prediction")}
       FROM models GROUP BY model_name)
-CROSS JOIN (VALUES (0), (1)) a(fraud)
-CROSS JOIN (VALUES (0), (1)) b(old_prediction)
-CROSS JOIN (VALUES (0), (1)) c(new_prediction)
 LEFT JOIN outcomes USING (model_name, fraud, old_prediction, new_prediction)
 GROUP BY ALL
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,12 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     return separator.join(template.format(name=name, slot=slot) for slot, name in enumerate(names))
 
 
+def all_bits_sql(*names: str) -> str:
+    """Columns that turn each row into one row per combination of zeros and ones."""
+    columns = zip(*product((0, 1), repeat=len(names)))
+    return ", ".join(f"unnest({list(bits)}) AS {name}" for name, bits in zip(names, columns))
+
+
 def percent_sql(part: str, whole: str) -> str:
     return f"coalesce(100 * ({part})::DOUBLE / nullif({whole}, 0), 0)"
 

@@ -6,9 +6,6 @@ spelling of null, accepts loose numbers and cannot say why it rejected a line.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -73,54 +70,45 @@ def read_export_lines(folder: Folder, names: str = EXPORT_FILE) -> DataFrame:
 
 
 def split_fields(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
-    """Add `is_skipped`, `has_width` and one unquoted text column per field to raw lines."""
+    """Add `is_skipped`, `has_width` and `fields`, the unquoted texts or nulls, to raw lines."""
     line = F.col("line")
-    pieces = F.when(
-        line.contains('"'), F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(FIELD_PATTERN))
-    ).otherwise(F.split(line, ";"))
-    unquoted = (
-        "if(startswith({0}, '\"'), replace(substr({0}, 2, length({0}) - 2), '\"\"', '\"'), {0})"
-    )
-    texts = {
-        name: F.expr(unquoted.format(f"get(_pieces, {slot})"))
-        for slot, name in enumerate(spec.columns)
-    }
-    tokens = ", ".join(map(repr, NULL_TOKENS))
-    values = {name: F.expr(f"if(`{name}` IN ({tokens}), NULL, `{name}`)") for name in texts}
+
+    def unquoted(piece: Column) -> Column:
+        inside = piece.substr(F.lit(2), F.length(piece) - 2)
+        return F.when(piece.startswith('"'), F.regexp_replace(inside, '""', '"')).otherwise(piece)
+
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(FIELD_PATTERN))
+    texts = F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(line, ";"))
+    fields = F.transform(texts, lambda text: F.when(~text.isin(*NULL_TOKENS), text))
+    shortened = F.left(line, F.length(line) - 1)
     return (
-        lines.withColumn("line", F.regexp_replace(line, r"\r\z", ""))
+        lines.withColumn("line", F.when(line.endswith("\r"), shortened).otherwise(line))
         # A generator keeps later filters from being pushed below it and splitting the line again.
-        .withColumn("_pieces", F.explode(F.array(pieces)))
-        .withColumns(
-            {
-                "is_skipped": (F.col("line_no") == 1) | (line == "") | line.startswith("row_id;"),
-                "has_width": F.size("_pieces") == len(spec.columns),
-                **texts,
-            }
-        )
-        .withColumns(values)
-        .drop("_pieces")
+        .withColumn("fields", F.explode(F.array(fields)))
+        .withColumn("is_skipped", F.expr("line_no = 1 OR line = '' OR startswith(line, 'row_id;')"))
+        .withColumn("has_width", F.size("fields") == len(spec.columns))
     )
 
 
 def parse_lines(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
     """Each line with its `outcome`, one of `OUTCOMES`, and its typed values."""
-    unreadable = (F.isnotnull(name) & decimal_number(F.col(name)).isNull() for name in spec.numeric)
+    field = {name: F.expr(f"get(fields, {slot})") for slot, name in enumerate(spec.columns)}
+    numbers = F.slice("fields", len(spec.categorical) + 2, len(spec.numeric))
     outcome = (
         F.when(F.col("is_skipped"), "skipped")
         .when(~F.col("has_width"), "bad_width")
-        .when(F.isnull("row_id") | ~F.col("row_id").rlike(ROW_ID_PATTERN), "bad_id")
-        .when(reduce(or_, unreadable, F.lit(False)), "bad_number")
-        .when(~F.col("fraud").isin("0", "1"), "bad_label")
+        .when(field["row_id"].isNull() | ~field["row_id"].rlike(ROW_ID_PATTERN), "bad_id")
+        .when(F.exists(numbers, lambda x: x.isNotNull() & decimal_number(x).isNull()), "bad_number")
+        .when(~field["fraud"].isin("0", "1"), "bad_label")
         .otherwise("accepted")
     )
     return split_fields(lines, spec).select(
         *lines.columns,
         outcome.alias("outcome"),
-        F.col("row_id").try_cast("bigint"),
-        *spec.categorical,
-        *(F.col(name).try_cast("double") for name in spec.numeric),
-        whole_number(F.col("fraud")).alias("fraud"),
+        field["row_id"].try_cast("bigint").alias("row_id"),
+        *(field[name].alias(name) for name in spec.categorical),
+        *(field[name].try_cast("double").alias(name) for name in spec.numeric),
+        whole_number(field["fraud"]).alias("fraud"),
     )
 
 
@@ -160,8 +148,8 @@ def inferred_types(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
     return (
         split_fields(lines, spec)
         .where("has_width AND NOT is_skipped")
-        .unpivot(["file_name"], list(spec.columns), "column_name", "text")
-        .groupBy("file_name", "column_name")
+        .select("file_name", F.posexplode("fields").alias("slot", "text"))
+        .groupBy("file_name", F.get(F.lit(list(spec.columns)), "slot").alias("column_name"))
         .agg(
             F.count(text).alias("n_values"),
             F.count_if(text.isNull()).alias("n_null"),

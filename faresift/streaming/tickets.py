@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faresift.functions.labels import decision
 from faresift.plans.ingestion import ExportStore, ticket_table
 from faresift.plans.scoring import score_versions
+from faresift.runtime import spread
 from faresift.schema import EXPORT_LINES, TICKETS, FeatureSpec
 from faresift.sources import exports
 from faresift.sources.folders import Folder
@@ -39,7 +40,8 @@ def ingest_exports(
         lines = exports.scan_exports(Folder(spark, input_path), reader)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch if "line_no" in batch.columns else exports.number_lines(batch)
+        has_numbers = "line_no" in batch.columns
+        numbered = spread(batch, "line_no") if has_numbers else exports.number_lines(batch)
         store.add(numbered, batch_id + 1)
 
     return Stream(start(lines.writeStream.foreachBatch(load), folder, pace), store.files)

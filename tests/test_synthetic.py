@@ -10,7 +10,9 @@ from faresift.plans import sampling as jobs
 from faresift.queries import sampling
 from faresift.runtime import small_frame
 from faresift.schema import TICKETS
+from faresift.sources.tables import read_table
 from tests import brute_force
+from tests.compare import assert_same_rows
 from tests.tables import TOY, labelled, read, write_toy
 
 POINTS = "row_id bigint, fraud int, is_query boolean, point array<double>"
@@ -100,6 +102,11 @@ def test_mixed_smote_counts_categories_in_distance_and_takes_their_mode(
             assert Counter(values)[chosen] == max(Counter(values).values())
 
 
+def test_smote_does_not_depend_on_the_file_layout(spark, medium, tmp_path):
+    read_table(spark, medium, "tickets").repartition(7).write.parquet(f"{tmp_path}/tickets.parquet")
+    assert_same_rows(*(sampling.smote_oversample(spark, x).collect() for x in (medium, tmp_path)))
+
+
 def test_adasyn_makes_more_where_non_frauds_are_near(spark, small):
     tickets, made = read(small), sampling.adasyn_oversample(spark, small).toPandas()
     label = labelled(tickets).set_index("row_id").fraud
