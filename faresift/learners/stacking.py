@@ -26,7 +26,11 @@ class StackedEnsemble(Learner):
 
     name: ClassVar[str] = "stacked_ensemble"
     preparation: ClassVar[Preparation] = Preparation(
-        scaling="maxabs", test_share=0.2, validation_share=0.1, fraud_ratio=0.389
+        scaling="maxabs",
+        test_share=0.2,
+        validation_share=0.1,
+        round_per_class=True,
+        fraud_ratio=0.389,
     )
 
     leafwise: LeafwiseBoosting = LeafwiseBoosting()

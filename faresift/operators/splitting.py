@@ -8,7 +8,7 @@ constants, which gives the same answer for any row order or file layout.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
@@ -33,12 +33,21 @@ class ClassSizes(NamedTuple):
         counts = rows.agg(*class_counts()).collect()[0]
         return cls(counts.n_legit, counts.n_fraud)
 
+    @classmethod
+    def combined(cls, parts: Iterable[ClassSizes]) -> ClassSizes:
+        return cls(*map(sum, zip(*parts)))
+
     @property
     def total(self) -> int:
         return self.legit + self.fraud
 
-    def part(self, share: float) -> ClassSizes:
-        """A share of the rows, rounded up, with frauds in proportion, rounded half up."""
+    def part(self, share: float, per_class: bool = False) -> ClassSizes:
+        """A share of the rows, rounded up, with frauds in proportion, rounded half up.
+
+        With `per_class`, it is the share of each class instead, rounded half up.
+        """
+        if per_class:
+            return ClassSizes(*(math.floor(exact(share) * n + Fraction(1, 2)) for n in self))
         size = math.ceil(exact(share) * self.total)
         fraud = (2 * size * self.fraud + self.total) // (2 * self.total) if size else 0
         return ClassSizes(size - fraud, fraud)
@@ -117,7 +126,7 @@ class RandomOrder:
 
 
 def subset_sizes(
-    sizes: ClassSizes, test_share: float, validation_share: float = 0.0
+    sizes: ClassSizes, test_share: float, validation_share: float = 0.0, per_class: bool = False
 ) -> dict[str, ClassSizes]:
     """Test takes its share of all rows, validation its share of the rest; train is left."""
     subsets = {}
@@ -125,17 +134,21 @@ def subset_sizes(
         if not 0 <= share < 1:
             raise ValueError(f"the {name} share must be at least 0 and below 1")
         if share:
-            subsets[name] = sizes.part(share)
+            subsets[name] = sizes.part(share, per_class)
             sizes = sizes.without(subsets[name])
     return subsets | {"train": sizes}
 
 
 def split(
-    rows: DataFrame, test_share: float = 0.3, validation_share: float = 0.0, seed: int = 15
+    rows: DataFrame,
+    test_share: float = 0.3,
+    validation_share: float = 0.0,
+    seed: int = 15,
+    per_class: bool = False,
 ) -> tuple[DataFrame, Mapping[str, ClassSizes]]:
     """Labelled rows with their `subset_name`, and the class sizes of each subset."""
     order = RandomOrder(rows, "split", seed)
-    subsets = subset_sizes(order.sizes, test_share, validation_share)
+    subsets = subset_sizes(order.sizes, test_share, validation_share, per_class)
     name = F.get(F.lit(list(subsets)), order.stretch_no(list(subsets.values())))
     return rows.withColumn("subset_name", name), subsets
 

@@ -92,31 +92,38 @@ def prepare(
 
 
 def _write(source: TicketSource, settings: Preparation, to: Folder) -> None:
-    tickets, spec = source.rows, source.spec
-    shares = settings.test_share, settings.validation_share
-    splitting = partial(split, tickets.where(is_labelled()), *shares, settings.split_seed)
-    in_training = F.col("subset_name") == "train"
+    sampling = partial(_split_and_resample, source.rows, settings)
+    fitting = partial(Encoders.fit, spec=source.spec, scaling=settings.scaling)
     if settings.fit_on == "all":
-        fitting = partial(Encoders.fit, tickets, spec, settings.scaling)
-        (rows, subsets), encoders = in_parallel(to.spark, [splitting, fitting])
+        (rows, stages), encoders = in_parallel(to.spark, [sampling, partial(fitting, source.rows)])
     else:
-        rows, subsets = splitting()
-        encoders = Encoders.fit(rows.where(in_training), spec, settings.scaling)
+        rows, stages = sampling()
+        encoders = fitting(rows.where(F.col("subset_name") == "train"))
+    tables = {
+        "rows": encoders.apply(rows),
+        "class_counts": balance_report(to.spark, stages),
+        **encoders.tables(to.spark),
+        **source.set_aside(),
+    }
+    to.fill(tables, partition_by=["subset_name"])
+
 
+def _split_and_resample(
+    tickets: DataFrame, settings: Preparation
+) -> tuple[DataFrame, dict[str, ClassSizes]]:
+    """The labelled tickets with `subset_name` and `copies`, and the class sizes at each stage."""
+    rows, subsets = split(
+        tickets.where(is_labelled()),
+        settings.test_share,
+        settings.validation_share,
+        settings.split_seed,
+        settings.round_per_class,
+    )
     train = subsets["train"]
     grown = train._replace(legit=settings.legit_target or train.legit)
     targets = oversampled_sizes(grown, settings.fraud_ratio)
     targets = targets._replace(fraud=settings.fraud_target or targets.fraud)
-    sets = {"copies": (in_training, train, targets)}
+    sets = {"copies": (F.col("subset_name") == "train", train, targets)}
     resampled = oversample_sets(spread(rows, "row_id"), sets, settings.resample_seed)
-
-    labelled = ClassSizes(*map(sum, zip(*subsets.values())))
-    tables = {
-        "rows": encoders.apply(resampled),
-        "class_counts": balance_report(
-            to.spark, {"labelled": labelled, **subsets, "resampled": targets}
-        ),
-        **encoders.tables(to.spark),
-        **source.set_aside(),
-    }
-    to.fill(tables, partition_by=["subset_name"])
+    labelled = ClassSizes.combined(subsets.values())
+    return resampled, {"labelled": labelled, **subsets, "resampled": targets}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def train_stacked_ensemble(spark: SparkSession, folder: str) -> DataFrame:
 def boosting_with_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """The losses per round of leaf-wise boosting, which saves the model of its best round."""
     learner = LeafwiseBoosting(early_stopping_rounds=50)
-    split = learner.preparation.changed({"test_share": 0.0, "validation_share": 0.1})
+    split = replace(learner.preparation, test_share=0.0, validation_share=0.1, round_per_class=True)
     return train(spark, folder, new_output(spark), learner, split).table("model/loss_history")
 
 

@@ -87,15 +87,17 @@ class Settings:
 class Preparation(Settings):
     """How tickets become a training set.
 
-    `validation_share` is taken from what the test set leaves. `fit_on="train"` keeps held-out rows
-    out of the dictionaries and the scaler. Training frauds are duplicated up to `fraud_ratio` of
-    the non-frauds, unless `legit_target` or `fraud_target` name absolute class sizes.
+    `validation_share` is taken from what the test set leaves; `round_per_class` rounds the shares
+    within each class rather than overall. `fit_on="train"` keeps held-out rows out of the
+    dictionaries and the scaler. Training frauds are duplicated up to `fraud_ratio` of the
+    non-frauds, unless `legit_target` or `fraud_target` name absolute class sizes.
     """
 
     scaling: str = setting("standard", one_of("standard", "maxabs"))
     fit_on: str = setting("all", one_of("all", "train"))
     test_share: float = setting(0.3, RATE)
     validation_share: float = setting(0.0, RATE)
+    round_per_class: bool = setting(False, FLAG)
     split_seed: int = setting(15, whole(0))
     fraud_ratio: float = setting(0.4, NOT_NEGATIVE)
     legit_target: int | None = setting(None, whole(1) | NONE)

@@ -6,6 +6,8 @@ spelling of null, accepts loose numbers and cannot say why it rejected a line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -24,6 +26,7 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^;]*+);'
 ROW_ID_PATTERN = r"\A[0-9]{1,18}\z"
 INTEGER_PATTERN = r"\A[+-]?[0-9]{1,18}\z"
+LINE_ID = "string(shiftrightunsigned(xxhash64(file_name), 5) + line_no)"
 
 FAULTS = ("bad_width", "bad_id", "bad_number", "bad_label")
 OUTCOMES = ("skipped", "accepted", *FAULTS)
@@ -69,7 +72,7 @@ def read_export_lines(folder: Folder, names: str = EXPORT_FILE) -> DataFrame:
     return number_lines(scan_exports(folder, folder.spark.read, names))
 
 
-def split_fields(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
+def split_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add `is_skipped`, `has_width` and `fields`, the unquoted texts or nulls, to raw lines."""
     line = F.col("line")
 
@@ -86,14 +89,22 @@ def split_fields(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
         # A generator keeps later filters from being pushed below it and splitting the line again.
         .withColumn("fields", F.explode(F.array(fields)))
         .withColumn("is_skipped", F.expr("line_no = 1 OR line = '' OR startswith(line, 'row_id;')"))
-        .withColumn("has_width", F.size("fields") == len(spec.columns))
+        .withColumn("has_width", F.size("fields") == width)
     )
 
 
-def parse_lines(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
-    """Each line with its `outcome`, one of `OUTCOMES`, and its typed values."""
-    field = {name: F.expr(f"get(fields, {slot})") for slot, name in enumerate(spec.columns)}
-    numbers = F.slice("fields", len(spec.categorical) + 2, len(spec.numeric))
+def parse_lines(
+    lines: DataFrame, spec: FeatureSpec = TICKETS, header: Sequence[str] | None = None
+) -> DataFrame:
+    """Each line with its `outcome`, one of `OUTCOMES`, and its typed values.
+
+    `header` gives the order of the fields if it is not that of `spec`. Lines without a `row_id`
+    field are identified by their file and number.
+    """
+    header = header or spec.columns
+    field = {name: F.expr(f"get(fields, {slot})") for slot, name in enumerate(header)}
+    field.setdefault("row_id", F.expr(LINE_ID))
+    numbers = F.array(*(field[name] for name in spec.numeric)).cast("array<string>")
     outcome = (
         F.when(F.col("is_skipped"), "skipped")
         .when(~F.col("has_width"), "bad_width")
@@ -102,7 +113,7 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
         .when(~field["fraud"].isin("0", "1"), "bad_label")
         .otherwise("accepted")
     )
-    return split_fields(lines, spec).select(
+    return split_fields(lines, len(header)).select(
         *lines.columns,
         outcome.alias("outcome"),
         field["row_id"].try_cast("bigint").alias("row_id"),
@@ -146,7 +157,7 @@ def inferred_types(lines: DataFrame, spec: FeatureSpec = TICKETS) -> DataFrame:
         .otherwise(2)
     )
     return (
-        split_fields(lines, spec)
+        split_fields(lines, len(spec.columns))
         .where("has_width AND NOT is_skipped")
         .select("file_name", F.posexplode("fields").alias("slot", "text"))
         .groupBy("file_name", F.get(F.lit(list(spec.columns)), "slot").alias("column_name"))

@@ -51,7 +51,10 @@ class TicketSource:
 
 
 class TextSource(TicketSource):
-    """Tickets in a semicolon-separated file or a folder of its parts, parsed on first use."""
+    """Tickets in a semicolon-separated file or a folder of its parts, parsed on first use.
+
+    The header names the declared columns in any order; it may leave out `row_id`.
+    """
 
     # A row whose only fault is its label still shapes the encoders, like any unlabelled row.
     READABLE = "outcome IN ('accepted', 'bad_label')"
@@ -68,9 +71,10 @@ class TextSource(TicketSource):
     def _parsed(self) -> DataFrame:
         spark, path = self.location.spark, self.location.path
         header = tuple(spark.read.csv(path, sep=";", header=True).columns)
-        if header != self.spec.columns:
+        if {"row_id", *header} != set(self.spec.columns):
             raise ValueError(f"{path} has the columns {header}, not {self.spec.columns}")
-        parsed = exports.parse_lines(exports.read_export_lines(self.location, "*"), self.spec)
+        lines = exports.read_export_lines(self.location, "*")
+        parsed = exports.parse_lines(lines, self.spec, header)
         name = f"concat_ws('/', '{exports.EXPORT_FILE}', nullif(file_name, ''))"
         line = f"if({self.READABLE}, NULL, line)"
         slim = parsed.withColumns({"file_name": F.expr(name), "line": F.expr(line)})

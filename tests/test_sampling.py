@@ -34,6 +34,14 @@ def test_split_sizes_round_as_documented(spark, sizes, test):
     assert subsets["test"] == test == ClassSizes.of(rows.where("subset_name = 'test'"))
 
 
+@given(st.integers(0, 10**13), st.integers(0, 10**12))
+def test_rounding_per_class_stays_within_a_row(n_legit, n_fraud):
+    sizes = ClassSizes(n_legit, n_fraud)
+    subsets = splitting.subset_sizes(sizes, 0.2, 0.1, per_class=True)
+    for name, percent in (("test", 20), ("validation", 8), ("train", 72)):
+        assert all(abs(100 * part - percent * n) <= 100 for part, n in zip(subsets[name], sizes))
+
+
 def test_split_stays_exact_when_it_takes_many_scans(spark, monkeypatch):
     rows = classes(spark, 4000, 1001)
     expected, subsets = splitting.split(rows, 0.2, 0.1)

@@ -18,7 +18,7 @@ from faresift.plans.training import LEARNERS, Run, predict, train
 from faresift.queries import training
 from faresift.settings import Preparation
 from faresift.sources.runlog import Registry, RunLog
-from faresift.sources.tables import read_table
+from faresift.sources.tables import read_table, read_tickets
 from tests.compare import assert_same_rows, auc
 from tests.tables import TOY, labelled, read, write_toy
 
@@ -99,6 +99,17 @@ def test_a_text_export_trains_the_same_model(spark, toy, tmp_path):
         train(spark, text, text, DecisionTree())
 
 
+def test_a_text_export_may_reorder_columns_lack_ids_and_come_in_parts(spark, toy, tmp_path):
+    columns = ["fraud", *reversed(TOY.features)]
+    tickets = read(toy).astype({"fraud": float})[columns]
+    (tmp_path / "data.csv").mkdir()
+    for name, part in (("a", tickets[:500]), ("b", tickets[500:])):
+        part.to_csv(tmp_path / "data.csv" / name, sep=";", index=False)
+    rows = read_tickets(spark, tmp_path, TOY).rows.toPandas()
+    assert rows.row_id.is_unique
+    assert_same_rows(rows[columns].fillna(-9).values, read(toy)[columns].fillna(-9).values)
+
+
 def test_held_out_features_do_not_shape_a_model_fitted_on_training_rows(spark, toy, tmp_path):
     settings = Preparation(fit_on="train", legit_target=700, fraud_target=500)
     first = train(spark, toy, tmp_path, DecisionTree(), settings, TOY)
