@@ -18,6 +18,9 @@ from faresift.operators.tallies import TEXT, per_value
 from faresift.runtime import materialise, small_frame
 
 ENTRIES = "feature string, code int, category string, n_tickets bigint"
+EMBEDDING_SIZES = (
+    "feature string, slot_no int, n_categories bigint, embedding_width int, n_weights bigint"
+)
 UNSEEN = -1
 MAX_EMBEDDING_WIDTH = 50
 
@@ -133,12 +136,10 @@ def embedding_width(n_categories: int) -> int:
 
 def embedding_sizes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per column: its number of values, and the width and weight count of its embedding."""
-    counts = category_counts(rows, features).groupBy("feature").count()
-    slots = small_frame(rows.sparkSession, enumerate(features), "slot_no int, feature string")
-    return slots.join(counts, "feature", "left").selectExpr(
-        "feature",
-        "slot_no",
-        "zeroifnull(count) AS n_categories",
-        f"int(greatest(1, least({MAX_EMBEDDING_WIDTH}, n_categories div 2))) AS embedding_width",
-        "n_categories * embedding_width AS n_weights",
-    )
+    counts = dict(category_counts(rows, features).groupBy("feature").count().collect())
+    sizes = []
+    for slot_no, feature in enumerate(features):
+        n_categories = counts.get(feature, 0)
+        width = embedding_width(n_categories)
+        sizes.append((feature, slot_no, n_categories, width, n_categories * width))
+    return small_frame(rows.sparkSession, sizes, EMBEDDING_SIZES)

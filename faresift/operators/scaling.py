@@ -22,11 +22,11 @@ STATISTICS = (
 
 
 class Statistics(NamedTuple):
-    n_values: int
-    n_missing: int
-    mean_value: float | None
-    std_value: float | None
-    max_abs: float | None
+    n_values: int = 0
+    n_missing: int = 0
+    mean_value: float | None = None
+    std_value: float | None = None
+    max_abs: float | None = None
 
 
 def value_statistics(name: str) -> list[Column]:
@@ -52,13 +52,6 @@ def numeric_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     return values.withColumn("value", present("value"))
 
 
-def column_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row of `STATISTICS` per numeric column, also if the table is empty."""
-    measured = numeric_values(rows, features).groupBy("feature").agg(*value_statistics("value"))
-    names = small_frame(rows.sparkSession, zip(features), "feature string")
-    return names.join(measured, "feature", "left").fillna(0, ["n_values", "n_missing"])
-
-
 @dataclass(frozen=True)
 class Scaler:
     """Fitted statistics, applied as constants in a plain projection."""
@@ -67,12 +60,15 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaler:
-        return cls.from_frame(column_statistics(rows, features), features) if features else cls({})
+        if not features:
+            return cls({})
+        by_feature = numeric_values(rows, features).groupBy("feature")
+        return cls.from_frame(by_feature.agg(*value_statistics("value")), features)
 
     @classmethod
     def from_frame(cls, table: DataFrame, features: Sequence[str]) -> Scaler:
         found = {feature: Statistics(*values) for feature, *values in table.collect()}
-        return cls({feature: found[feature] for feature in features})
+        return cls({feature: found.get(feature, Statistics()) for feature in features})
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(feature, *values) for feature, values in self.statistics.items()]

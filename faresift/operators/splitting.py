@@ -8,9 +8,11 @@ constants, which gives the same answer for any row order or file layout.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -61,68 +63,81 @@ def exact(share: float) -> Fraction:
     return Fraction(str(share))
 
 
+class _Bucket(NamedTuple):
+    """The `size` keys of one label that equal `prefix` once shifted right by `shift` bits."""
+
+    label: int
+    prefix: int
+    size: int
+    shift: int
+
+    @property
+    def start(self) -> int:
+        return self.prefix << self.shift
+
+    def holds(self, finer: _Bucket) -> bool:
+        return finer.label == self.label and finer.start >> self.shift == self.prefix
+
+    def condition(self) -> Column:
+        return (F.col("fraud") == self.label) & (F.shiftright("key", self.shift) == self.prefix)
+
+
+def _locate(rank: int, buckets: Iterable[_Bucket]) -> tuple[_Bucket, int]:
+    """Among ascending buckets, the one that holds the key of a rank, and its rank in there."""
+    for bucket in buckets:
+        if rank < bucket.size:
+            return bucket, rank
+        rank -= bucket.size
+    raise ValueError("the rows changed between two scans")
+
+
 class RandomOrder:
     """A seeded order of the labelled `rows` within each class. `row_id` must be unique."""
 
     def __init__(self, rows: DataFrame, purpose: str, seed: int) -> None:
         self.key = random_key(purpose, seed, "row_id")
         self._keys = rows.select("fraud", self.key.alias("key"))
-        self._leading = self._count(self._keys, 64 - DIGIT_BITS)
-        self.sizes = ClassSizes(*(sum(n for _, n in counts) for counts in self._leading))
+        buckets = self._count(self._keys, 64 - DIGIT_BITS)
+        self._coarse = [[bucket for bucket in buckets if bucket.label == x] for x in (0, 1)]
+        self.sizes = ClassSizes(*(sum(bucket.size for bucket in own) for own in self._coarse))
 
     def stretch_no(self, stretches: Sequence[ClassSizes]) -> Column:
         """Which of the consecutive stretches, from 0, holds a row. The last takes the remainder."""
         ends = [
-            (label, end)
+            _locate(end, self._coarse[label])
             for label in (0, 1)
             for end in accumulate(sizes[label] for sizes in stretches[:-1])
             if end < self.sizes[label]
         ]
-        bounds = self._bounds(ends)
-        passed = [
-            ((F.col("fraud") == label) & (self.key >= bounds[label, end])).cast("int")
-            for label, end in ends
-        ]
+        passed = (
+            ((F.col("fraud") == bucket.label) & (self.key >= bucket.start)).cast("int")
+            for bucket in self._narrow(ends)
+        )
         return sum(passed, F.lit(0))
 
-    def _bounds(self, ranks: Sequence[tuple[int, int]]) -> dict[tuple[int, int], int]:
-        """For each (label, rank), a key with exactly that many of the label's keys below it.
+    def _narrow(self, places: list[tuple[_Bucket, int]]) -> Iterator[_Bucket]:
+        """For each rank within a bucket, a finer bucket that starts exactly at that rank.
 
-        Every scan fixes DIGIT_BITS more bits of each key and returns at most 2^DIGIT_BITS counts
-        for it. Two scans serve ten million rows and four a trillion.
+        Every scan fixes DIGIT_BITS more bits and returns at most 2^DIGIT_BITS counts per rank.
+        Two scans in all serve ten million rows, and four a trillion.
         """
-        bounds = {}
-        open_ranks = {(label, rank): (None, rank) for label, rank in ranks}
-        counts, shift, coarser = self._leading, 64 - DIGIT_BITS, 64
         while True:
-            crowd = 0
-            for (label, rank), (parent, below) in list(open_ranks.items()):
-                for prefix, count in counts[label]:
-                    if parent is None or prefix >> (coarser - shift) == parent:
-                        if below < count:
-                            break
-                        below -= count
-                if below == 0:
-                    bounds[label, rank] = prefix << shift
-                    del open_ranks[label, rank]
-                else:
-                    open_ranks[label, rank] = (prefix, below)
-                    crowd = max(crowd, count)
-            if not open_ranks:
-                return bounds
-            if shift == 0:
+            yield from (bucket for bucket, rank in places if rank == 0)
+            places = [(bucket, rank) for bucket, rank in places if rank > 0]
+            if not places:
+                return
+            buckets = [bucket for bucket, _ in places]
+            if buckets[0].shift == 0:
                 raise ValueError("row_id is not unique")
-            wanted = F.lit(False)
-            for (label, _), (prefix, _) in open_ranks.items():
-                wanted |= (F.col("fraud") == label) & (F.shiftright("key", shift) == prefix)
-            coarser, shift = shift, 0 if crowd <= 1 << DIGIT_BITS else max(0, shift - DIGIT_BITS)
-            counts = self._count(self._keys.where(wanted), shift)
+            are_small = all(bucket.size <= 1 << DIGIT_BITS for bucket in buckets)
+            inside = self._keys.where(reduce(or_, (bucket.condition() for bucket in buckets)))
+            finer = self._count(inside, 0 if are_small else max(0, buckets[0].shift - DIGIT_BITS))
+            places = [_locate(rank, filter(bucket.holds, finer)) for bucket, rank in places]
 
     @staticmethod
-    def _count(keys: DataFrame, shift: int) -> list[list[tuple[int, int]]]:
-        """Per label, the ascending (key prefix, row count) pairs."""
-        counted = keys.groupBy("fraud", F.shiftright("key", shift)).count().collect()
-        return [sorted((p, n) for fraud, p, n in counted if fraud == label) for label in (0, 1)]
+    def _count(keys: DataFrame, shift: int) -> list[_Bucket]:
+        counted = keys.groupBy("fraud", F.shiftright("key", shift)).count()
+        return sorted(_Bucket(*row, shift) for row in counted.collect())
 
 
 def subset_sizes(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faresift.operators.encoding import CategoryDictionary, count_unseen, dictionary_entries
-from faresift.operators.scaling import column_statistics
+from faresift.operators.scaling import Scaler
 from faresift.plans.preparation import Encoders
 from faresift.schema import TICKETS, FeatureSpec
 from faresift.sources.folders import Folder
@@ -25,7 +25,7 @@ def measure_numbers(
     spark: SparkSession, input_path: str, output_path: str, spec: FeatureSpec = TICKETS
 ) -> DataFrame:
     """Write and return the statistics that both scalers need."""
-    table = column_statistics(read_tickets(spark, input_path, spec).rows, spec.numeric)
+    table = Scaler.fit(read_tickets(spark, input_path, spec).rows, spec.numeric).to_frame(spark)
     return (Folder(spark, output_path) / "scaler").replace({"statistics": table})["statistics"]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faresift.functions.values import utc_date
 from faresift.operators import metrics, tracking
 from faresift.operators.encoding import category_counts
-from faresift.operators.scaling import Scaler, column_statistics, numeric_values, value_statistics
+from faresift.operators.scaling import Scaler, numeric_values, value_statistics
 from faresift.schema import RUN_METRICS, SCORE_LOG, TICKETS, FeatureSpec
 from faresift.sources.folders import Folder
 from faresift.sources.tables import read_table, read_tickets, table_path
@@ -33,7 +33,7 @@ def scaler_statistics(
     """
     folder = Folder(spark, output_path) / "number_stream"
     fitted = (folder / "scaler").keep(
-        lambda: column_statistics(read_tickets(spark, input_path, spec).rows, spec.numeric)
+        lambda: Scaler.fit(read_tickets(spark, input_path, spec).rows, spec.numeric).to_frame(spark)
     )
     statistics = Scaler.from_frame(fitted, spec.numeric).statistics.items()
     limits = F.create_map(*(F.lit(x) for name, own in statistics for x in (name, own.max_abs)))
