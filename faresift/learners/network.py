@@ -30,6 +30,7 @@ from faresift.settings import FLAG, NONE, POSITIVE, RATE, Check, Settings, one_o
 from faresift.sources.folders import Folder
 from faresift.sources.models import MAX_MODEL_BYTES
 
+PIECE_NUMBERS = 1 << 20
 LAYER_SIZES = Check(
     "a tuple of layer sizes", lambda x: type(x) is tuple and all(map(whole(1).passes, x))
 )
@@ -157,9 +158,10 @@ def _held_out_loss(
 
 
 def _save(folder: Folder, parameters: Parameters, history: LossHistory) -> None:
-    rows = [(name, state.tobytes()) for name, state in parameters.items()]
+    flat = np.concatenate([state.ravel() for state in parameters.values()])
+    pieces = (piece.tobytes() for piece in np.array_split(flat, len(flat) // PIECE_NUMBERS + 1))
     tables = {
-        "parameters": small_frame(folder.spark, rows, "name string, state binary"),
+        "parameters": small_frame(folder.spark, enumerate(pieces), "piece_no int, piece binary"),
         "losses": history.to_frame(folder.spark),
     }
     folder.publish(lambda to: to.fill(tables))
@@ -169,11 +171,10 @@ def _restore(progress: Folder, initial: Parameters) -> tuple[Parameters, LossHis
     latest = progress.latest()
     if latest is None:
         return initial, LossHistory()
-    saved = dict((latest / "parameters").read().collect())
-    parameters = {
-        name: np.frombuffer(saved[name], np.float32).reshape(state.shape)
-        for name, state in initial.items()
-    }
+    pieces = (latest / "parameters").read().toArrow().sort_by("piece_no")["piece"].to_pylist()
+    ends = np.cumsum([state.size for state in initial.values()])
+    saved = np.split(np.frombuffer(b"".join(pieces), np.float32), ends[:-1])
+    parameters = {name: own.reshape(initial[name].shape) for name, own in zip(initial, saved)}
     return parameters, LossHistory.from_frame((latest / "losses").read())
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from faresift.runtime import materialise
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+ACROSS = "PARTITION BY _group ORDER BY _slice"
 
 
 def running(
@@ -40,54 +42,84 @@ def running(
     sliced = materialise(
         rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _slice")
     )
-    keys, ordering = ", ".join([*by, "_slice"]), ", ".join(order)
-    inside = f"PARTITION BY {keys} ORDER BY {ordering}"
-    across = "PARTITION BY _group ORDER BY _slice"
-
-    # Each result needs a summary per slice, a window inside the slice and one across the summaries.
-    summaries, local, carried, combined = {}, {}, {}, {}
-    totals = [("1", "position", "group_size"), *((x, f"running_{x}", f"total_{x}") for x in sums)]
-    for amount, partial, total in totals:
-        summaries[total] = f"sum({amount})"
-        local[partial] = f"sum({amount}) OVER ({inside} {SO_FAR})"
-        local[total] = f"sum({amount}) OVER ({inside} {ALL})"
-        carried[partial] = f"sum({total}) OVER ({across} {EARLIER})"
-        carried[total] = f"sum({total}) OVER ({across} {ALL})"
-        combined[partial] = f"{partial} + coalesce(_carry.{partial}, 0)"
-        combined[total] = f"coalesce(_carry.{total}, {total})"
-    for name in minima:
-        lowest = f"lowest_{name}"
-        summaries[lowest] = f"min({name})"
-        local[lowest] = f"min({name}) OVER ({inside} {SO_FAR})"
-        carried[lowest] = f"min({lowest}) OVER ({across} {EARLIER})"
-        combined[lowest] = f"least({lowest}, _carry.{lowest})"
-    for name in following:
-        after = f"next_{name}"
-        summaries[after] = f"min_by({name}, struct({ordering}))"
-        local[after] = f"lead({name}) OVER ({inside})"
-        carried[after] = f"lead({after}) OVER ({across})"
-        combined[after] = f"if(position = group_size, _carry.{after}, {after})"
-
+    results = list(_results(by, order, sums, minima, following))
+    inside = [f"{result.inside} AS {result.name}" for result in results]
     n_slices = sliced.rdd.getNumPartitions()
     if n_slices <= 1:
-        return sliced.selectExpr("*", *_named(local)).drop("_slice")
+        return sliced.selectExpr("*", *inside).drop("_slice")
+
     # As a struct, the key also matches groups that contain nulls.
     group = f"struct({', '.join([*by, '0'])}) AS _group"
+    across = ", ".join(f"{result.across} AS {result.name}" for result in results)
     carry = (
         sliced.groupBy(*by, "_slice")
-        .agg(*map(F.expr, _named(summaries)))
+        .agg(*(F.expr(f"{result.summary} AS {result.name}") for result in results))
         .selectExpr("*", group)
-        .selectExpr("*", f"struct({', '.join(_named(carried))}) AS _carry")
+        .selectExpr("*", f"struct({across}) AS _carry")
         .where("_carry.group_size > group_size")
         .select("_group", "_slice", "_carry")
     )
+    combined = [f"{result.combined} AS {result.name}" for result in results]
     return (
         sliced.repartitionById(n_slices, "_slice")
-        .selectExpr("*", group, *_named(local))
+        .selectExpr("*", group, *inside)
         .join(F.broadcast(carry), ["_group", "_slice"], "left")
-        .selectExpr(*(f"`{name}`" for name in rows.columns), *_named(combined))
+        .selectExpr(*(f"`{name}`" for name in rows.columns), *combined)
     )
 
 
-def _named(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+class _Result(NamedTuple):
+    """The SQL for one result column.
+
+    `inside` is its window within a slice, `summary` condenses a slice, `across` is the window over
+    a group's summaries, and `combined` makes the result of the two windows.
+    """
+
+    name: str
+    inside: str
+    summary: str
+    across: str
+    combined: str
+
+
+def _results(
+    by: Sequence[str],
+    order: Sequence[str],
+    sums: Sequence[str],
+    minima: Sequence[str],
+    following: Sequence[str],
+) -> Iterator[_Result]:
+    ordering = ", ".join(order)
+    window = f"PARTITION BY {', '.join([*by, '_slice'])} ORDER BY {ordering}"
+    totals = [("1", "position", "group_size"), *((x, f"running_{x}", f"total_{x}") for x in sums)]
+    for amount, partial, total in totals:
+        yield _Result(
+            partial,
+            inside=f"sum({amount}) OVER ({window} {SO_FAR})",
+            summary=f"sum({amount})",
+            across=f"sum({partial}) OVER ({ACROSS} {EARLIER})",
+            combined=f"{partial} + coalesce(_carry.{partial}, 0)",
+        )
+        yield _Result(
+            total,
+            inside=f"sum({amount}) OVER ({window} {ALL})",
+            summary=f"sum({amount})",
+            across=f"sum({total}) OVER ({ACROSS} {ALL})",
+            combined=f"coalesce(_carry.{total}, {total})",
+        )
+    for name in minima:
+        yield _Result(
+            f"lowest_{name}",
+            inside=f"min({name}) OVER ({window} {SO_FAR})",
+            summary=f"min({name})",
+            across=f"min(lowest_{name}) OVER ({ACROSS} {EARLIER})",
+            combined=f"least(lowest_{name}, _carry.lowest_{name})",
+        )
+    for name in following:
+        yield _Result(
+            f"next_{name}",
+            inside=f"lead({name}) OVER ({window})",
+            summary=f"min_by({name}, struct({ordering}))",
+            across=f"lead(next_{name}) OVER ({ACROSS})",
+            combined=f"if(position = group_size, _carry.next_{name}, next_{name})",
+        )

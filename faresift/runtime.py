@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+TASK_PAYLOAD_BYTES = 16 << 20
 
 _setup_lock = threading.RLock()
 _applications_with_package: set[str] = set()
@@ -104,9 +105,15 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]], threads
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A one-partition DataFrame of a few tuples, passed through Arrow so no Python task runs."""
+    """A DataFrame of tuples, such as a model's, passed through Arrow so no Python task runs.
+
+    The rows travel inside the tasks, so there are as few partitions as TASK_PAYLOAD_BYTES allows.
+    """
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
     columns = list(zip(*rows)) or [()] * len(layout)
     arrays = [pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)]
-    return spark.createDataFrame(pa.table(arrays, schema=layout), struct).coalesce(1)
+    table = pa.table(arrays, schema=layout)
+    n_partitions = table.nbytes // TASK_PAYLOAD_BYTES + 1
+    table = pa.Table.from_batches(table.to_batches(len(table) // n_partitions + 1), layout)
+    return spark.createDataFrame(table, struct).coalesce(n_partitions)

@@ -25,6 +25,14 @@ def test_every_lookup_gives_the_same_codes(spark, monkeypatch, constant_bytes, b
     assert [row.hot_slots for row in sorted(dictionary.one_hot(new).collect())][3:] == [[3], [], []]
 
 
+def test_several_large_dictionaries_are_joined_by_shuffle(spark, awkward, as_if_large):
+    names = TICKETS.categorical[:3]
+    rows = read_table(spark, awkward, "tickets").select("row_id", *names)
+    broadcast = CategoryDictionary.fit(rows, names)
+    shuffled = CategoryDictionary(broadcast.entries, names, broadcast_bytes=0)
+    assert_same_rows(shuffled.encode(rows).collect(), broadcast.encode(rows).collect())
+
+
 @pytest.mark.parametrize("method", ["standard", "maxabs"])
 def test_scaling_twice_changes_nothing(spark, awkward, method):
     rows = read_table(spark, awkward, "tickets").select("row_id", *TICKETS.numeric).repartition(7)
