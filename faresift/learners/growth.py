@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from faresift.learners.bins import Bins, Layout
 from faresift.learners.blocks import Block, Blocks
 from faresift.learners.histograms import Finding, GrowthRule, Histogram, best_split
-from faresift.learners.trees import ROOT, Split, Tree, children, descend
+from faresift.learners.trees import ROOT, Split, Tree, ancestors, children, descend
 
 CELL_BYTES = 28
 # A level whose histograms could exceed this in one task is spread over several passes.
@@ -38,6 +38,18 @@ class TreePlan:
     n_tried: int | None = None
 
 
+_Search = tuple[GrowthRule, tuple[int, ...]]
+
+
+class _Request(NamedTuple):
+    """The histogram of one tree's node, and each (rule, seed) with the trees that search it so."""
+
+    tree_no: int
+    node: int
+    features: tuple[int, ...] | None
+    searches: dict[_Search, list[int]]
+
+
 class _Order(NamedTuple):
     """What a task needs to know of a tree: the way to its open nodes, and their features."""
 
@@ -47,7 +59,7 @@ class _Order(NamedTuple):
 
 
 class Grower:
-    """Grows trees on binned blocks. Only splits and their sums are held outside the executors."""
+    """Grows trees on binned blocks. The rows stay on the executors; only their sums travel."""
 
     def __init__(self, blocks: Blocks, bins: Bins, shared_bins: Broadcast) -> None:
         self.blocks, self.bins, self._shared_bins = blocks, bins, shared_bins
@@ -74,8 +86,11 @@ class Grower:
         examined: list[set[int]] = [set() for _ in plans]
         waiting = [(number, ROOT) for number in range(len(plans))]
         while waiting:
-            for (number, node), finding in self._examine(plans, trees, waiting):
-                _record(trees[number], node, finding, plans[number].rule)
+            requests = self._requests(waiting, plans, trees)
+            for request, findings in self._examine(requests, plans, trees):
+                for numbers, finding in zip(request.searches.values(), findings):
+                    for number in numbers:
+                        _record(trees[number], request.node, finding, plans[number].rule)
             for number, node in waiting:
                 examined[number].add(node)
             if sum(map(len, examined)) > MAX_NODES:
@@ -106,45 +121,60 @@ class Grower:
         return result
 
     def _examine(
-        self, plans: Sequence[TreePlan], trees: Sequence[Tree], nodes: Sequence[tuple[int, int]]
-    ) -> Iterator[tuple[tuple[int, int], Finding]]:
-        """Find the best split of each (tree, node), in as few passes as memory allows."""
-        sizes = self.bins.layout.sizes
-        wanted: dict[tuple[int, int], tuple[int, ...] | None] = {}
-        per_task = overall = 0
-        for number, node in nodes:
-            features = wanted[number, node] = _tried_features(plans[number], node, len(sizes))
+        self, requests: Sequence[_Request], plans: Sequence[TreePlan], trees: Sequence[Tree]
+    ) -> Iterator[tuple[_Request, list[Finding]]]:
+        """Each request with a finding per search, from as few passes as memory allows."""
+        sizes, n_partitions = self.bins.layout.sizes, self.blocks.n_partitions
+        batch, per_task, overall = [], 0, 0
+        for request in requests:
+            number, node, features, _ = request
             tried = sizes if features is None else [sizes[slot] for slot in features]
             n_rows = self.blocks.n_rows if node == ROOT else trees[number].sums[node][0]
             per_task += CELL_BYTES * min(sum(tried), n_rows * len(tried))
-            overall += CELL_BYTES * min(sum(tried) * self.blocks.n_partitions, n_rows * len(tried))
-            if per_task > TASK_BYTES or (number, node) == nodes[-1]:
-                yield from self._pass(plans, trees, wanted, overall).items()
-                wanted, per_task, overall = {}, 0, 0
+            overall += CELL_BYTES * min(sum(tried) * n_partitions, n_rows * len(tried))
+            batch.append(request)
+            if per_task > TASK_BYTES or request is requests[-1]:
+                yield from self._pass(batch, plans, trees, overall)
+                batch, per_task, overall = [], 0, 0
 
     def _pass(
         self,
+        requests: Sequence[_Request],
         plans: Sequence[TreePlan],
         trees: Sequence[Tree],
-        wanted: Mapping[tuple[int, int], tuple[int, ...] | None],
         max_bytes: float,
-    ) -> dict[tuple[int, int], Finding]:
+    ) -> list[tuple[_Request, list[Finding]]]:
         orders: dict[int, _Order] = {}
-        for (number, node), features in wanted.items():
+        for number, node, features, _ in requests:
             order = orders.setdefault(number, _Order(number, {}, {}))
             order.features[node] = features
-            while (node := node // 2) and node not in order.splits:
-                order.splits[node] = trees[number].splits[node]
+            order.splits.update((above, trees[number].splits[above]) for above in ancestors(node))
         by_sample = defaultdict(list)
         for number, order in orders.items():
             by_sample[plans[number].sample].append(order)
-        rules = {number: (plans[number].rule, plans[number].seed) for number in orders}
-        return self.blocks.aggregate(
+        by_key = {(request.tree_no, request.node): request for request in requests}
+        searches = {key: list(request.searches) for key, request in by_key.items()}
+        found = self.blocks.aggregate(
             partial(_node_histograms, dict(by_sample), self.bins.layout),
             Histogram.merge,
             max_bytes,
-            partial(_search, rules, self._shared_bins),
+            partial(_search, searches, self._shared_bins),
         )
+        return [(by_key[key], findings) for key, findings in found.items()]
+
+    def _requests(
+        self, nodes: Sequence[tuple[int, int]], plans: Sequence[TreePlan], trees: Sequence[Tree]
+    ) -> list[_Request]:
+        """One request per distinct histogram. Related trees often agree on their upper nodes."""
+        requests: dict[tuple, _Request] = {}
+        for number, node in nodes:
+            plan, splits = plans[number], trees[number].splits
+            features = _tried_features(plan, node, len(self.bins.features))
+            way = tuple(splits[above].identity for above in ancestors(node))
+            own = _Request(number, node, features, {})
+            request = requests.setdefault((plan.sample, node, way, features), own)
+            request.searches.setdefault((plan.rule, plan.seed), []).append(number)
+        return list(requests.values())
 
 
 def _node_histograms(
@@ -162,14 +192,13 @@ def _node_histograms(
 
 
 def _search(
-    rules: Mapping[int, tuple[GrowthRule, tuple[int, ...]]],
+    searches: Mapping[tuple[int, int], Sequence[_Search]],
     bins: Broadcast,
     key: tuple[int, int],
     histogram: Histogram,
-) -> Finding:
-    tree_no, node = key
-    rule, seed = rules[tree_no]
-    return best_split(histogram, bins.value, rule, (*seed, node, 1))
+) -> list[Finding]:
+    wanted, (_, node) = searches[key], key
+    return [best_split(histogram, bins.value, rule, (*seed, node, 1)) for rule, seed in wanted]
 
 
 @lru_cache(maxsize=1 << 16)

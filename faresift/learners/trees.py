@@ -26,6 +26,10 @@ def children(node: int) -> tuple[int, int]:
     return 2 * node, 2 * node + 1
 
 
+def ancestors(node: int) -> Iterator[int]:
+    return (node >> steps for steps in range(1, node.bit_length()))
+
+
 class Split(NamedTuple):
     """Sends left either the regular bins up to `last_left` or the bins that `members` marks."""
 
@@ -35,6 +39,11 @@ class Split(NamedTuple):
     last_left: int = 0
     members: np.ndarray | None = None
 
+    @property
+    def identity(self) -> tuple:
+        """Hashable, and equal only for splits that send the same bins left."""
+        return self.feature, self.missing_left, self.last_left, id(self.members)
+
     def goes_left(self, bins: np.ndarray) -> np.ndarray:
         if self.members is not None:
             return self.members.take(bins)
