@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from faresift.__main__ import main
+from faresift.__main__ import JOBS, job_arguments, main
 from faresift.learners.forests import DecisionTree
 from faresift.operators.metrics import METRICS
 from faresift.operators.votes import VOTES
@@ -165,6 +165,18 @@ def test_bad_settings_are_refused(name, changes):
         LEARNERS[name].changed(changes)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_has_usable_defaults_and_refuses_unknown_arguments(name):
+    required = {
+        "train": {"learner": DecisionTree()},
+        "predict": {"model_name": "decision_tree"},
+        "score-saved": {"kind": "mean"},
+    }.get(name, {})
+    assert job_arguments(JOBS[name], required).items() >= required.items()
+    with pytest.raises(ValueError, match="the job takes"):
+        job_arguments(JOBS[name], {"colour": 1})
+
+
 def test_command_line_passes_folders_and_settings(spark, toy, tmp_path, capsys):
     command = ["train", "--input", str(toy), "--output", str(tmp_path)]
     command += ["--learner", "decision_tree"]
