@@ -115,5 +115,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     arrays = [pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)]
     table = pa.table(arrays, schema=layout)
     n_partitions = table.nbytes // TASK_PAYLOAD_BYTES + 1
-    table = pa.Table.from_batches(table.to_batches(len(table) // n_partitions + 1), layout)
+    if n_partitions > 1:
+        table = pa.Table.from_batches(table.to_batches(len(table) // n_partitions + 1), layout)
     return spark.createDataFrame(table, struct).coalesce(n_partitions)

@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from faresift import runtime
 from faresift.plans import bookkeeping, ingestion
 from faresift.runtime import small_frame
 from faresift.sources.exports import read_export_lines
@@ -23,6 +24,13 @@ def failing(spark):
     return spark.range(4).selectExpr("int(id) AS k", text, "9 AS v")
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 50])
+def test_small_frames_keep_their_rows_however_they_are_divided(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(runtime, "TASK_PAYLOAD_BYTES", 200)
+    rows = [(no, ["x"] * no if no % 3 else None) for no in range(n_rows)]
+    assert small_frame(spark, rows, "no int, texts array<string>").collect() == rows
+
+
 def test_a_folder_is_published_once_and_never_in_part(spark, tmp_path):
     folder = Folder(spark, tmp_path) / "table"
     with pytest.raises(Exception, match="stop"):
