@@ -43,6 +43,10 @@ class Network(Settings):
     `first_dropout` applies to the first layer on top of `dropout`. Each worker takes batches of
     `batch_size` and about `sync_steps` steps between two averagings. A random `validation_share`
     of the tickets, with all their copies, only measures the loss that `patience` watches.
+
+    Sharing few rows among workers leaves each only a few steps, too few for a slow optimiser. Up to
+    `min_steps` per epoch, a worker therefore repeats its rows until it has taken as many steps as
+    one worker would on all rows.
     """
 
     units: tuple[int, ...] = setting((256, 128, 64, 32, 16), LAYER_SIZES)
@@ -56,6 +60,7 @@ class Network(Settings):
     epochs: int = setting(10, whole(1))
     patience: int | None = setting(None, whole(1) | NONE)
     validation_share: float = setting(0.1, RATE)
+    min_steps: int = setting(0, whole(0))
     sync_steps: int = setting(400, whole(1))
     random_state: int = setting(42, whole(0))
 
@@ -126,6 +131,9 @@ def _local_steps(
     epoch, leg, n_legs = position
     rows = np.arange(len(block.label)).repeat(block.copies["copies"])
     block.random("copies", network.random_state, epoch).shuffle(rows)
+    wanted = min(block.shares["copies"].total, network.min_steps * network.batch_size)
+    if 0 < len(rows) < wanted:
+        rows = np.resize(rows, wanted)
     n_steps = math.ceil(len(rows) / network.batch_size)
     steps = range(n_steps * leg // n_legs, n_steps * (leg + 1) // n_legs)
     if not steps:

@@ -6,8 +6,10 @@ import pytest
 from faresift.learners.backprop import OPTIMIZERS, apply_gradients
 from faresift.learners.models import network_margin, sigmoid
 from faresift.learners.network import EmbeddingNetwork, Network
+from faresift.learners.stacking import StackedEnsemble
 from faresift.plans.preparation import prepare
 from faresift.queries import scoring, training
+from faresift.runtime import small_frame
 from faresift.schema import TICKETS
 from faresift.sources.folders import Folder
 from tests import brute_force
@@ -66,6 +68,18 @@ def test_training_resumes_after_the_last_saved_epoch(spark, tmp_path):
     assert whole.model.embeddings["colour"][1].shape == (6, 3)
 
 
+def test_combiner_flags_only_the_vote_patterns_that_are_mostly_fraud(spark, tmp_path):
+    # Made-up (tickets, frauds) per pattern of votes.
+    seen = {(0, 0, 0): (16_000, 300), (0, 1, 0): (600, 150), (1, 1, 0): (800, 520)}
+    rows = [(*votes, int(no < f)) for votes, (n, f) in seen.items() for no in range(n)]
+    schema = "row_id bigint, a int, b int, c int, fraud int, copies int"
+    votes = small_frame(spark, [(no, *row, 1) for no, row in enumerate(rows)], schema)
+    combiner, progress = StackedEnsemble().combiner, Folder(spark, tmp_path)
+    shape, parameters, _ = combiner.train(votes, len(rows), {}, ["a", "b", "c"], progress)
+    scores = sigmoid(network_margin(np.array(list(seen)), shape.layers(parameters), "relu"))
+    assert scores[0] < 0.1 < scores[1] < 0.5 < scores[2]
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 def test_stored_network_equals_a_plain_forward_pass(spark, request, tables):
     folder = request.getfixturevalue(tables)
