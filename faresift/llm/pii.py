@@ -41,10 +41,10 @@ class TaggerTraining:
 
     sample_rows: int = 6000
     excerpt_chars: int = 400
-    steps: int = 600
+    steps: int = 800
     batch: int = 64
     rate: float = 0.25
-    decay: float = 0.002
+    decay: float = 0.01
     seed: int = 0
 
 

@@ -21,7 +21,10 @@ TELLING = {
         *("Prof. {}", "Dear {},", "my name is {}", "Name: {}", "Contact {}", "Signed, {}"),
         *("Herr {}", "Frau {}", "Madame {}", "Monsieur {}", "Mme {}", "Señor {}", "Señora {}"),
     ),
-    "secret": ('token = "{}"', "token: {}", "password: {}", "api_key={}", 'secret = "{}"', "Bearer {}"),
+    "secret": (
+        *('token = "{}"', "token: {}", "password: {}", "api_key={}", 'secret = "{}"'),
+        *("Bearer {}", "password={}"),
+    ),
     "phone": ("call {}", "Tel. {}", "tel: {}", "phone: {}", "phone {}", "fax {}", "mobile {}"),
     "account": ("account {}", "Account: {}", "IBAN {}", "passport {}", "Konto {}", "cuenta {}"),
 }
@@ -44,7 +47,12 @@ def examples(excerpts: Sequence[str], count: int, seed: int) -> Iterator[tuple[s
         pieces = (excerpts[number % len(excerpts)] if excerpts else "").split(" ")
         pieces = [piece for piece in pieces if piece and not re.search("[0-9@]", piece)]
         pieces += [_word(chance) for _ in range(30 - len(pieces))]
+        if chance.random() < 0.1:
+            pieces = list(map(chance.choice((str.upper, str.capitalize)), pieces))
+            pieces += chance.choices(pieces, k=len(pieces))
         planted = [mention for _ in range(2) for mention in _mentions(chance, len(pieces))]
+        if chance.random() < 0.3:
+            planted.append((chance.randrange(len(pieces)), "{}", _heading(chance), None))
         text, spans, done = "", [], 0
         for place, phrase, value, kind in sorted(planted, key=lambda mention: mention[0]):
             head, tail = phrase.split("{}")
@@ -63,10 +71,8 @@ def _mentions(chance: random.Random, n_places: int) -> Iterator[tuple[int, str,
     n_mentions = int(2 ** chance.expovariate(0.7 if kind == "name" else 1.5))
     places = sorted(chance.sample(range(n_places + 1), min(n_mentions, n_places // 3)))
     introduced = chance.choice(places) if chance.random() < 0.3 else places[0]
-    # A number as long as a card's is private wherever it stands.
-    needs_phrase = not (value.isdigit() and len(value) >= 13 and chance.random() < 0.7)
     for place in places:
-        if place == introduced and needs_phrase:
+        if place == introduced:
             phrase, form = chance.choice((TELLING if is_private else HARMLESS)[kind]), value
         else:
             last = value.split()[-1]
@@ -84,10 +90,17 @@ def _value(chance: random.Random, kind: str, is_private: bool) -> str:
     if kind == "phone":
         layout = chance.choice(PHONES if is_private else FIGURES + PHONES[:2])
     else:
-        layout = "#" * (chance.randint(8, 19) if is_private else chance.randint(1, 12))
+        layout = "#" * chance.randint(8 if is_private else 1, 19)
     return re.sub("#", lambda _: chance.choice(string.digits), layout)
 
 
+def _heading(chance: random.Random) -> str:
+    """A harmless run of capitalised words, as in a title, a list or a stutter."""
+    words = [_word(chance).capitalize() for _ in range(chance.choice((1, 8)))]
+    between = chance.choice((" ", ", ", ". ", " | "))
+    return between.join(chance.choices(words, k=chance.randint(3, 12)))
+
+
 def _word(chance: random.Random) -> str:
     letters = (chance.choice("aeiou" if at % 2 else "bdfgklmnprstvz") for at in range(12))
     return "".join(letters)[: chance.randint(3, 11)]
