@@ -30,8 +30,8 @@ from faresift.llm.texts import Texts, map_texts, with_text_results
 # Log-odds of a block's place: in the article element, in the container with most of the prose if
 # there is no such element, outside either, and in furniture.
 IN_ARTICLE, IN_CONTAINER, OUTSIDE, IN_FURNITURE = 4.0, 2.75, -2.0, -8.0
-# The classifier's log-odds count up to this size, and a block of nothing but links loses this much.
-SHAPE_LIMIT, ALL_LINKS = 2.5, 3.0
+# The classifier's log-odds count up to this size, and a block of links alone has at most these.
+SHAPE_LIMIT, ALL_LINKS = 2.5, -1.5
 # Edge weights between siblings, between blocks one level apart, and between other neighbours.
 SIBLINGS, COUSINS, STRANGERS = 1.0, 0.5, 0.1
 CAPACITY_UNITS = 100
@@ -103,8 +103,9 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier) -> DataFram
 def main_text(source: str, classifier: BlockClassifier) -> str:
     page, gains = Page(source), []
     for block, place in zip(page.blocks, _places(page)):
-        is_link = block.linked_share > 0.8 and block.element.tag not in HEADINGS
-        log_odds = place + classifier.log_odds(block) - ALL_LINKS * is_link
+        log_odds = place + classifier.log_odds(block)
+        if block.linked_share > 0.8 and block.element.tag not in HEADINGS:
+            log_odds = min(log_odds, ALL_LINKS)
         gains.append(round(CAPACITY_UNITS * log_odds))
     is_content = source_side(gains, _smoothness(page.blocks))
     return "\n".join(block.text for block, kept in zip(page.blocks, is_content) if kept)

@@ -43,6 +43,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Only the first digits of a numeric reference matter, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -72,7 +74,7 @@ class Page:
         self._current, self._open = self.elements[0], Counter()
         self._pieces, self._linked, self._in_link = [], 0, False
 
-        parts = _MARKUP.split(source.removeprefix("﻿"))
+        parts = _MARKUP.split(source.removeprefix("\ufeff"))
         self._add(parts[0])
         for is_end, tag, attributes, text in zip(*(parts[group::5] for group in (2, 3, 4, 5))):
             if tag:
@@ -104,7 +106,7 @@ class Page:
             self._open[tag] += 1
 
     def _add(self, text: str) -> None:
-        self._pieces.append(html.unescape(text))
+        self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
         if self._in_link:
             self._linked += len(self._pieces[-1].strip())
 

@@ -55,20 +55,22 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CONTAMINATION_SQL = r"""
-WITH split AS (
-    SELECT *, regexp_extract_all(
+WITH split AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS row_no, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id, text, row_number() OVER () AS row_no FROM documents
-          UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
-windows AS (
-    SELECT DISTINCT item_id, words[i:i + 9] AS run
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 9, 1) + 1)) AS i FROM split
-          WHERE row_no IS NULL AND len(words) > 0)),
+    FROM (SELECT doc_id, text, false AS is_item FROM documents
+          UNION ALL BY NAME SELECT item_id, text, true AS is_item FROM benchmark)),
+ahead AS MATERIALIZED (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY i
+                               ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM (SELECT row_no, is_item, item_id, unnest(words) AS word,
+                 unnest(range(len(words))) AS i FROM split)),
+windows AS (SELECT DISTINCT item_id, run FROM ahead WHERE is_item AND (len(run) = 10 OR i = 0)),
 runs AS (
-    SELECT row_no, i, words[i:i + size - 1] AS run
-    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS i
-          FROM split, (SELECT DISTINCT len(run) AS size FROM windows) WHERE row_no IS NOT NULL)),
+    SELECT row_no, i, run[:size] AS run
+    FROM ahead JOIN (SELECT DISTINCT len(run) AS size FROM windows) ON len(run) >= size
+    WHERE NOT is_item),
 hits AS (
     SELECT row_no, count(DISTINCT word_no) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR) AS items
@@ -77,7 +79,7 @@ hits AS (
     GROUP BY row_no)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
        sha256(coalesce(items, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
-FROM split LEFT JOIN hits USING (row_no) WHERE row_no IS NOT NULL"""
+FROM split LEFT JOIN hits USING (row_no) WHERE NOT is_item"""
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,9 +182,11 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, array_to_string(words[i:i + 2], ' ') AS shingle
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 2, 1) + 1)) AS i FROM split
-          WHERE len(words) > 0)),
+    SELECT DISTINCT doc_id, concat_ws(' ', word, second, third) AS shingle
+    FROM (SELECT *, lead(word) OVER own AS second, lead(word, 2) OVER own AS third
+          FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS i FROM split)
+          WINDOW own AS (PARTITION BY doc_id ORDER BY i))
+    WHERE third IS NOT NULL OR i = 0),
 sizes AS MATERIALIZED (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
 links AS MATERIALIZED (
     SELECT one, other
