@@ -5,6 +5,9 @@ So a pass sums the weights per histogram cell separately for each pattern of sid
 at some watched cuts. A stump on a watched cut reweights whole patterns, which needs no rows, and
 the next stump can again be chosen among all cuts. Only a stump on a cut that is not watched forces
 a new pass. What is watched affects the speed, never the result.
+
+Where bins hold several values and one of them could hide a better cut, the round also zooms in on
+it as a tree would, so every stump is exact.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from faresift.learners.base import Fitted, Learner, TrainingSet
-from faresift.learners.bins import MAX_BINS, Bins, Layout
+from faresift.learners.bins import SEARCH_BINS, Bins, Columns, Layout
 from faresift.learners.blocks import Block
-from faresift.learners.growth import Grower
-from faresift.learners.histograms import TIE_TOLERANCE, TINY, distinct
+from faresift.learners.growth import Grower, TreePlan
+from faresift.learners.histograms import Histogram
 from faresift.learners.models import TreeModel
-from faresift.learners.trees import NodeRow
+from faresift.learners.rules import TIE_TOLERANCE, TINY, GrowthRule
+from faresift.learners.search import best_split
+from faresift.learners.trees import ROOT, NodeRow, Tree
 from faresift.runtime import small_frame
 from faresift.settings import POSITIVE, setting, whole
 from faresift.sources.folders import Folder
@@ -39,7 +44,11 @@ SAVE_EVERY = 1000
 MAX_WATCHED = 36
 # The watched cuts are chosen so that a pass provably returns at most this many sums.
 MAX_SUMS = 1 << 20
-CELL_BITS = 26
+# A sum's key is its cell, followed by a bit per watched cut and one for the label.
+PATTERN_BITS = 37
+# The sums of this many neighbouring cells are merged by one task.
+CELLS_PER_KEY = 512
+STUMP_RULE = GrowthRule("gini", max_depth=1, min_samples_leaf=0)
 
 
 class Stump(NamedTuple):
@@ -92,63 +101,70 @@ def stump_model(stumps: Iterable[Stump]) -> TreeModel:
     return TreeModel("logit", 0.0, nodes or [NodeRow(0, 0)])
 
 
+class _Cut(NamedTuple):
+    """A threshold, and the last histogram cell that has values on its left."""
+
+    cell: int
+    threshold: float
+
+
 class StumpBooster:
-    """Yields the stumps of AdaBoost. A cut is known by the last histogram cell on its left."""
+    """Yields the stumps of AdaBoost."""
 
     def __init__(self, grower: Grower, learning_rate: float = 1.0, done: Iterable[Stump] = ()):
-        self._blocks, self._bins, self._layout = grower.blocks, grower.bins, grower.bins.layout
-        self._learning_rate = learning_rate
-        regular = self._layout.is_regular
-        self._not_a_cut = np.flatnonzero(~(regular & np.roll(regular, -1)))
+        self._grower, self._blocks, self._bins = grower, grower.blocks, grower.bins
+        self._layout, self._learning_rate = grower.bins.layout, learning_rate
+        offsets = self._layout.offsets
+        self._not_a_cut = np.unique([offsets[:-1], offsets[1:] - 2, offsets[1:] - 1])
         counting = partial(_row_counts, self._layout)
-        size = 8 * len(regular) * self._blocks.n_partitions
-        counts = self._blocks.aggregate(counting, sum, size).get("rows", np.zeros(len(regular)))
-        self._n_rows = counts[: self._layout.sizes[0]].sum()
-        self._rows_left = self._left_sums(counts[None])[0]
-        # A row's log-odds are the constant plus the jump of every cut that it lies left of.
-        self._constant, self._log_scale = 0.0, 0.0
-        self._jumps: dict[int, float] = {}
+        counted = self._blocks.aggregate(counting, sum, 8 * offsets[-1] * self._blocks.n_partitions)
+        sizes = enumerate(self._layout.sizes)
+        self._rows = np.concatenate([counted.get(slot, np.zeros(size)) for slot, size in sizes])
+        self._n_rows = self._rows[: offsets[1]].sum()
+        self._rows_left = self._left_sums(self._rows[None])[0]
+        self._vote = _Vote(self._layout)
         for stump in done:
-            slot = self._bins.slots[stump.feature]
-            last = self._bins.features[slot].high.searchsorted(stump.threshold, "right")
-            self._add(int(self._layout.offsets[slot] + last), stump)
+            self._vote.add(self._cut_of(stump), stump)
 
     def __iter__(self) -> Iterator[Stump]:
-        n_cells = len(self._rows_left)
+        n_cells = len(self._rows)
         costs = np.full(n_cells, np.inf)
-        while len(self._not_a_cut) < n_cells:
+        while self._bins.coarse or len(self._not_a_cut) < n_cells:
             watched, n_sums = self._choose_watched(self._likely_cuts(costs))
             keys, weights = self._sum_weights(watched, n_sums)
-            patterns, lengths = np.unique(keys >> CELL_BITS, return_counts=True)
-            label = patterns & 1
-            slots = (keys & ((1 << CELL_BITS) - 1)) + n_cells * label.repeat(lengths)
+            label = keys & 1
+            slots, is_fraud = (keys >> PATTERN_BITS) + n_cells * label, label == 1
             while True:
                 histogram = np.bincount(slots, weights, 2 * n_cells).reshape(2, -1)
                 costs = self._gini(histogram)
-                cut = int((costs <= costs.min() + TIE_TOLERANCE).argmax())
-                stump = self._stump(cut, histogram)
+                stump = self._zoomed(histogram) if self._bins.coarse else self._best(histogram, costs)
                 if stump is None:
                     return
-                self._add(cut, stump)
+                cut = self._cut_of(stump)
+                self._vote.add(cut, stump)
                 yield stump
                 if stump.weighted_error == 0:
                     return
-                predicted = stump.right_class
+                missed = is_fraud != bool(stump.right_class)
                 if stump.left_class != stump.right_class:
                     if cut not in watched:
                         break
-                    predicted = predicted ^ (patterns >> (watched.index(cut) + 1) & 1)
-                shift = stump.alpha * ((predicted != label) - 0.5) - log_shrinkage(stump)
-                weights *= np.exp(shift).repeat(lengths)
+                    missed ^= keys & (2 << watched.index(cut)) != 0
+                factors = np.exp(stump.alpha * np.array([-0.5, 0.5]) - log_shrinkage(stump))
+                weights *= factors.take(missed)
 
-    def _add(self, cut: int, stump: Stump) -> None:
-        left, right = stump.votes
-        self._constant += right
-        self._jumps[cut] = self._jumps.pop(cut, 0.0) + left - right
-        self._log_scale += log_shrinkage(stump)
+    def _cut_of(self, stump: Stump) -> _Cut:
+        slot = self._bins.slots[stump.feature]
+        last = self._bins.features[slot].low.searchsorted(stump.threshold, "right")
+        return _Cut(int(self._layout.offsets[slot] + last), stump.threshold)
+
+    def _cut_after(self, cell: int) -> _Cut:
+        slot = self._layout.feature_of(cell)
+        number = cell - self._layout.offsets[slot]
+        return _Cut(cell, self._bins.features[slot].cut_between(number, number + 1)[0])
 
     def _left_sums(self, histogram: np.ndarray) -> np.ndarray:
-        """For each cut, the sums over its feature's regular cells up to it."""
+        """For each cell, the sums over its feature's regular cells up to it."""
         starts = self._layout.offsets[:-1]
         steps = histogram.copy()
         steps[:, starts] = 0
@@ -156,7 +172,7 @@ class StumpBooster:
         return steps.cumsum(axis=1, out=steps)
 
     def _gini(self, histogram: np.ndarray) -> np.ndarray:
-        """The weighted gini impurity that each cut leaves."""
+        """The weighted gini impurity that the cut after each cell leaves."""
         total = histogram[:, : self._layout.sizes[0]].sum(axis=1, keepdims=True)
         left = np.abs(self._left_sums(histogram))
         right = np.abs(total - left)
@@ -164,35 +180,52 @@ class StumpBooster:
         costs[self._not_a_cut] = np.inf
         return costs * (2 / total.sum())
 
-    def _stump(self, cut: int, histogram: np.ndarray) -> Stump | None:
-        slot = self._layout.feature_of[cut]
+    def _best(self, histogram: np.ndarray, costs: np.ndarray) -> Stump | None:
+        """The best stump where every cell is one value."""
+        cell, threshold = self._cut_after(int((costs <= costs.min() + TIE_TOLERANCE).argmax()))
+        slot = self._layout.feature_of(cell)
         feature, (first, end) = self._bins.features[slot], self._layout.offsets[slot : slot + 2]
-        left = histogram[:, first + 1 : cut + 1].sum(axis=1)
-        right = histogram[:, cut + 1 : end].sum(axis=1) + histogram[:, first]
-        threshold, _ = feature.cut_between(cut - first, cut - first + 1)
+        left = histogram[:, first + 1 : cell + 1].sum(axis=1)
+        right = histogram[:, cell + 1 : end].sum(axis=1) + histogram[:, first]
         return Stump.weigh(feature.name, threshold, (left, right), self._learning_rate)
 
-    def _likely_cuts(self, costs: np.ndarray) -> Iterable[int]:
+    def _zoomed(self, histogram: np.ndarray) -> Stump | None:
+        """The best stump where a cell may hide it. Only cells in doubt cost further passes."""
+        sums = np.array([histogram.sum(axis=0), histogram[1]])
+        ends = np.hstack([np.pad([f.low, -f.high], ((0, 0), (1, 1))) for f in self._bins.features])
+        cells = np.flatnonzero(self._rows)
+        found = best_split(Histogram(cells, sums[:, cells], ends[:, cells]), self._bins, STUMP_RULE)
+        plan = TreePlan(STUMP_RULE, self._vote)
+        ((_, split, _, sides, _),) = self._grower.settle([found], [(0, ROOT)], [plan], [Tree()])
+        classes = [(max(0.0, weight - fraud), fraud) for weight, fraud in sides]
+        name = self._bins.features[split.feature].name
+        return Stump.weigh(name, split.threshold, classes, self._learning_rate)
+
+    def _likely_cuts(self, costs: np.ndarray) -> Iterable[_Cut]:
         """The cuts that were used lately and each feature's best one, the likeliest first."""
         features = pairwise(self._layout.offsets.tolist())
-        leaders = [first + int(costs[first:end].argmin()) for first, end in features]
-        leaders = sorted((cut for cut in leaders if costs[cut] < np.inf), key=costs.__getitem__)
-        recent = list(islice(reversed(self._jumps), 4 * MAX_WATCHED))
+        cells = [first + int(costs[first:end].argmin()) for first, end in features]
+        cells = sorted((cell for cell in cells if costs[cell] < np.inf), key=costs.__getitem__)
+        leaders = list(map(self._cut_after, cells))
+        recent = list(islice(reversed(self._vote.jumps), 4 * MAX_WATCHED))
         return dict.fromkeys([*recent[:3], *leaders[:3], *recent, *leaders])
 
-    def _choose_watched(self, cuts: Iterable[int]) -> tuple[list[int], float]:
+    def _choose_watched(self, cuts: Iterable[_Cut]) -> tuple[list[_Cut], float]:
         """As many of `cuts` as MAX_SUMS allows, and a bound on the number of sums they lead to.
 
         A cut that makes m + 1 stretches of a feature out of m multiplies the patterns by at most
         (m + 1) / m. Alternatively, it adds at most one sum per feature for each row between it and
         the nearest watched cut or end of its feature. It is charged whichever is less.
         """
-        watched: list[int] = []
-        marks, stretches = defaultdict(lambda: [0, self._n_rows]), defaultdict(lambda: 1)
-        by_patterns, by_rows = 2 * len(self._rows_left), 0
+        watched: list[_Cut] = []
+        marks = defaultdict(lambda: [(0, 0), (self._n_rows, self._n_rows)])
+        stretches = defaultdict(lambda: 1)
+        by_patterns, by_rows = 2 * len(self._rows), 0
         for cut in cuts:
-            feature, position = self._layout.feature_of[cut], self._rows_left[cut]
-            for_rows = len(self._layout.sizes) * min(abs(position - x) for x in marks[feature])
+            feature, most = self._layout.feature_of(cut.cell), self._rows_left[cut.cell]
+            least = most - self._rows[cut.cell] * (feature in self._bins.coarse)
+            between = min(max(most - lower, upper - least) for lower, upper in marks[feature])
+            for_rows = len(self._layout.sizes) * between
             for_patterns = by_patterns / stretches[feature]
             if by_patterns + by_rows + min(for_rows, for_patterns) > MAX_SUMS:
                 continue
@@ -201,23 +234,37 @@ class StumpBooster:
             else:
                 by_patterns += for_patterns
                 stretches[feature] += 1
-            marks[feature].append(position)
+            marks[feature].append((least, most))
             watched.append(cut)
             if len(watched) == MAX_WATCHED:
                 break
         return watched, by_patterns + by_rows
 
-    def _sum_weights(self, watched: list[int], n_sums: float) -> tuple[np.ndarray, np.ndarray]:
-        vote = _Vote(self._constant, self._jumps, self._log_scale)
-        summing = partial(_pattern_sums, self._layout, vote, watched)
-        size = 16 * n_sums * self._blocks.n_partitions
-        return self._blocks.aggregate(summing, _merge_sums, size)["weights"]
+    def _sum_weights(self, watched: list[_Cut], n_sums: float) -> Iterator[np.ndarray]:
+        summing = partial(_pattern_sums, self._vote, watched)
+        most = min(n_sums * self._blocks.n_partitions, self._n_rows * len(self._layout.sizes))
+        merged = self._blocks.aggregate(summing, _merge_sums, 16 * most)
+        return map(np.concatenate, zip(*(merged[key] for key in sorted(merged))))
+
+
+class _Vote:
+    """The stumps so far: log-odds are the constant plus the jump of each cut a row lies left of."""
+
+    def __init__(self, layout: Layout) -> None:
+        self.layout, self._constant, self._log_scale = layout, 0.0, 0.0
+        self.jumps: dict[_Cut, float] = {}
 
+    def add(self, cut: _Cut, stump: Stump) -> None:
+        left, right = stump.votes
+        self._constant += right
+        self.jumps[cut] = self.jumps.pop(cut, 0.0) + left - right
+        self._log_scale += log_shrinkage(stump)
 
-class _Vote(NamedTuple):
-    constant: float
-    jumps: dict[int, float]
-    log_scale: float
+    def __call__(self, block: Block) -> np.ndarray:
+        """Each row's weight, and its weight as a fraud."""
+        log_odds = self._constant + _sum_over_left(self.layout, block.inputs, self.jumps, float)
+        weights = block.copies["copies"] * np.exp((0.5 - block.label) * log_odds - self._log_scale)
+        return np.array([weights, weights * block.label])
 
 
 def log_shrinkage(stump: Stump) -> float:
@@ -226,38 +273,48 @@ def log_shrinkage(stump: Stump) -> float:
     return math.log(error * math.exp(stump.alpha) + 1 - error) - stump.alpha / 2
 
 
-def _row_counts(layout: Layout, block: Block) -> list[tuple[str, np.ndarray]]:
-    counts = [np.bincount(bins, minlength=size) for bins, size in zip(block.inputs, layout.sizes)]
-    return [("rows", np.concatenate(counts))]
+def _row_counts(layout: Layout, block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    for slot, size in enumerate(layout.sizes):
+        yield slot, np.bincount(block.inputs.bins[slot], minlength=size)
 
 
-def _sum_over_left(layout: Layout, bins: np.ndarray, amounts: dict, kind: type) -> np.ndarray:
+def _sum_over_left(layout: Layout, columns: Columns, amounts: dict, kind: type) -> np.ndarray:
     """Per row, the sum of the amounts of all cuts that it lies left of."""
-    per_cell = np.zeros(layout.offsets[-1], kind)
-    per_cell[list(amounts)] = list(amounts.values())
-    total = np.zeros(bins.shape[1], kind)
-    for slot in np.unique(layout.feature_of[list(amounts)]):
-        per_bin = per_cell[layout.offsets[slot] : layout.offsets[slot + 1]][::-1].cumsum()[::-1]
-        per_bin[0] = 0
-        total += per_bin.take(bins[slot])
+    total, cuts = np.zeros(columns.bins.shape[1], kind), sorted(amounts)
+    cells, thresholds = np.array(cuts).reshape(-1, 2).T
+    steps = np.array([amounts[cut] for cut in cuts], kind)
+    for slot, (first, end) in enumerate(pairwise(cells.searchsorted(layout.offsets).tolist())):
+        if first == end:
+            continue
+        from_cut_on = np.append(steps[first:end][::-1].cumsum()[::-1], 0)
+        if slot in columns.values:
+            total += from_cut_on.take(thresholds[first:end].searchsorted(columns.values[slot]))
+        else:
+            edges = [layout.offsets[slot] - 1, *cells[first:end], layout.offsets[slot + 1]]
+            per_bin = from_cut_on.repeat(np.diff(edges).astype(np.intp))
+            per_bin[0] = 0
+            total += per_bin.take(columns.bins[slot])
     return total
 
 
 def _pattern_sums(
-    layout: Layout, vote: _Vote, watched: list[int], block: Block
-) -> list[tuple[str, tuple[np.ndarray, np.ndarray]]]:
-    """A block's weights summed by key: the sides at the watched cuts, the label and the cell."""
-    log_odds = vote.constant + _sum_over_left(layout, block.inputs, vote.jumps, float)
-    weights = block.copies["copies"] * np.exp((0.5 - block.label) * log_odds - vote.log_scale)
+    vote: _Vote, watched: list[_Cut], block: Block
+) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """A block's weights summed by cell, sides at the watched cuts and label, per range of cells."""
+    layout, weights = vote.layout, vote(block)[:1]
     bits = {cut: 2 << place for place, cut in enumerate(watched)}
     pattern = _sum_over_left(layout, block.inputs, bits, np.int64) + block.label
     patterns, group = np.unique(pattern, return_inverse=True)
     parts = []
-    for bins, size, offset in zip(block.inputs, layout.sizes, layout.offsets):
-        filled, places = distinct(group * size + bins)
-        keys = patterns.take(filled // size) << CELL_BITS | filled % size + offset
-        parts.append((keys, np.bincount(places, weights)))
-    return [("weights", _merge_sums(parts))]
+    for bins, offset in zip(block.inputs.bins, layout.offsets):
+        filled, sums, _ = Histogram.tally(bins * np.intp(len(patterns)) + group, weights)
+        number, place = np.divmod(filled, len(patterns))
+        parts.append(((number + offset) << PATTERN_BITS | patterns.take(place), sums[0]))
+    keys, sums = map(np.concatenate, zip(*parts))
+    firsts = np.arange(0, layout.offsets[-1] + CELLS_PER_KEY, CELLS_PER_KEY) << PATTERN_BITS
+    for key, (first, end) in enumerate(pairwise(keys.searchsorted(firsts).tolist())):
+        if first < end:
+            yield key, (keys[first:end], sums[first:end])
 
 
 def _merge_sums(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -276,7 +333,7 @@ class AdaBoost(Learner):
 
     n_estimators: int = setting(10_000, whole(1))
     learning_rate: float = setting(1.0, POSITIVE)
-    max_bins: int = setting(MAX_BINS, whole(2))
+    max_bins: int = setting(SEARCH_BINS, whole(2))
 
     def fit(self, data: TrainingSet, progress: Folder) -> Fitted:
         saved = progress.latest()

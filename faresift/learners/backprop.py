@@ -71,7 +71,12 @@ class Architecture:
         width = max(self.widths, default=0)
         return np.flatnonzero(np.arange(width) < np.array(self.widths)[:, None])
 
-    def initial(self, seed: int) -> Parameters:
+    @property
+    def embedding_bytes(self) -> int:
+        return 3 * np.float32().nbytes * sum(self.n_codes) * max(self.widths, default=0)
+
+    def initial(self, seed: int, log_odds: float = 0.0) -> Parameters:
+        """Random weights. The output starts at `log_odds`, so no steps go to learning the prior."""
         random = np.random.default_rng(seed)
         shape = (sum(self.n_codes), max(self.widths, default=0))
         values = {"embeddings": random.uniform(-0.05, 0.05, shape)}
@@ -83,6 +88,7 @@ class Architecture:
             if self.batch_norm and no < len(self.units):
                 # The slices of `moments` are running averages of 1, the mean and the variance.
                 values |= {f"scales{no}": np.ones(n_out), f"moments{no}": np.zeros(n_out)}
+        values[f"biases{len(self.units)}"] += log_odds
         return {name: np.float32([value, 0 * value, 0 * value]) for name, value in values.items()}
 
     def inputs(self, parameters: Parameters, codes: np.ndarray, numbers: np.ndarray) -> np.ndarray:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from faresift.operators.ordering import running
 from faresift.operators.tallies import NUMBER, per_value
 
 MISSING = 0
-MAX_BINS = 8192
+# The bins with which an exact search starts. Their number affects its speed, never its result.
+SEARCH_BINS = 8192
 
 
 @dataclass(frozen=True)
@@ -30,66 +32,103 @@ class Layout:
     sizes: tuple[int, ...]
     nominal: tuple[bool, ...]
 
-    def __reduce__(self) -> tuple:
-        return Layout, (self.sizes, self.nominal)
-
     @cached_property
     def offsets(self) -> np.ndarray:
         """The first cell of each feature, then the number of cells."""
         return np.cumsum([0, *self.sizes])
 
-    def cells_of(self, features: Sequence[int]) -> np.ndarray:
-        return np.concatenate([self._cells[slot] for slot in features])
+    def feature_of(self, cell: int) -> int:
+        return int(self.offsets.searchsorted(cell, "right")) - 1
 
-    @cached_property
-    def _cells(self) -> list[np.ndarray]:
-        return np.split(np.arange(self.offsets[-1], dtype=np.int32), self.offsets[1:-1])
 
-    @cached_property
-    def feature_of(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+class Columns(NamedTuple):
+    """Rows as `bins`, a matrix row per feature, and the `values` of features that bins blur."""
 
-    @cached_property
-    def is_nominal(self) -> np.ndarray:
-        return np.repeat(self.nominal, self.sizes)
+    bins: np.ndarray
+    values: dict[int, np.ndarray]
+
+    def take(self, rows: np.ndarray) -> Columns:
+        values = {slot: own.take(rows) for slot, own in self.values.items()}
+        return Columns(self.bins.take(rows, axis=1), values)
 
-    @cached_property
-    def is_regular(self) -> np.ndarray:
-        regular = np.ones(self.offsets[-1], bool)
-        regular[self.offsets[:-1]] = regular[self.offsets[1:] - 1] = False
-        return regular
+
+def midway(below: float, above: float) -> float:
+    """A threshold between two values that leaves the higher one on its right."""
+    middle = below / 2 + above / 2
+    return float(middle if below <= middle < above else below)
 
 
 @dataclass(frozen=True)
-class FeatureBins:
-    """Bin b covers `low[b - 1]` to `high[b - 1]`. For a nominal feature both are one category."""
+class OrderedBins:
+    """Bin b covers the numbers from `low[b - 1]` to `high[b - 1]`."""
 
     name: str
-    nominal: bool
     low: np.ndarray
     high: np.ndarray
 
-    @cached_property
-    def bin_of(self) -> dict[str, int]:
-        return {category: number for number, category in enumerate(self.high.tolist(), 1)}
+    def __len__(self) -> int:
+        return len(self.high)
 
-    def assign(self, column: pa.ChunkedArray) -> np.ndarray:
-        if self.nominal:
-            known = pa.array(self.high, pa.string()).cast(column.type)
-            index = pc.index_in(column, known).fill_null(len(known)).to_numpy()
-        else:
-            index = np.searchsorted(self.high, column.to_numpy())
-        return np.where(column.is_null(nan_is_null=True).to_numpy(), MISSING, index + 1)
+    def places(self, column: pa.ChunkedArray) -> np.ndarray:
+        return np.searchsorted(self.high, column.to_numpy())
 
     def cut_between(self, lower: int, upper: int, at: float | None = None) -> tuple[float, int]:
-        """A threshold between two bins, midway unless `at` fits, and the last bin left of it.
+        """A threshold between two bins, `at` or else midway, and the last bin left of it.
 
         The threshold never divides a bin, so rows go the same way by value as by bin.
         """
-        below, above = self.high[lower - 1], self.low[upper - 1]
-        threshold = at if at is not None and below <= at < above else below / 2 + above / 2
-        last = min(int(np.searchsorted(self.low, threshold, "right")), upper - 1)
-        return float(max(threshold if threshold < above else below, self.high[last - 1])), last
+        threshold = midway(self.high[lower - 1], self.low[upper - 1]) if at is None else at
+        last = int(np.searchsorted(self.low, threshold, "right"))
+        return float(max(threshold, self.high[last - 1])), last
+
+
+@dataclass(frozen=True)
+class CodeBins:
+    """Every category code is a bin of its own, however many there are."""
+
+    name: str
+    n_codes: int
+
+    def __len__(self) -> int:
+        return self.n_codes
+
+    def places(self, column: pa.ChunkedArray) -> np.ndarray:
+        codes = column.fill_null(0).to_numpy()
+        return np.where(codes < 0, self.n_codes, np.minimum(codes, self.n_codes))
+
+    def bin_of(self, category: str) -> int:
+        return int(category) + 1
+
+    def category_of(self, number: int) -> str:
+        return str(number - 1)
+
+
+@dataclass(frozen=True)
+class ListedBins:
+    """A bin for each of the `categories` that a model names."""
+
+    name: str
+    categories: tuple[str, ...]
+
+    def __len__(self) -> int:
+        return len(self.categories)
+
+    def places(self, column: pa.ChunkedArray) -> np.ndarray:
+        known = pa.array(self.categories, pa.string()).cast(column.type)
+        return pc.index_in(column, known).fill_null(len(known)).to_numpy()
+
+    def bin_of(self, category: str) -> int:
+        return self._numbers[category]
+
+    def category_of(self, number: int) -> str:
+        return self.categories[number - 1]
+
+    @cached_property
+    def _numbers(self) -> dict[str, int]:
+        return {category: number for number, category in enumerate(self.categories, 1)}
+
+
+FeatureBins = OrderedBins | CodeBins | ListedBins
 
 
 @dataclass(frozen=True)
@@ -102,23 +141,20 @@ class Bins:
         rows: DataFrame,
         features: Sequence[str],
         nominal: Collection[str] = (),
-        max_bins: int = MAX_BINS,
+        max_bins: int = SEARCH_BINS,
     ) -> Bins:
         """Bin numeric columns and category codes. Only the bounded bin edges are collected.
 
-        An ordered feature gets a bin per distinct value if it has at most `max_bins`, so that
-        cuts are exact, and exact quantile bins otherwise. A `nominal` one gets a bin for each of
-        its MAX_BINS commonest codes; rarer codes share the last bin.
+        An ordered feature gets a bin per distinct value if it has at most `max_bins`, and exact
+        quantile bins otherwise. Of a `nominal` one, only the highest code is needed.
         """
         is_nominal = F.col("feature").isin(*nominal)
         values = per_value(rows, features, NUMBER, F.count("*").alias("n")).dropna(subset="value")
-        values = values.withColumn("rarity", F.when(is_nominal, -F.col("n")))
         quantile = F.expr(f"(2 * running_n - n) * {max_bins} div (2 * total_n)")
-        own_bin = is_nominal | (F.col("group_size") <= max_bins)
+        number = F.when(F.col("group_size") <= max_bins, F.col("position")).otherwise(quantile)
         edges = (
-            running(values, ["feature"], ["rarity", "value"], sums=["n"])
-            .where(~is_nominal | (F.col("position") <= MAX_BINS))
-            .groupBy("feature", F.when(own_bin, F.col("position")).otherwise(quantile).alias("bin"))
+            running(values, ["feature"], ["value"], sums=["n"])
+            .groupBy("feature", F.when(~is_nominal, number).alias("bin"))
             .agg(F.min("value").alias("low"), F.max("value").alias("high"))
             .toArrow()
             .sort_by("low")
@@ -128,8 +164,8 @@ class Bins:
             own = edges.filter(pc.equal(edges["feature"], name))
             low, high = own["low"].to_numpy(), own["high"].to_numpy()
             if name in nominal:
-                low = high = low.astype(np.int64).astype(str)
-            return FeatureBins(name, name in nominal, low, high)
+                return CodeBins(name, int(high.max(initial=-1)) + 1)
+            return OrderedBins(name, low, high)
 
         return cls(tuple(map(of, features)))
 
@@ -139,18 +175,26 @@ class Bins:
 
     @cached_property
     def layout(self) -> Layout:
-        sizes = tuple(len(feature.high) + 2 for feature in self.features)
-        return Layout(sizes, tuple(feature.nominal for feature in self.features))
+        sizes = tuple(len(feature) + 2 for feature in self.features)
+        return Layout(sizes, tuple(not isinstance(own, OrderedBins) for own in self.features))
 
     @property
-    def is_exact(self) -> bool:
-        """Whether every bin holds one value, so that every possible cut lies between bins."""
-        return all(np.array_equal(feature.low, feature.high) for feature in self.features)
+    def ordered(self) -> frozenset[int]:
+        return frozenset(slot for slot, nominal in enumerate(self.layout.nominal) if not nominal)
+
+    @cached_property
+    def coarse(self) -> frozenset[int]:
+        """The features in which some bin holds several values."""
+        own = self.features
+        return frozenset(slot for slot in self.ordered if (own[slot].low < own[slot].high).any())
 
-    def assign(self, rows: pa.Table) -> np.ndarray:
-        """The bins of `rows`, one matrix row per feature."""
+    def assign(self, rows: pa.Table, by_value: Iterable[int] = ()) -> Columns:
+        """The bins of `rows`, and their values too for the features in `by_value`."""
         kind = np.uint16 if max(self.layout.sizes, default=0) < 1 << 16 else np.uint32
         matrix = np.empty((len(self.features), len(rows)), kind)
-        for slot, feature in enumerate(self.features):
-            matrix[slot] = feature.assign(rows[feature.name])
-        return matrix
+        for own, feature in zip(matrix, self.features):
+            column = rows[feature.name]
+            is_missing = column.is_null(nan_is_null=True).to_numpy()
+            own[:] = np.where(is_missing, MISSING, feature.places(column) + 1)
+        columns = {slot: rows[self.features[slot].name] for slot in by_value}
+        return Columns(matrix, {slot: own.to_numpy().astype(float) for slot, own in columns.items()})

@@ -13,10 +13,10 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, CPickleSerializer, StorageLevel
 from pyspark.sql import DataFrame
 
-from faresift.operators.dealing import Share, map_hands
+from faresift.operators.dealing import MAX_PARTITION_ROWS, Share, map_hands
 from faresift.runtime import hadoop_path
 
 # Partial results of at most this many bytes in all are collected rather than shuffled.
@@ -29,13 +29,17 @@ STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 class Block(NamedTuple):
-    """A random part of the rows. `copies` holds each row's count in each named training set."""
+    """A random part of the rows. `copies` holds each row's count in each named training set.
+
+    `margin` and `statistics` are the state that changes from one boosting round to the next.
+    """
 
     inputs: Any
     label: np.ndarray
     copies: dict[str, np.ndarray]
     shares: dict[str, Share]
     margin: np.ndarray | None = None
+    statistics: Sequence[np.ndarray] = ()
 
     def draw(self, pool: str, size: int | None, seed: Sequence[int], replace: bool) -> np.ndarray:
         """Each row's count in a sample of `size` from a training set, or in all of it."""
@@ -48,16 +52,19 @@ class Block(NamedTuple):
 
 
 class Blocks:
-    """Cached blocks, backed by reliable checkpoints. Use it as a context manager."""
+    """Cached blocks, backed by reliable checkpoints. Use it as a context manager.
+
+    The rows are stored once. Their changing state is a second, narrow RDD that is zipped to them.
+    """
 
     def __init__(self, blocks: RDD, n_rows: int) -> None:
         self.n_rows = n_rows
         self.context = blocks.context
         self.n_partitions = blocks.getNumPartitions()
-        self._blocks = blocks.persist(STORAGE)
-        self._blocks.checkpoint()
-        self._checkpointed: list[RDD] = [self._blocks]
-        self._retired: list[RDD] = []
+        self._blocks = self._fixed = _cached(blocks)
+        self._fixed.checkpoint()
+        self._states: list[RDD] = []
+        self._checkpointed: list[RDD] = []
         self._updates = 0
 
     @classmethod
@@ -77,23 +84,28 @@ class Blocks:
             return pa.table({"block": [pickle.dumps(block)]})
 
         packed = map_hands(rows, n_rows, pools, pack_hand, "block binary")
-        return cls(packed.rdd.map(lambda row: pickle.loads(row.block)), n_rows)
+        # The blocks depend on the rows alone, but the tasks that hold them follow the cores.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        in_tasks = packed.coalesce(max(cores, n_rows // MAX_PARTITION_ROWS + 1))
+        return cls(in_tasks.rdd.map(lambda row: pickle.loads(row.block)), n_rows)
 
     def __enter__(self) -> Blocks:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._retired.append(self._blocks)
-        self._release(checkpoints_kept=0)
-
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Change every block. The work is done as part of the next pass."""
-        self._retired.append(self._blocks)
-        self._blocks = self._blocks.map(change).persist(STORAGE)
+        self._states.append(self._fixed)
+        self._checkpointed.append(self._fixed)
+        self._release(kept=0)
+
+    def update(self, change: Callable[[Block], dict[str, Any]]) -> None:
+        """Give every block the state fields that `change` returns, as part of the next pass."""
+        state = _cached(self._blocks.map(change))
+        self._blocks = self._fixed.zip(state).map(lambda pair: pair[0]._replace(**pair[1]))
+        self._states.append(state)
         self._updates += 1
         if self._updates % CHECKPOINT_EVERY == 0:
-            self._blocks.checkpoint()
-            self._checkpointed.append(self._blocks)
+            state.checkpoint()
+            self._checkpointed.append(state)
 
     def aggregate(
         self,
@@ -128,16 +140,21 @@ class Blocks:
         self._release()
         return results
 
-    def _release(self, checkpoints_kept: int = 1) -> None:
+    def _release(self, kept: int = 1) -> None:
         """Free the cache and the checkpoints of the earlier states that this object made."""
-        while self._retired:
-            self._retired.pop().unpersist()
-        while len(self._checkpointed) > checkpoints_kept:
+        while len(self._states) > kept:
+            self._states.pop(0).unpersist()
+        while len(self._checkpointed) > kept:
             if location := self._checkpointed.pop(0).getCheckpointFile():
                 files, path = hadoop_path(self.context, location)
                 files.delete(path, True)
 
 
+def _cached(items: RDD) -> RDD:
+    """Cache items pickled one by one; Spark can then zip them without a Python step of its own."""
+    return items._reserialize(CPickleSerializer()).persist(STORAGE)
+
+
 def _merge_by_key(parts: RDD, merge: Callable[[list], Any]) -> RDD:
     """Merge one part per key and partition in a tree, since every partition has every key."""
     width, fan_in = parts.getNumPartitions(), FAN_IN

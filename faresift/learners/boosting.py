@@ -12,12 +12,12 @@ from typing import ClassVar
 import numpy as np
 
 from faresift.learners.base import Fitted, Learner, TrainingSet, count_of
-from faresift.learners.bins import MAX_BINS, Bins
+from faresift.learners.bins import SEARCH_BINS, Bins
 from faresift.learners.blocks import Block, Blocks
 from faresift.learners.growth import Grower, TreePlan
-from faresift.learners.histograms import GrowthRule
 from faresift.learners.history import LossHistory, mean_loss
 from faresift.learners.models import TreeModel, margin_loss, node_rows, sigmoid
+from faresift.learners.rules import GrowthRule
 from faresift.learners.trees import Tree
 from faresift.runtime import small_frame
 from faresift.schema import TREE_NODES
@@ -37,6 +37,9 @@ from faresift.sources.folders import Folder
 from faresift.sources.models import collect_model_table, read_nodes
 
 SAVE_EVERY = 20
+# Gradients and hessians are rounded to this grid. Sums of millions of them are then exact, so that
+# subtracting one histogram from another leaves no noise in a small node.
+GRID = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -111,8 +114,10 @@ class Booster(Learner):
         legit, fraud = data.sizes["resampled"]
         base_margin = math.log((fraud or 0.5) / (legit or 0.5))
 
-        bins = Bins.fit(rows, data.spec.features, nominal, self.max_bins)
-        with Grower.on(rows, n_rows, bins, pools) as grower:
+        bins = Bins.fit(data.subset("train"), data.spec.features, nominal, self.max_bins)
+        # Held-out values may lie between the bins of the training rows.
+        by_value = bins.ordered if watched else bins.coarse if self.rule.is_exact else ()
+        with Grower.on(rows, n_rows, bins, pools, by_value) as grower:
             trees, history = self._boost(grower, base_margin, legit + fraud, progress)
         tables = {}
         if self.early_stopping_rounds:
@@ -124,17 +129,23 @@ class Booster(Learner):
         self, grower: Grower, base_margin: float, pool_size: int, progress: Folder
     ) -> tuple[list[Tree], LossHistory]:
         trees, history = _restore(progress, grower.bins)
-        grower.blocks.update(partial(_add_trees, [tree.bare() for tree in trees], base_margin))
         n_tried = count_of(self.max_features, len(grower.bins.features))
-        for round_no in range(len(trees) // self.trees_per_round + 1, self.n_estimators + 1):
+
+        def begin(round_no: int, added: Sequence[Tree]) -> list[TreePlan]:
+            seeds = [(self.random_state, round_no, no) for no in range(self.trees_per_round)]
+            samples = [self.sample(pool_size, seed) for seed in seeds]
+            bare = [tree.bare() for tree in added]
+            grower.blocks.update(partial(_next_state, bare, base_margin, samples))
+            return [TreePlan(self.rule, _Stored(s[-1]), s, None, n_tried) for s in seeds]
+
+        first = len(trees) // self.trees_per_round + 1
+        plans = begin(first, trees)
+        for round_no in range(first, self.n_estimators + 1):
             if history.is_stalled(self.early_stopping_rounds):
                 break
-            seeds = [(self.random_state, round_no, no) for no in range(self.trees_per_round)]
-            added = grower.grow(
-                [TreePlan(self.rule, self.sample(pool_size, s), s, None, n_tried) for s in seeds]
-            )
+            added = grower.grow(plans)
             trees += added
-            grower.blocks.update(partial(_add_trees, [tree.bare() for tree in added], base_margin))
+            plans = begin(round_no + 1, added)
             if self.early_stopping_rounds:
                 history.add(*_losses(grower.blocks))
             if round_no % SAVE_EVERY == 0 and round_no < self.n_estimators:
@@ -143,9 +154,23 @@ class Booster(Learner):
         return trees, history
 
 
-def _add_trees(trees: Sequence[Tree], base_margin: float, block: Block) -> Block:
+@dataclass(frozen=True)
+class _Stored:
+    """The statistics that the round's start stored for one of its trees."""
+
+    tree_no: int
+
+    def __call__(self, block: Block) -> np.ndarray:
+        return block.statistics[self.tree_no]
+
+
+def _next_state(
+    added: Sequence[Tree], base_margin: float, samples: Sequence[GradientSample], block: Block
+) -> dict[str, object]:
     margin = np.full(len(block.label), base_margin) if block.margin is None else block.margin
-    return block._replace(margin=sum((tree.predict(block.inputs) for tree in trees), margin))
+    block = block._replace(margin=sum((tree.predict(block.inputs) for tree in added), margin))
+    statistics = [np.rint(sample(block) / GRID) * GRID for sample in samples]
+    return {"margin": block.margin, "statistics": statistics}
 
 
 def _losses(blocks: Blocks) -> list[float | None]:
@@ -185,7 +210,7 @@ class GradientBoosting(Booster):
     learning_rate: float = setting(1.0, POSITIVE)
     max_depth: int = setting(5, whole(1))
     subsample: float = setting(0.7, SHARE)
-    max_bins: int = setting(MAX_BINS, whole(2))
+    max_bins: int = setting(SEARCH_BINS, whole(2))
     min_samples_split: int = setting(2, whole(2))
     min_samples_leaf: int = setting(1, whole(1))
     min_impurity_decrease: float = setting(0.0, NOT_NEGATIVE)

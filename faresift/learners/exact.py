@@ -1,44 +1,33 @@
-"""A gini tree and boosted stumps whose cuts are exact however many distinct values there are.
-
-While every value can have its own bin, the cached histogram learners are exact and are used.
-Beyond that, each level or round is a DataFrame search over all distinct values.
-"""
+"""The rules of a gini tree and of boosted stumps on rows as they are, with no split or copies."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresift.learners.adaboost import Stump, StumpBooster, log_shrinkage, rounds_frame
-from faresift.learners.bins import Bins
+from faresift.learners.adaboost import StumpBooster, rounds_frame
+from faresift.learners.bins import SEARCH_BINS, Bins
 from faresift.learners.forests import DecisionTree
 from faresift.learners.growth import Grower
-from faresift.learners.trees import ROOT, Split, Tree, children, depth
-from faresift.operators import cuts
-from faresift.operators.splitting import ClassSizes
+from faresift.learners.trees import depth
 from faresift.runtime import small_frame
 
-# About as many bins as 16 bits can number.
-MAX_BINS = 65_000
 RULES = "node_no int, depth int, feature string, threshold double, n_tickets bigint, n_fraud bigint"
 
 
 def exact_tree(
-    rows: DataFrame, features: Sequence[str], max_depth: int = 5, max_bins: int = MAX_BINS
+    rows: DataFrame, features: Sequence[str], max_depth: int = 5, max_bins: int = SEARCH_BINS
 ) -> DataFrame:
     """The rules of a gini tree on labelled, encoded `rows`. The root is node 1."""
-    sizes, learner = ClassSizes.of(rows), DecisionTree(max_depth=max_depth)
-    bins = Bins.fit(rows, features, max_bins=max_bins)
-    if bins.is_exact:
-        with Grower.on(rows.withColumn("copies", F.lit(1)), sizes.total, bins) as grower:
-            (tree,) = grower.grow(learner.plans("copies", sizes.total, len(features)))
-    else:
-        tree = _grow_by_search(rows, features, sizes, learner)
+    n_rows, bins = rows.count(), Bins.fit(rows, features, max_bins=max_bins)
+    plans = DecisionTree(max_depth=max_depth).plans("copies", n_rows, len(features))
+    with Grower.on(rows.withColumn("copies", F.lit(1)), n_rows, bins) as grower:
+        (tree,) = grower.grow(plans)
     rules = []
-    for node in tree.nodes() if sizes.total else ():
+    for node in tree.nodes() if n_rows else ():
         split = tree.splits.get(node)
         cut = (features[split.feature], split.threshold) if split else (None, None)
         rules.append((node, depth(node), *cut, *map(round, tree.sums[node])))
@@ -46,69 +35,9 @@ def exact_tree(
 
 
 def exact_stumps(
-    rows: DataFrame, features: Sequence[str], n_rounds: int = 50, max_bins: int = MAX_BINS
+    rows: DataFrame, features: Sequence[str], n_rounds: int = 50, max_bins: int = SEARCH_BINS
 ) -> DataFrame:
     """Each AdaBoost round's rule, weighted error and vote weight on labelled, encoded `rows`."""
-    spark = rows.sparkSession
     bins = Bins.fit(rows, features, max_bins=max_bins)
-    if not bins.is_exact:
-        return rounds_frame(spark, islice(_boost_by_search(rows, features), n_rounds))
     with Grower.on(rows.withColumn("copies", F.lit(1)), rows.count(), bins) as grower:
-        return rounds_frame(spark, islice(StumpBooster(grower), n_rounds))
-
-
-def _search(rows: DataFrame, features: Sequence[str], node: Column, weight: Column) -> list[Row]:
-    """The best cut of each node; rows with a null node are left out."""
-    placed = rows.withColumns({"_node": node, "_weight": weight}).where(F.isnotnull("_node"))
-    weights = cuts.class_weights(F.col("_weight"))
-    candidates = cuts.candidate_cuts(placed, features, weights, ["_node"]).withColumns(
-        {
-            "slot": F.array_position(F.lit(list(features)), F.col("feature")) - 1,
-            "gain": cuts.impurity_decrease("gini"),
-        }
-    )
-    return cuts.best_cuts(candidates, ["_node"], ["slot", "threshold"]).collect()
-
-
-def _grow_by_search(
-    rows: DataFrame, features: Sequence[str], sizes: ClassSizes, learner: DecisionTree
-) -> Tree:
-    tree = Tree(sums={ROOT: (sizes.total, sizes.fraud)})
-
-    def route(node: int, wanted: Sequence[int]) -> Column:
-        if split := tree.splits.get(node):
-            left, right = (route(child, wanted) for child in children(node))
-            return F.when(F.col(features[split.feature]) <= split.threshold, left).otherwise(right)
-        return F.lit(node if node in wanted else None)
-
-    level = [ROOT]
-    while wanted := [node for node in level if learner.rule.may_split(node, tree.sums[node])]:
-        level = []
-        for cut in _search(rows, features, route(ROOT, wanted), F.lit(1)):
-            tree.splits[cut["_node"]] = Split(cut.slot, False, cut.threshold)
-            for child, side in zip(children(cut["_node"]), ("left", "right")):
-                n_fraud = cut[f"{side}_n_fraud"]
-                tree.sums[child] = (n_fraud + cut[f"{side}_n_legit"], n_fraud)
-                level.append(child)
-    return tree
-
-
-def _boost_by_search(rows: DataFrame, features: Sequence[str]) -> Iterator[Stump]:
-    """The weights follow from the stumps so far, so no round has to store them."""
-    log_odds, log_scale = F.lit(0.0), 0.0
-    while True:
-        weight = F.exp((0.5 - F.col("fraud")) * log_odds - log_scale)
-        found = _search(rows, features, F.lit(ROOT), weight)
-        if not found:
-            return
-        (cut,) = found
-        sides = (cut.left_n_legit, cut.left_n_fraud), (cut.right_n_legit, cut.right_n_fraud)
-        stump = Stump.weigh(cut.feature, cut.threshold, [[max(0.0, x) for x in s] for s in sides])
-        if stump is None:
-            return
-        yield stump
-        if stump.weighted_error == 0:
-            return
-        left, right = stump.votes
-        log_odds += F.when(F.col(cut.feature) <= cut.threshold, left).otherwise(right)
-        log_scale += log_shrinkage(stump)
+        return rounds_frame(rows.sparkSession, islice(StumpBooster(grower), n_rounds))

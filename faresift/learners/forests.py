@@ -12,11 +12,11 @@ from typing import ClassVar
 import numpy as np
 
 from faresift.learners.base import Fitted, Learner, TrainingSet, count_of
-from faresift.learners.bins import MAX_BINS, Bins
+from faresift.learners.bins import SEARCH_BINS, Bins
 from faresift.learners.blocks import Block
 from faresift.learners.growth import Grower, TreePlan
-from faresift.learners.histograms import IMPURITIES, GrowthRule
 from faresift.learners.models import TreeModel
+from faresift.learners.rules import IMPURITIES, GrowthRule
 from faresift.settings import AMOUNT, FLAG, NOT_NEGATIVE, one_of, setting, whole
 from faresift.sources.folders import Folder
 
@@ -39,7 +39,7 @@ class DecisionTree(Learner):
     """One tree whose leaves hold their fraud share. Row counts include copies.
 
     `min_impurity_decrease` applies to a split's decrease times its node's share of the rows. Cuts
-    are exact for features with at most `max_bins` distinct values.
+    are exact; `max_bins` says only how finely the search for them starts.
     """
 
     name: ClassVar[str] = "decision_tree"
@@ -51,7 +51,7 @@ class DecisionTree(Learner):
     min_samples_leaf: int = setting(1, whole(1))
     min_impurity_decrease: float = setting(0.0, NOT_NEGATIVE)
     ccp_alpha: float = setting(0.0, NOT_NEGATIVE)
-    max_bins: int = setting(MAX_BINS, whole(2))
+    max_bins: int = setting(SEARCH_BINS, whole(2))
     random_state: int = setting(42, whole(0))
 
     @property

@@ -1,13 +1,16 @@
-"""Growing any number of trees together, one pass over the blocks per level."""
+"""Growing any number of trees together, one pass over the blocks per level.
+
+Where bins hold several values, a level takes a few more passes that zoom in on the best cuts.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -15,12 +18,16 @@ from pyspark.sql import DataFrame
 
 from faresift.learners.bins import Bins, Layout
 from faresift.learners.blocks import Block, Blocks
-from faresift.learners.histograms import Finding, GrowthRule, Histogram, best_split
+from faresift.learners.histograms import Histogram
+from faresift.learners.rules import GrowthRule
+from faresift.learners.search import Doubt, Finding, best_split, best_zoomed_split
 from faresift.learners.trees import ROOT, Split, Tree, ancestors, children, descend
 
-CELL_BYTES = 28
+CELL_BYTES = 48
 # A level whose histograms could exceed this in one task is spread over several passes.
 TASK_BYTES = 512 << 20
+# Histograms of this many bytes in all are kept, to subtract a child from them later.
+KEPT_BYTES = 128 << 20
 MAX_NODES = 2_000_000
 
 # A sample gives the statistics of a block's rows, with 0 rows for those that are left out.
@@ -50,12 +57,20 @@ class _Request(NamedTuple):
     searches: dict[_Search, list[int]]
 
 
-class _Order(NamedTuple):
-    """What a task needs to know of a tree: the way to its open nodes, and their features."""
+class _Job(NamedTuple):
+    """A histogram to build, of some features (None for all) or of a doubt, and its further use."""
 
     tree_no: int
+    node: int
+    subject: tuple[int, ...] | Doubt | None
+    finish: Callable[[Histogram], Any]
+
+
+class _Order(NamedTuple):
+    """What a task needs to know of a tree: the way to some nodes, and their numbered subjects."""
+
     splits: dict[int, Split]
-    features: dict[int, tuple[int, ...] | None]
+    subjects: dict[int, list[tuple[int, Any]]]
 
 
 class Grower:
@@ -67,12 +82,22 @@ class Grower:
     @classmethod
     @contextmanager
     def on(
-        cls, rows: DataFrame, n_rows: int, bins: Bins, pools: Sequence[str] = ("copies",)
+        cls,
+        rows: DataFrame,
+        n_rows: int,
+        bins: Bins,
+        pools: Sequence[str] = ("copies",),
+        by_value: Collection[int] | None = None,
     ) -> Iterator[Grower]:
-        """Bin and cache encoded `rows` for as long as the context lasts."""
+        """Bin and cache encoded `rows` for as long as the context lasts.
+
+        Values are cached too for the features `by_value`, by default those that exact cuts need.
+        """
         shared = rows.sparkSession.sparkContext.broadcast(bins)
         needed = rows.select("row_id", "fraud", *pools, *bins.slots)
-        with Blocks.pack(needed, n_rows, pools, lambda hand: shared.value.assign(hand)) as blocks:
+        slots = bins.coarse if by_value is None else by_value
+        packed = Blocks.pack(needed, n_rows, pools, lambda hand: shared.value.assign(hand, slots))
+        with packed as blocks:
             yield cls(blocks, bins, shared)
 
     def grow(self, plans: Sequence[TreePlan]) -> list[Tree]:
@@ -85,12 +110,15 @@ class Grower:
         trees = [Tree() for _ in plans]
         examined: list[set[int]] = [set() for _ in plans]
         waiting = [(number, ROOT) for number in range(len(plans))]
+        kept: dict[tuple[int, int], Histogram] = {}
         while waiting:
             requests = self._requests(waiting, plans, trees)
-            for request, findings in self._examine(requests, plans, trees):
-                for numbers, finding in zip(request.searches.values(), findings):
-                    for number in numbers:
-                        _record(trees[number], request.node, finding, plans[number].rule)
+            searched = [(r.node, numbers) for r in requests for numbers in r.searches.values()]
+            places = [(numbers[0], node) for node, numbers in searched]
+            findings = self.settle(self._examine(requests, plans, trees, kept), places, plans, trees)
+            for (node, numbers), finding in zip(searched, findings):
+                for number in numbers if finding else ():
+                    _record(trees[number], node, finding, plans[number].rule)
             for number, node in waiting:
                 examined[number].add(node)
             if sum(map(len, examined)) > MAX_NODES:
@@ -120,47 +148,104 @@ class Grower:
             result[number][leaf] = counts
         return result
 
+    def settle(
+        self,
+        findings: Sequence[Finding | None],
+        places: Sequence[tuple[int, int]],
+        plans: Sequence[TreePlan],
+        trees: Sequence[Tree],
+    ) -> list[Finding | None]:
+        """Zoom in until the findings at these (tree, node) places have no doubt left."""
+        findings = list(findings)
+        while asked := [(no, d) for no, own in enumerate(findings) if own for d in own.open_doubts()]:
+            jobs = []
+            for no, doubt in asked:
+                search = partial(best_zoomed_split, doubt=doubt, rule=plans[places[no][0]].rule)
+                jobs.append(_Job(*places[no], doubt, search))
+                findings[no] = findings[no]._replace(doubts=())
+            for (no, _), zoomed in zip(asked, self._run(jobs, plans, trees)):
+                findings[no] = findings[no].joined(zoomed)
+        return findings
+
     def _examine(
-        self, requests: Sequence[_Request], plans: Sequence[TreePlan], trees: Sequence[Tree]
-    ) -> Iterator[tuple[_Request, list[Finding]]]:
-        """Each request with a finding per search, from as few passes as memory allows."""
+        self,
+        requests: Sequence[_Request],
+        plans: Sequence[TreePlan],
+        trees: Sequence[Tree],
+        kept: dict[tuple[int, int], Histogram],
+    ) -> list[Finding | None]:
+        """A finding per request and search, or None where there are no rows.
+
+        Where the parent's histogram was `kept`, only the smaller child's is built from the rows.
+        """
+        by_source: dict[tuple[int, int], list[_Request]] = defaultdict(list)
+        for request in requests:
+            number, node = request[:2]
+            if (number, node // 2) in kept:
+                node = min(children(node // 2), key=lambda child: trees[number].sums[child][0])
+            by_source[number, node].append(request)
+        whole_bytes = CELL_BYTES * sum(self.bins.layout.sizes)
+        has_room = (len(kept) + len(requests)) * whole_bytes <= KEPT_BYTES
+        jobs = []
+        for (number, node), own in by_source.items():
+            wanted = {request.node: list(request.searches) for request in own}
+            parent, features = kept.pop((number, node // 2), None), own[0].features
+            keep = has_room and features is None
+            search = partial(_search, self._shared_bins, wanted, node, parent, keep)
+            jobs.append(_Job(number, node, features, search))
+
+        found = {}
+        for job, results in zip(jobs, self._run(jobs, plans, trees)):
+            for node, findings, histogram in results or ():
+                found[job.tree_no, node] = findings
+                if histogram:
+                    kept[job.tree_no, node] = histogram
+        return [own for r in requests for own in found.get(r[:2], [None] * len(r.searches))]
+
+    def _run(
+        self, jobs: Sequence[_Job], plans: Sequence[TreePlan], trees: Sequence[Tree]
+    ) -> Iterator[Any]:
+        """The result of each job, from as few passes as memory allows."""
         sizes, n_partitions = self.bins.layout.sizes, self.blocks.n_partitions
         batch, per_task, overall = [], 0, 0
-        for request in requests:
-            number, node, features, _ = request
-            tried = sizes if features is None else [sizes[slot] for slot in features]
+        for job in jobs:
+            number, node, subject, _ = job
+            if isinstance(subject, Doubt):
+                tried = [subject.n_cells]
+            else:
+                tried = sizes if subject is None else [sizes[slot] for slot in subject]
             n_rows = self.blocks.n_rows if node == ROOT else trees[number].sums[node][0]
             per_task += CELL_BYTES * min(sum(tried), n_rows * len(tried))
             overall += CELL_BYTES * min(sum(tried) * n_partitions, n_rows * len(tried))
-            batch.append(request)
-            if per_task > TASK_BYTES or request is requests[-1]:
+            batch.append(job)
+            if per_task > TASK_BYTES or job is jobs[-1]:
                 yield from self._pass(batch, plans, trees, overall)
                 batch, per_task, overall = [], 0, 0
 
     def _pass(
         self,
-        requests: Sequence[_Request],
+        jobs: Sequence[_Job],
         plans: Sequence[TreePlan],
         trees: Sequence[Tree],
         max_bytes: float,
-    ) -> list[tuple[_Request, list[Finding]]]:
-        orders: dict[int, _Order] = {}
-        for number, node, features, _ in requests:
-            order = orders.setdefault(number, _Order(number, {}, {}))
-            order.features[node] = features
+    ) -> list[Any]:
+        orders: dict[int, _Order] = defaultdict(lambda: _Order({}, {}))
+        for key, (number, node, subject, _) in enumerate(jobs):
+            order = orders[number]
+            order.subjects.setdefault(node, []).append((key, subject))
             order.splits.update((above, trees[number].splits[above]) for above in ancestors(node))
         by_sample = defaultdict(list)
         for number, order in orders.items():
             by_sample[plans[number].sample].append(order)
-        by_key = {(request.tree_no, request.node): request for request in requests}
-        searches = {key: list(request.searches) for key, request in by_key.items()}
+        is_exact = any(plans[number].rule.is_exact for number in orders)
+        with_ends = self.bins.coarse if is_exact else ()
         found = self.blocks.aggregate(
-            partial(_node_histograms, dict(by_sample), self.bins.layout),
+            partial(_node_histograms, dict(by_sample), self.bins.layout, with_ends),
             Histogram.merge,
             max_bytes,
-            partial(_search, searches, self._shared_bins),
+            partial(_finish, [job.finish for job in jobs]),
         )
-        return [(by_key[key], findings) for key, findings in found.items()]
+        return [found.get(key) for key in range(len(jobs))]
 
     def _requests(
         self, nodes: Sequence[tuple[int, int]], plans: Sequence[TreePlan], trees: Sequence[Tree]
@@ -178,27 +263,46 @@ class Grower:
 
 
 def _node_histograms(
-    orders: Mapping[Sample, Sequence[_Order]], layout: Layout, block: Block
-) -> Iterator[tuple[tuple[int, int], Histogram]]:
-    bins, everything = block.inputs, range(len(layout.sizes))
+    orders: Mapping[Sample, Sequence[_Order]],
+    layout: Layout,
+    with_ends: Collection[int],
+    block: Block,
+) -> Iterator[tuple[int, Histogram]]:
+    columns, everything = block.inputs, range(len(layout.sizes))
     for sample, group in orders.items():
         statistics = sample(block)
         sampled = np.flatnonzero(statistics[0] > 0)
-        for tree_no, splits, features in group:
-            for node, rows in descend(splits, bins, sampled):
-                if node in features:
-                    tried = features[node] or everything
-                    yield (tree_no, node), Histogram.of(bins, statistics, rows, tried, layout)
+        for splits, subjects in group:
+            for node, rows in descend(splits, columns, sampled):
+                for key, subject in subjects.get(node, ()):
+                    if isinstance(subject, Doubt):
+                        values = columns.values[subject.feature].take(rows)
+                        yield key, subject.zoom(values, statistics.take(rows, axis=1))
+                    else:
+                        tried = subject or everything
+                        yield key, Histogram.of(columns, statistics, rows, tried, layout, with_ends)
+
+
+def _finish(steps: Sequence[Callable[[Histogram], Any]], key: int, histogram: Histogram) -> Any:
+    return steps[key](histogram)
 
 
 def _search(
-    searches: Mapping[tuple[int, int], Sequence[_Search]],
     bins: Broadcast,
-    key: tuple[int, int],
+    wanted: Mapping[int, Sequence[_Search]],
+    built: int,
+    parent: Histogram | None,
+    keep: bool,
     histogram: Histogram,
-) -> list[Finding]:
-    wanted, (_, node) = searches[key], key
-    return [best_split(histogram, bins.value, rule, (*seed, node, 1)) for rule, seed in wanted]
+) -> list[tuple[int, list[Finding], Histogram | None]]:
+    """Search the node that was `built`, its sibling or both. Ends cannot be subtracted."""
+    results = []
+    for node, searches in wanted.items():
+        own = histogram if node == built else parent.without(histogram)
+        findings = [best_split(own, bins.value, rule, (*seed, node, 1)) for rule, seed in searches]
+        is_useful = keep and own.ends is None and any(finding.split for finding in findings)
+        results.append((node, findings, own if is_useful else None))
+    return results
 
 
 @lru_cache(maxsize=1 << 16)

@@ -1,241 +1,91 @@
-"""Node histograms, and the best split that a histogram allows.
-
-A histogram holds, per cell, the sums of the rows' statistics: (rows, frauds) for classification
-trees and (rows, gradient, hessian) for boosted ones. Only cells with rows are stored.
-"""
+"""Node histograms: per cell, the sums of the rows' statistics. Only cells with rows are stored."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
 
-from faresift.learners.bins import Bins, Layout
-from faresift.learners.trees import Split, depth
-
-# Gains per row that differ by less than this tie; the first feature and the lowest cut then win.
-TIE_TOLERANCE = 1e-12
-TINY = 1e-150
+from faresift.learners.bins import Columns, Layout
 
-IMPURITIES = ("gini", "entropy")
+# Features are summed in groups of about this many entries, so that the work stays in the cache.
+ENTRIES_AT_ONCE = 1 << 15
+# Slots are sorted rather than counted in place if there is this much room per entry.
+SPARSE = 64
 
 
 class Histogram(NamedTuple):
+    """Ascending `cells` with a column of `sums` each.
+
+    Where cells hold several values, `ends` has each one's lowest and negated highest value, and is
+    infinite for the others.
+    """
+
     cells: np.ndarray
     sums: np.ndarray
+    ends: np.ndarray | None = None
+
+    @classmethod
+    def tally(cls, slots: np.ndarray, sums: np.ndarray, ends: np.ndarray | None = None) -> Histogram:
+        """Add up entries by their slot. The work follows the entries, however large slots get."""
+        names, size = None, slots.max() + 1
+        if size > SPARSE * len(slots):
+            names, slots = np.unique(slots, return_inverse=True)
+            size = len(names)
+        totals = np.zeros((len(sums), size))
+        for total, own in zip(totals, sums):
+            np.add.at(total, slots, own)
+        filled = np.flatnonzero(totals[0] > 0)
+        if ends is not None:
+            least = np.full((2, size), np.inf)
+            for row, own in zip(least, ends):
+                np.fmin.at(row, slots, own)
+            ends = least.take(filled, axis=1)
+        return cls(filled if names is None else names[filled], totals.take(filled, axis=1), ends)
 
     @classmethod
     def of(
         cls,
-        bins: np.ndarray,
+        columns: Columns,
         statistics: np.ndarray,
         rows: np.ndarray,
         features: Sequence[int],
         layout: Layout,
+        with_ends: Collection[int] = (),
     ) -> Histogram:
-        """Sum the statistics of `rows`, feature by feature so that the work stays in the cache."""
-        own, cells = statistics.take(rows, axis=1), layout.cells_of(features)
-        totals, start = np.zeros((len(own), len(cells))), 0
-        for slot in features:
-            index = np.add(bins[slot].take(rows), start, dtype=np.intp)
-            for total, values in zip(totals, own):
-                np.add.at(total, index, values)
-            start += layout.sizes[slot]
-        filled = np.flatnonzero(totals[0] > 0)
-        return cls(cells.take(filled), totals.take(filled, axis=1))
+        """Sum the statistics of `rows` for ascending `features`."""
+        own, parts = statistics.take(rows, axis=1), []
+        for has_ends, alike in groupby(features, lambda slot: slot in with_ends):
+            at_once = 1 if has_ends else max(1, ENTRIES_AT_ONCE // len(rows))
+            for group in map(list, batched(alike, at_once)):
+                first, ends = layout.offsets[group[0]], None
+                if has_ends:
+                    ends = columns.values[group[0]].take(rows) * [[1], [-1]]
+                bins = np.array([columns.bins[slot].take(rows) for slot in group], np.intp)
+                bins += layout.offsets[group, None] - first
+                part = cls.tally(bins.ravel(), np.tile(own, len(group)) if group[1:] else own, ends)
+                parts.append(part._replace(cells=part.cells + first))
+        return cls._chained(parts)
 
     @classmethod
     def merge(cls, parts: Sequence[Histogram]) -> Histogram:
-        cells, places = distinct(np.concatenate([part.cells for part in parts], dtype=np.intp))
-        sums = np.concatenate([part.sums for part in parts], axis=1)
-        return cls(cells.astype(np.int32), np.array([np.bincount(places, own) for own in sums]))
-
-
-def distinct(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct slots and each one's place among them, without a sort unless they are sparse."""
-    n_slots = slots.max() + 1
-    if n_slots > 256 * len(slots):
-        return np.unique(slots, return_inverse=True)
-    is_filled, place = np.zeros(n_slots, bool), np.empty(n_slots, np.intp)
-    is_filled[slots] = True
-    filled = np.flatnonzero(is_filled)
-    place[filled] = np.arange(len(filled))
-    return filled, place.take(slots)
-
-
-@dataclass(frozen=True)
-class GrowthRule:
-    """What a split must gain, where a tree must stop and what its leaves are worth.
-
-    `criterion` is gini, entropy, squared_error (of the gradients) or newton (second-order, after
-    Chen and Guestrin, 2016).
-    """
-
-    criterion: str
-    max_depth: int
-    max_leaves: int | None = None
-    min_samples_split: int = 2
-    min_samples_leaf: int = 1
-    min_impurity_decrease: float = 0.0
-    ccp_alpha: float = 0.0
-    random_cuts: bool = False
-    learning_rate: float = 1.0
-    min_gain: float = 0.0
-    min_hessian: float = 0.0
-    l1: float = 0.0
-    l2: float = 0.0
-    max_set_size: int = 64
-    min_category_rows: int = 1
-    category_smoothing: float = 1.0
-
-    def cost(self, sums: np.ndarray) -> np.ndarray:
-        """The loss of rows with these sums as one leaf, up to a constant."""
-        rows = np.maximum(sums[0], TINY)
-        if self.criterion == "gini":
-            return 2 * sums[1] * (rows - sums[1]) / rows
-        if self.criterion == "entropy":
-            classes = np.array([sums[1], rows - sums[1]])
-            return -(classes * np.log2(np.maximum(classes / rows, TINY))).sum(axis=0)
-        if self.criterion == "squared_error":
-            return -np.square(sums[1]) / rows
-        return -0.5 * np.square(self._pull(sums)) / np.maximum(sums[2] + self.l2, TINY)
-
-    def leaf_value(self, sums: np.ndarray) -> float:
-        if self.criterion in IMPURITIES:
-            return sums[1] / sums[0]
-        curvature = sums[2] + self.l2
-        return -self.learning_rate * self._pull(sums) / curvature if curvature > TINY else 0.0
-
-    def may_split(self, node: int, sums: Sequence[float]) -> bool:
-        if self.criterion in IMPURITIES:
-            divisible = 0 < sums[1] < sums[0]
-        else:
-            divisible = sums[2] >= 2 * self.min_hessian
-        enough = sums[0] >= max(self.min_samples_split, 2 * self.min_samples_leaf)
-        return divisible and enough and depth(node) < self.max_depth
-
-    def is_worthwhile(self, gain: float, root_rows: float) -> bool:
-        share = gain / root_rows
-        if self.criterion in IMPURITIES:
-            return share >= self.min_impurity_decrease - np.finfo(float).eps
-        return share >= self.min_impurity_decrease and gain > self.min_gain + TIE_TOLERANCE
+        return parts[0] if len(parts) == 1 else cls.tally(*cls._chained(parts))
 
-    def _pull(self, sums: np.ndarray) -> np.ndarray:
-        """The gradient sum, shrunk towards zero by the L1 penalty."""
-        return sums[1] - np.clip(sums[1], -self.l1, self.l1) if self.l1 else sums[1]
+    def without(self, part: Histogram) -> Histogram:
+        """The histogram of the rows that `part` leaves over."""
+        sums, places = self.sums.copy(), self.cells.searchsorted(part.cells)
+        for own, taken in zip(sums, part.sums):
+            own[places] -= taken
+        filled = np.flatnonzero(sums[0] > 0)
+        return Histogram(self.cells.take(filled), sums.take(filled, axis=1))
 
-
-class Finding(NamedTuple):
-    """A node's sums and, if it can be split, the best split with the sums of its two sides."""
-
-    sums: np.ndarray
-    split: Split | None = None
-    gain: float = 0.0
-    sides: tuple[np.ndarray, ...] = ()
-
-
-def best_split(histogram: Histogram, bins: Bins, rule: GrowthRule, seed: Sequence[int]) -> Finding:
-    """Search all features of a node's histogram at once.
-
-    Each feature's cells are put in a row, by value or, for categories, by mean gradient. A
-    candidate sets a stretch at one end of that row apart from all other cells of the feature.
-    """
-    layout = bins.layout
-    bounds = histogram.cells.searchsorted(layout.offsets)
-    n_first = bounds[layout.feature_of[histogram.cells[0]] + 1]
-    total = histogram.sums[:, :n_first].sum(axis=1)
-
-    order = _cell_order(histogram, bins, rule)
-    cells = histogram.cells.take(order)
-    drawn = None
-    if rule.random_cuts:
-        begin, end, drawn = _random_stretches(cells, bins, np.random.default_rng(seed))
-    else:
-        begin, end = _all_stretches(cells, bins, rule)
-
-    summed = np.zeros((len(total), len(cells) + 1))
-    histogram.sums.take(order, axis=1).cumsum(axis=1, out=summed[:, 1:])
-    apart = summed.take(end, axis=1) - summed.take(begin, axis=1)
-    rest = total[:, None] - apart
-    allowed = np.minimum(apart[0], rest[0]) >= rule.min_samples_leaf
-    if rule.min_hessian:
-        allowed &= np.minimum(apart[2], rest[2]) >= rule.min_hessian
-    if not allowed.any():
-        return Finding(total)
-    costs = np.where(allowed, rule.cost(apart) + rule.cost(rest), np.inf)
-    best = int((costs <= costs.min() + TIE_TOLERANCE * total[0]).argmax())
-
-    at = None if drawn is None else drawn[best]
-    split = _split_for(cells, int(begin[best]), int(end[best]), bins, at)
-    own = slice(bounds[split.feature], bounds[split.feature + 1])
-    left = split.goes_left(histogram.cells[own] - layout.offsets[split.feature])
-    sides = histogram.sums[:, own] @ left, histogram.sums[:, own] @ ~left
-    return Finding(total, split, max(0.0, float(rule.cost(total) - costs[best])), sides)
-
-
-def _cell_order(histogram: Histogram, bins: Bins, rule: GrowthRule) -> np.ndarray:
-    """The cells that may be set apart, feature by feature: no missing value, no rare category."""
-    layout, (cells, sums) = bins.layout, histogram
-    usable = layout.is_regular.take(cells)
-    if not any(layout.nominal):
-        return np.flatnonzero(usable)
-    nominal = layout.is_nominal.take(cells)
-    usable &= ~nominal | (sums[0] >= rule.min_category_rows)
-    order = np.flatnonzero(usable)
-    places = np.flatnonzero(nominal.take(order))
-    sets = order.take(places)
-    # The arc tangent keeps the order of the means and fits them between two features' keys.
-    means = np.arctan2(sums[1].take(sets), sums[2].take(sets) + rule.category_smoothing)
-    order[places] = sets.take((4 * layout.feature_of.take(cells.take(sets)) + means).argsort())
-    return order
-
-
-def _all_stretches(
-    cells: np.ndarray, bins: Bins, rule: GrowthRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """Every low end short of the whole row; second-order trees also try it and the high ends."""
-    feature = bins.layout.feature_of.take(cells)
-    starts = feature.searchsorted(np.arange(len(bins.features) + 1))
-    first, stop, place = starts.take(feature), starts.take(feature + 1), np.arange(len(cells))
-    if rule.criterion != "newton":
-        inner = place + 1 < stop
-        return first.compress(inner), place.compress(inner) + 1
-    ordered = ~bins.layout.is_nominal.take(cells)
-    low = np.flatnonzero(ordered | (place - first < rule.max_set_size))
-    high = np.flatnonzero((place > first) & (ordered | (stop - place <= rule.max_set_size)))
-    return np.concatenate([first.take(low), high]), np.concatenate([low + 1, stop.take(high)])
-
-
-def _random_stretches(
-    cells: np.ndarray, bins: Bins, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray, list[float]]:
-    """One cut per feature, uniform between the node's lowest and highest value."""
-    begin, end, drawn = [], [], []
-    starts = cells.searchsorted(bins.layout.offsets)
-    for slot, feature in enumerate(bins.features):
-        held = cells[starts[slot] : starts[slot + 1]] - bins.layout.offsets[slot] - 1
-        if len(held) > 1:
-            drawn.append(random.uniform(feature.low[held[0]], feature.high[held[-1]]))
-            n_left = feature.low[held[:-1]].searchsorted(drawn[-1], "right")
-            begin.append(starts[slot])
-            end.append(starts[slot] + n_left)
-    return np.array(begin, np.intp), np.array(end, np.intp), drawn
-
-
-def _split_for(cells: np.ndarray, begin: int, end: int, bins: Bins, at: float | None) -> Split:
-    """The split that sets `cells[begin:end]` apart. Missing values stay with the other side."""
-    feature_of = bins.layout.feature_of
-    slot = int(feature_of[cells[begin]])
-    feature, offset = bins.features[slot], int(bins.layout.offsets[slot])
-    if feature.nominal:
-        members = np.zeros(bins.layout.sizes[slot], bool)
-        members[cells[begin:end] - offset] = True
-        return Split(slot, False, members=members)
-    is_high_end = bool(begin > 0 and feature_of[cells[begin - 1]] == slot)
-    gap = begin if is_high_end else end
-    lower = int(cells[gap - 1]) - offset
-    if gap == len(cells) or feature_of[cells[gap]] != slot:
-        return Split(slot, False, float(np.finfo(float).max), len(feature.high) + 1)
-    return Split(slot, is_high_end, *feature.cut_between(lower, int(cells[gap]) - offset, at))
+    @classmethod
+    def _chained(cls, parts: Sequence[Histogram]) -> Histogram:
+        cells, sums, ends = zip(*parts)
+        chained = cls(np.concatenate(cells), np.concatenate(sums, axis=1))
+        if all(own is None for own in ends):
+            return chained
+        ends = [np.full((2, len(at)), np.inf) if own is None else own for at, own in zip(cells, ends)]
+        return chained._replace(ends=np.concatenate(ends, axis=1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faresift.functions.labels import DECISION_THRESHOLD, decision
-from faresift.learners.bins import Bins, FeatureBins
+from faresift.learners.bins import Bins, FeatureBins, ListedBins, OrderedBins
 from faresift.learners.trees import NodeRow, Tree
 from faresift.operators.dealing import rebatch
 from faresift.operators.votes import VOTES, pattern_score
@@ -22,7 +23,8 @@ from faresift.runtime import ship_package, small_frame
 from faresift.schema import NET_EMBEDDINGS, NET_UNITS, TREE_NODES, require_columns
 
 SCORING_ROWS = 1 << 15
-HEADER = "kind string, base_margin double, activation string, code_limit int"
+MAX_MODEL_BYTES = 1 << 30
+HEADER = "kind string, base_margin double, activation string"
 
 # Each activation with its derivative in terms of its output.
 ACTIVATIONS: dict[str, tuple[Callable, Callable]] = {
@@ -42,6 +44,11 @@ def margin_loss(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, np.where(label, -margin, margin))
 
 
+def check_model_size(n_bytes: int) -> None:
+    if n_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"a model of {n_bytes} bytes is too large to send to every executor")
+
+
 def map_with_models(
     rows: DataFrame,
     models: Sequence[RowModel],
@@ -51,10 +58,11 @@ def map_with_models(
 ) -> DataFrame:
     """Apply models to Arrow batches of `rows`. Only the features they use leave the JVM.
 
-    The models are broadcast; their size is checked where they are trained or loaded.
+    The models are measured and then broadcast.
     """
     features = [name for model in models for name in model.features]
     require_columns(rows, features)
+    check_model_size(len(pickle.dumps(list(models))))
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(list(models))
 
@@ -134,7 +142,7 @@ class TreeModel(RowModel):
         return small_frame(spark, node_rows(self.trees, self.bins), TREE_NODES)
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        header = small_frame(spark, [(self.kind, self.base_margin, None, None)], HEADER)
+        header = small_frame(spark, [(self.kind, self.base_margin, None)], HEADER)
         return {"header": header, "tree_nodes": self.nodes(spark)}
 
 
@@ -147,9 +155,10 @@ def _bins_of(name: str, nodes: Sequence[NodeRow]) -> FeatureBins:
     """Bins just fine enough for a feature's splits, so each value is looked up once per batch."""
     categories = {value for node in nodes for value in node.left_values or ()} - {None}
     thresholds = {node.threshold for node in nodes} - {None}
-    nominal = bool(categories) or not thresholds
-    edges = np.array(sorted(categories), object) if nominal else np.array(sorted(thresholds))
-    return FeatureBins(name, nominal, edges, edges)
+    if categories or not thresholds:
+        return ListedBins(name, tuple(sorted(categories)))
+    edges = np.array(sorted(thresholds))
+    return OrderedBins(name, edges, edges)
 
 
 @dataclass(frozen=True)
@@ -158,7 +167,6 @@ class NetworkModel(RowModel):
 
     `embeddings` maps each categorical column to its categories and their vectors; a missing or
     unlisted value, like a missing number, gives zeros. `layers` holds (weights, biases) pairs.
-    With a `code_limit`, the columns hold codes, and those that are equal modulo it share a vector.
     """
 
     kind: ClassVar[str] = "network"
@@ -167,7 +175,6 @@ class NetworkModel(RowModel):
     numeric: tuple[str, ...]
     layers: list[tuple[np.ndarray, np.ndarray]]
     activation: str = "relu"
-    code_limit: int | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -180,8 +187,6 @@ class NetworkModel(RowModel):
 
     def _embed(self, name: str, column: pa.ChunkedArray) -> np.ndarray:
         categories, vectors = self.embeddings[name]
-        if self.code_limit:
-            column = pa.array(np.fmod(column.to_numpy(), self.code_limit))
         known = pa.array(categories, pa.string()).cast(column.type)
         index = pc.index_in(column, known).fill_null(len(known)).to_numpy()
         return np.vstack([vectors, np.zeros(vectors.shape[1])]).take(index, axis=0)
@@ -195,7 +200,7 @@ class NetworkModel(RowModel):
         return small_frame(spark, rows, NET_EMBEDDINGS)
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        header = (self.kind, 0.0, self.activation, self.code_limit)
+        header = (self.kind, 0.0, self.activation)
         units = [
             (layer_no, unit_no, bias, weights[:, unit_no])
             for layer_no, (weights, biases) in enumerate(self.layers, 1)
@@ -237,7 +242,7 @@ class StackedModel:
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         patterns = enumerate(self.pattern_scores)
         return {
-            "header": small_frame(spark, [(self.kind, 0.0, None, None)], HEADER),
+            "header": small_frame(spark, [(self.kind, 0.0, None)], HEADER),
             "pattern_scores": small_frame(spark, patterns, "pattern_no int, score double"),
             **{
                 f"{name}/{table}": rows

@@ -1,16 +1,18 @@
 """Neural networks trained by model averaging (McMahan et al., 2017).
 
 Every block of rows takes mini-batch steps from the same parameters, and Spark then averages the
-results. No rows leave the executors, and a lost task repeats only its own steps.
+results. A block reports only the embeddings that it touched, and each is averaged over the blocks
+that did, so a rare category learns as much in a large table as in a small one. No rows leave the
+executors, and a lost task repeats only its own steps.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,21 @@ from faresift.learners.backprop import OPTIMIZERS, Architecture, Parameters, app
 from faresift.learners.base import Fitted, Learner, TrainingSet
 from faresift.learners.blocks import Block, Blocks
 from faresift.learners.history import LossHistory, mean_loss
-from faresift.learners.models import ACTIVATIONS, NetworkModel, margin_loss, network_margin
-from faresift.operators.dealing import HAND_ROWS
+from faresift.learners.models import (
+    ACTIVATIONS,
+    NetworkModel,
+    check_model_size,
+    margin_loss,
+    network_margin,
+)
+from faresift.operators.dealing import HAND_ROWS, partition_count
 from faresift.runtime import small_frame
 from faresift.settings import FLAG, NONE, POSITIVE, RATE, Check, Settings, one_of, setting, whole
 from faresift.sources.folders import Folder
-from faresift.sources.models import MAX_MODEL_BYTES
 
 PIECE_NUMBERS = 1 << 20
+# The embeddings of this many neighbouring codes are averaged by one task.
+CODES_PER_KEY = 2048
 LAYER_SIZES = Check(
     "a tuple of layer sizes", lambda x: type(x) is tuple and all(map(whole(1).passes, x))
 )
@@ -43,10 +52,7 @@ class Network(Settings):
     `first_dropout` applies to the first layer on top of `dropout`. Each worker takes batches of
     `batch_size` and about `sync_steps` steps between two averagings. A random `validation_share`
     of the tickets, with all their copies, only measures the loss that `patience` watches.
-
-    Sharing few rows among workers leaves each only a few steps, too few for a slow optimiser. Up to
-    `min_steps` per epoch, a worker therefore repeats its rows until it has taken as many steps as
-    one worker would on all rows.
+    An epoch reads every other row once.
     """
 
     units: tuple[int, ...] = setting((256, 128, 64, 32, 16), LAYER_SIZES)
@@ -60,7 +66,6 @@ class Network(Settings):
     epochs: int = setting(10, whole(1))
     patience: int | None = setting(None, whole(1) | NONE)
     validation_share: float = setting(0.1, RATE)
-    min_steps: int = setting(0, whole(0))
     sync_steps: int = setting(400, whole(1))
     random_state: int = setting(42, whole(0))
 
@@ -81,27 +86,27 @@ class Network(Settings):
     ) -> tuple[Architecture, Parameters, LossHistory]:
         """Fit to `rows`, which hold codes, numbers, `fraud` and `copies`. Each epoch is saved."""
         shape = self.architecture(list(n_codes.values()), len(numeric))
-        parameters, history = _restore(progress, shape.initial(self.random_state))
-        model_bytes = sum(state.nbytes for state in parameters.values())
-        if model_bytes > MAX_MODEL_BYTES:
-            raise ValueError(f"a network of {model_bytes} bytes is too large to broadcast")
-
+        check_model_size(shape.embedding_bytes)
         held_out = random_fraction("hold out", self.random_state, "row_id") < self.validation_share
         pools = {"copies": ~held_out, "held_out": held_out}
         counts = (F.when(own, F.col("copies")).otherwise(0).alias(x) for x, own in pools.items())
         needed = rows.select("row_id", "fraud", *n_codes, *numeric, *counts)
         with Blocks.pack(needed, n_rows, list(pools), partial(_arrays, n_codes, numeric)) as blocks:
-            n_workers = max(1, blocks.n_partitions, math.ceil(n_rows / HAND_ROWS))
+            initial = shape.initial(self.random_state, _log_odds(blocks))
+            parameters, history = _restore(progress, initial)
+            model_bytes = sum(state.nbytes for state in parameters.values())
+            check_model_size(model_bytes)
+            n_workers = max(partition_count(n_rows), math.ceil(n_rows / HAND_ROWS))
             n_legs = max(1, math.ceil(n_rows / (n_workers * self.batch_size * self.sync_steps)))
             shared = blocks.context.broadcast(parameters)
             while len(history) < self.epochs and not history.is_stalled(self.patience):
                 trained = np.zeros(2)
                 for leg in range(n_legs):
                     steps = partial(_local_steps, self, shape, shared, (len(history), leg, n_legs))
-                    sums = blocks.aggregate(steps, sum, model_bytes * blocks.n_partitions)
+                    sums = blocks.aggregate(steps, _add_up, model_bytes * blocks.n_partitions)
                     if sums:
                         trained += sums["loss"]
-                        parameters = {x: sums[x] / np.float32(sums["loss"][1]) for x in parameters}
+                        parameters = _averaged(sums, parameters)
                         shared.destroy()
                         shared = blocks.context.broadcast(parameters)
                 measuring = partial(_held_out_loss, shape, shared)
@@ -112,10 +117,48 @@ class Network(Settings):
         return shape, parameters, history
 
 
+class _Touched(NamedTuple):
+    """Ascending `rows` of the embedding table, their weighted `states` and the summed `weights`."""
+
+    rows: np.ndarray
+    states: np.ndarray
+    weights: np.ndarray
+
+
+def _add_up(parts: Sequence[np.ndarray | _Touched]) -> np.ndarray | _Touched:
+    if not isinstance(parts[0], _Touched):
+        return sum(parts)
+    rows = np.unique(np.concatenate([part.rows for part in parts]))
+    states = np.zeros((3, len(rows), parts[0].states.shape[2]), np.float32)
+    weights = np.zeros((len(rows), 1), np.float32)
+    for part in parts:
+        places = rows.searchsorted(part.rows)
+        states[:, places] += part.states
+        weights[places] += part.weights
+    return _Touched(rows, states, weights)
+
+
+def _averaged(sums: dict, before: Parameters) -> Parameters:
+    """The mean of the blocks' parameters. Embeddings that no block touched stay as they were."""
+    table, n_seen = before["embeddings"].copy(), np.float32(sums["loss"][1])
+    for part in sums.values():
+        if isinstance(part, _Touched):
+            table[:, part.rows] = part.states / part.weights
+    return {name: table if name == "embeddings" else sums[name] / n_seen for name in before}
+
+
+def _log_odds(blocks: Blocks) -> float:
+    def count(block: Block) -> list[tuple[str, np.ndarray]]:
+        return [("classes", np.bincount(block.label, block.copies["copies"], 2))]
+
+    legit, fraud = blocks.aggregate(count, sum, 256 * blocks.n_partitions).get("classes", (0, 0))
+    return math.log((fraud or 0.5) / (legit or 0.5))
+
+
 def _arrays(
     n_codes: dict[str, int], numeric: Sequence[str], hand: pa.Table
 ) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.array([hand[name].to_numpy() % n for name, n in n_codes.items()], np.int32)
+    codes = np.array([hand[name].to_numpy() for name in n_codes], np.int32)
     numbers = np.array([np.nan_to_num(hand[name].to_numpy()) for name in numeric], np.float32)
     return codes.reshape(-1, len(hand)).T.copy(), numbers.reshape(-1, len(hand)).T.copy()
 
@@ -126,21 +169,18 @@ def _local_steps(
     shared: Broadcast,
     position: tuple[int, int, int],
     block: Block,
-) -> Iterator[tuple[str, np.ndarray]]:
+) -> Iterator[tuple[Hashable, np.ndarray | _Touched]]:
     """Train on one leg of an epoch, and yield the parameters weighted by the rows seen."""
     epoch, leg, n_legs = position
     rows = np.arange(len(block.label)).repeat(block.copies["copies"])
     block.random("copies", network.random_state, epoch).shuffle(rows)
-    wanted = min(block.shares["copies"].total, network.min_steps * network.batch_size)
-    if 0 < len(rows) < wanted:
-        rows = np.resize(rows, wanted)
     n_steps = math.ceil(len(rows) / network.batch_size)
     steps = range(n_steps * leg // n_legs, n_steps * (leg + 1) // n_legs)
     if not steps:
         return
     random = block.random("copies", network.random_state, epoch, leg, 1)
     parameters = {name: state.copy() for name, state in shared.value.items()}
-    total = np.zeros(2)
+    total, is_touched = np.zeros(2), np.zeros(sum(shape.n_codes), bool)
     for step in steps:
         batch = rows[step * network.batch_size : (step + 1) * network.batch_size]
         arrays = [array[batch] for array in (*block.inputs, block.label)]
@@ -150,8 +190,13 @@ def _local_steps(
             parameters, gradients, touched, network.optimizer, network.learning_rate, count
         )
         total += (loss, len(batch))
+        is_touched[touched] = True
+    table, weight = parameters.pop("embeddings"), np.float32(total[1])
     yield "loss", total
-    yield from ((name, state * np.float32(total[1])) for name, state in parameters.items())
+    yield from ((name, state * weight) for name, state in parameters.items())
+    for first in range(0, len(is_touched), CODES_PER_KEY):
+        if len(own := first + np.flatnonzero(is_touched[first : first + CODES_PER_KEY])):
+            yield first, _Touched(own, table[:, own] * weight, np.full((len(own), 1), weight))
 
 
 def _held_out_loss(
@@ -188,18 +233,13 @@ def _restore(progress: Folder, initial: Parameters) -> tuple[Parameters, LossHis
 
 @dataclass(frozen=True)
 class EmbeddingNetwork(Network, Learner):
-    """A network over learned category embeddings (Guo and Berkhahn, 2016) and scaled numbers.
-
-    To bound the model, codes that are equal modulo `code_limit` share an embedding.
-    """
+    """A network over learned category embeddings (Guo and Berkhahn, 2016) and scaled numbers."""
 
     name: ClassVar[str] = "embedding_network"
 
-    code_limit: int = setting(50_000, whole(2))
-
     def fit(self, data: TrainingSet, progress: Folder) -> Fitted:
         sizes = data.dictionary.sizes.items()
-        n_codes = {name: min(max(size.n_codes, 1), self.code_limit) for name, size in sizes}
+        n_codes = {name: max(size.n_codes, 1) for name, size in sizes}
         rows, n_rows, numeric = data.subset("train"), data.sizes["train"].total, data.spec.numeric
         shape, parameters, history = self.train(rows, n_rows, n_codes, numeric, progress)
         table = parameters["embeddings"][0].astype(float)
@@ -208,5 +248,5 @@ class EmbeddingNetwork(Network, Learner):
             for (name, n), first, width in zip(n_codes.items(), shape.first_rows, shape.widths)
         }
         layers = [(w.astype(float), b.astype(float)) for w, b in shape.layers(parameters)]
-        model = NetworkModel(embeddings, numeric, layers, self.activation, self.code_limit)
+        model = NetworkModel(embeddings, numeric, layers, self.activation)
         return Fitted(model, {"loss_history": history.to_frame(progress.spark, "epoch_no")})

@@ -53,7 +53,6 @@ class StackedEnsemble(Learner):
         learning_rate=0.1,
         epochs=5,
         patience=3,
-        min_steps=1000,
     )
 
     def fit(self, data: TrainingSet, progress: Folder) -> Fitted:

@@ -12,7 +12,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 
-from faresift.learners.bins import MISSING, Bins
+from faresift.learners.bins import MISSING, Bins, Columns
 
 ROOT = 1
 NO_CHILD = -1
@@ -31,7 +31,10 @@ def ancestors(node: int) -> Iterator[int]:
 
 
 class Split(NamedTuple):
-    """Sends left either the regular bins up to `last_left` or the bins that `members` marks."""
+    """Sends left the values up to `threshold`, which are the regular bins up to `last_left`.
+
+    A set split sends left the ascending bins `members` instead.
+    """
 
     feature: int
     missing_left: bool
@@ -41,18 +44,27 @@ class Split(NamedTuple):
 
     @property
     def identity(self) -> tuple:
-        """Hashable, and equal only for splits that send the same bins left."""
-        return self.feature, self.missing_left, self.last_left, id(self.members)
+        """Hashable, and equal only for splits that send the same rows left."""
+        return self.feature, self.missing_left, self.threshold, id(self.members)
 
     def goes_left(self, bins: np.ndarray) -> np.ndarray:
         if self.members is not None:
-            return self.members.take(bins)
+            is_member = np.zeros(self.members[-1] + 2 if len(self.members) else 1, bool)
+            is_member[self.members] = True
+            return is_member.take(bins, mode="clip")
         left = bins <= self.last_left
         return left if self.missing_left else left & (bins != MISSING)
 
+    def route(self, columns: Columns, rows: np.ndarray) -> np.ndarray:
+        """Which of `rows` go left: by their values where those are kept, or else by their bins."""
+        if self.feature not in columns.values:
+            return self.goes_left(columns.bins[self.feature].take(rows))
+        values = columns.values[self.feature].take(rows)
+        return ~(values > self.threshold) if self.missing_left else values <= self.threshold
+
 
 def descend(
-    splits: Mapping[int, Split], bins: np.ndarray, rows: np.ndarray
+    splits: Mapping[int, Split], columns: Columns, rows: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf that some of `rows` reach, with those rows."""
     stack = [(ROOT, rows)]
@@ -64,7 +76,7 @@ def descend(
         if split is None:
             yield node, rows
         else:
-            left = split.goes_left(bins[split.feature].take(rows))
+            left = split.route(columns, rows)
             stack += (2 * node, rows.compress(left)), (2 * node + 1, rows.compress(~left))
 
 
@@ -84,10 +96,10 @@ class Tree:
     def leaves(self) -> list[int]:
         return [node for node in self.nodes() if node not in self.splits]
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
+    def predict(self, columns: Columns) -> np.ndarray:
         """The value of the leaf that each row reaches."""
-        result = np.empty(bins.shape[1])
-        for leaf, rows in descend(self.splits, bins, np.arange(len(result))):
+        result = np.empty(columns.bins.shape[1])
+        for leaf, rows in descend(self.splits, columns, np.arange(len(result))):
             result[rows] = self.values[leaf]
         return result
 
@@ -145,8 +157,9 @@ class Tree:
                     right_no=numbers[2 * node + 1],
                     gain=float(self.gains[node]),
                 )
-                if feature.nominal:
-                    row = row._replace(left_values=feature.high[split.members[1:-1]].tolist())
+                if split.members is not None:
+                    named = split.members[split.members != MISSING].tolist()
+                    row = row._replace(left_values=list(map(feature.category_of, named)))
             yield row
 
     @classmethod
@@ -186,11 +199,10 @@ class NodeRow(NamedTuple):
 def _split_of(row: NodeRow, bins: Bins) -> Split:
     slot = bins.slots[row.feature]
     feature = bins.features[slot]
-    if feature.nominal:
-        members = np.zeros(len(feature.high) + 2, bool)
-        members[[feature.bin_of[v] for v in row.left_values or () if v is not None]] = True
-        members[MISSING] = row.missing_left
-        return Split(slot, row.missing_left, members=members)
+    if bins.layout.nominal[slot]:
+        members = [feature.bin_of(value) for value in row.left_values or () if value is not None]
+        members += [MISSING] * bool(row.missing_left)
+        return Split(slot, row.missing_left, members=np.unique(np.array(members, np.intp)))
     limit = -np.inf if row.threshold is None else row.threshold
     last_left = int(feature.high.searchsorted(limit, "right"))
     return Split(slot, row.missing_left, row.threshold, last_left)

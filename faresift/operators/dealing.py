@@ -21,6 +21,7 @@ from faresift.runtime import ship_package
 HAND_ROWS = 1 << 17
 MIN_PARTITION_ROWS = 1 << 12
 MAX_PARTITION_ROWS = 1 << 22
+MAX_SINGLE_HANDS = 1 << 13
 
 
 class Share(NamedTuple):
@@ -53,9 +54,10 @@ class Share(NamedTuple):
 
 
 def partition_count(n_rows: int) -> int:
-    """Partitions grow in number and size together until they reach MAX_PARTITION_ROWS."""
+    """One hand per partition up to MAX_SINGLE_HANDS; then they grow up to MAX_PARTITION_ROWS."""
     small = min(8, max(2, n_rows // MIN_PARTITION_ROWS))
-    medium = 8 * int((n_rows / (8 * HAND_ROWS)) ** 0.75)
+    # Partitions are filled to 15/16 on average, so that chance leaves none with a second hand.
+    medium = min(16 * n_rows // (15 * HAND_ROWS) + 1, MAX_SINGLE_HANDS)
     return max(small, medium, -(-n_rows // MAX_PARTITION_ROWS))
 
 

@@ -12,7 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresift.learners.models import HEADER, Model, NetworkModel, StackedModel, TreeModel
+from faresift.learners.models import (
+    HEADER,
+    Model,
+    NetworkModel,
+    StackedModel,
+    TreeModel,
+    check_model_size,
+)
 from faresift.learners.trees import NodeRow
 from faresift.operators.votes import BASE_MODELS
 from faresift.schema import NET_EMBEDDINGS, NET_UNITS, TICKETS, TREE_NODES, FeatureSpec
@@ -21,7 +28,6 @@ from faresift.sources.tables import read_table
 
 TREE_KINDS = ("mean", "logit")
 
-MAX_MODEL_BYTES = 1 << 30
 ROW_OVERHEAD_BYTES = 128
 
 # How to measure the part of a row whose size varies, by the column that marks each model table.
@@ -33,11 +39,10 @@ VARIABLE_BYTES = {
 
 
 def collect_model_table(table: DataFrame) -> pa.Table:
-    """Collect nodes, embeddings or units, unless they exceed MAX_MODEL_BYTES."""
+    """Collect nodes, embeddings or units, unless they are too large to broadcast."""
     (measure,) = (size for column, size in VARIABLE_BYTES.items() if column in table.columns)
     n_bytes = table.agg(F.sum(F.zeroifnull(F.expr(measure)) + ROW_OVERHEAD_BYTES)).collect()[0][0]
-    if (n_bytes or 0) > MAX_MODEL_BYTES:
-        raise ValueError(f"a model of {n_bytes} bytes is too large to send to every executor")
+    check_model_size(n_bytes or 0)
     return table.toArrow()
 
 
@@ -46,7 +51,7 @@ def read_nodes(table: pa.Table) -> list[NodeRow]:
 
 
 def read_network(
-    embeddings: DataFrame, units: DataFrame, spec: FeatureSpec, **options: object
+    embeddings: DataFrame, units: DataFrame, spec: FeatureSpec, activation: str = "relu"
 ) -> NetworkModel:
     vectors = dict(list(collect_model_table(embeddings).to_pandas().groupby("feature")))
     layers = collect_model_table(units).to_pandas().sort_values("unit_no").groupby("layer_no")
@@ -57,7 +62,7 @@ def read_network(
         },
         spec.numeric,
         [(np.column_stack(own["weights"].tolist()), own["bias"].to_numpy()) for _, own in layers],
-        **options,
+        activation,
     )
 
 
@@ -72,8 +77,7 @@ def load_model(folder: Folder, spec: FeatureSpec = TICKETS) -> Model:
             (folder / "net_embeddings").read(NET_EMBEDDINGS),
             (folder / "net_units").read(NET_UNITS),
             spec,
-            activation=header.activation,
-            code_limit=header.code_limit,
+            header.activation,
         )
     scores = [score for _, score in sorted((folder / "pattern_scores").read().collect())]
     return StackedModel({name: load_model(folder / name) for name in BASE_MODELS}, scores)

@@ -50,6 +50,20 @@ def best_cut(options, label, weight, criterion="gini", min_leaf=0):
     return costs[first], *options[first]
 
 
+def sorted_search(columns, amount, weight):
+    """(feature, threshold) of the least-squares cut of `amount`, which for labels is the gini one."""
+    best = (-np.inf, None, None)
+    for feature, column in enumerate(columns.T):
+        order = np.argsort(column)
+        values, n, total = column[order], weight[order].cumsum(), (weight * amount)[order].cumsum()
+        at = np.flatnonzero(values[:-1] < values[1:])
+        worth = total[at] ** 2 / n[at] + (total[-1] - total[at]) ** 2 / (n[-1] - n[at])
+        if worth.max() > best[0] + 1e-9:
+            last = at[worth.argmax()]
+            best = worth.max(), feature, (values[last] + values[last + 1]) / 2
+    return best[1:]
+
+
 def tree_rules(columns, label, weight, settings, node=1, n_all=None):
     """(node, feature, threshold, rows, frauds) for each node of a classification tree."""
     n_rows, n_fraud = int(weight.sum()), int(weight @ label)

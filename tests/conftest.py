@@ -44,14 +44,20 @@ def as_if_large(configured):
     configured("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def sample_tables(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 @pytest.fixture(scope="session")
 def small() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

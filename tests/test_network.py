@@ -1,12 +1,16 @@
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from faresift.learners import network
 from faresift.learners.backprop import OPTIMIZERS, apply_gradients
+from faresift.learners.blocks import Block
 from faresift.learners.models import network_margin, sigmoid
 from faresift.learners.network import EmbeddingNetwork, Network
 from faresift.learners.stacking import StackedEnsemble
+from faresift.operators.dealing import Share
 from faresift.plans.preparation import prepare
 from faresift.queries import scoring, training
 from faresift.runtime import small_frame
@@ -56,7 +60,7 @@ def test_each_optimizer_fits_a_network_that_scores_without_its_normalisation_lay
 
 def test_training_resumes_after_the_last_saved_epoch(spark, tmp_path):
     data = prepare(spark, write_toy(tmp_path), tmp_path, spec=TOY).data
-    settings = EmbeddingNetwork(units=(8,), epochs=4, batch_size=16, sync_steps=8, code_limit=6)
+    settings = EmbeddingNetwork(units=(8,), epochs=4, batch_size=16, sync_steps=8)
     folder, rows = Folder(spark, tmp_path), data.rows.toArrow()
     whole = settings.fit(data, folder / "whole")
     replace(settings, epochs=2).fit(data, folder / "stopped")
@@ -65,7 +69,31 @@ def test_training_resumes_after_the_last_saved_epoch(spark, tmp_path):
     history = resumed.tables["loss_history"].collect()
     assert history == whole.tables["loss_history"].collect()
     assert history[-1].train_loss < history[0].train_loss
-    assert whole.model.embeddings["colour"][1].shape == (6, 3)
+    assert whole.model.embeddings["colour"][1].shape == (9, 4)
+
+
+def test_a_leg_reads_each_row_once_and_averages_a_vector_over_the_blocks_that_saw_it():
+    settings = Network((4,), batch_size=2)
+    shape = settings.architecture([5000], 0)
+    start = shape.initial(1)
+
+    def leg(*codes):
+        inputs, copies = (np.c_[list(codes)], np.empty((3, 0))), {"copies": np.ones(3, int)}
+        block = Block(inputs, np.array([0, 1, 1]), copies, {"copies": Share(0, 6)})
+        shared = SimpleNamespace(value=start)
+        return dict(network._local_steps(settings, shape, shared, (0, 0, 1), block))
+
+    def table(*legs):
+        keys = {key for own in legs for key in own}
+        sums = {key: network._add_up([own[key] for own in legs if key in own]) for key in keys}
+        return network._averaged(sums, start)["embeddings"][0]
+
+    one, other = leg(0, 1, 4999), leg(1, 2, 2)
+    assert one["loss"][1] == 3 and one[0].rows.tolist() == [0, 1]
+    both, alone = table(one, other), (table(one), table(other))
+    expected = [alone[0][0], (alone[0][1] + alone[1][1]) / 2, alone[1][2], start["embeddings"][0, 3]]
+    assert np.allclose(both[:4], expected, rtol=0, atol=1e-7)
+    assert not np.allclose(both[4999], start["embeddings"][0, 4999], rtol=0, atol=1e-5)
 
 
 def test_combiner_flags_only_the_vote_patterns_that_are_mostly_fraud(spark, tmp_path):

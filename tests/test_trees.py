@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from faresift.learners import adaboost, blocks, boosting, growth
+from faresift.learners import adaboost, blocks, boosting, growth, search
 from faresift.learners.adaboost import AdaBoost
 from faresift.learners.bins import Bins
 from faresift.learners.blocks import Block, Blocks
@@ -62,11 +62,11 @@ def nodes_of(fitted):
 def test_bins_are_exact_while_values_are_few_and_quantiles_beyond(spark):
     values = [*range(100), *[None, NAN] * 200]
     rows = small_frame(spark, zip(values, [7] * 500), "x double, code int")
-    assert Bins.fit(rows, ["x", "code"], max_bins=100).is_exact
+    assert not Bins.fit(rows, ["x", "code"], max_bins=100).coarse
     coarse = Bins.fit(rows, ["x", "code"], ["code"], max_bins=4)
-    assert not coarse.is_exact and coarse.features[0].high.tolist() == [24, 49, 74, 99]
+    assert coarse.coarse == {0} and coarse.features[0].high.tolist() == [24, 49, 74, 99]
     new = pa.table({"x": [None, NAN, -5, 25, 100], "code": [None, 7, 7, -1, 8]})
-    assert coarse.assign(new).tolist() == [[0, 0, 1, 2, 5], [0, 1, 1, 2, 2]]
+    assert coarse.assign(new).bins.tolist() == [[0, 0, 1, 2, 5], [0, 8, 8, 9, 9]]
 
 
 @pytest.mark.parametrize(
@@ -77,8 +77,10 @@ def test_bins_are_exact_while_values_are_few_and_quantiles_beyond(spark):
         DecisionTree("gini", 40, min_samples_leaf=25),
     ],
 )
-def test_decision_tree_equals_brute_force(data, train, settings):
-    model = settings.fit(data).model
+@pytest.mark.parametrize("max_bins", [2, 16, 8192])
+def test_decision_tree_equals_brute_force(data, train, monkeypatch, settings, max_bins):
+    monkeypatch.setattr(search, "RANGES", 3)
+    model = replace(settings, max_bins=max_bins).fit(data).model
     (tree,) = model.trees
     cuts = {
         node: (TOY.features.index(model.features[split.feature]), split.threshold)
@@ -99,7 +101,7 @@ def test_exact_tree_and_stumps_equal_brute_force(spark, request, tables, max_bin
         for node, slot, *rest in brute_force.tree_rules(*plain, DecisionTree())
     ]
     assert_same_rows(exact_tree(rows, names, max_bins=max_bins).collect(), expected)
-    n_rounds = 5 if max_bins == 2 else 30
+    n_rounds = 30
     stumps = enumerate(brute_force.stumps(*plain, n_rounds), 1)
     expected = [(number, names[slot], *rest) for number, (slot, *rest) in stumps]
     assert_same_rows(exact_stumps(rows, names, n_rounds, max_bins).collect(), expected)
@@ -120,12 +122,14 @@ def test_boosting_stops_at_a_perfect_or_useless_stump(spark, values, labels, exp
     assert exact_stumps(rows, ["x"], max_bins=max_bins).collect() == expected
 
 
-@pytest.mark.parametrize("learning_rate, max_watched", [(1.0, 36), (0.5, 2)])
+@pytest.mark.parametrize(
+    "learning_rate, max_watched, max_bins", [(1.0, 36, 8192), (0.5, 2, 8192), (1.0, 36, 16)]
+)
 def test_adaboost_equals_brute_force_whatever_it_watches(
-    data, train, progress, monkeypatch, learning_rate, max_watched
+    data, train, progress, monkeypatch, learning_rate, max_watched, max_bins
 ):
     monkeypatch.setattr(adaboost, "MAX_WATCHED", max_watched)
-    fitted = AdaBoost(120, learning_rate).fit(data, progress)
+    fitted = AdaBoost(120, learning_rate, max_bins).fit(data, progress)
     columns, label, copies = arrays(train)
     stumps = list(brute_force.stumps(columns, label, copies, 120, learning_rate))
     expected = [(no, TOY.features[slot], *rest) for no, (slot, *rest) in enumerate(stumps, 1)]
@@ -191,6 +195,27 @@ def test_random_and_coarse_cuts_route_values_as_they_routed_bins(data, train, se
             assert score == pytest.approx(np.average(label[own], weights=copies[own]))
 
 
+@pytest.mark.parametrize(
+    "settings", [ExtraTrees(n_estimators=3), RandomForest(n_estimators=3), GradientBoosting(4, 0.3)]
+)
+def test_the_number_of_bins_changes_no_exact_tree(data, progress, settings):
+    coarse = replace(settings, max_bins=3).fit(data, progress)
+    assert is_close(nodes_of(coarse), nodes_of(settings.fit(data, progress)))
+
+
+@pytest.mark.parametrize("settings", [LeafwiseBoosting(3, min_data_in_leaf=5), GradientBoosting(3)])
+def test_subtracting_histograms_changes_no_tree(data, progress, monkeypatch, settings):
+    expected = nodes_of(settings.fit(data, progress))
+    monkeypatch.setattr(growth, "KEPT_BYTES", 0)
+    assert nodes_of(settings.fit(data, progress)) == expected
+
+
+def test_watching_held_out_rows_changes_no_tree(data, progress):
+    settings = NewtonBoosting(n_estimators=2, learning_rate=0.1, max_bins=8)
+    watched = replace(settings, early_stopping_rounds=5).fit(data, progress)
+    assert is_close(nodes_of(watched), nodes_of(settings.fit(data, progress)))
+
+
 def test_forest_trees_see_different_bootstraps_of_exactly_half_the_rows(data):
     roots = [tree.sums[ROOT] for tree in RandomForest().fit(data).model.trees]
     assert {n_rows for n_rows, _ in roots} == {data.sizes["resampled"].total // 2}
