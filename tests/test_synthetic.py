@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from faresift.operators import neighbours, regions
+from faresift.operators import regions
 from faresift.operators.neighbours import NeighbourSearch
 from faresift.plans import sampling as jobs
 from faresift.queries import sampling
@@ -83,11 +83,8 @@ def test_smote_places_frauds_between_neighbours(spark, request, tmp_path, tables
     assert np.bincount(stored.is_synthetic).tolist() == [len(labelled(tickets)), needed]
 
 
-@pytest.mark.parametrize("tables, cell_rows", [("medium", 40), ("medium", 2048), ("awkward", 2048)])
-def test_mixed_smote_counts_categories_in_distance_and_takes_their_mode(
-    spark, request, monkeypatch, tables, cell_rows
-):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
+@on_both
+def test_mixed_smote_counts_categories_in_distance_and_takes_their_mode(spark, request, tables):
     folder = request.getfixturevalue(tables)
     tickets, made = read(folder), sampling.smote_mixed_oversample(spark, folder).toPandas()
     points = fraud_points(tickets)
@@ -102,6 +99,21 @@ def test_mixed_smote_counts_categories_in_distance_and_takes_their_mode(
             assert Counter(values)[chosen] == max(Counter(values).values())
 
 
+@pytest.mark.parametrize("n_points, method", [(900, "exact"), (900, "approximate"), (9000, "approximate")])
+def test_mixed_neighbours_are_as_good_among_few_points_as_among_many(spark, n_points, method):
+    random = np.random.default_rng(3)
+    numbers = pd.DataFrame(random.normal(size=(n_points, 4)))
+    tags = pd.DataFrame(random.choice(random.integers(1 << 62, size=4), (n_points, 6)))
+    rows = [(no, 1, True, *own) for no, own in enumerate(zip(numbers.values, tags.values))]
+    points = small_frame(spark, rows, f"{POINTS}, tags array<bigint>")
+    found = getattr(NeighbourSearch(tag_distance=1.0), method)(points).toPandas()
+    matrix = brute_force.distances(numbers, tags, 1.0)
+    reach = fifth_distance(matrix)[found.row_id].to_numpy()
+    excess = pair_values(matrix, found.row_id, found.neighbour_id) / reach
+    assert len(found) == 5 * n_points and (excess <= 1.1).mean() >= 0.97
+    assert method != "exact" or excess.max() <= 1 + 1e-12
+
+
 def test_smote_does_not_depend_on_the_file_layout(spark, medium, tmp_path):
     read_table(spark, medium, "tickets").repartition(7).write.parquet(f"{tmp_path}/tickets.parquet")
     assert_same_rows(*(sampling.smote_oversample(spark, x).collect() for x in (medium, tmp_path)))
