@@ -14,9 +14,11 @@ from faresift.plans import (
     bookkeeping,
     combining,
     comparison,
+    export_training,
     features,
     ingestion,
     preparation,
+    publishing,
     sampling,
     scoring,
     sweeps,
@@ -43,6 +45,8 @@ JOBS: dict[str, Callable] = {
     "adasyn": sampling.adasyn_tickets,
     "compare-resampling": comparison.compare_methods,
     "train": training.train,
+    "train-exports": export_training.train_on_exports,
+    "retrain": publishing.retrain_and_publish,
     "predict": training.predict,
     "sweep": sweeps.sweep,
     "cross-validate": validation.cross_validate,
@@ -56,6 +60,7 @@ JOBS: dict[str, Callable] = {
     "stream-ingest": tickets.ingest_exports,
     "stream-upsert": tickets.upsert_tickets,
     "stream-score": tickets.score_tickets,
+    "stream-predict": tickets.score_with_registered,
     "stream-statistics": monitors.scaler_statistics,
     "stream-unseen": monitors.unseen_categories,
     "stream-confusion": monitors.daily_confusion,
@@ -138,8 +143,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = session_builder(f"faresift {options.job}").getOrCreate()
     result = JOBS[options.job](spark, options.input, options.output, **keywords)
+    if isinstance(result, export_training.ExportRun):
+        result = result.run
     if isinstance(result, Stream):
         result.finish()
+    elif isinstance(result, publishing.Publication):
+        print(f"model {result.model_id} is in {result.models.folder}")
     elif isinstance(result, training.Run):
         print(f"run {result.run_id} is in {result.folder.path}")
         result.table("reports/summary").show(vertical=True)

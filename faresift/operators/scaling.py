@@ -99,6 +99,18 @@ class Scaler:
             return present(feature) / (fitted.max_abs or 1.0)
         raise ValueError(f"the scaling method must be one of {METHODS}, not {method!r}")
 
+    def unscaled_limit(self, feature: str, limit: float, method: str = "standard") -> float:
+        """The largest raw value whose scaled value is at most `limit`, rounding included."""
+        fitted = self.statistics[feature]
+        shift = fitted.mean_value if method == "standard" else 0.0
+        unit = (fitted.std_value if method == "standard" else fitted.max_abs) or 1.0
+        guess = limit * unit + shift
+        slack = 1e-9 * (abs(guess) + abs(shift) + unit)
+        low, high = guess - slack, guess + slack
+        while low < (middle := low / 2 + high / 2) < high:
+            low, high = (middle, high) if (middle - shift) / unit <= limit else (low, middle)
+        return low
+
     def scale(self, rows: DataFrame, method: str = "standard") -> DataFrame:
         return rows.withColumns({name: self.scaled(name, method) for name in self.statistics})
 

@@ -20,42 +20,59 @@ FILE_COUNTS = ("n_lines", *(f"n_{name}" for name in exports.OUTCOMES), "n_fraud"
 
 @dataclass(frozen=True)
 class ExportStore:
-    """Numbered loads; each publishes its `tickets`, `rejected` lines and `files` at once."""
+    """Numbered loads; each publishes its `tickets`, `rejected` lines and `files` at once.
+
+    A file is known by its `source` folder and its name in there. `header` gives the order of the
+    fields if it is not that of `spec`.
+    """
 
     folder: Folder
     spec: FeatureSpec = TICKETS
+    header: tuple[str, ...] | None = None
 
-    def add(self, lines: DataFrame, number: int) -> None:
+    def add(self, lines: DataFrame, source: str, number: int) -> None:
         """Store raw lines as the load with this number, unless that load exists."""
+        origin = {"source": F.lit(source), "load_no": F.lit(number)}
 
         def write(to: Folder) -> None:
-            parsed = exports.parse_lines(lines, self.spec).persist()
+            parsed = exports.parse_lines(lines, self.spec, self.header).persist()
+            tables = {
+                "tickets": exports.accepted_rows(parsed),
+                "rejected": exports.rejected_lines(parsed),
+                "files": exports.outcome_counts(parsed, exports.content_digest()),
+            }
             try:
-                to.fill(
-                    {
-                        "tickets": exports.accepted_rows(parsed),
-                        "rejected": exports.rejected_lines(parsed),
-                        "files": exports.outcome_counts(parsed),
-                    }
-                )
+                to.fill({name: table.withColumns(origin) for name, table in tables.items()})
             finally:
                 parsed.unpersist()
 
         (self.folder / number).publish(write)
 
-    def add_new_files(self, lines: DataFrame) -> None:
-        """Store the lines of those files that no earlier load has seen."""
+    def add_new_files(self, lines: DataFrame, source: str) -> None:
+        """Store the files of `source` that no earlier load has seen. A changed one is refused."""
         loads = self.folder.numbers()
         if loads:
-            seen = self.files().select("file_name", F.lit(True).alias("seen"))
+            seen = (
+                self.folder.read_parts("files", "source string, file_name string, digest bigint")
+                .where(F.col("source") == source)
+                .groupBy("file_name")
+                .agg(F.bit_xor("digest").alias("seen"))
+            )
+            present = lines.groupBy("file_name").agg(exports.content_digest())
+            if changed := present.join(seen, "file_name").where("digest != seen").first():
+                raise ValueError(f"{changed.file_name} in {source} has changed since it was loaded")
             marked = lookup(lines, seen, ["file_name"], "line_no")
             lines = marked.where(F.isnull("seen")).drop("seen")
         if not loads or not lines.isEmpty():
-            self.add(lines, max(loads, default=0) + 1)
+            self.add(lines, source, max(loads, default=0) + 1)
 
     def tickets(self) -> DataFrame:
-        schema = f"file_name string, line_no bigint, {self.spec.schema}"
-        return self.folder.read_parts("tickets", schema)
+        return self.traced().drop("source", "load_no")
+
+    def traced(self) -> DataFrame:
+        """The tickets with the `source` and `load_no` that they came from."""
+        origin = "source string, load_no int, file_name string, line_no bigint"
+        return self.folder.read_parts("tickets", f"{origin}, {self.spec.schema}")
 
     def rejected(self) -> DataFrame:
         schema = "file_name string, line_no bigint, line string, reason string"
@@ -63,9 +80,10 @@ class ExportStore:
 
     def files(self) -> DataFrame:
         """The account of each file over all loads."""
-        schema = ", ".join(["file_name string", *(f"{name} bigint" for name in FILE_COUNTS)])
-        parts = self.folder.read_parts("files", schema)
-        return parts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in FILE_COUNTS))
+        counts = ", ".join(f"{name} bigint" for name in FILE_COUNTS)
+        parts = self.folder.read_parts("files", f"source string, file_name string, {counts}")
+        totals = (F.sum(name).alias(name) for name in FILE_COUNTS)
+        return parts.groupBy("source", "file_name").agg(*totals)
 
 
 def export_lines(spark: SparkSession, input_path: str) -> DataFrame:
@@ -81,7 +99,7 @@ def ingest_exports(
 ) -> ExportStore:
     """Load the exports that are new since the last run into `output_path/exports`."""
     store = ExportStore(Folder(spark, output_path) / "exports", spec)
-    store.add_new_files(export_lines(spark, input_path))
+    store.add_new_files(export_lines(spark, input_path), Folder(spark, input_path).address)
     return store
 
 

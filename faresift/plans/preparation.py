@@ -33,7 +33,7 @@ class Encoders:
     def fit(cls, rows: DataFrame, spec: FeatureSpec, scaling: str = "standard") -> Encoders:
         fits = (
             partial(CategoryDictionary.fit, rows, spec.categorical),
-            partial(Scaler.fit, rows, spec.numeric),
+            partial(Scaler.fit, rows, spec.scaled),
         )
         return cls(*in_parallel(rows.sparkSession, fits), scaling)
 
@@ -41,7 +41,7 @@ class Encoders:
     def load(cls, folder: Folder, spec: FeatureSpec) -> Encoders:
         """Read what `tables` gave, once it is written to `folder`."""
         (scaling,) = (folder / "scaler").names()
-        scaler = Scaler.from_frame((folder / "scaler" / scaling).read(STATISTICS), spec.numeric)
+        scaler = Scaler.from_frame((folder / "scaler" / scaling).read(STATISTICS), spec.scaled)
         dictionary = CategoryDictionary((folder / "dictionary").read(ENTRIES), spec.categorical)
         return cls(dictionary, scaler, scaling)
 

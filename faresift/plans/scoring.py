@@ -1,6 +1,7 @@
 """Jobs that apply stored models to the tickets: scoring, evaluating, comparing and pruning.
 
-`input_path` holds the tickets and the model tables. All models of a job share one scan.
+`input_path` holds the tickets and, unless a `models_path` is given, the model tables. All models of
+a job share one scan.
 """
 
 from __future__ import annotations
@@ -52,10 +53,15 @@ def score_versions(rows: DataFrame, versions: Sequence[Version], keep: Sequence[
 
 
 def score_tickets(
-    spark: SparkSession, input_path: str, output_path: str, kind: str, spec: FeatureSpec = TICKETS
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    kind: str,
+    spec: FeatureSpec = TICKETS,
+    models_path: str | None = None,
 ) -> DataFrame:
     """Score all tickets with the current models of a kind, into a folder per name and version."""
-    versions = SavedModels(spark, input_path, spec).newest([kind])
+    versions = SavedModels(spark, models_path or input_path, spec).newest([kind])
     tickets = read_table(spark, input_path, "tickets")
     require_columns(tickets, (name for version in versions for name in version.model.features))
     rows = spread(tickets, "row_id")
@@ -68,9 +74,11 @@ def score_tickets(
     return folder.replace({"scores": scores}, VERSION)["scores"]
 
 
-def evaluate_models(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def evaluate_models(
+    spark: SparkSession, input_path: str, output_path: str, models_path: str | None = None
+) -> DataFrame:
     """Write the reports and `metrics` of every current tree model, and return their summary."""
-    versions = SavedModels(spark, input_path).newest(TREE_KINDS)
+    versions = SavedModels(spark, models_path or input_path).newest(TREE_KINDS)
     scores = score_versions(_labelled(spark, input_path), versions, ["fraud"])
     # Rounding lets scores tie that differ only in the order of a floating-point sum.
     scale = 10.0**SCORE_DECIMALS
@@ -84,9 +92,11 @@ def evaluate_models(spark: SparkSession, input_path: str, output_path: str) -> D
     return folder.replace(tables, ["model_name"])["summary"]
 
 
-def compare_versions(spark: SparkSession, input_path: str) -> DataFrame:
+def compare_versions(
+    spark: SparkSession, input_path: str, models_path: str | None = None
+) -> DataFrame:
     """Per label, how the decisions of each tree model's two newest versions relate."""
-    versions = SavedModels(spark, input_path).newest(TREE_KINDS, n_versions=2)
+    versions = SavedModels(spark, models_path or input_path).newest(TREE_KINDS, n_versions=2)
     by_name = (list(own) for _, own in groupby(versions, lambda version: version.model_name))
     pairs = [own for own in by_name if len(own) == 2]
     cells = [
@@ -117,12 +127,14 @@ def compare_versions(spark: SparkSession, input_path: str) -> DataFrame:
     )
 
 
-def staged_losses(spark: SparkSession, input_path: str) -> DataFrame:
+def staged_losses(
+    spark: SparkSession, input_path: str, models_path: str | None = None
+) -> DataFrame:
     """Log loss and accuracy of each current booster after each of its trees.
 
     A batch of tickets is reduced to one row per tree before it leaves its task.
     """
-    versions = SavedModels(spark, input_path).newest(["logit"])
+    versions = SavedModels(spark, models_path or input_path).newest(["logit"])
     stages = [(name, no) for name, _, model in versions for no in range(1, len(model.trees) + 1)]
 
     def measure(models: Sequence[TreeModel], table: pa.Table) -> pa.Table:
@@ -159,10 +171,11 @@ def prune_tree(
     output_path: str,
     model_name: str = "decision_tree",
     alphas: Sequence[float] = CCP_ALPHAS,
+    models_path: str | None = None,
 ) -> DataFrame:
     """Prune a stored tree at each cost per leaf; write `tree_nodes` and return the `results`."""
     sizes, pruned, nodes = [], [], []
-    for _, _, model in SavedModels(spark, input_path).newest(TREE_KINDS, model_name):
+    for _, _, model in SavedModels(spark, models_path or input_path).newest(TREE_KINDS, model_name):
         for number, alpha in enumerate(alphas):
             tree, risk = _prune_by_gini(model.trees[0], alpha)
             sizes.append((number, alpha, len(tree.leaves()), risk))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faresift.plans.training import LEARNERS, train
 from faresift.queries.ingestion import EXPORT_OUTCOMES
 from faresift.queries.scoring import tree_walk_sql
 from faresift.queries.shared import (
@@ -54,6 +55,14 @@ SELECT row_id, revision, version_no, score, prediction FROM scored
 """
 
 
+def stream_score_with_trained_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and register the second-order booster, then score each arriving revision with it."""
+    output = new_output(spark)
+    train(spark, folder, output, LEARNERS["newton_boosting"]).register("newton_boosting")
+    scores = tickets.score_with_registered(spark, folder, output).finish()
+    return scores.drop("model_name", "version_no")
+
+
 def stream_upsert_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The table of current tickets that the stream of revisions builds up."""
     return tickets.upsert_tickets(spark, folder, new_output(spark)).finish()

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.learners.boosting import LeafwiseBoosting
+from faresift.plans.export_training import train_on_exports
+from faresift.plans.publishing import retrain_and_publish
 from faresift.plans.training import LEARNERS, Run, train
 from faresift.queries.shared import new_output
+from faresift.schema import TICKETS, FeatureSpec
 from faresift.sources.tables import read_table
 from faresift.sources.upserts import newest_per_key
 
@@ -80,10 +83,8 @@ def learned_category_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The vector that the fraud network learns for each station, product and other value."""
     run = _run(spark, folder, "embedding_network")
     vectors = run.table("model/net_embeddings")
-    vectors = vectors.selectExpr("feature", "int(category) AS slot", "embedding")
-    slot = F.col("code") % LEARNERS["embedding_network"].code_limit
-    entries = run.table("model/dictionary").withColumn("slot", slot)
-    return entries.join(vectors, ["feature", "slot"]).drop("slot")
+    vectors = vectors.selectExpr("feature", "int(category) AS code", "embedding")
+    return run.table("model/dictionary").join(vectors, ["feature", "code"])
 
 
 def score_feed_with_new_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +92,15 @@ def score_feed_with_new_model(spark: SparkSession, folder: str) -> DataFrame:
     output = _run(spark, folder, "random_forest").output
     feed = newest_per_key(read_table(spark, folder, "ticket_feed"), ["row_id"], "revision")
     return Run.registered(spark, output.path, "random_forest").score(feed, ("row_id", "revision"))
+
+
+def train_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and register a tree on the raw exports, with their unlisted columns as features too."""
+    listed = FeatureSpec(TICKETS.categorical, ("montant", "distance_km"))
+    output = new_output(spark)
+    return train_on_exports(spark, folder, output, keep_unlisted=True, spec=listed).scores()
+
+
+def retrain_and_publish_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes, for raw tickets, of the booster's next saved version, trained on updated ones."""
+    return retrain_and_publish(spark, folder, new_output(spark)).nodes()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,16 +11,29 @@ from pyspark.sql.types import IntegralType, NumericType, StringType
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """The categorical and numeric features of a table keyed by `row_id` and labelled by `fraud`."""
+    """The categorical and numeric features of a table keyed by `row_id` and labelled by `fraud`.
+
+    `unscaled` names the numeric ones that training takes as they are.
+    """
 
     categorical: tuple[str, ...]
     numeric: tuple[str, ...]
+    unscaled: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.features:
             raise ValueError("at least one feature is needed")
         if len(set(self.columns)) != len(self.columns):
             raise ValueError("every column must have exactly one role")
+        if not set(self.unscaled) <= set(self.numeric):
+            raise ValueError("only numeric features can be unscaled")
+
+    def with_unscaled(self, names: Sequence[str]) -> FeatureSpec:
+        return FeatureSpec(self.categorical, (*self.numeric, *names), (*self.unscaled, *names))
+
+    @property
+    def scaled(self) -> tuple[str, ...]:
+        return tuple(name for name in self.numeric if name not in self.unscaled)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -120,6 +133,10 @@ RUN_METRICS = (
     "run_id bigint, entry_no int, metric_name string, epoch_no int, metric_value double, "
     "logged_at timestamp"
 )
+SAVED_MODELS = (
+    "model_id bigint, model_name string, version_no int, kind string, base_margin double, "
+    "registered_at timestamp"
+)
 TREE_NODES = (
     "tree_no int, node_no int, feature string, threshold double, left_values array<string>, "
     "missing_left boolean, left_no int, right_no int, gain double, n_legit bigint, "

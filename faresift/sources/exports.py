@@ -64,7 +64,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_tag AS shift",
     )
     numbered = lookup(tagged, shifts, ["file_name", "split_start"], "tag")
-    return numbered.selectExpr("file_name", "tag + shift AS line_no", "line")
+    rest = scanned.drop("file_name", "split_start").columns
+    return numbered.select("file_name", F.expr("tag + shift AS line_no"), *rest)
 
 
 def read_export_lines(folder: Folder, names: str = EXPORT_FILE) -> DataFrame:
@@ -72,6 +73,20 @@ def read_export_lines(folder: Folder, names: str = EXPORT_FILE) -> DataFrame:
     return number_lines(scan_exports(folder, folder.spark.read, names))
 
 
+def shared_header(lines: DataFrame) -> tuple[str, ...]:
+    """The column names in the first line of every file; none if there are no files."""
+    names = F.regexp_replace("line", '^\ufeff|"|\r$', "")
+    headers = lines.where("line_no = 1").select(names).dropna().distinct().limit(2).collect()
+    if len(headers) > 1:
+        raise ValueError(f"the exports have different headers: {[own for (own,) in headers]}")
+    return tuple(headers[0][0].split(";")) if headers else ()
+
+
+def content_digest() -> Column:
+    """An aggregate over a file's lines that changes when any of them does."""
+    return F.bit_xor(F.xxhash64("line_no", F.rtrim("line", F.lit("\r")))).alias("digest")
+
+
 def split_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add `is_skipped`, `has_width` and `fields`, the unquoted texts or nulls, to raw lines."""
     line = F.col("line")
@@ -136,13 +151,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return faulty.selectExpr("file_name", "line_no", "line", "outcome AS reason")
 
 
-def outcome_counts(parsed: DataFrame) -> DataFrame:
-    """Per file: its lines by outcome, and its accepted frauds and unlabelled rows."""
+def outcome_counts(parsed: DataFrame, *more: Column) -> DataFrame:
+    """Per file: its lines by outcome, its accepted frauds and unlabelled rows, and `more`."""
     return parsed.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES),
         F.count_if(is_accepted() & (F.col("fraud") == 1)).alias("n_fraud"),
         F.count_if(is_accepted() & F.isnull("fraud")).alias("n_unlabelled"),
+        *more,
     )
 
 

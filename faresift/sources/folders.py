@@ -36,6 +36,12 @@ class Folder:
     def __truediv__(self, name: object) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The path in full, the same however it was spelled."""
+        files, path = hadoop_path(self.spark, self.path)
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = hadoop_path(self.spark, self.path)
         return files.exists(path)
@@ -113,6 +119,10 @@ class Folder:
         editions = self.numbers()
         return self / editions[-1] if editions else None
 
+    def superseded(self, kept: int = 1) -> list[Folder]:
+        """All editions but the newest `kept`, oldest first, for the owner's retention job."""
+        return [self / number for number in self.numbers()[: -max(kept, 1)]]
+
     def supersede(self, fill: Callable[[Folder], object]) -> Folder:
         """Publish what `fill` writes as the next edition and return that edition."""
         while True:

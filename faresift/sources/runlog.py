@@ -84,10 +84,14 @@ class Registry:
             if (own / number).write(small_frame(own.spark, [entry], REGISTRY)):
                 return number
 
+    def newest(self, model_name: str) -> int:
+        if not (numbers := (self.folder / model_name).numbers()):
+            raise LookupError(f"{model_name} has no version in {self.folder.path}")
+        return numbers[-1]
+
     def run_id(self, model_name: str, version_no: int | None = None) -> int:
         """The run behind a version, by default the newest."""
-        own = self.folder / model_name
-        entry = own.latest() if version_no is None else own / version_no
-        if entry is None or not entry.exists():
+        number = self.newest(model_name) if version_no is None else version_no
+        if not (entry := self.folder / model_name / number).exists():
             raise LookupError(f"{model_name} has no such version in {self.folder.path}")
         return entry.read(REGISTRY).collect()[0].run_id

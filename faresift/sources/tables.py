@@ -27,6 +27,12 @@ def stable_id(*parts: object) -> int:
     return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:8]) >> 1
 
 
+def files_digest(location: Folder) -> int | None:
+    """Changes when a file is added, removed or rewritten. No file content is read."""
+    files = location.spark.read.format("binaryFile").load(location.path, recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 @dataclass(frozen=True)
 class TicketSource:
     """Tickets in a Parquet table."""
@@ -43,11 +49,7 @@ class TicketSource:
         return {"unlabelled": self.rows.where("fraud IS NULL OR fraud NOT IN (0, 1)")}
 
     def fingerprint(self) -> int:
-        """Changes when a file is added, removed or rewritten. No file content is read."""
-        reader = self.location.spark.read.format("binaryFile")
-        files = reader.load(self.location.path, recursiveFileLookup=True)
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return stable_id(self.spec, files.agg(digest).collect()[0][0])
+        return stable_id(self.spec, files_digest(self.location))
 
 
 class TextSource(TicketSource):
@@ -73,12 +75,16 @@ class TextSource(TicketSource):
         header = tuple(spark.read.csv(path, sep=";", header=True).columns)
         if {"row_id", *header} != set(self.spec.columns):
             raise ValueError(f"{path} has the columns {header}, not {self.spec.columns}")
-        lines = exports.read_export_lines(self.location, "*")
-        parsed = exports.parse_lines(lines, self.spec, header)
-        name = f"concat_ws('/', '{exports.EXPORT_FILE}', nullif(file_name, ''))"
-        line = f"if({self.READABLE}, NULL, line)"
-        slim = parsed.withColumns({"file_name": F.expr(name), "line": F.expr(line)})
-        return Folder.scratch(spark, "parsed").keep(lambda: slim)
+        # Lines are parsed before they are numbered, so that they are stored only once.
+        lines = exports.scan_exports(self.location, spark.read, "*").withColumn("line_no", F.lit(0))
+        parsed = exports.parse_lines(lines, self.spec, header).drop("line_no")
+        slim = parsed.withColumn("line", F.expr(f"if({self.READABLE}, NULL, line)"))
+        numbered = {
+            "file_name": f"concat_ws('/', '{exports.EXPORT_FILE}', nullif(file_name, ''))",
+            "outcome": "if(line_no = 1, 'skipped', outcome)",
+            "row_id": "row_id" if "row_id" in header else f"bigint({exports.LINE_ID})",
+        }
+        return exports.number_lines(slim).withColumns({x: F.expr(y) for x, y in numbered.items()})
 
 
 def read_tickets(spark: SparkSession, folder: str, spec: FeatureSpec = TICKETS) -> TicketSource:

@@ -71,6 +71,12 @@ class UpsertTable:
         untouched = stored.join(changes, keys, "left_anti")
         return newest_per_key(contested, keys, self.version).unionByName(untouched)
 
+    def superseded(self) -> list[Folder]:
+        """The bases and batches that compaction has folded in, for the owner's retention job."""
+        changes, pending = self.folder / "changes", self._parts()[1]
+        folded = [batch for batch in changes.superseded() if batch not in pending]
+        return (self.folder / "base").superseded() + folded
+
     def _parts(self) -> tuple[Folder | None, list[Folder]]:
         bases, changes = self.folder / "base", self.folder / "changes"
         folded = max(bases.numbers(), default=None)

@@ -18,6 +18,9 @@ from faresift.settings import NONE, Settings, setting, whole
 from faresift.sources.folders import Folder
 from faresift.sources.upserts import UpsertTable
 
+# By default the file source skips a file that is over a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace(Settings):
@@ -27,8 +30,9 @@ class Pace(Settings):
     files_per_batch: int | None = setting(None, whole(1) | NONE)
 
     @property
-    def options(self) -> dict[str, int]:
-        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+    def options(self) -> dict[str, int | str]:
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return {"maxFileAge": ANY_FILE_AGE, **limit}
 
 
 @dataclass(frozen=True)
@@ -66,8 +70,12 @@ def batch_table(folder: Folder, rows: DataFrame, keys: Sequence[str]) -> UpsertT
 def upsert_batch(table: UpsertTable, rows: DataFrame, batch_id: int) -> None:
     number = batch_id + 1
     if not table.upsert(rows.withColumn("batch_no", F.lit(number).cast("bigint")), number):
-        # A replayed batch is stored already, but only computing it commits the stream's state.
-        rows.write.format("noop").mode("append").save()
+        replay(rows)
+
+
+def replay(rows: DataFrame) -> None:
+    """A replayed batch is stored already, but only computing it commits the stream's state."""
+    rows.write.format("noop").mode("append").save()
 
 
 def keep_current(aggregates: DataFrame, keys: Sequence[str], folder: Folder, pace: Pace) -> Stream:

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faresift.functions.labels import decision
+from faresift.operators.encoding import count_unseen
 from faresift.plans.ingestion import ExportStore, ticket_table
 from faresift.plans.scoring import score_versions
-from faresift.runtime import spread
+from faresift.plans.training import Run
+from faresift.runtime import small_frame, spread
 from faresift.schema import EXPORT_LINES, TICKETS, FeatureSpec
 from faresift.sources import exports
 from faresift.sources.folders import Folder
 from faresift.sources.models import TREE_KINDS, SavedModels
+from faresift.sources.runlog import Registry
 from faresift.sources.tables import table_path
-from faresift.streaming.core import Pace, Stream, arriving, start
+from faresift.streaming.core import Pace, Stream, arriving, replay, start
+
+REGISTERED_SCORES = (
+    "row_id bigint, revision int, fraud int, n_unseen int, score double, prediction int, "
+    "model_name string, version_no int"
+)
 
 
 def arriving_tickets(spark: SparkSession, folder: str, pace: Pace, spec: FeatureSpec) -> DataFrame:
@@ -42,7 +51,7 @@ def ingest_exports(
     def load(batch: DataFrame, batch_id: int) -> None:
         has_numbers = "line_no" in batch.columns
         numbered = spread(batch, "line_no") if has_numbers else exports.number_lines(batch)
-        store.add(numbered, batch_id + 1)
+        store.add(numbered, Folder(spark, input_path).address, batch_id + 1)
 
     return Stream(start(lines.writeStream.foreachBatch(load), folder, pace), store.files)
 
@@ -68,11 +77,12 @@ def score_tickets(
     output_path: str,
     pace: Pace = Pace(),
     model_name: str = "newton_boosting",
+    models_path: str | None = None,
     spec: FeatureSpec = TICKETS,
 ) -> Stream:
     """Append one score per ticket revision, from the version that is current at the start."""
     folder = Folder(spark, output_path) / "score_stream"
-    versions = SavedModels(spark, input_path, spec).newest(TREE_KINDS, model_name)
+    versions = SavedModels(spark, models_path or input_path, spec).newest(TREE_KINDS, model_name)
     key = ["row_id", "revision"]
     # Scoring comes first so that only a few narrow columns are shuffled to drop repeats.
     scores = (
@@ -83,3 +93,40 @@ def score_tickets(
     table = folder / "table"
     writer = scores.writeStream.format("parquet").option("path", table.path)
     return Stream(start(writer, folder, pace), lambda: table.read(scores.schema))
+
+
+def score_with_registered(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    pace: Pace = Pace(),
+    model_name: str = "newton_boosting",
+    version_no: int | None = None,
+    spec: FeatureSpec = TICKETS,
+) -> Stream:
+    """Append one score per ticket revision, from a model that is registered in `output_path`.
+
+    Without a `version_no`, the stream keeps to the version that was the newest at its first start.
+    """
+    output = Folder(spark, output_path)
+    folder = output / f"{model_name}_stream"
+    if version_no is None:
+        newest = [(Registry(output / "registry").newest(model_name),)]
+        first = (folder / "version").keep(lambda: small_frame(spark, newest, "version_no int"))
+        version_no = first.first().version_no
+    run = Run.registered(spark, output_path, model_name, version_no, spec)
+    model, encoders = run.model(), run.encoders()
+    key, origin = ["row_id", "revision"], {"model_name": model_name, "version_no": version_no}
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        encoded = encoders.apply(batch.persist())
+        encoded = encoded.withColumn("n_unseen", count_unseen(spec.categorical))
+        scores = model.transform(encoded, [*key, "fraud", "n_unseen"])
+        scores = scores.withColumns({name: F.lit(value) for name, value in origin.items()})
+        if not (folder / "table" / (batch_id + 1)).write(scores):
+            replay(batch)
+        batch.unpersist()
+
+    feed = arriving_tickets(spark, input_path, pace, spec).select(*spec.columns, "revision")
+    query = start(feed.dropDuplicates(key).writeStream.foreachBatch(append), folder, pace)
+    return Stream(query, lambda: (folder / "table").read_parts("", REGISTERED_SCORES))

@@ -55,6 +55,7 @@ def test_replacing_adds_an_edition_and_removes_nothing(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     assert [folder.replace({"t": spark.range(n)})["t"].count() for n in (1, 2)] == [1, 2]
     assert folder.latest() == folder / 2 and (folder / 1 / "t").read().count() == 1
+    assert (folder.superseded(), folder.superseded(kept=2)) == ([folder / 1], [])
 
 
 def test_upserts_agree_in_any_order_with_replays_and_compaction(spark, tmp_path):
@@ -70,6 +71,9 @@ def test_upserts_agree_in_any_order_with_replays_and_compaction(spark, tmp_path)
         with pytest.raises(Exception, match="stop"):
             table.upsert(failing(spark))
         assert sorted(table.read().collect()) == expected
+        expired, needed = table.superseded(), table.read().inputFiles()
+        assert len(expired) == number + 2
+        assert not any(f"{folder.path}/" in file for folder in expired for file in needed)
 
 
 def test_registering_again_never_renumbers(spark, awkward, tmp_path):
@@ -121,3 +125,19 @@ def test_export_folders_load_like_the_line_table_and_only_once(spark, awkward, t
     deliver("c/data.csv", ["header", export_line()])
     store = ingestion.ingest_exports(spark, tmp_path / "in", tmp_path / "out")
     assert store.tickets().count() == expected.tickets().count() + 1
+
+
+def test_exports_of_one_name_load_from_each_folder_and_may_not_change(spark, tmp_path):
+    def deliver(name, n_lines):
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / "data.csv").write_text("header\r\n" + f"{export_line()}\r\n" * n_lines)
+
+    def load(name):
+        return ingestion.ingest_exports(spark, f"{tmp_path}/{name}", tmp_path / "out").tickets()
+
+    deliver("a", 2)
+    deliver("b", 3)
+    assert [load(name).count() for name in ("a", "b", "a/", "b")] == [2, 5, 5, 5]
+    deliver("a", 4)
+    with pytest.raises(ValueError, match="has changed"):
+        load("a")

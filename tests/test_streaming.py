@@ -1,17 +1,23 @@
-"""Streams give the batch answer through several batches, a restart and a replayed batch."""
+"""Streams give the batch answer through several batches, a restart, a replay and an old file."""
 
+import os
 import shutil
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from faresift.learners.boosting import NewtonBoosting
+from faresift.plans.training import train
 from faresift.queries import streams
+from faresift.schema import TICKETS
 from faresift.sources import upserts
+from faresift.sources.tables import read_table
 from faresift.streaming import monitors, tickets
 from faresift.streaming.core import Pace
-from tests.compare import assert_matches_sql
-from tests.tables import export_line
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.tables import export_line, read
 
 FILE_ACCOUNTS = f"SELECT * EXCLUDE (n_rejected) FROM ({streams.FILE_ACCOUNTS_SQL})"
 
@@ -34,23 +40,51 @@ def forget_commit(output, batch_id):
         commit.unlink()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_nothing_is_lost_or_counted_twice(spark, awkward, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
-    name, sql = JOBS[job]
-    source = shutil.copytree(awkward, tmp_path / "in", ignore=shutil.ignore_patterns(f"{name}.*"))
-    landing, output = source / f"{name}.parquet", tmp_path / "out"
+def run_in_steps(spark, job, tables, name, output, after_stop=lambda: None):
+    """Deliver a table in three files. The last lands after a stop, and is dated a month back."""
+    ignore = shutil.ignore_patterns(f"{name}.*")
+    landing = shutil.copytree(tables, output.parent / "in", ignore=ignore) / f"{name}.parquet"
     landing.mkdir()
-    table = pq.read_table(awkward / landing.name)
+    table = pq.read_table(tables / landing.name)
     for number, rows in enumerate(np.array_split(np.arange(len(table)), 3)):
         pq.write_table(table.take(rows), landing / f"{number}.parquet")
         if number == 1:
-            job(spark, source, output, Pace(files_per_batch=1)).finish()
+            job(spark, landing.parent, output, Pace(files_per_batch=1)).finish()
             forget_commit(output, 1)
-    result = job(spark, source, output).finish()
+            after_stop()
+    os.utime(landing / "2.parquet", (time.time() - 30 * 86_400,) * 2)
+    return job(spark, landing.parent, output).finish()
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_nothing_is_lost_or_counted_twice(spark, awkward, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+    name, sql = JOBS[job]
+    result = run_in_steps(spark, job, awkward, name, tmp_path / "out")
     if job is tickets.ingest_exports:
         result = result.select("file_name", "n_accepted", "n_fraud", "n_unlabelled")
-    assert_matches_sql(result, sql, source)
+    assert_matches_sql(result, sql, tmp_path / "in")
+
+
+def test_a_registered_model_scores_the_stream_as_it_scores_a_batch(spark, awkward, tmp_path):
+    output = tmp_path / "out"
+    run = train(spark, awkward, output, NewtonBoosting())
+
+    def register_another() -> None:
+        train(spark, awkward, output, NewtonBoosting(n_estimators=1))
+
+    job = tickets.score_with_registered
+    scores = run_in_steps(spark, job, awkward, "ticket_feed", output, register_another)
+    feed = read_table(spark, awkward, "ticket_feed").distinct()
+    batch = run.score(feed, ("row_id", "revision", "fraud"))
+    assert_same_rows(scores[batch.columns].collect(), batch.collect())
+    assert scores["model_name", "version_no"].distinct().collect() == [("newton_boosting", 1)]
+    found = scores.toPandas().merge(feed.toPandas(), on=["row_id", "revision"])
+    known = {name: [*read(awkward)[name], None] for name in TICKETS.categorical}
+    assert (found.n_unseen == (~found[list(known)].isin(known)).sum(axis=1)).all()
+    assert found.n_unseen.any() and found.score.nunique() > 10
+    query = streams.stream_score_with_trained_model(spark, awkward)
+    assert_same_rows(query.collect(), scores[query.columns].collect())
 
 
 def test_export_files_are_picked_up_as_they_land(spark, tmp_path):

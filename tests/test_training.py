@@ -1,5 +1,6 @@
 """The training job from raw tickets to a registered model."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,9 +14,11 @@ from faresift.learners.forests import DecisionTree
 from faresift.operators.metrics import METRICS
 from faresift.operators.votes import VOTES
 from faresift.plans import reports
+from faresift.plans.export_training import train_on_exports
 from faresift.plans.preparation import prepare
 from faresift.plans.training import LEARNERS, Run, predict, train
-from faresift.queries import training
+from faresift.queries import ingestion, training
+from faresift.schema import FeatureSpec
 from faresift.settings import Preparation
 from faresift.sources.runlog import Registry, RunLog
 from faresift.sources.tables import read_table, read_tickets
@@ -142,11 +145,46 @@ def test_learners_cope_with_next_to_no_rows(spark, tmp_path, name, n_rows):
     assert run.table("scores").where("score BETWEEN 0 AND 1").count() == n_rows
 
 
-def test_new_tickets_are_scored_by_the_registered_model(spark, awkward):
+def test_new_tickets_are_scored_by_the_registered_model(spark, awkward, tmp_path):
     scores = training.score_feed_with_new_model(spark, awkward).toPandas()
     newest = read(awkward, "ticket_feed").groupby("row_id").revision.max()
     assert sorted(zip(scores.row_id, scores.revision)) == list(newest.items())
-    assert scores.score.between(0, 1).all()
+    run = train(spark, awkward, tmp_path, LEARNERS["random_forest"])
+    key = ("row_id", "revision")
+    expected = run.score(read_table(spark, awkward, "ticket_feed"), key).toPandas()
+    both = scores.merge(expected, on=key)
+    assert np.allclose(both.score_x, both.score_y) and scores.score.nunique() > 10
+
+
+def test_exports_train_a_tree_on_every_accepted_labelled_line(spark, small):
+    scores = training.train_from_exports(spark, small).toPandas()
+    lines = labelled(ingestion.ingest_ticket_exports(spark, small).toPandas())
+    key = ["file_name", "line_no", "row_id", "fraud"]
+    assert_same_rows(scores[key].values, lines[key].values)
+    train_rows = scores[scores.subset_name == "train"]
+    assert len(scores) - len(train_rows) == -(-3 * len(scores) // 10)
+    assert train_rows.copies @ train_rows.fraud == 2 * (train_rows.fraud == 0).sum() // 5
+    assert 2 < scores.score.nunique() <= 32
+    for score, own in train_rows.groupby("score"):
+        assert score == pytest.approx(np.average(own.fraud, weights=own.copies))
+
+
+def test_unlisted_export_columns_are_unscaled_features_only_on_request(spark, toy, tmp_path):
+    (tmp_path / "text/lot").mkdir(parents=True)
+    # All lines share one id, and the last is deliberately corrupt.
+    text = read(toy).assign(row_id=1).to_csv(sep=";", index=False) + "5;a;b\n"
+    (tmp_path / "text/lot/data.csv").write_text("\ufeff" + text)
+    listed = FeatureSpec(TOY.categorical, ("weight",))
+    job = partial(train_on_exports, spark, tmp_path / "text", tmp_path / "out", spec=listed)
+    with pytest.raises(ValueError, match="have the columns"):
+        job()
+    done = job(keep_unlisted=True)
+    assert job(keep_unlisted=True).run == done.run
+    assert (done.scores().count(), done.store.rejected().count()) == (900, 1)
+    assert list(done.run.encoders().scaler.statistics) == ["weight"]
+    assert dict(done.run.table("reports/importances")["feature", "importance"].collect())["size"] > 0.2
+    again = done.run.score(read_table(spark, toy, "tickets")).toPandas().sort_values("row_id")
+    assert again.score.tolist() == done.scores().toPandas().sort_values("line_no").score.tolist()
 
 
 @pytest.mark.parametrize(
