@@ -17,7 +17,7 @@ ROUNDS = 4
 
 
 class Graph(NamedTuple):
-    """`features` has a row of weight numbers per template. `firsts` are the documents' first tokens.
+    """`features` has a row of weight numbers per template, and `firsts` start the documents.
 
     Skip edge i joins `hubs[i]`, a word's first mention, with `spokes[i]`, a later one. The edges of
     one hub lie together, and no token is the spoke of two.
@@ -56,7 +56,7 @@ class SkipChain(NamedTuple):
         beliefs, truth = self._propagate(graph), np.eye(len(self.chain))[:, labels]
         n_templates, features = len(graph.features), graph.features.ravel()
         errors = beliefs.tokens - truth
-        unary = [np.bincount(features, np.tile(row, n_templates), len(self.unary)) for row in errors]
+        unary = [np.bincount(features, np.tile(e, n_templates), len(self.unary)) for e in errors]
         joined = np.delete(np.arange(len(labels) - 1), graph.firsts[1:] - 1)
         chain = _expected(self.chain, *(end[:, joined] for end in beliefs.chain))
         chain -= truth[:, joined] @ truth[:, joined + 1].T

@@ -166,7 +166,8 @@ def _places(page: Page) -> list[float]:
         if element.tag == "main" or within(titles, element):
             scores[element] *= 3
     core = max(page.elements, key=scores.__getitem__)
-    inside, outside = (IN_ARTICLE, 2 * OUTSIDE) if core.tag == "article" else (IN_CONTAINER, OUTSIDE)
+    is_article = core.tag == "article"
+    inside, outside = (IN_ARTICLE, 2 * OUTSIDE) if is_article else (IN_CONTAINER, OUTSIDE)
     places = [outside] * len(blocks)
     places[core.first : core.end] = [inside] * (core.end - core.first)
     return [IN_FURNITURE if b.element in furniture else place for b, place in zip(blocks, places)]

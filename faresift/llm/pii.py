@@ -58,7 +58,7 @@ class Tagger:
 
     @classmethod
     def fit(cls, docs: DataFrame, training: TaggerTraining = TaggerTraining()) -> Tagger:
-        """Learn from made-up entities set into a sample of the `text` of `docs`, which may be empty."""
+        """Learn from made-up entities set into a sample of `text`. `docs` may be empty."""
         sample = bounded_sample(docs.select("text"), training.sample_rows, "text").dropna()
         cut = sample.select(F.make_valid_utf8(excerpt("text", training.excerpt_chars)))
         excerpts = [text for (text,) in cut.collect()]
@@ -111,7 +111,7 @@ class Tagger:
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Add `spans`: `kind`, `start`, `end` and `by_pattern` of all personal data in the whole `text`.
+    """Add `spans`: `kind`, `start`, `end` and `by_pattern` of the personal data in all of `text`.
 
     Positions count code points and ends are exclusive. Spans are ordered by start and then as in
     KINDS, and those of different kinds may overlap. The field never removes a pattern's span, and

@@ -85,7 +85,8 @@ def graph_of(texts: Texts, tokens: Words, known: pa.Array) -> Graph:
     gap = 3 * _GAP_CLASS.take(texts.array.take(gap_start, mode="clip"))
     gap += np.minimum(tokens.starts - gap_start, 3)
     gap[firsts] = 0
-    stutters = (tokens.codes == before(tokens.codes, -1)) | (tokens.codes == after(tokens.codes, -1))
+    stutters = tokens.codes == before(tokens.codes, -1)
+    stutters |= after(stutters, False)
 
     is_telling = (shape != LOWER) & (word == 0) & ~stutters & (tokens.ends - tokens.starts > 2)
     telling = np.flatnonzero(is_telling)
@@ -95,7 +96,8 @@ def graph_of(texts: Texts, tokens: Words, known: pa.Array) -> Graph:
     _, starts, sizes = np.unique(mention[order], return_index=True, return_counts=True)
     hubs, spokes = telling[order[starts]], telling[np.delete(order, starts)]
     mentions = np.zeros(len(word), np.intp)
-    mentions[hubs], mentions[spokes] = np.searchsorted(_MENTIONS, sizes, "right"), len(_MENTIONS) + 1
+    mentions[hubs] = np.searchsorted(_MENTIONS, sizes, "right")
+    mentions[spokes] = len(_MENTIONS) + 1
 
     attributes = {
         "word": word,

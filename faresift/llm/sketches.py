@@ -77,7 +77,7 @@ class Similarity:
         return sets
 
     def fingerprints(self, sets: list[np.ndarray]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """For sets that are not empty: 128-bit digests, a row of band keys, a row of sketch bytes."""
+        """Per set, none of them empty: a 128-bit digest, its band keys and its sketch bytes."""
         n_samples, generator = self.bands * self.rows, np.random.default_rng(self.seed)
         mixers = generator.integers(1 << 64, size=(2, n_samples, 1), dtype=np.uint64) | np.uint64(1)
         starts = offsets_of([len(own) for own in sets])[:-1]

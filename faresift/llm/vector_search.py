@@ -78,7 +78,8 @@ class VectorIndex:
 
         def dealt(rows: DataFrame, shard: Column, block: Column):
             tiles = rows.select("*", shard.alias("shard"), block.alias("block"))
-            return tiles.repartition(n_shards * n_blocks, "shard", "block").groupBy("shard", "block")
+            tiles = tiles.repartition(n_shards * n_blocks, "shard", "block")
+            return tiles.groupBy("shard", "block")
 
         def nearest(entries: pa.Table, asked: pa.Table) -> pa.Table:
             return _nearest(entries, asked, k, shortlist)

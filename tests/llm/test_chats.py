@@ -21,7 +21,8 @@ def assert_maximal(found, chats: dict[int, tuple]) -> None:
         expected.append((min(ids), 0, len(turns), len(ids), rendered(turns)))
     assert sorted(row[:5] for row in found) == sorted(expected)
     for row in found:
-        answers = [f"{text}<|im_end|>\n" for role, text in chats[row.conv_id] if role == "assistant"]
+        turns = chats[row.conv_id]
+        answers = [f"{text}<|im_end|>\n" for role, text in turns if role == "assistant"]
         assert [row.text[start:end] for start, end in row.trained_spans] == answers
 
 
@@ -45,7 +46,8 @@ def test_a_huge_conversation_comes_in_parts_and_absorbs_its_snapshot(spark, as_i
     # Made-up turns; the first is very long.
     turns = [("user", "x" * 1_000_000), *(("assistant", str(no)) for no in range(699))]
     rows = [(no, at, *turn) for no in (1, 2) for at, turn in enumerate(turns[: 350 * no])]
-    parts = sorted(format_chats(small_frame(spark, rows, LOG), ChatTemplate(part_turns=100)).collect())
+    log = small_frame(spark, rows, LOG)
+    parts = sorted(format_chats(log, ChatTemplate(part_turns=100)).collect())
     assert [row[:3] for row in parts] == [(2, part, 700) for part in range(7)]
     assert "".join(row.text for row in parts) == rendered(turns)
 

@@ -24,7 +24,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, small, tmp_path):
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         result = spark.read.parquet(str(tmp_path / name))
         assert name == "packing" or result.dtypes == docs.dtypes
-        planted_left.append(sorted(r.doc_id - 1000 for r in result.where("doc_id >= 1000").collect()))
+        planted_left.append(sorted(r.doc_id - 1000 for r in result.collect() if r.doc_id >= 1000))
         docs = result
     assert planted_left == [[2, 3, 4, 5, 5], [2, 4, 5], [2, 5], [2, 5], [2, 5]]
     clean = pd.read_parquet(tmp_path / "pii").set_index("doc_id").text

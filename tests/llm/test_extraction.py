@@ -61,7 +61,7 @@ def test_the_article_is_found_in_any_layout(fitted, layout):
 def test_neighbours_decide_a_doubtful_block(fitted):
     link = '<p><a href="/s">Source</a></p>'
     assert "Source" in main_text(f"<article><p>{ONE}</p>{link}<p>{TWO}</p></article>", fitted)
-    assert "Source" not in main_text(f"<article><p>{ONE}</p><div>{link * 3}</div></article>", fitted)
+    assert main_text(f"<article><p>{ONE}</p><div>{link * 3}</div></article>", fitted) == ONE
 
 
 def test_sample_pages_give_their_articles(spark, medium):
@@ -84,6 +84,6 @@ def test_odd_huge_repeated_and_no_pages(spark):
     }
     pages = with_clashes(small_frame(spark, enumerate([*expected] * 2), "no int, html string"))
     found = sorted(extract_main_text(pages, BlockClassifier.fit(pages)).drop("html").collect())
-    assert [(row.text, row.n_chars) for row in found] == [(x, len(x)) for x in expected.values()] * 2
+    assert [(r.text, r.n_chars) for r in found] == [(x, len(x)) for x in expected.values()] * 2
     assert found[0].result == "theirs"
     assert extract_main_text(pages.limit(0), BlockClassifier.fit(pages.limit(0))).collect() == []

@@ -21,7 +21,7 @@ def tangled_texts() -> list:
     texts += [edited(prose(150, 4), 2 + seed % 2, seed) for seed in range(80)]
     texts += [" ".join(road[start : start + 100]) for start in range(0, 300, 6)]
     texts += [f"{passage} {prose(2 + seed % 12, seed + 10)}" for seed in range(60)]
-    texts += [" ".join(words(102, seed)[:n]) for seed, few in ((5, 87), (6, 86)) for n in (102, few)]
+    texts += [prose(n, seed) for seed, few in ((5, 87), (6, 86)) for n in (102, few)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a b", "A\tb", "b a", "la " * 3, "la " * 900]
     texts += [prose(60_000, 7), edited(prose(60_000, 7), 100, 0)]
     random.Random(0).shuffle(texts)

@@ -84,9 +84,12 @@ def test_sample_documents_fill_all_but_the_last_sequences(spark, medium):
     assert_gapless(packed, 4096)
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_documents_come_back_whole_from_their_sequences(spark, name, by_word):
-    texts = [*ODD_TEXTS, "it 's \u0301e A\u03a3 a<|endoftext|>b\x1c\u2003c", prose(30_000, 1), "a " * 63]
+    tricky = "it 's ́e AΣ a<|endoftext|>b\x1c c"
+    texts = [*ODD_TEXTS, tricky, prose(30_000, 1), "a " * 63]
     docs = with_clashes(documents(spark, texts))
     pieces = token_pieces(docs, Vocabulary(path_of(name), 1, by_word), 64)
     parts = [

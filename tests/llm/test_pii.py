@@ -117,11 +117,11 @@ def test_sample_documents_keep_their_pattern_spans_and_clean_ones_get_none(spark
 def test_odd_texts_are_redacted_in_place(spark, tagger):
     expected = {text: text or "" for text in ODD_TEXTS} | {
         "\U0001f686 a@b.example, +1 4111 1111 1117 x": "\U0001f686 [EMAIL], [PHONE] x",
-        "a" * 500_000 + " " + "1" * 500_000 + " at 10.0.0.1": f"{'a' * 500_000} {'1' * 500_000} at [IP]",
+        f"{'a' * 500_000} {'1' * 500_000} at 10.0.0.1": f"{'a' * 500_000} {'1' * 500_000} at [IP]",
     }
     docs = with_clashes(documents(spark, [*expected] * 2))
     found = sorted(redact(docs, tagger).collect())
-    assert [(row.text, row.n_chars) for row in found] == [(x, len(x)) for x in expected.values()] * 2
+    assert [(r.text, r.n_chars) for r in found] == [(x, len(x)) for x in expected.values()] * 2
     spans = sorted(find_personal_data(docs, tagger).select("doc_id", "spans").collect())
     assert spans[0].spans == [] and spans[len(ODD_TEXTS)].spans[0] == ("email", 2, 13, True)
 

@@ -26,7 +26,9 @@ def test_sample_documents_make_even_shards(spark, medium, as_if_large):
     assert_gapless(found, "slot")
 
 
-@pytest.mark.parametrize("n_shards, growth, most_moved", [(8, 1, 0), (9, 1, 0.13), (7, 1, 0.14), (8, 2, 0.11)])
+@pytest.mark.parametrize(
+    "n_shards, growth, most_moved", [(8, 1, 0), (9, 1, 0.13), (7, 1, 0.14), (8, 2, 0.11)]
+)
 def test_rebalancing_moves_little_more_than_it_must(n_shards, growth, most_moved):
     loads = np.random.default_rng(0).integers(1000, size=4096)
     first = SlotMap(0, np.full(4096, 8), loads).rebalanced(loads, 8)
@@ -43,7 +45,9 @@ def test_versions_are_kept_and_only_moved_records_are_written(spark, medium, tmp
     assert (first.n_shards, second.n_shards, second.version) == (4, 5, 2)
     write_shards(docs, first, folder / "all")
     write_shards(docs, second, folder / "moved", since=first)
-    whole, moved = (dict((folder / x).read()["doc_id", "shard"].collect()) for x in ("all", "moved"))
+    whole, moved = (
+        dict((folder / name).read()["doc_id", "shard"].collect()) for name in ("all", "moved")
+    )
     assert whole == plans[0].shard.to_dict() and whole | moved == plans[1].shard.to_dict()
     assert plans[1]["size"][list(moved)].sum() < 0.25 * plans[1]["size"].sum()
 

@@ -82,7 +82,8 @@ def test_site_rules_on_odd_urls(spark):
 def test_sample_pages(spark, medium):
     judged = queries.url_verdicts(spark, medium).toPandas().merge(read(medium, "pages"))
     blocked = judged.url.str.contains(r"example\.org/(?:es/|en/1)|\.com/de/")
-    assert len(judged) == 250 and ((judged.verdict == "block") == blocked)[judged.rule.notna()].all()
+    assert len(judged) == 250
+    assert ((judged.verdict == "block") == blocked)[judged.rule.notna()].all()
     assert (judged.rule.notna() == judged.url.str.contains(r"\.org/|\.com/(?:de|fr)/")).all()
 
 

@@ -56,7 +56,7 @@ def test_sample_embeddings(spark, medium):
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [np.inf, 1.0], [1.0, 1.0, 1.0]]
-    rows = [(0, [1.0, 0.0]), (2, [1.0, 2.0]), (1, [1.0, -2.0]), (1, [1.0, -2.0]), (None, [1.0, 0.0])]
+    rows = [(0, [1.0, 0.0]), (2, [1.0, 2.0]), *[(1, [1.0, -2.0])] * 2, (None, [1.0, 0.0])]
     table = with_clashes(small_frame(spark, [*rows, *enumerate(unusable, 10)], VECTORS))
     found = VectorIndex.build(table).search(table.where("vec_id = 0 OR vec_id >= 10"))
     assert sorted(found.collect()) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]
