@@ -137,7 +137,10 @@ class StumpBooster:
             while True:
                 histogram = np.bincount(slots, weights, 2 * n_cells).reshape(2, -1)
                 costs = self._gini(histogram)
-                stump = self._zoomed(histogram) if self._bins.coarse else self._best(histogram, costs)
+                if self._bins.coarse:
+                    stump = self._zoomed(histogram)
+                else:
+                    stump = self._best(histogram, costs)
                 if stump is None:
                     return
                 cut = self._cut_of(stump)

@@ -197,4 +197,4 @@ class Bins:
             is_missing = column.is_null(nan_is_null=True).to_numpy()
             own[:] = np.where(is_missing, MISSING, feature.places(column) + 1)
         columns = {slot: rows[self.features[slot].name] for slot in by_value}
-        return Columns(matrix, {slot: own.to_numpy().astype(float) for slot, own in columns.items()})
+        return Columns(matrix, {slot: np.array(own, float) for slot, own in columns.items()})

@@ -115,7 +115,8 @@ class Grower:
             requests = self._requests(waiting, plans, trees)
             searched = [(r.node, numbers) for r in requests for numbers in r.searches.values()]
             places = [(numbers[0], node) for node, numbers in searched]
-            findings = self.settle(self._examine(requests, plans, trees, kept), places, plans, trees)
+            findings = self._examine(requests, plans, trees, kept)
+            findings = self.settle(findings, places, plans, trees)
             for (node, numbers), finding in zip(searched, findings):
                 for number in numbers if finding else ():
                     _record(trees[number], node, finding, plans[number].rule)
@@ -157,7 +158,7 @@ class Grower:
     ) -> list[Finding | None]:
         """Zoom in until the findings at these (tree, node) places have no doubt left."""
         findings = list(findings)
-        while asked := [(no, d) for no, own in enumerate(findings) if own for d in own.open_doubts()]:
+        while asked := [(no, d) for no, f in enumerate(findings) if f for d in f.open_doubts()]:
             jobs = []
             for no, doubt in asked:
                 search = partial(best_zoomed_split, doubt=doubt, rule=plans[places[no][0]].rule)

@@ -28,7 +28,9 @@ class Histogram(NamedTuple):
     ends: np.ndarray | None = None
 
     @classmethod
-    def tally(cls, slots: np.ndarray, sums: np.ndarray, ends: np.ndarray | None = None) -> Histogram:
+    def tally(
+        cls, slots: np.ndarray, sums: np.ndarray, ends: np.ndarray | None = None
+    ) -> Histogram:
         """Add up entries by their slot. The work follows the entries, however large slots get."""
         names, size = None, slots.max() + 1
         if size > SPARSE * len(slots):
@@ -87,5 +89,5 @@ class Histogram(NamedTuple):
         chained = cls(np.concatenate(cells), np.concatenate(sums, axis=1))
         if all(own is None for own in ends):
             return chained
-        ends = [np.full((2, len(at)), np.inf) if own is None else own for at, own in zip(cells, ends)]
+        ends = [np.full((2, len(p.cells)), np.inf) if p.ends is None else p.ends for p in parts]
         return chained._replace(ends=np.concatenate(ends, axis=1))

@@ -51,7 +51,7 @@ class GrowthRule:
         return self.criterion != "newton"
 
     def gains(self, apart: np.ndarray, total: np.ndarray, checked: bool = True) -> np.ndarray:
-        """The gain of setting each column of sums apart; if `checked`, -inf for too small a leaf."""
+        """The gain of setting each column of sums apart; if `checked`, -inf for a small leaf."""
         rest = total[:, None] - apart
         gains = self.cost(total) - self.cost(apart) - self.cost(rest)
         if checked:

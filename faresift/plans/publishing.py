@@ -60,9 +60,11 @@ def retrain_and_publish(
     to a folder under `output_path/published`. The same inputs lead to the same folder, so a rerun
     adds nothing.
     """
-    output, earlier = Folder(spark, output_path), SavedModels(spark, models_path or input_path, spec)
+    output = Folder(spark, output_path)
+    earlier = SavedModels(spark, models_path or input_path, spec)
     feed = files_digest(Folder(spark, table_path(input_path, "ticket_feed")))
-    updated = output / "updated" / stable_id(read_tickets(spark, input_path, spec).fingerprint(), feed)
+    tickets = read_tickets(spark, input_path, spec).fingerprint()
+    updated = output / "updated" / stable_id(tickets, feed)
     (updated / "tickets.parquet").keep(
         lambda: merge_feed(spark, input_path, updated.path, spec).drop("revision")
     )
@@ -74,14 +76,15 @@ def retrain_and_publish(
     folder = output / "published" / stable_id(run.run_id, registry)
     own_versions = F.when(F.col("model_name") == learner.name, F.col("version_no"))
     last_id, last_version = earlier.table().agg(F.max("model_id"), F.max(own_versions)).first()
-    entry = ((last_id or 0) + 1, learner.name, (last_version or 0) + 1, model.kind, model.base_margin)
+    model_id = (last_id or 0) + 1
+    entry = (model_id, learner.name, (last_version or 0) + 1, model.kind, model.base_margin)
 
     def write(to: Folder) -> None:
         rows = prepare(spark, updated.path, output_path, learner.preparation, spec).data
         nodes = raw_nodes(model, run.encoders(), rows.subset("train"))
         added = {
             "saved_models": small_frame(spark, [(*entry, datetime.now(UTC))], SAVED_MODELS),
-            "tree_nodes": nodes.withColumn("model_id", F.lit(entry[0]).cast("bigint")),
+            "tree_nodes": nodes.withColumn("model_id", F.lit(model_id).cast("bigint")),
         }
         tables = {name: earlier.table(name).unionByName(own) for name, own in added.items()}
         for name in ("net_embeddings", "net_units"):
@@ -90,7 +93,7 @@ def retrain_and_publish(
         to.fill({f"{name}.parquet": table for name, table in tables.items()})
 
     folder.publish(write)
-    return Publication(SavedModels(spark, folder.path, spec), entry[0])
+    return Publication(SavedModels(spark, folder.path, spec), model_id)
 
 
 def raw_nodes(model: TreeModel, encoders: Encoders, training_rows: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def best_cut(options, label, weight, criterion="gini", min_leaf=0):
 
 
 def sorted_search(columns, amount, weight):
-    """(feature, threshold) of the least-squares cut of `amount`, which for labels is the gini one."""
+    """(feature, threshold) of the least-squares cut of `amount`; for labels, the gini cut."""
     best = (-np.inf, None, None)
     for feature, column in enumerate(columns.T):
         order = np.argsort(column)

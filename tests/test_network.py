@@ -91,7 +91,8 @@ def test_a_leg_reads_each_row_once_and_averages_a_vector_over_the_blocks_that_sa
     one, other = leg(0, 1, 4999), leg(1, 2, 2)
     assert one["loss"][1] == 3 and one[0].rows.tolist() == [0, 1]
     both, alone = table(one, other), (table(one), table(other))
-    expected = [alone[0][0], (alone[0][1] + alone[1][1]) / 2, alone[1][2], start["embeddings"][0, 3]]
+    untouched = start["embeddings"][0, 3]
+    expected = [alone[0][0], (alone[0][1] + alone[1][1]) / 2, alone[1][2], untouched]
     assert np.allclose(both[:4], expected, rtol=0, atol=1e-7)
     assert not np.allclose(both[4999], start["embeddings"][0, 4999], rtol=0, atol=1e-5)
 

@@ -24,8 +24,10 @@ def test_the_published_version_scores_raw_tickets_as_the_trained_model_does(
     folder = request.getfixturevalue(tables)
     published = retrain_and_publish(spark, folder, tmp_path, learner)
     (version,) = published.models.newest(["mean", "logit"], learner.name)
-    run, updated = Run.registered(spark, tmp_path, learner.name), ingestion.merge_feed(spark, folder, tmp_path)
-    assert_same_rows(version.model.transform(updated, ["row_id"]).collect(), run.score(updated).collect())
+    run = Run.registered(spark, tmp_path, learner.name)
+    updated = ingestion.merge_feed(spark, folder, tmp_path)
+    scores = version.model.transform(updated, ["row_id"])
+    assert_same_rows(scores.collect(), run.score(updated).collect())
 
     nodes = published.nodes().toPandas().set_index(["tree_no", "node_no"])
     counts, inner = nodes[["n_legit", "n_fraud"]], nodes.dropna(subset="feature").reset_index()
@@ -46,7 +48,8 @@ def test_older_versions_stay_and_a_rerun_adds_nothing(spark, awkward, tmp_path):
         older = published.models.table(name).where(f"model_id != {published.model_id}")
         assert_same_rows(older.collect(), spark.read.parquet(f"{awkward}/{name}.parquet").collect())
     last = read(awkward, "saved_models").query("model_name == 'newton_boosting'").version_no.max()
-    compared = scoring.compare_versions(spark, awkward, copy).where("model_name = 'newton_boosting'")
+    compared = scoring.compare_versions(spark, awkward, copy)
+    compared = compared.where("model_name = 'newton_boosting'")
     assert compared["old_version", "new_version"].distinct().collect() == [(last, last + 1)]
     summary = scoring.evaluate_models(spark, awkward, tmp_path, copy).toPandas()
     assert ("newton_boosting", last + 1) in pd.MultiIndex.from_frame(summary[scoring.VERSION])

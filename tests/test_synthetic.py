@@ -99,7 +99,9 @@ def test_mixed_smote_counts_categories_in_distance_and_takes_their_mode(spark, r
             assert Counter(values)[chosen] == max(Counter(values).values())
 
 
-@pytest.mark.parametrize("n_points, method", [(900, "exact"), (900, "approximate"), (9000, "approximate")])
+@pytest.mark.parametrize(
+    "n_points, method", [(900, "exact"), (900, "approximate"), (9000, "approximate")]
+)
 def test_mixed_neighbours_are_as_good_among_few_points_as_among_many(spark, n_points, method):
     random = np.random.default_rng(3)
     numbers = pd.DataFrame(random.normal(size=(n_points, 4)))

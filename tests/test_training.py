@@ -182,7 +182,8 @@ def test_unlisted_export_columns_are_unscaled_features_only_on_request(spark, to
     assert job(keep_unlisted=True).run == done.run
     assert (done.scores().count(), done.store.rejected().count()) == (900, 1)
     assert list(done.run.encoders().scaler.statistics) == ["weight"]
-    assert dict(done.run.table("reports/importances")["feature", "importance"].collect())["size"] > 0.2
+    importances = done.run.table("reports/importances")
+    assert importances.where("feature = 'size'").first().importance > 0.2
     again = done.run.score(read_table(spark, toy, "tickets")).toPandas().sort_values("row_id")
     assert again.score.tolist() == done.scores().toPandas().sort_values("line_no").score.tolist()
 
