@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,9 @@ from faresift.runtime import ship_package
 
 # Kernels see about this much text at once, so their arrays stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
+# Spark's default batches of 10,000 texts take tens of megabytes in both the JVM and the worker.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ALL_BYTES = bytes(range(256))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -91,15 +94,18 @@ class Words(NamedTuple):
         return np.searchsorted(self.offsets, positions, "right") - 1
 
     def hashes(self) -> np.ndarray:
-        distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashed.take(self.codes)
+        return hashes_of(self.vocabulary).take(self.codes)
 
     def runs(self, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         """The words of each run as a list of strings."""
         return lists(self.vocabulary.take(self.codes[ranges(starts, lengths)]), lengths)
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    each = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, each), np.uint64, len(each))
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every `size` consecutive word hashes."""
     count = max(len(words) - size + 1, 0)
@@ -139,7 +145,7 @@ def map_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Run `kernel` on chunks of `rows` and their `text`. It yields the columns of `schema`."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
 
@@ -160,7 +166,7 @@ def with_text_results(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `kernel` computes per text. Only `text` leaves the JVM."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
@@ -182,3 +188,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and bound the session's Arrow batches unless the user has chosen a bound."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import batched, chain, pairwise
+from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from faresift.llm.texts import WHITE_SPACE, Texts, Words, map_texts, offsets_of, ranges
+from faresift.llm.texts import WHITE_SPACE, Texts, Words, hashes_of, map_texts, offsets_of, ranges
 
 ID = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
-CHUNK_BYTES = 2 << 20
+# A worker remembers words and their ids up to this size, in a table of so many slots.
+MEMORY_BYTES = 40 << 20
+MEMORY_SLOTS = 1 << 22
+
+_ID_LISTS = pa.large_list(pa.uint32())
 
 
 @dataclass(frozen=True)
@@ -47,53 +51,86 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 4096
         n_pieces = -(-totals // max_length)
         owner, piece = np.repeat(np.arange(len(rows)), n_pieces), ranges(0, n_pieces)
         lengths = np.minimum(totals[owner] - piece * max_length, max_length)
-        buffers = [None, pa.py_buffer(offsets_of(lengths * ID.itemsize)), pa.py_buffer(ids)]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+        packed = _binary(ids, offsets_of(lengths * ID.itemsize))
         yield rows["doc_id"].take(owner), piece, piece * max_length, lengths, packed
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     texts = docs.selectExpr("doc_id", "make_valid_utf8(text) AS text")
-    return map_texts(texts, cut, schema, CHUNK_BYTES)
+    return map_texts(texts, cut, schema)
 
 
 class _Encoder:
+    """Remembered words lie in flat arrays, which take a fraction of a dictionary's memory."""
+
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokenizer = Tokenizer.from_file(vocabulary.path)
         self._by_word = vocabulary.by_word
-        self._remembered: dict[str, bytes] = {}
+        self._slots = np.zeros(MEMORY_SLOTS, np.int32)
+        self._words, self._ids = _Shelf(), _Shelf()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one row, and the offset of each text's."""
         if not self._by_word:
             return _unpack(self._tokenise([text.decode() for text in texts.each()]))
         words = Words.of(texts, WHITE_SPACE, lower=False)
-        ids, offsets = _unpack(self._look_up(words.vocabulary.to_numpy(zero_copy_only=False)))
-        lengths = np.diff(offsets).take(words.codes)
-        in_order = ids.take(ranges(offsets.take(words.codes), lengths))
-        return in_order, offsets_of(lengths)[words.offsets]
-
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        encoded = np.fromiter(map(self._remembered.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = np.array(self._tokenise(words[new]), object)
-        if len(self._remembered) < REMEMBERED_WORDS:
-            self._remembered.update(zip(words[new], encoded[new]))
-        return encoded
-
-    def _tokenise(self, texts: Sequence[str]) -> list[bytes]:
-        encoded = []
-        for batch in batched(texts, 512):
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            each = [encoding.ids for encoding in encodings]
-            data = np.fromiter(chain.from_iterable(each), ID).tobytes()
-            offsets = offsets_of([len(ids) * ID.itemsize for ids in each]).tolist()
-            encoded += [data[start:end] for start, end in pairwise(offsets)]
-        return encoded
-
-
-def _unpack(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = Texts.joined(encoded)
-    return np.frombuffer(data, ID), offsets // ID.itemsize
+        ids, offsets = _unpack(self._look_up(words.vocabulary).take(words.codes))
+        return ids, offsets[words.offsets]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        slots = (hashes_of(words) % MEMORY_SLOTS).view(np.int64)
+        entries, spelled = self._slots.take(slots), words.cast(pa.large_binary())
+        is_new = pc.not_equal(self._words.items().take(entries), spelled)
+        new = np.flatnonzero(is_new)
+        encoded = self._tokenise(words.take(new).to_numpy(zero_copy_only=False))
+
+        free = np.flatnonzero(entries[new] == 0)
+        kept = spelled.take(new[free]), encoded.take(free)
+        if self._words.has_room(kept[0]) and self._ids.has_room(kept[1]):
+            self._slots[slots[new[free]]] = self._words.add(kept[0])
+            self._ids.add(kept[1])
+        return pc.replace_with_mask(self._ids.items().take(entries), is_new, encoded)
+
+    def _tokenise(self, texts: Sequence[str]) -> pa.Array:
+        """Each text's ids as bytes."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        each = [own.ids for batch in batched(texts, 512) for own in encode(batch)]
+        ids = pa.array(each, _ID_LISTS)
+        return _binary(ids.values.to_numpy(), ids.offsets.to_numpy() * ID.itemsize)
+
+
+class _Shelf:
+    """Byte strings in a buffer of fixed size. Item 0 is empty and stands for a free slot."""
+
+    def __init__(self) -> None:
+        self._data = np.empty(MEMORY_BYTES // 2, np.uint8)
+        self._offsets, self._count = np.zeros(MEMORY_SLOTS // 2, np.int64), 1
+
+    def items(self) -> pa.Array:
+        return _binary(self._data, self._offsets[: self._count + 1])
+
+    def has_room(self, items: pa.Array) -> bool:
+        fits = self._offsets[self._count] + items.nbytes <= len(self._data)
+        return fits and self._count + len(items) < len(self._offsets)
+
+    def add(self, items: pa.Array) -> np.ndarray:
+        """Store the items and return their numbers."""
+        (data, offsets), first = _unpack(items, np.dtype(np.uint8)), self._count
+        start, self._count = self._offsets[first], first + len(items)
+        self._data[start : start + len(data)] = data
+        self._offsets[first : self._count + 1] = start + offsets
+        return np.arange(first, self._count)
+
+
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _unpack(items: pa.Array, kind: np.dtype = ID) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in an unsliced binary array, and the offset of each item's."""
+    _, offsets, data = items.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(items) + 1) // kind.itemsize
+    return np.frombuffer(data, kind, offsets[-1]), offsets
 
 
 @lru_cache(maxsize=1)
