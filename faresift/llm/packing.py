@@ -56,7 +56,7 @@ def pack_pieces(
         if exchange and not count:
             break
         n_partitions = count // partition_pieces + 1
-        partition = first + F.pmod(F.xxhash64("sequence_id"), F.lit(n_partitions))
+        partition = first + F.pmod(F.hash("sequence_id"), F.lit(n_partitions))
         plan = materialise(_repack(waiting, partition, n_partitions, capacity))
         settled.append(plan.where(~unsettled))
         waiting, first = plan.where(unsettled), first + n_partitions
@@ -136,7 +136,7 @@ def _repack(plan: DataFrame, partition: Column, n_partitions: int, capacity: int
 
     return (
         plan.select("serial", "length", "sequence_id", "offset", partition.alias("partition"))
-        .repartition(n_partitions, "partition")
+        .repartitionById(n_partitions, "partition")
         .groupBy("partition")
         .applyInArrow(pack, ", ".join(f"{name} bigint" for name in _PLAN))
     )

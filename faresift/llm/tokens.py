@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,7 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokenizer = Tokenizer.from_file(vocabulary.path)
         self._by_word = vocabulary.by_word
+        self._letters_pass = vocabulary.by_word and _passes_letters(self._tokenizer)
         self._slots = np.zeros(MEMORY_SLOTS, np.int32)
         self._words, self._ids = _Shelf(), _Shelf()
 
@@ -92,12 +94,27 @@ class _Encoder:
 
     def _tokenise(self, texts: Sequence[str]) -> pa.Array:
         """Each text's ids as bytes."""
+        is_plain = [self._letters_pass and not text.strip(string.ascii_lowercase) for text in texts]
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        each = [own.ids for batch in batched(texts, 512) for own in encode(batch)]
+        others = batched((text for text, plain in zip(texts, is_plain) if not plain), 512)
+        encodings, split = chain.from_iterable(map(encode, others)), self._tokenizer.model.tokenize
+        each = [
+            [token.id for token in split(text)] if plain else next(encodings).ids
+            for text, plain in zip(texts, is_plain)
+        ]
         ids = pa.array(each, _ID_LISTS)
         return _binary(ids.values.to_numpy(), ids.offsets.to_numpy() * ID.itemsize)
 
 
+def _passes_letters(tokenizer: Tokenizer) -> bool:
+    """Whether a word of a-z reaches the model as it is, so that it can skip the steps before."""
+    word = string.ascii_lowercase
+    normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else []
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return [part for part, _ in parts] == [word] and not any(map(str.isalpha, added))
+
+
 class _Shelf:
     """Byte strings in a buffer of fixed size. Item 0 is empty and stands for a free slot."""
 
