@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from faresift.llm.texts import unused_name
 from faresift.operators.joins import lookup
-from faresift.runtime import materialise, small_frame
+from faresift.runtime import materialise, small_frame, spread
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "tokens array<string>, rarest string, support bigint, confidence double"
+# A larger index is joined through a shuffle, in which Spark splits the lists of common tokens.
+BROADCAST_RULES = 200_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 
@@ -153,9 +155,8 @@ def _part(url: Column | str, group: int) -> Column:
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each basket with each rule all of whose `tokens` it `has`, through the inverted index."""
-    index = rules.groupBy(F.col("rarest").alias("token")).agg(
-        F.collect_list(F.struct(*rules.columns)).alias("filed")
-    )
-    fitting = F.filter("filed", lambda rule: F.size(F.array_except(rule["tokens"], "has")) == 0)
-    postings = baskets.withColumn("token", F.explode("has"))
-    return lookup(postings, index, ["token"], "has").select(*baskets.columns, F.inline(fitting))
+    index = materialise(rules)
+    if index.count() <= BROADCAST_RULES:
+        index = F.broadcast(index)
+    postings = spread(baskets, "has").withColumn("rarest", F.explode("has"))
+    return postings.join(index, "rarest").where("size(array_except(tokens, has)) = 0")

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from faresift.llm import queries
+from faresift.llm import queries, urls
 from faresift.llm.urls import RULES_SCHEMA, Mining, judge_urls, mine_rules
 from faresift.operators import joins
 from faresift.runtime import small_frame
@@ -36,6 +36,7 @@ def tokens(url: str) -> list[str]:
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_rules_equal_brute_force_and_judge_held_out_urls(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(urls, "BROADCAST_RULES", broadcast_rows)
     rows, seen, hits = made_up_urls(900, 0), Counter(), Counter()
     for url, unwanted in rows:
         for part in (part for n in range(1, 5) for part in combinations(tokens(url), n)):
