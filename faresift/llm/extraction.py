@@ -68,7 +68,7 @@ class BlockClassifier:
                     labels += [place == IN_ARTICLE for _, place in told]
             yield shapes, labels
 
-        sample = bounded_sample(pages.select(F.col("html").alias("text")), sample_pages, "text")
+        sample = bounded_sample(pages, sample_pages, "html", F.col("html").alias("text"))
         table = map_texts(sample, examples, "shape array<double>, is_content boolean").toArrow()
         start = weights = np.array(cls.weights)
         shapes = table["shape"].combine_chunks().flatten().to_numpy().reshape(-1, len(start))

@@ -14,16 +14,21 @@ def draw(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
-def bounded_sample(rows: DataFrame, size: int, *keys: Column | str) -> DataFrame:
-    """At most `size` rows, the same in any partitioning. Only about that many are shuffled."""
-    rate = 1.5 * size / max(rows.count(), 1)
-    return rows.where(draw(*keys) < rate).orderBy(draw(*keys)).limit(size)
+def bounded_sample(rows: DataFrame, size: int, key: str, value: Column | str) -> DataFrame:
+    """The `value` of at most `size` distinct keys, the same in any partitioning.
+
+    Only about that many values are shuffled.
+    """
+    drawn = rows.where(F.isnotnull(key) & (draw(key) < 1.5 * size / max(rows.count(), 1)))
+    turns = drawn.select(draw(key).alias("turn"), value).distinct()
+    return turns.orderBy("turn").limit(size).drop("turn")
 
 
 def excerpt(text: str, length: int) -> Column:
     """`length` characters from a random place of a text, or all of a shorter one."""
     places = F.greatest(F.length(text) - length + 1, F.lit(1))
-    return F.substring(text, (F.pmod(F.xxhash64(text), places) + 1).cast("int"), F.lit(length))
+    start = (F.pmod(F.xxhash64(text), places) + 1).cast("int")
+    return F.make_valid_utf8(F.substring(text, start, F.lit(length)))
 
 
 def descend(

@@ -130,7 +130,7 @@ def _sample(labelled: DataFrame, training: LanguageTraining) -> list[tuple[str,
     sample = (
         labelled.withColumn("turn", draw("text") * roots[F.col("lang")])
         .where((F.col("turn") < per_root) & (F.octet_length("text") > 0))
-        .select("turn", "lang", F.make_valid_utf8(excerpt("text", training.excerpt_chars)))
+        .select("turn", "lang", excerpt("text", training.excerpt_chars))
         .distinct()
         .orderBy("turn", "lang")
         .limit(training.sample_rows)

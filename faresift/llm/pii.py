@@ -59,9 +59,9 @@ class Tagger:
     @classmethod
     def fit(cls, docs: DataFrame, training: TaggerTraining = TaggerTraining()) -> Tagger:
         """Learn from made-up entities set into a sample of `text`. `docs` may be empty."""
-        sample = bounded_sample(docs.select("text"), training.sample_rows, "text").dropna()
-        cut = sample.select(F.make_valid_utf8(excerpt("text", training.excerpt_chars)))
-        excerpts = [text for (text,) in cut.collect()]
+        cut = excerpt("text", training.excerpt_chars)
+        sample = bounded_sample(docs, training.sample_rows, "text", cut)
+        excerpts = [text for (text,) in sample.collect()]
         made = pii_examples.examples(excerpts, training.sample_rows, training.seed)
         return cls.fit_examples(list(made), training)
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from faresift.llm.codes import MultiIndex, Rotation
@@ -21,6 +21,8 @@ from faresift.llm.fitting import bounded_sample
 from faresift.llm.texts import Texts
 from faresift.runtime import materialise, ship_package
 
+MAX_TASKS = 100_000
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -32,9 +34,9 @@ class Hashing:
 
     bits: int = 256
     sample_rows: int = 8192
-    shard_rows: int = 32_768
+    shard_rows: int = 16_384
     block_queries: int = 4096
-    shortlist: int = 1024
+    shortlist: int = 640
 
     def __post_init__(self) -> None:
         if self.bits <= 0 or self.bits % 64:
@@ -60,7 +62,7 @@ class VectorIndex:
         vectors = materialise(_usable(embeddings))
         length = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
         regular = vectors.where(F.size("vector") == length)
-        sample = bounded_sample(regular, hashing.sample_rows, "vec_id").toArrow()
+        sample = bounded_sample(regular, hashing.sample_rows, "vec_id", "vector").toArrow()
         points = _matrix(sample["vector"], length) if len(sample) else np.zeros((1, length))
         rotation = Rotation.fit(points, hashing.bits)
         return cls(materialise(_with_codes(vectors, rotation)), rotation, hashing)
@@ -74,12 +76,14 @@ class VectorIndex:
         coded = materialise(_with_codes(_usable(queries), self.rotation))
         n_shards = self.entries.count() // self.hashing.shard_rows + 1
         n_blocks = coded.count() // self.hashing.block_queries + 1
+        n_tasks = min(n_shards * n_blocks, MAX_TASKS)
         shortlist = None if exact else max(self.hashing.shortlist, k + 1)
 
-        def dealt(rows: DataFrame, shard: Column, block: Column):
+        def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
             tiles = rows.select("*", shard.alias("shard"), block.alias("block"))
-            tiles = tiles.repartition(n_shards * n_blocks, "shard", "block")
-            return tiles.groupBy("shard", "block")
+            task = F.expr(f"int((shard * {n_blocks}L + block) % {n_tasks})")
+            tiles = tiles.withColumn("task", task)
+            return tiles.repartitionById(n_tasks, "task").groupBy("task", "shard", "block")
 
         def nearest(entries: pa.Table, asked: pa.Table) -> pa.Table:
             return _nearest(entries, asked, k, shortlist)
