@@ -47,7 +47,7 @@ MAX_SUMS = 1 << 20
 # A sum's key is its cell, followed by a bit per watched cut and one for the label.
 PATTERN_BITS = 37
 # The sums of this many neighbouring cells are merged by one task.
-CELLS_PER_KEY = 512
+CELLS_PER_KEY = 1024
 STUMP_RULE = GrowthRule("gini", max_depth=1, min_samples_leaf=0)
 
 

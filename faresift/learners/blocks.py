@@ -6,9 +6,11 @@ pass over cached arrays needs neither query planning nor a conversion of rows to
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import cache
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -122,6 +124,7 @@ class Blocks:
         """
 
         def summarise_partition(blocks: Iterator[Block]) -> Iterable[tuple[Hashable, Any]]:
+            _settle_worker()
             merged: dict = {}
             for block in blocks:
                 for key, part in summarise(block):
@@ -150,6 +153,15 @@ class Blocks:
                 files.delete(path, True)
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt what a worker has imported from the full garbage collection that ends every task.
+
+    With NumPy, pandas and Arrow loaded, that collection takes longer than a short pass itself.
+    """
+    gc.freeze()
+
+
 def _cached(items: RDD) -> RDD:
     """Cache items pickled one by one; Spark can then zip them without a Python step of its own."""
     return items._reserialize(CPickleSerializer()).persist(STORAGE)

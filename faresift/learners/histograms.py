@@ -36,16 +36,16 @@ class Histogram(NamedTuple):
         if size > SPARSE * len(slots):
             names, slots = np.unique(slots, return_inverse=True)
             size = len(names)
-        totals = np.zeros((len(sums), size))
-        for total, own in zip(totals, sums):
-            np.add.at(total, slots, own)
+        totals = [np.bincount(slots, own, size) for own in sums]
         filled = np.flatnonzero(totals[0] > 0)
         if ends is not None:
             least = np.full((2, size), np.inf)
-            for row, own in zip(least, ends):
+            # Without the view, an unpickled array would take NumPy's slow path.
+            for row, own in zip(least, ends.view(float)):
                 np.fmin.at(row, slots, own)
             ends = least.take(filled, axis=1)
-        return cls(filled if names is None else names[filled], totals.take(filled, axis=1), ends)
+        cells = filled if names is None else names[filled]
+        return cls(cells, np.array([total.take(filled) for total in totals]), ends)
 
     @classmethod
     def of(
