@@ -18,7 +18,7 @@ from faresift.llm.pii_patterns import PATTERN_KINDS
 from faresift.llm.sharding import plan_shards
 from faresift.llm.sketches import Similarity
 from faresift.llm.tokens import Vocabulary, token_pieces
-from faresift.llm.urls import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules
+from faresift.llm.urls import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules, tokens_of
 from faresift.llm.vector_search import VectorIndex
 from faresift.runtime import spread
 from faresift.sources.folders import Folder
@@ -34,6 +34,8 @@ SITE_RULES = (
     SiteRule(ALLOW, "com", "/fr/"),
     SiteRule(BLOCK, "com", "/de/"),
 )
+# Words in a host name that label a page as unwanted.
+SPAM_WORDS = ("bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,21 +99,22 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 4096 tokens."""
-    return packing_manifest(documents(spark, folder))
+    """The place and checksum of every piece of every document in sequences of 4096 tokens."""
+    return pack_pieces(checked_pieces(documents(spark, folder)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack `docs`, with a checksum for each piece's ids. The folder defaults to TOKENIZER_DIR."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` with a checksum of their ids. The folder defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, Vocabulary(path, end_id=1, by_word=True), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's verdict by the site rules, or else by rules mined from the labelled pages.
 
-    A page takes the label with its id, and is unwanted if that is toxic or of low quality.
+    A page is labelled unwanted if its host has one of SPAM_WORDS. Otherwise it takes the label with
+    its id, if there is one, and is unwanted if that is toxic or of low quality.
     """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     labels = (
@@ -119,7 +122,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(F.col("doc_id").alias("page_id"))
         .agg(F.expr("bool_or(toxic = 1 OR quality = 0) AS unwanted"))
     )
-    judged = judge_urls(pages, mine_rules(pages.join(labels, "page_id")), SITE_RULES)
+    is_spam = F.arrays_overlap(tokens_of("url"), F.lit([f"host:{word}" for word in SPAM_WORDS]))
+    labelled = pages.join(labels, "page_id", "left")
+    rules = mine_rules(labelled.withColumn("unwanted", is_spam | F.col("unwanted")))
+    judged = judge_urls(pages, rules, SITE_RULES)
     mined = F.array_join("mined_rule", " ").alias("mined_rule")
     return judged.select("page_id", "host", "path", "rule", "verdict", mined, "confidence")
 

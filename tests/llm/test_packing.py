@@ -104,8 +104,9 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, name, by_word
 
 
 def test_repeated_null_and_no_rows(spark):
-    packed = queries.packing_manifest(documents(spark, [None] * 3, [7, 7, None])).toPandas()
+    pieces = queries.checked_pieces(documents(spark, [None] * 3, [7, 7, None]))
+    packed = pack_pieces(pieces).toPandas()
     assert sorted(packed.offset) == [0, 1, 2] and packed.doc_id.isna().sum() == 1
-    assert queries.packing_manifest(documents(spark, [])).collect() == []
+    assert pack_pieces(queries.checked_pieces(documents(spark, []))).collect() == []
     with pytest.raises(Exception, match="lengths must lie"):
         pack_pieces(small_frame(spark, [(None,), (11,)], "length int"), 10)

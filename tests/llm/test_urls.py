@@ -9,6 +9,7 @@ from faresift.llm import queries, urls
 from faresift.llm.urls import RULES_SCHEMA, Mining, judge_urls, mine_rules
 from faresift.operators import joins
 from faresift.runtime import small_frame
+from faresift.sources.folders import Folder
 from tests.llm.corpus import with_clashes
 from tests.tables import read
 
@@ -88,6 +89,19 @@ def test_sample_pages(spark, medium):
     assert (judged.rule.notna() == judged.url.str.contains(r"\.org/|\.com/(?:de|fr)/")).all()
 
 
+def test_hosts_are_blocked_by_words_that_go_with_spam(spark, tmp_path):
+    hosts = ["lucky-casino"] * 30 + ["lucky-star"] + ["news"] * 60
+    pages = [(no, f"http://{host}.test/{no}") for no, host in enumerate(hosts)]
+    labels = [(no, 1, 0) for no in range(31, 80)]
+    tables = {
+        "pages.parquet": small_frame(spark, pages, "page_id bigint, url string"),
+        "labels.parquet": small_frame(spark, labels, "doc_id bigint, quality int, toxic int"),
+    }
+    Folder(spark, tmp_path).fill(tables)
+    verdicts = [row.verdict for row in sorted(queries.url_verdicts(spark, tmp_path).collect())]
+    assert verdicts == ["block"] * 31 + ["allow"] * 60
+
+
 def test_empty_tables(spark):
     nothing = small_frame(spark, [], LABELLED)
     assert judge_urls(nothing, mine_rules(nothing)).collect() == []
