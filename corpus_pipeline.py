@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from faresift.llm.decontamination import drop_contaminated
 from faresift.llm.language import LanguageModel, keep_identified
 from faresift.llm.near_duplicates import drop_near_duplicates
+from faresift.llm.packing import pack_pieces
 from faresift.llm.pii import Tagger, redact
-from faresift.llm.queries import documents, packing_manifest
+from faresift.llm.queries import SEQUENCE_TOKENS, checked_pieces, documents
 from faresift.sources.folders import Folder
 from faresift.sources.tables import read_table
 
@@ -44,8 +45,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each piece of each row, be it empty or repeated, in a sequence of 4096 tokens."""
-    return packing_manifest(docs)
+    """Place each piece of each row, be it empty or repeated, in a sequence of 4096 tokens.
+
+    The pieces keep their `ids`, so `packing.assemble_sequences` can join them up.
+    """
+    return pack_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
