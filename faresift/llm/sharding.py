@@ -88,9 +88,8 @@ class SlotMap:
 
 
 def virtual_slot(n_slots: int) -> Column:
-    """A record's slot by its `doc_id`, or by its `text` if it has no id."""
-    hashed = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    return F.pmod(hashed, F.lit(n_slots)).cast("int")
+    """A record's slot. The text counts too, so that records with one id, or none, spread out."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_slots)).cast("int")
 
 
 def plan_shards(docs: DataFrame, store: Folder, n_shards: int, n_slots: int = N_SLOTS) -> DataFrame:

@@ -52,6 +52,12 @@ def test_versions_are_kept_and_only_moved_records_are_written(spark, medium, tmp
     assert plans[1]["size"][list(moved)].sum() < 0.25 * plans[1]["size"].sum()
 
 
+def test_a_hot_id_and_a_hot_text_spread_over_all_shards(spark, tmp_path):
+    texts, ids = [*map(str, range(1000, 1600)), *["same"] * 600], [*[7] * 600, *range(600)]
+    found = plan_shards(documents(spark, texts, ids), Folder(spark, tmp_path), 6).toPandas()
+    assert found.shard.value_counts().tolist() == [200] * 6
+
+
 def test_odd_repeated_and_no_rows(spark, tmp_path, as_if_large):
     texts = [*ODD_TEXTS, "x" * 2_000_000, *["same"] * 300]
     docs = with_clashes(documents(spark, texts, [None, None, *range(7), *[9] * 300]))

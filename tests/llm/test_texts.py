@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from faresift.llm import documents as keys
-from faresift.llm.texts import WHITE_SPACE, Texts, Words, chunks
+from faresift.llm.texts import BATCH_SETTING, WHITE_SPACE, Texts, Words, chunks, map_texts
 from tests.llm.corpus import documents, with_clashes
 
 TEXTS = st.lists(st.none() | st.text("aB\u00c9 \n\0", max_size=12), max_size=8)
@@ -26,6 +26,18 @@ def test_chunks_cover_every_text_once(texts):
     assert [text for part in parts for text in texts[part]] == texts
 
 
+def test_arrow_batches_are_bounded_unless_the_user_chose_a_bound(spark):
+    def largest_batch() -> int:
+        texts = spark.range(100, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+        sizes = map_texts(texts, lambda rows, _: [[[len(rows)]]], "n bigint", chunk_bytes=1 << 30)
+        return max(sizes.collect()).n
+
+    spark.conf.set(BATCH_SETTING, 1 << 30)
+    assert largest_batch() == 100
+    spark.conf.unset(BATCH_SETTING)
+    assert largest_batch() < 50
+
+
 def test_documents_are_chosen_by_id_and_text_with_or_without_broadcast(spark, monkeypatch):
     docs = with_clashes(documents(spark, ["a", "b", None, "c"], [1, 1, None, None]))
     chosen = docs.where("text = 'a' OR text IS NULL").select(keys.document_key())
