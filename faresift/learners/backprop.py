@@ -43,6 +43,19 @@ def _sgd(state: np.ndarray, gradient: np.ndarray, rate: float, step: int) -> Non
 
 OPTIMIZERS = {"adam": _adam, "adadelta": _adadelta, "sgd": _sgd}
 
+# Each loss of a row's log-odds and label, with its derivative in terms of the probability.
+LOSSES = {
+    "log_loss": (margin_loss, lambda p, label: p - label),
+    "squared_error": (
+        lambda margin, label: np.square(sigmoid(margin) - label),
+        lambda p, label: 2 * (p - label) * p * (1 - p),
+    ),
+    "absolute_error": (
+        lambda margin, label: np.abs(sigmoid(margin) - label),
+        lambda p, label: (1 - 2 * label) * p * (1 - p),
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -57,6 +70,7 @@ class Architecture:
     dropout: tuple[float, ...]
     activation: str
     batch_norm: bool
+    loss: str
 
     @cached_property
     def first_rows(self) -> np.ndarray:
@@ -137,7 +151,8 @@ class Architecture:
         margin = signal @ parameters[f"weights{last}"][0] + parameters[f"biases{last}"][0]
         trail.append((signal, 1, None, None))
 
-        found, error = {}, (sigmoid(margin) - label[:, None]) / len(label)
+        measure, derive = LOSSES[self.loss]
+        found, error = {}, derive(sigmoid(margin), label[:, None]) / len(label)
         for no, (signal, gate, normal, deviation) in reversed(list(enumerate(trail))):
             error = error * gate
             found[f"biases{no}"] = error.sum(0)
@@ -148,7 +163,7 @@ class Architecture:
             found[f"weights{no}"] = signal.T @ error
             error = error @ parameters[f"weights{no}"][0].T
         rows, found["embeddings"] = self._embedding_gradient(codes, error)
-        return float(margin_loss(margin[:, 0], label).sum()), found, rows
+        return float(measure(margin[:, 0], label).sum()), found, rows
 
     def _embedding_gradient(
         self, codes: np.ndarray, error: np.ndarray

@@ -21,17 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresift.functions.chance import random_fraction
-from faresift.learners.backprop import OPTIMIZERS, Architecture, Parameters, apply_gradients
+from faresift.learners.backprop import LOSSES, OPTIMIZERS, Architecture, Parameters, apply_gradients
 from faresift.learners.base import Fitted, Learner, TrainingSet
 from faresift.learners.blocks import Block, Blocks
 from faresift.learners.history import LossHistory, mean_loss
-from faresift.learners.models import (
-    ACTIVATIONS,
-    NetworkModel,
-    check_model_size,
-    margin_loss,
-    network_margin,
-)
+from faresift.learners.models import ACTIVATIONS, NetworkModel, check_model_size, network_margin
 from faresift.operators.dealing import HAND_ROWS, partition_count
 from faresift.runtime import small_frame
 from faresift.settings import FLAG, NONE, POSITIVE, RATE, Check, Settings, one_of, setting, whole
@@ -52,7 +46,7 @@ class Network(Settings):
     `first_dropout` applies to the first layer on top of `dropout`. Each worker takes batches of
     `batch_size` and about `sync_steps` steps between two averagings. A random `validation_share`
     of the tickets, with all their copies, only measures the loss that `patience` watches.
-    An epoch reads every other row once.
+    An epoch reads each of the remaining rows once.
     """
 
     units: tuple[int, ...] = setting((256, 128, 64, 32, 16), LAYER_SIZES)
@@ -60,6 +54,7 @@ class Network(Settings):
     dropout: float = setting(0.3, RATE)
     first_dropout: float = setting(0.1, RATE)
     batch_norm: bool = setting(False, FLAG)
+    loss: str = setting("log_loss", one_of(*LOSSES))
     optimizer: str = setting("adam", one_of(*OPTIMIZERS))
     learning_rate: float = setting(0.001, POSITIVE)
     batch_size: int = setting(64, whole(1))
@@ -72,9 +67,8 @@ class Network(Settings):
     def architecture(self, n_codes: Sequence[int], n_numbers: int) -> Architecture:
         first = 1 - (1 - self.dropout) * (1 - self.first_dropout)
         dropout = tuple(self.dropout if no else first for no in range(len(self.units)))
-        return Architecture(
-            tuple(n_codes), n_numbers, self.units, dropout, self.activation, self.batch_norm
-        )
+        layers = self.units, dropout, self.activation, self.batch_norm
+        return Architecture(tuple(n_codes), n_numbers, *layers, self.loss)
 
     def train(
         self,
@@ -206,7 +200,8 @@ def _held_out_loss(
     if len(rows := np.flatnonzero(copies)):
         inputs = shape.inputs(shared.value, *(array[rows] for array in block.inputs))
         margin = network_margin(inputs, shape.layers(shared.value), shape.activation)
-        losses = margin_loss(margin, block.label[rows])
+        measure, _ = LOSSES[shape.loss]
+        losses = measure(margin, block.label[rows])
         yield "loss", np.array([losses @ copies[rows], copies.sum()])
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from faresift.learners import network
-from faresift.learners.backprop import OPTIMIZERS, apply_gradients
+from faresift.learners.backprop import LOSSES, OPTIMIZERS, apply_gradients
 from faresift.learners.blocks import Block
 from faresift.learners.models import network_margin, sigmoid
 from faresift.learners.network import EmbeddingNetwork, Network
@@ -28,8 +28,9 @@ def toy_batch(size=16):
 
 @pytest.mark.parametrize("batch_norm", [False, True])
 @pytest.mark.parametrize("activation", ["relu", "tanh", "sigmoid"])
-def test_gradients_equal_finite_differences(activation, batch_norm):
-    shape = Network((5, 4), activation, batch_norm=batch_norm).architecture((7, 3), 2)
+@pytest.mark.parametrize("kind", LOSSES)
+def test_gradients_equal_finite_differences(activation, batch_norm, kind):
+    shape = Network((5, 4), activation, batch_norm=batch_norm, loss=kind).architecture((7, 3), 2)
     noise, batch = np.random.default_rng(9), toy_batch()
     parameters = {x: p + noise.normal(0, 0.1, p.shape) for x, p in shape.initial(1).items()}
 

@@ -89,7 +89,11 @@ def test_an_empty_registry_gives_empty_results(spark, awkward, tmp_path):
     assert all(result.isEmpty() for result in results)
 
 
-def test_an_oversized_model_is_not_collected(spark, small, monkeypatch):
-    monkeypatch.setattr(models, "MAX_MODEL_BYTES", 1000)
+def test_an_oversized_model_is_neither_collected_nor_broadcast(spark, small, monkeypatch):
+    saved = models.SavedModels(spark, small)
+    version, *_ = saved.newest(["logit"])
+    monkeypatch.setattr("faresift.learners.models.MAX_MODEL_BYTES", 1000)
     with pytest.raises(ValueError, match="too large"):
-        models.SavedModels(spark, small).newest(["logit"])
+        saved.newest(["logit"])
+    with pytest.raises(ValueError, match="too large"):
+        version.model.transform(saved.table("tickets"), ["row_id"])
