@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faresift.llm.texts import unused_name
 from faresift.runtime import materialise
 
+KEY_FIELDS = ["doc_id", "text_hash"]
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 # A key has 16 bytes, so a broadcast list of keys has a fixed largest size.
 BROADCAST_KEYS = 500_000

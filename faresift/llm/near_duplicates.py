@@ -7,6 +7,7 @@
    which connects a huge group of near copies in linear work.
 4. What is left is checked exactly: candidates that share a bucket but have neither met nor been
    connected visit each other's tiles, first as sketches, and with their texts only if those pass.
+   Documents that merely share a common passage are ruled out before, by counting their shingles.
 5. Tiles report one link per document, and connected components make the groups.
 
 No bucket is capped or gathered in a task, and every link is confirmed on the full sets.
@@ -14,17 +15,16 @@ No bucket is capped or gathered in a task, and every link is confirmed on the fu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresift.llm import tiles
 from faresift.llm.components import smallest_reachable
-from faresift.llm.documents import KEY_TYPE, document_key, only, without
+from faresift.llm.documents import KEY_FIELDS, KEY_TYPE, document_key, only, without
+from faresift.llm.meetings import check_homes, check_the_rest
 from faresift.llm.sketches import Similarity
 from faresift.llm.texts import Texts, lists, map_texts
 from faresift.operators.joins import lookup
@@ -33,9 +33,6 @@ from faresift.runtime import materialise
 # A block holds about this much text. Every document counts for at least a thousandth of it.
 BLOCK_BYTES = 8 << 20
 BLOCK_DOCUMENTS = 1000
-ANCHORS = 16
-
-_KEY = ["doc_id", "text_hash"]
 
 
 def group_near_duplicates(
@@ -51,25 +48,27 @@ def group_near_duplicates(
     prints = materialise(_fingerprints(docs, similarity))
     usable = prints.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     copies = materialise(_copies(usable))
-    originals = lookup(usable, copies, _KEY, "text_hash").where("original IS NULL").drop("original")
+    originals = lookup(usable, copies, KEY_FIELDS, "text_hash").where("original IS NULL")
 
     members = materialise(_shared_buckets(originals))
     homes = materialise(_homes(members))
-    texts = only(docs, homes.select(F.struct(*_KEY).alias("key"))).select(document_key(), "text")
+    wanted = homes.select(F.struct(*KEY_FIELDS).alias("key"))
+    texts = only(docs, wanted).select(document_key(), "text")
     weight = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / BLOCK_DOCUMENTS))
     candidates = materialise(
-        lookup(originals, homes, _KEY, "text_hash")
+        lookup(originals, homes, KEY_FIELDS, "text_hash")
         .where("home IS NOT NULL")
-        .dropDuplicates(_KEY)
-        .join(texts.select("key.*", "text").dropDuplicates(_KEY), _KEY)
-        .select(*_KEY, "home", "sketch", "bands", "text", weight.alias("weight"))
+        .dropDuplicates(KEY_FIELDS)
+        .join(texts.select("key.*", "text").dropDuplicates(KEY_FIELDS), KEY_FIELDS)
+        .select(*KEY_FIELDS, "home", "n_shingles", "sketch", "bands", "text", weight.alias("weight"))
     )
-    at_home = materialise(_check_homes(candidates, similarity))
-    visiting = _check_the_rest(candidates, members, at_home, similarity)
+    at_home = materialise(check_homes(candidates, similarity))
+    visiting = check_the_rest(candidates, members, at_home, similarity)
     links = copies.select("doc_id", "original").union(at_home.select("doc_id", "root"))
     roots = smallest_reachable(links.union(visiting)).withColumnRenamed("node", "doc_id")
-    return lookup(prints.select(*_KEY, "n_shingles"), roots, ["doc_id"], "text_hash").select(
-        F.struct(*_KEY).alias("key"),
+    sizes = prints.select(*KEY_FIELDS, "n_shingles")
+    return lookup(sizes, roots, ["doc_id"], "text_hash").select(
+        F.struct(*KEY_FIELDS).alias("key"),
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -106,7 +105,7 @@ def _fingerprints(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _copies(prints: DataFrame) -> DataFrame:
     """The documents whose set an earlier one has too, with the id of that `original`."""
-    key = F.struct(*_KEY)
+    key = F.struct(*KEY_FIELDS)
     firsts = (
         prints.groupBy("digest")
         .agg(F.min(key).alias("first"), F.max(key).alias("last"))
@@ -114,16 +113,16 @@ def _copies(prints: DataFrame) -> DataFrame:
         .drop("last")
     )
     return (
-        lookup(prints.select(*_KEY, "digest"), firsts, ["digest"], "doc_id")
+        lookup(prints.select(*KEY_FIELDS, "digest"), firsts, ["digest"], "doc_id")
         .where(F.col("first") != key)
-        .select(*_KEY, F.col("first.doc_id").alias("original"))
+        .select(*KEY_FIELDS, F.col("first.doc_id").alias("original"))
         .distinct()
     )
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of all buckets that hold several documents, with the smallest id as `leader`."""
-    entries = originals.select(*_KEY, F.explode("bands").alias("bucket"))
+    entries = originals.select(*KEY_FIELDS, F.explode("bands").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
@@ -136,103 +135,9 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 
 def _homes(members: DataFrame) -> DataFrame:
     """Each candidate's `home`: the smallest id within two buckets' reach."""
-    near = members.groupBy(*_KEY).agg(
+    near = members.groupBy(*KEY_FIELDS).agg(
         F.min("leader").alias("home"), F.collect_set("bucket").alias("buckets")
     )
-    reach = materialise(near).select(*_KEY, "home", F.explode("buckets").alias("bucket"))
+    reach = materialise(near).select(*KEY_FIELDS, "home", F.explode("buckets").alias("bucket"))
     lowest = materialise(reach.groupBy("bucket").agg(F.min("home").alias("lowest")))
-    return reach.join(lowest, "bucket").groupBy(*_KEY).agg(F.min("lowest").alias("home"))
-
-
-def _check_homes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate with a `root` that it is connected to, and its `family`.
-
-    A family is `settled` if no two of its members need comparing any more: they were all in one
-    tile, or are all connected to one anchor. The rest of a large home is an unsettled family.
-    """
-
-    def check(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_anchor", "descending"), ("doc_id", "ascending")])
-        first = tiles.connect(tile, similarity)
-        found = tile.select([*_KEY, "home", "weight", "blocks", "is_own"])
-        found = found.append_column("root", tile["doc_id"].take(first))
-        return found.append_column("anchored", tile["is_anchor"].take(first))
-
-    is_anchor = f"blocks > 1 AND pmod(hash({', '.join(_KEY)}), n_documents) < {ANCHORS}"
-    dealt = (
-        _in_blocks(candidates, "home")
-        .withColumn("is_anchor", F.expr(is_anchor))
-        .selectExpr("*", "explode(if(is_anchor, sequence(0, blocks - 1), array(block))) AS visited")
-        .withColumn("tile", F.xxhash64("home", "visited"))
-        .withColumns({"is_own": F.expr("visited = block"), "side": F.xxhash64(*_KEY)})
-    )
-    schema = """doc_id bigint, text_hash bigint, home bigint, weight double, blocks bigint,
-        is_own boolean, root bigint, anchored boolean"""
-    return _per_tile(dealt, check, schema).selectExpr(
-        *_KEY,
-        "weight",
-        "is_own",
-        "root",
-        "xxhash64(home, if(anchored, root, NULL)) AS family",
-        "anchored OR blocks = 1 AS settled",
-    )
-
-
-def _check_the_rest(
-    candidates: DataFrame, members: DataFrame, at_home: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """(doc_id, root) links for all pairs in a bucket that are not within one settled family."""
-
-    def screen(tile: pa.Table) -> pa.Table:
-        return tile.select(["tile", "side", *_KEY]).filter(tiles.has_partner(tile, similarity))
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        roots = tile["doc_id"].take(tiles.connect(tile, similarity))
-        links = pa.table({"doc_id": tile["doc_id"], "root": roots})
-        return links.filter(pc.not_equal(tile["doc_id"], roots))
-
-    placed = _in_blocks(at_home.where("is_own"), "family")
-    placed = placed.select(*_KEY, "family", "settled", "blocks", "block")
-    seats = materialise(members.drop("leader").join(placed, _KEY))
-    is_open = "min(family) != max(family) OR NOT bool_and(settled)"
-    hosts = materialise(
-        seats.groupBy("bucket")
-        .agg(F.expr("collect_set(struct(family, blocks)) AS hosts"), F.expr(f"{is_open} AS open"))
-        .where("open")
-    )
-    # A tile pairs two blocks, and has the same name from either of them.
-    own, other = "xxhash64(family, block)", "xxhash64(host.family, visited)"
-    visits = (
-        seats.join(hosts, "bucket")
-        .groupBy(*_KEY, "family", "settled", "block")
-        .agg(F.expr("array_distinct(flatten(collect_set(hosts))) AS hosts"))
-        .join(candidates.select(*_KEY, "sketch", "bands"), _KEY)
-        .selectExpr("*", "explode(filter(hosts, h -> h.family != family OR NOT settled)) AS host")
-        .selectExpr("*", "explode(sequence(0L, host.blocks - 1)) AS visited")
-        .selectExpr(
-            f"xxhash64(least({own}, {other}), greatest({own}, {other})) AS tile",
-            f"if({own} = {other}, xxhash64({', '.join(_KEY)}), {own}) AS side",
-            *_KEY,
-            "sketch",
-            "bands",
-        )
-    )
-    likely = _per_tile(visits, screen, "tile bigint, side bigint, doc_id bigint, text_hash bigint")
-    with_texts = materialise(likely).join(candidates, _KEY)
-    return _per_tile(with_texts, confirm, "doc_id bigint, root bigint")
-
-
-def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
-    """Deal each group to as many `blocks` as its weight asks for."""
-    large = (
-        rows.groupBy(group)
-        .agg(F.ceil(F.sum("weight")).alias("blocks"), F.count("*").alias("n_documents"))
-        .withColumn("blocks", F.least("blocks", "n_documents"))
-        .where("blocks > 1")
-    )
-    block = F.pmod(F.xxhash64(*_KEY), "blocks")
-    return lookup(rows, large, [group], "doc_id").fillna({"blocks": 1}).withColumn("block", block)
-
-
-def _per_tile(dealt: DataFrame, check: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    return dealt.groupBy("tile").applyInArrow(check, schema)
+    return reach.join(lowest, "bucket").groupBy(*KEY_FIELDS).agg(F.min("lowest").alias("home"))

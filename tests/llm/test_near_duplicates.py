@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from faresift.llm import near_duplicates, queries
+from faresift.llm import meetings, queries
 from faresift.llm.components import smallest_reachable
 from faresift.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from faresift.llm.sketches import Similarity
@@ -37,13 +37,28 @@ def test_sample_documents_match_sql(spark, medium):
 def test_no_link_is_lost_however_groups_are_split(
     spark, tmp_path, monkeypatch, as_if_large, block_bytes, anchors
 ):
-    monkeypatch.setattr(near_duplicates, "ANCHORS", anchors)
+    monkeypatch.setattr(meetings, "ANCHORS", anchors)
+    monkeypatch.setattr(meetings, "LANE_SHINGLES", 5000)
     write_texts(tmp_path, "documents", "doc_id", tangled_texts())
     docs = read_table(spark, tmp_path, "documents")
     found = group_near_duplicates(docs, queries.CLOSE_COPIES, block_bytes).drop("key")
     assert_matches_sql(found, queries.NEAR_DUPLICATE_GROUPS_SQL, tmp_path)
 
 
+@pytest.mark.parametrize("own_words, n_groups", [(1, 1), (14, 1500)])
+def test_near_copies_and_a_common_passage_take_linear_work(spark, monkeypatch, own_words, n_groups):
+    per_tile, dealt = meetings._per_tile, []
+
+    def counted(rows, *arguments):
+        dealt.append(rows.count())
+        return per_tile(rows, *arguments)
+
+    monkeypatch.setattr(meetings, "_per_tile", counted)
+    texts = [f"{prose(60, 0)} {prose(own_words, seed)}{seed}" for seed in range(1, 1501)]
+    found = group_near_duplicates(documents(spark, texts), queries.CLOSE_COPIES, 40_000)
+    assert found.where("kept").count() == n_groups and sum(dealt) < 1.5 * len(texts)
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), queries.CLOSE_COPIES])
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_sketch(similarity):
     members = np.random.default_rng(0).integers(1 << 64, size=(3000, 100), dtype=np.uint64)
