@@ -12,10 +12,8 @@ telling, and carries that over to pages whose markup is not. Extraction is a sca
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +23,12 @@ from pyspark.sql import functions as F
 from faresift.llm.fitting import bounded_sample
 from faresift.llm.markup import HEADINGS, Block, Element, Page
 from faresift.llm.mincut import source_side
+from faresift.llm.outline import Outline
 from faresift.llm.texts import Texts, map_texts, with_text_results
 
 # Log-odds of a block's place: in the article element, in the container with most of the prose if
 # there is no such element, outside either, and in furniture.
-IN_ARTICLE, IN_CONTAINER, OUTSIDE, IN_FURNITURE = 4.0, 2.75, -2.0, -8.0
+IN_ARTICLE, IN_CONTAINER, OUTSIDE, IN_FURNITURE = 4.0, 2.75, -2.4, -8.0
 # The classifier's log-odds count up to this size, and a block of links alone has at most these.
 SHAPE_LIMIT, ALL_LINKS = 2.5, -1.5
 # Edge weights between siblings, between blocks one level apart, and between other neighbours.
@@ -131,43 +130,11 @@ def _lineage(element: Element) -> set[Element]:
 
 def _places(page: Page) -> list[float]:
     """The log-odds that the markup gives each block."""
-    blocks = page.blocks
-    plain = [len(block.text) * (1 - block.linked_share) for block in blocks]
-    all_text = [0, *accumulate(plain)]
-    titles = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
-
-    def within(totals: list, element: Element) -> float:
-        return totals[element.end] - totals[element.first]
-
-    furniture, in_article = set(), set()
-    for element in page.elements:
-        is_nested = element.parent in in_article
-        if is_nested or element.tag == "article":
-            in_article.add(element)
-        # A mark means nothing on a wrapper around the title and most of the text.
-        is_wrapper = within(titles, element) and 2 * within(all_text, element) > all_text[-1]
-        is_wrapper = is_wrapper and element.tag in ("article", "div", "form", "main", "section")
-        is_marked = element.is_furniture or is_nested and element.tag == "article"
-        if element.parent in furniture or is_marked and not is_wrapper:
-            furniture.add(element)
-    # An article's own title stays, even in a header.
-    furniture -= {element for element in in_article if element.tag == "h1"}
-
-    prose = [size * (block.element not in furniture) for size, block in zip(plain, blocks)]
-    prose_before, scores = [0, *accumulate(prose)], Counter()
-    for size, block in zip(prose, blocks):
-        container = block.element.parent or block.element
-        scores[container] += size
-        if container.parent:
-            scores[container.parent] += size / 2
-    for element in page.elements[1:]:
-        if element.tag == "article":
-            scores[element] = 4 * within(prose_before, element)
-        if element.tag == "main" or within(titles, element):
-            scores[element] *= 3
-    core = max(page.elements, key=scores.__getitem__)
+    outline = Outline(page)
+    core = outline.core()
     is_article = core.tag == "article"
-    inside, outside = (IN_ARTICLE, 2 * OUTSIDE) if is_article else (IN_CONTAINER, OUTSIDE)
-    places = [outside] * len(blocks)
-    places[core.first : core.end] = [inside] * (core.end - core.first)
-    return [IN_FURNITURE if b.element in furniture else place for b, place in zip(blocks, places)]
+    places = [2 * OUTSIDE if is_article else OUTSIDE] * len(page.blocks)
+    for number in (*outline.title_of(core), *range(core.first, core.end)):
+        places[number] = IN_ARTICLE if is_article else IN_CONTAINER
+    marked = (block.element in outline.furniture for block in page.blocks)
+    return [IN_FURNITURE if is_marked else place for is_marked, place in zip(marked, places)]

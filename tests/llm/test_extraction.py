@@ -14,6 +14,7 @@ from faresift.llm.mincut import source_side
 from faresift.runtime import small_frame
 from faresift.sources.tables import read_table
 from tests.llm.corpus import prose, with_clashes
+from tests.llm.pages import random_page
 from tests.tables import read
 
 ONE, TWO, CHATTER = (f"{prose(40, seed)}." for seed in range(3))
@@ -58,6 +59,12 @@ def test_the_article_is_found_in_any_layout(fitted, layout):
     assert [main_text(LAYOUTS[layout], own) for own in (fitted, BlockClassifier())] == [TEXT] * 2
 
 
+@pytest.mark.parametrize("marking, least", [("tags", 1), ("classes", 1), ("nothing", 0.98)])
+def test_random_layouts_give_exactly_their_main_text(fitted, marking, least):
+    pages = [random_page(seed, marking) for seed in range(1000, 1400)]
+    assert sum(main_text(source, fitted) == text for source, text in pages) >= least * len(pages)
+
+
 def test_neighbours_decide_a_doubtful_block(fitted):
     link = '<p><a href="/s">Source</a></p>'
     assert "Source" in main_text(f"<article><p>{ONE}</p>{link}<p>{TWO}</p></article>", fitted)
