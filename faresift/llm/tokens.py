@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -64,6 +65,8 @@ class _Encoder:
     """Remembered words lie in flat arrays, which take a fraction of a dictionary's memory."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        # A task has one core. The tokenizer's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(vocabulary.path)
         self._by_word = vocabulary.by_word
         self._letters_pass = vocabulary.by_word and _passes_letters(self._tokenizer)
