@@ -122,17 +122,14 @@ class Architecture:
             layers.append((weights, biases))
         return layers
 
-    def gradients(
+    def hidden(
         self,
         parameters: Parameters,
-        batch: Sequence[np.ndarray],
+        codes: np.ndarray,
+        numbers: np.ndarray,
         random: np.random.Generator,
-    ) -> tuple[float, Parameters, np.ndarray]:
-        """The summed loss of (codes, numbers, label) and the gradients of its mean.
-
-        The embedding gradient covers only the table rows that are returned with it.
-        """
-        codes, numbers, label = batch
+    ) -> tuple[np.ndarray, list[tuple]]:
+        """The last hidden layer's output in training, and what each layer's gradient needs."""
         activate, slope = ACTIVATIONS[self.activation]
         signal, trail = self.inputs(parameters, codes, numbers), []
         for no, rate in enumerate(self.dropout):
@@ -147,6 +144,20 @@ class Architecture:
             kept = (random.random(output.shape, np.float32) >= rate) / np.float32(1 - rate)
             trail.append((signal, kept * slope(output), normal, deviation))
             signal = output * kept
+        return signal, trail
+
+    def gradients(
+        self,
+        parameters: Parameters,
+        batch: Sequence[np.ndarray],
+        random: np.random.Generator,
+    ) -> tuple[float, Parameters, np.ndarray]:
+        """The summed loss of (codes, numbers, label) and the gradients of its mean.
+
+        The embedding gradient covers only the table rows that are returned with it.
+        """
+        codes, numbers, label = batch
+        signal, trail = self.hidden(parameters, codes, numbers, random)
         last = len(trail)
         margin = signal @ parameters[f"weights{last}"][0] + parameters[f"biases{last}"][0]
         trail.append((signal, 1, None, None))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Hashable, Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, NamedTuple
@@ -34,6 +35,7 @@ from faresift.sources.folders import Folder
 PIECE_NUMBERS = 1 << 20
 # The embeddings of this many neighbouring codes are averaged by one task.
 CODES_PER_KEY = 2048
+REGRESSION_ROWS = 4096
 LAYER_SIZES = Check(
     "a tuple of layer sizes", lambda x: type(x) is tuple and all(map(whole(1).passes, x))
 )
@@ -47,6 +49,9 @@ class Network(Settings):
     `batch_size` and about `sync_steps` steps between two averagings. A random `validation_share`
     of the tickets, with all their copies, only measures the loss that `patience` watches.
     An epoch reads each of the remaining rows once.
+
+    With `start_steps`, the output layer starts not at random but from that many steps of logistic
+    regression on the random hidden layers, which a slow optimiser then only has to refine.
     """
 
     units: tuple[int, ...] = setting((256, 128, 64, 32, 16), LAYER_SIZES)
@@ -61,6 +66,7 @@ class Network(Settings):
     epochs: int = setting(10, whole(1))
     patience: int | None = setting(None, whole(1) | NONE)
     validation_share: float = setting(0.1, RATE)
+    start_steps: int = setting(0, whole(0))
     sync_steps: int = setting(400, whole(1))
     random_state: int = setting(42, whole(0))
 
@@ -92,6 +98,8 @@ class Network(Settings):
             check_model_size(model_bytes)
             n_workers = max(partition_count(n_rows), math.ceil(n_rows / HAND_ROWS))
             n_legs = max(1, math.ceil(n_rows / (n_workers * self.batch_size * self.sync_steps)))
+            for _ in range(0 if history else self.start_steps):
+                _fit_output_layer(self, shape, parameters, blocks)
             shared = blocks.context.broadcast(parameters)
             while len(history) < self.epochs and not history.is_stalled(self.patience):
                 trained = np.zeros(2)
@@ -149,6 +157,28 @@ def _log_odds(blocks: Blocks) -> float:
     return math.log((fraud or 0.5) / (legit or 0.5))
 
 
+def _fit_output_layer(
+    network: Network, shape: Architecture, parameters: Parameters, blocks: Blocks
+) -> None:
+    """One step by the quadratic bound of Jaakkola and Jordan (2000), which cannot overshoot."""
+    weights, biases = (parameters[f"{kind}{len(shape.units)}"][0] for kind in ("weights", "biases"))
+
+    def normal_equations(block: Block) -> Iterator[tuple[str, np.ndarray]]:
+        own, random = deepcopy(parameters), block.random("copies", network.random_state)
+        n_rows = len(block.label)
+        for rows in np.array_split(np.arange(n_rows), n_rows // REGRESSION_ROWS + 1):
+            signal, _ = shape.hidden(own, *(array[rows] for array in block.inputs), random)
+            size = np.maximum(np.abs(signal @ weights + biases), 1e-6)
+            inputs = np.column_stack([signal, np.ones(len(rows))])
+            sides = np.c_[inputs * np.tanh(size / 2) / (2 * size), block.label[rows] - 0.5]
+            yield "equations", inputs.T * block.copies["copies"][rows] @ sides
+
+    n_bytes = 8 * (len(weights) + 2) ** 2 * blocks.n_partitions
+    for equations in blocks.aggregate(normal_equations, sum, n_bytes).values():
+        solution = np.linalg.solve(equations[:, :-1] + np.eye(len(equations)), equations[:, -1])
+        weights[:, 0], biases[0] = solution[:-1], solution[-1]
+
+
 def _arrays(
     n_codes: dict[str, int], numeric: Sequence[str], hand: pa.Table
 ) -> tuple[np.ndarray, np.ndarray]:

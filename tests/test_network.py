@@ -98,10 +98,11 @@ def test_a_leg_reads_each_row_once_and_averages_a_vector_over_the_blocks_that_sa
     assert not np.allclose(both[4999], start["embeddings"][0, 4999], rtol=0, atol=1e-5)
 
 
-def test_combiner_flags_only_the_vote_patterns_that_are_mostly_fraud(spark, tmp_path):
+@pytest.mark.parametrize("every", [1, 10])
+def test_combiner_flags_only_the_vote_patterns_that_are_mostly_fraud(spark, tmp_path, every):
     # Made-up (tickets, frauds) per pattern of votes.
     seen = {(0, 0, 0): (16_000, 300), (0, 1, 0): (600, 150), (1, 1, 0): (800, 520)}
-    rows = [(*votes, int(no < f)) for votes, (n, f) in seen.items() for no in range(n)]
+    rows = [(*votes, int(no < f)) for votes, (n, f) in seen.items() for no in range(0, n, every)]
     schema = "row_id bigint, a int, b int, c int, fraud int, copies int"
     votes = small_frame(spark, [(no, *row, 1) for no, row in enumerate(rows)], schema)
     combiner, progress = StackedEnsemble().combiner, Folder(spark, tmp_path)
