@@ -30,9 +30,16 @@ def without(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _match(docs, chosen, "left_anti")
 
 
+def measured(narrow: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Store a join's narrow side, and have it broadcast if it counts at most `broadcast_rows`.
+
+    A larger one is shuffled for that join alone, which lets Spark split the other side's hot keys.
+    """
+    stored = materialise(narrow)
+    return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
+
+
 def _match(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     name = unused_name(docs, "chosen")
-    keys = materialise(chosen.select(F.col("key").alias(name)))
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    keys = measured(chosen.select(F.col("key").alias(name)), BROADCAST_KEYS)
     return docs.join(keys, document_key() == F.col(name), how)

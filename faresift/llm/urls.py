@@ -16,13 +16,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faresift.llm.documents import measured
 from faresift.llm.texts import unused_name
 from faresift.operators.joins import lookup
 from faresift.runtime import materialise, small_frame, spread
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "tokens array<string>, rarest string, support bigint, confidence double"
-# A larger index is joined through a shuffle, in which Spark splits the lists of common tokens.
+# A rule has few and short tokens, so this many rules or matches have a fixed largest size.
 BROADCAST_RULES = 200_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
@@ -127,12 +128,11 @@ def judge_urls(pages: DataFrame, mined: DataFrame, sites: Sequence[SiteRule] = (
     allowed if not. A null URL or one without `://` has an empty host and path and is allowed.
     Repeated rows stay.
     """
-    key, best, salt = (unused_name(pages, name) for name in ("url_digest", "best", "salt"))
+    key, best = unused_name(pages, "url_digest"), unused_name(pages, "best")
     digest = F.unhex(F.md5("url")).alias(key)
     strongest = F.max(F.struct("confidence", "support", "tokens")).alias(best)
     baskets = pages.select(digest, tokens_of("url").alias("has"))
     matched = _matches(baskets, mined).groupBy(key).agg(strongest)
-    keyed = pages.select("*", digest, F.spark_partition_id().alias(salt))
 
     rule, verdict = F.lit(None).cast("string"), F.when(F.isnull(best), ALLOW).otherwise(BLOCK)
     for site in sorted(sites, key=lambda site: (len(site.host + site.path), len(site.host))):
@@ -142,10 +142,11 @@ def judge_urls(pages: DataFrame, mined: DataFrame, sites: Sequence[SiteRule] = (
         verdict = F.when(fits, site.verdict).otherwise(verdict)
     evidence = {"mined_rule": F.col(best)["tokens"], "confidence": F.col(best)["confidence"]}
     return (
-        lookup(keyed, matched, [key], salt)
+        pages.select("*", digest)
+        .join(measured(matched, BROADCAST_RULES), key, "left")
         .withColumns({"host": host_of("url"), "path": path_of("url")})
         .withColumns({"rule": rule, "verdict": verdict, **evidence})
-        .drop(key, best, salt)
+        .drop(key, best)
     )
 
 
@@ -155,8 +156,6 @@ def _part(url: Column | str, group: int) -> Column:
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each basket with each rule all of whose `tokens` it `has`, through the inverted index."""
-    index = materialise(rules)
-    if index.count() <= BROADCAST_RULES:
-        index = F.broadcast(index)
+    index = measured(rules, BROADCAST_RULES)
     postings = spread(baskets, "has").withColumn("rarest", F.explode("has"))
     return postings.join(index, "rarest").where("size(array_except(tokens, has)) = 0")

@@ -35,7 +35,9 @@ def tokens(url: str) -> list[str]:
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_rules_equal_brute_force_and_judge_held_out_urls(spark, monkeypatch, broadcast_rows):
+def test_rules_equal_brute_force_and_judge_held_out_urls(
+    spark, monkeypatch, as_if_large, broadcast_rows
+):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(urls, "BROADCAST_RULES", broadcast_rows)
     rows, seen, hits = made_up_urls(900, 0), Counter(), Counter()
