@@ -26,6 +26,8 @@ SCORING_ROWS = 1 << 15
 MAX_MODEL_BYTES = 1 << 30
 HEADER = "kind string, base_margin double, activation string"
 
+Layers = Sequence[tuple[np.ndarray, np.ndarray]]
+
 # Each activation with its derivative in terms of its output.
 ACTIVATIONS: dict[str, tuple[Callable, Callable]] = {
     "relu": (lambda x: np.maximum(x, 0), lambda y: y > 0),
@@ -213,15 +215,18 @@ class NetworkModel(RowModel):
         }
 
 
-def network_margin(
-    inputs: np.ndarray, layers: Sequence[tuple[np.ndarray, np.ndarray]], activation: str
-) -> np.ndarray:
-    """The log-odds that dense layers give for each row of `inputs`."""
+def hidden_output(inputs: np.ndarray, layers: Layers, activation: str) -> np.ndarray:
+    """What the last of some dense layers receives for each row of `inputs`."""
     activate, _ = ACTIVATIONS[activation]
     for weights, biases in layers[:-1]:
         inputs = activate(inputs @ weights + biases)
+    return inputs
+
+
+def network_margin(inputs: np.ndarray, layers: Layers, activation: str) -> np.ndarray:
+    """The log-odds that dense layers give for each row of `inputs`."""
     weights, biases = layers[-1]
-    return (inputs @ weights + biases)[:, 0]
+    return (hidden_output(inputs, layers, activation) @ weights + biases)[:, 0]
 
 
 @dataclass(frozen=True)

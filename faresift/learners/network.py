@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Hashable, Iterator, Sequence
-from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, NamedTuple
@@ -26,7 +25,13 @@ from faresift.learners.backprop import LOSSES, OPTIMIZERS, Architecture, Paramet
 from faresift.learners.base import Fitted, Learner, TrainingSet
 from faresift.learners.blocks import Block, Blocks
 from faresift.learners.history import LossHistory, mean_loss
-from faresift.learners.models import ACTIVATIONS, NetworkModel, check_model_size, network_margin
+from faresift.learners.models import (
+    ACTIVATIONS,
+    NetworkModel,
+    check_model_size,
+    hidden_output,
+    network_margin,
+)
 from faresift.operators.dealing import HAND_ROWS, partition_count
 from faresift.runtime import small_frame
 from faresift.settings import FLAG, NONE, POSITIVE, RATE, Check, Settings, one_of, setting, whole
@@ -50,8 +55,8 @@ class Network(Settings):
     of the tickets, with all their copies, only measures the loss that `patience` watches.
     An epoch reads each of the remaining rows once.
 
-    With `start_steps`, the output layer starts not at random but from that many steps of logistic
-    regression on the random hidden layers, which a slow optimiser then only has to refine.
+    Dropout and batch normalisation distort the probabilities of rare inputs. `calibration_steps` of
+    logistic regression therefore refit the output layer at the end, with both switched off.
     """
 
     units: tuple[int, ...] = setting((256, 128, 64, 32, 16), LAYER_SIZES)
@@ -66,7 +71,7 @@ class Network(Settings):
     epochs: int = setting(10, whole(1))
     patience: int | None = setting(None, whole(1) | NONE)
     validation_share: float = setting(0.1, RATE)
-    start_steps: int = setting(0, whole(0))
+    calibration_steps: int = setting(0, whole(0))
     sync_steps: int = setting(400, whole(1))
     random_state: int = setting(42, whole(0))
 
@@ -98,8 +103,6 @@ class Network(Settings):
             check_model_size(model_bytes)
             n_workers = max(partition_count(n_rows), math.ceil(n_rows / HAND_ROWS))
             n_legs = max(1, math.ceil(n_rows / (n_workers * self.batch_size * self.sync_steps)))
-            for _ in range(0 if history else self.start_steps):
-                _fit_output_layer(self, shape, parameters, blocks)
             shared = blocks.context.broadcast(parameters)
             while len(history) < self.epochs and not history.is_stalled(self.patience):
                 trained = np.zeros(2)
@@ -116,6 +119,8 @@ class Network(Settings):
                 history.add(mean_loss(trained), mean_loss(measured))
                 _save(progress / len(history), parameters, history)
             shared.destroy()
+            for _ in range(self.calibration_steps):
+                parameters = _calibrated(shape, parameters, blocks)
         return shape, parameters, history
 
 
@@ -157,26 +162,28 @@ def _log_odds(blocks: Blocks) -> float:
     return math.log((fraud or 0.5) / (legit or 0.5))
 
 
-def _fit_output_layer(
-    network: Network, shape: Architecture, parameters: Parameters, blocks: Blocks
-) -> None:
+def _calibrated(shape: Architecture, parameters: Parameters, blocks: Blocks) -> Parameters:
     """One step by the quadratic bound of Jaakkola and Jordan (2000), which cannot overshoot."""
-    weights, biases = (parameters[f"{kind}{len(shape.units)}"][0] for kind in ("weights", "biases"))
+    layers = shape.layers(parameters)
+    weights, biases = layers[-1]
 
     def normal_equations(block: Block) -> Iterator[tuple[str, np.ndarray]]:
-        own, random = deepcopy(parameters), block.random("copies", network.random_state)
         n_rows = len(block.label)
         for rows in np.array_split(np.arange(n_rows), n_rows // REGRESSION_ROWS + 1):
-            signal, _ = shape.hidden(own, *(array[rows] for array in block.inputs), random)
+            signal = shape.inputs(parameters, *(array[rows] for array in block.inputs))
+            signal = hidden_output(signal, layers, shape.activation)
             size = np.maximum(np.abs(signal @ weights + biases), 1e-6)
             inputs = np.column_stack([signal, np.ones(len(rows))])
             sides = np.c_[inputs * np.tanh(size / 2) / (2 * size), block.label[rows] - 0.5]
             yield "equations", inputs.T * block.copies["copies"][rows] @ sides
 
     n_bytes = 8 * (len(weights) + 2) ** 2 * blocks.n_partitions
-    for equations in blocks.aggregate(normal_equations, sum, n_bytes).values():
-        solution = np.linalg.solve(equations[:, :-1] + np.eye(len(equations)), equations[:, -1])
-        weights[:, 0], biases[0] = solution[:-1], solution[-1]
+    if (equations := blocks.aggregate(normal_equations, sum, n_bytes).get("equations")) is None:
+        return parameters
+    solution = np.linalg.solve(equations[:, :-1] + np.eye(len(equations)), equations[:, -1:])
+    last = len(shape.units)
+    fitted = {f"weights{last}": solution[:-1], f"biases{last}": solution[-1]}
+    return parameters | {name: np.float32([own, 0 * own, 0 * own]) for name, own in fitted.items()}
 
 
 def _arrays(

@@ -53,7 +53,7 @@ class StackedEnsemble(Learner):
         learning_rate=0.1,
         epochs=5,
         patience=3,
-        start_steps=3,
+        calibration_steps=10,
     )
 
     def fit(self, data: TrainingSet, progress: Folder) -> Fitted:

@@ -109,6 +109,8 @@ def test_combiner_flags_only_the_vote_patterns_that_are_mostly_fraud(spark, tmp_
     shape, parameters, _ = combiner.train(votes, len(rows), {}, ["a", "b", "c"], progress)
     scores = sigmoid(network_margin(np.array(list(seen)), shape.layers(parameters), "relu"))
     assert scores[0] < 0.1 < scores[1] < 0.5 < scores[2]
+    # Holding out a random tenth shifts the shares, by more the fewer rows there are.
+    assert np.allclose(scores, [f / n for n, f in seen.values()], atol=0.01 * every**0.5)
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward"])
