@@ -11,7 +11,7 @@ from faresift.runtime import materialise
 KEY_FIELDS = ["doc_id", "text_hash"]
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 # A key has 16 bytes, so a broadcast list of keys has a fixed largest size.
-BROADCAST_KEYS = 500_000
+BROADCAST_KEYS = 100_000
 
 
 def document_key() -> Column:
@@ -30,16 +30,17 @@ def without(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _match(docs, chosen, "left_anti")
 
 
-def measured(narrow: DataFrame, broadcast_rows: int) -> DataFrame:
+def measured(narrow: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
     """Store a join's narrow side, and have it broadcast if it counts at most `broadcast_rows`.
 
     A larger one is shuffled for that join alone, which lets Spark split the other side's hot keys.
     """
     stored = materialise(narrow)
-    return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
+    limit = BROADCAST_KEYS if broadcast_rows is None else broadcast_rows
+    return F.broadcast(stored) if stored.count() <= limit else stored
 
 
 def _match(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     name = unused_name(docs, "chosen")
-    keys = measured(chosen.select(F.col("key").alias(name)), BROADCAST_KEYS)
+    keys = measured(chosen.select(F.col("key").alias(name)))
     return docs.join(keys, document_key() == F.col(name), how)

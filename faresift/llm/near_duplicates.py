@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresift.llm.components import smallest_reachable
-from faresift.llm.documents import KEY_FIELDS, KEY_TYPE, document_key, only, without
+from faresift.llm.documents import KEY_FIELDS, KEY_TYPE, document_key, measured, only, without
 from faresift.llm.meetings import check_homes, check_the_rest
 from faresift.llm.sketches import Similarity
 from faresift.llm.texts import Texts, lists, map_texts
@@ -48,7 +48,7 @@ def group_near_duplicates(
     prints = materialise(_fingerprints(docs, similarity))
     usable = prints.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     copies = materialise(_copies(usable))
-    originals = lookup(usable, copies, KEY_FIELDS, "text_hash").where("original IS NULL")
+    originals = usable.join(measured(copies.select(KEY_FIELDS)), KEY_FIELDS, "left_anti")
 
     members = materialise(_shared_buckets(originals))
     homes = materialise(_homes(members))
@@ -56,18 +56,18 @@ def group_near_duplicates(
     texts = only(docs, wanted).select(document_key(), "text")
     weight = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / BLOCK_DOCUMENTS))
     candidates = materialise(
-        lookup(originals, homes, KEY_FIELDS, "text_hash")
-        .where("home IS NOT NULL")
+        usable.join(measured(homes), KEY_FIELDS)
         .dropDuplicates(KEY_FIELDS)
         .join(texts.select("key.*", "text").dropDuplicates(KEY_FIELDS), KEY_FIELDS)
-        .select(*KEY_FIELDS, "home", "n_shingles", "sketch", "bands", "text", weight.alias("weight"))
+        .select(*KEY_FIELDS, "home", "n_shingles", "sketch", "bands", "text")
+        .withColumn("weight", weight)
     )
     at_home = materialise(check_homes(candidates, similarity))
     visiting = check_the_rest(candidates, members, at_home, similarity)
     links = copies.select("doc_id", "original").union(at_home.select("doc_id", "root"))
     roots = smallest_reachable(links.union(visiting)).withColumnRenamed("node", "doc_id")
     sizes = prints.select(*KEY_FIELDS, "n_shingles")
-    return lookup(sizes, roots, ["doc_id"], "text_hash").select(
+    return sizes.join(measured(roots), "doc_id", "left").select(
         F.struct(*KEY_FIELDS).alias("key"),
         "doc_id",
         "n_shingles",

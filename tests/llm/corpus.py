@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from faresift.runtime import small_frame
 
 DOCUMENTS = "doc_id bigint, text string"
-ODD_TEXTS = [None, "", " \t\n", "...", "one", "One TWO"]
-ODD_TEXTS += ["Été \U0001f686 İx", "a\0b"]
+ODD_TEXTS = [None, "", " \t\n", "...", "one", "One\u00a0TWO"]
+ODD_TEXTS += ["\u00c9t\u00e9 \U0001f686 \u0130x", "a\0b"]
 # Names that the operators use for their own columns.
 CLASHING = "key result chosen serial score spans shard position home tile rule best salt".split()
 

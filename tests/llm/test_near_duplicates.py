@@ -39,6 +39,9 @@ def test_no_link_is_lost_however_groups_are_split(
 ):
     monkeypatch.setattr(meetings, "ANCHORS", anchors)
     monkeypatch.setattr(meetings, "LANE_SHINGLES", 5000)
+    if block_bytes < 1 << 20:
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr("faresift.llm.documents.BROADCAST_KEYS", 0)
     write_texts(tmp_path, "documents", "doc_id", tangled_texts())
     docs = read_table(spark, tmp_path, "documents")
     found = group_near_duplicates(docs, queries.CLOSE_COPIES, block_bytes).drop("key")

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from faresift.llm import queries
+from faresift.llm import queries, tokens
 from faresift.llm.packing import assemble_sequences, best_fit_decreasing, lower_bound, pack_pieces
+from faresift.llm.texts import Texts
 from faresift.llm.tokens import ID, Vocabulary, token_pieces
 from faresift.runtime import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -88,7 +89,7 @@ def test_sample_documents_fill_all_but_the_last_sequences(spark, medium):
     "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
 def test_odd_documents_come_back_whole_from_their_sequences(spark, name, by_word):
-    tricky = "it 's ́e AΣ a<|endoftext|>b\x1c c"
+    tricky = "it 's \u0301e A\u03a3 a<|endoftext|>b\x1c\u2003c"
     texts = [*ODD_TEXTS, tricky, prose(30_000, 1), "a " * 63]
     docs = with_clashes(documents(spark, texts))
     pieces = token_pieces(docs, Vocabulary(path_of(name), 1, by_word), 64)
@@ -103,6 +104,16 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, name, by_word
     assert restored == ids_of(name, texts)
 
 
+@pytest.mark.parametrize("slots, n_bytes", [(64, 1 << 20), (1 << 12, 4000)])
+def test_ids_stay_right_when_the_word_memory_is_crowded_or_full(monkeypatch, slots, n_bytes):
+    monkeypatch.setattr(tokens, "MEMORY_SLOTS", slots)
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", n_bytes)
+    encoder = tokens._Encoder(Vocabulary(path_of("word_bpe_49k.json"), 1, by_word=True))
+    texts = [f"{prose(12, seed % 25).capitalize()}." for seed in range(75)]
+    found = [[*encoder.encode(Texts.joined([text.encode()]))[0], 1] for text in texts]
+    assert found == ids_of("word_bpe_49k.json", texts)
+
+
 def test_repeated_null_and_no_rows(spark):
     pieces = queries.checked_pieces(documents(spark, [None] * 3, [7, 7, None]))
     packed = pack_pieces(pieces).toPandas()
