@@ -101,9 +101,16 @@ class Tagger:
         tokens = tokenise(texts)
         if not len(tokens.codes):
             return
-        marginals = self.field.marginals(graph_of(texts, tokens, self.known_words))[1:]
+        graph = graph_of(texts, tokens, self.known_words)
+        marginals = self.field.marginals(graph)[1:]
         at = np.flatnonzero(marginals.max(axis=0) >= self.min_probability)
         labels, owners = marginals[:, at].argmax(axis=0) + 1, tokens.text_of(at)
+        if np.isin(at, graph.spokes).any():
+            # Many faint hints can add up over skip edges, so one mention must convince unaided.
+            unaided = self.field.marginals(graph_of(texts, tokens, self.known_words, linked=False))
+            findings = owners * len(LABELS) + labels
+            founded = np.isin(findings, findings[unaided[labels, at] >= 0.5])
+            at, labels, owners = at[founded], labels[founded], owners[founded]
         starts, ends = tokens.starts[at], tokens.ends[at]
         breaks = (np.diff(labels) != 0) | (np.diff(owners) != 0) | (starts[1:] - ends[:-1] > 2)
         for run in np.split(np.arange(len(at)), np.flatnonzero(breaks) + 1) if len(at) else ():

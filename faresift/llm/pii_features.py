@@ -63,8 +63,8 @@ def commonest_words(tokens: Words) -> pa.Array:
     return pa.array(ranked["word"][:KNOWN_WORDS].to_pylist(), pa.large_string())
 
 
-def graph_of(texts: Texts, tokens: Words, known: pa.Array) -> Graph:
-    """Skip edges join mentions of a rare word that is not in lower case, whatever their case."""
+def graph_of(texts: Texts, tokens: Words, known: pa.Array, linked: bool = True) -> Graph:
+    """If `linked`, skip edges join the mentions of a rare word in any case but lower case."""
     firsts = tokens.offsets[:-1][tokens.counts > 0]
 
     def before(values: np.ndarray, missing: int) -> np.ndarray:
@@ -89,7 +89,7 @@ def graph_of(texts: Texts, tokens: Words, known: pa.Array) -> Graph:
     stutters |= after(stutters, False)
 
     is_telling = (shape != LOWER) & (word == 0) & ~stutters & (tokens.ends - tokens.starts > 2)
-    telling = np.flatnonzero(is_telling)
+    telling = np.flatnonzero(is_telling & linked)
     spelling = folded.take(tokens.codes[telling]).dictionary_encode().indices.to_numpy()
     mention = tokens.text_of(telling) * len(telling) + spelling
     order = np.argsort(mention, kind="stable")

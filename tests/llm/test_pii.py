@@ -90,6 +90,13 @@ def test_a_name_is_found_far_from_where_it_is_introduced(spark, small, tagger):
     assert untold.spans == []
 
 
+def test_repetition_alone_makes_no_name(spark, medium, tagger):
+    prose = read(medium, "documents").text.str.findall(r"\b[a-z]+\b")[:300]
+    texts = [between.join(own * 3).upper() for own in prose for between in ("!! ", " ")]
+    found = find_personal_data(documents(spark, texts), tagger)
+    assert found.where("size(spans) > 0").count() <= 0.01 * len(texts)
+
+
 def test_held_out_entities_are_tagged(spark, medium, tagger):
     held_out = list(examples(read(medium, "documents").text.str[:400].tolist(), 400, seed=9))
     found = find_personal_data(documents(spark, [text for text, _ in held_out]), tagger).collect()
