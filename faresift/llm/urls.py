@@ -3,17 +3,22 @@
 FP-growth finds the combinations of tokens that are frequent among unwanted URLs. Those with enough
 support and confidence become rules. An inverted index files each rule under its rarest token, so a
 URL is compared only with the rules filed under its own tokens.
+
+FP-growth lists every subset of a frequent combination, so it gets the URLs with no more frequent
+tokens than a rule may have. The combinations of longer URLs are grown a token at a time. Each
+combination is frequent among the former or occurs in one of the latter, so no rule is missed.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from faresift.llm.documents import measured
@@ -41,15 +46,14 @@ class SiteRule(NamedTuple):
 class Mining:
     """A rule covers `min_support` of the unwanted URLs, and `min_count` of them at least.
 
-    Of all labelled URLs that it covers, the share `min_confidence` is unwanted. Each unwanted URL
-    proposes combinations of its `proposed_tokens` most telling tokens, so that a long URL cannot
-    yield exponentially many. Support and confidence are then counted on all tokens of all URLs.
+    Of all labelled URLs that it covers, the share `min_confidence` is unwanted. It has at most
+    `max_tokens`, from anywhere in a URL of any length.
     """
 
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
-    proposed_tokens: int = 8
+    max_tokens: int = 8
 
 
 def host_of(url: Column | str) -> Column:
@@ -90,30 +94,29 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     if n_unwanted < least:
         return small_frame(labelled.sparkSession, [], RULES_SCHEMA)
 
-    support = F.count_if("unwanted")
-    measures = support.alias("support"), (support / F.count("*")).alias("confidence")
     postings = baskets.select("row", "unwanted", F.explode("has").alias("token"))
-    frequent = postings.groupBy("token").agg(*measures).where(F.col("support") >= least)
-    frequent = materialise(frequent)
-    telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    proposals = materialise(
+    frequent = materialise(_supported(postings.groupBy("token"), least))
+    by_rarity = F.sort_array(F.collect_list(F.struct("covered", "token")))["token"]
+    unwanted = materialise(
         lookup(postings.where("unwanted"), frequent, ["token"], "row")
         .dropna(subset="support")
         .groupBy("row")
-        .agg(F.slice(telling, 1, mining.proposed_tokens).alias("items"))
-    )
-    combinations = FPGrowth(minSupport=(least - 0.5) / n_unwanted).fit(proposals).freqItemsets
-    members = combinations.selectExpr("sort_array(items) AS tokens", "explode(items) AS token")
-    candidates = (
-        lookup(members, frequent, ["token"], "tokens")
-        .groupBy("tokens")
-        .agg(F.expr("min_by(token, struct(support / confidence, token)) AS rarest"))
+        .agg(by_rarity.alias("has"))
+        .drop("row")
     )
+    is_long = F.size("has") > mining.max_tokens
+    found = [
+        *_mined(unwanted.where(~is_long), frequent, baskets, least),
+        *_grown(unwanted.where(is_long), mining.max_tokens, baskets, least),
+    ]
+    if not found:
+        return small_frame(labelled.sparkSession, [], RULES_SCHEMA)
+    confidence = (F.col("support") / F.col("covered")).alias("confidence")
     rules = materialise(
-        _matches(baskets, candidates)
-        .groupBy("tokens", "rarest")
-        .agg(*measures)
-        .where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence))
+        reduce(DataFrame.unionByName, found)
+        .select(F.sort_array("tokens").alias("tokens"), "rarest", "support", confidence)
+        .where(F.col("confidence") >= mining.min_confidence)
+        .distinct()
     )
     wholes = rules.selectExpr("tokens AS has", "confidence AS own")
     redundant = _matches(wholes, rules).where("size(tokens) < size(has) AND confidence >= own")
@@ -154,6 +157,54 @@ def _part(url: Column | str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit(""))
 
 
+def _supported(groups: GroupedData, least: float) -> DataFrame:
+    """The groups of labelled rows with enough `support`, and all rows that each has `covered`."""
+    counts = groups.agg(F.count_if("unwanted").alias("support"), F.count("*").alias("covered"))
+    return counts.where(F.col("support") >= least)
+
+
+def _mined(
+    short: DataFrame, frequent: DataFrame, baskets: DataFrame, least: float
+) -> Iterator[DataFrame]:
+    """The combinations that FP-growth finds in the `short` URLs, counted on all `baskets`."""
+    if (n_short := short.count()) < least:
+        return
+    model = FPGrowth(itemsCol="has", minSupport=(least - 0.5) / n_short).fit(short)
+    members = model.freqItemsets.selectExpr("items AS tokens", "explode(items) AS token")
+    candidates = (
+        lookup(members, frequent, ["token"], "tokens")
+        .groupBy("tokens")
+        .agg(F.expr("min_by(token, struct(covered, token)) AS rarest"))
+    )
+    yield _supported(_matches(baskets, candidates).groupBy("tokens", "rarest"), least)
+
+
+def _grown(
+    long: DataFrame, max_tokens: int, baskets: DataFrame, least: float
+) -> Iterator[DataFrame]:
+    """Length by length, the combinations in the `long` URLs, counted on all `baskets`.
+
+    They grow from their rarest token to commoner ones. A token must rule out some wanted URL, for
+    otherwise every rule that grew from there would be at least as confident without it.
+    """
+    if long.isEmpty():
+        return
+    long = materialise(long.distinct())
+    steps = long.selectExpr("array() AS tokens", "bigint(NULL) AS wanted", "explode(has) AS token")
+    commoner = "slice(has, int(array_position(has, element_at(tokens, -1))) + 1, size(has))"
+    for _ in range(max_tokens):
+        candidates = steps.selectExpr("concat(tokens, array(token)) AS tokens", "wanted").distinct()
+        matches = _matches(baskets, candidates.withColumn("rarest", F.col("tokens")[0]))
+        counted = _supported(matches.groupBy("tokens", "rarest", "wanted"), least)
+        level = materialise(counted.where("NOT (wanted <=> covered - support)").drop("wanted"))
+        if level.isEmpty():
+            return
+        yield level
+        steps = _matches(long, level.where("covered > support")).selectExpr(
+            "tokens", "covered - support AS wanted", f"explode({commoner}) AS token"
+        )
+
+
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each basket with each rule all of whose `tokens` it `has`, through the inverted index."""
     index = measured(rules, BROADCAST_RULES)

@@ -34,23 +34,28 @@ def tokens(url: str) -> list[str]:
     return sorted({f"{kind}:{word}" for kind, part in named for word in re.findall(r"\w+", part)})
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_rules_equal_brute_force_and_judge_held_out_urls(
-    spark, monkeypatch, as_if_large, broadcast_rows
-):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
-    monkeypatch.setattr(urls, "BROADCAST_RULES", broadcast_rows)
-    rows, seen, hits = made_up_urls(900, 0), Counter(), Counter()
+def plain_rules(rows: list[tuple[str, bool]], max_tokens: int) -> list[tuple]:
+    seen, hits = Counter(), Counter()
     for url, unwanted in rows:
-        for part in (part for n in range(1, 5) for part in combinations(tokens(url), n)):
+        for part in (part for n in range(max_tokens) for part in combinations(tokens(url), n + 1)):
             seen[part] += 1
             hits[part] += unwanted
     good = {part: n / seen[part] for part, n in hits.items() if n >= 10 and n / seen[part] >= 0.8}
-    expected = [
+    return [
         (list(part), hits[part], confidence)
         for part, confidence in good.items()
         if not any(set(other) < set(part) and good[other] >= confidence for other in good)
     ]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_rules_equal_brute_force_and_judge_held_out_urls(
+    spark, monkeypatch, as_if_large, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(urls, "BROADCAST_RULES", broadcast_rows)
+    rows = made_up_urls(900, 0)
+    expected = plain_rules(rows, 4)
     labelled = small_frame(spark, [*rows, (None, True), (rows[0][0], None)], LABELLED)
     rules = mine_rules(with_clashes(labelled))
     assert sorted(rules.select("tokens", "support", "confidence").collect()) == sorted(expected)
@@ -58,10 +63,23 @@ def test_rules_equal_brute_force_and_judge_held_out_urls(
     assert ((judged.verdict == "block") == judged.unwanted).mean() > 0.94
 
 
-def test_a_long_repeated_url_yields_few_rules(spark):
-    url = "http://x.test/" + "/".join(map(str, range(300)))
-    rules = mine_rules(small_frame(spark, [(url, True)] * 50, LABELLED), Mining(proposed_tokens=5))
-    assert rules.count() == 5
+def test_no_rule_hides_in_long_urls(spark):
+    chance, rows = random.Random(0), []
+    for _ in range(400):
+        path = chance.sample("abcdefghijkl", chance.choice((1, 2, 6, 10)))
+        host = chance.choice(("casino", "news", "shop", "wiki"))
+        unwanted = host == "casino" or {"a", "b", "c"} <= set(path)
+        rows.append((f"https://{host}/{'/'.join(path)}", unwanted != (chance.random() < 0.05)))
+    expected = sorted(plain_rules(rows, 3))
+    assert ["path:a", "path:b", "path:c"] in [rule for rule, *_ in expected]
+    rules = mine_rules(small_frame(spark, rows, LABELLED), Mining(max_tokens=3))
+    assert sorted(rules.select("tokens", "support", "confidence").collect()) == expected
+
+
+def test_a_long_repeated_url_yields_a_rule_per_token_and_no_combination(spark):
+    url = "https://x.test/" + "/".join(map(str, range(300)))
+    rules = mine_rules(small_frame(spark, [(url, True)] * 50, LABELLED))
+    assert sorted(row.tokens for row in rules.collect()) == [[token] for token in tokens(url)]
 
 
 def test_site_rules_on_odd_urls(spark):
