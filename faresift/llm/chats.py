@@ -3,7 +3,7 @@
 Chat services log the whole history with every request, so a log holds many snapshots that merely
 begin a longer conversation. Every turn gets a rolling hash of the turns up to it, and an anti-join
 removes each conversation whose last hash also occurs before the end of another. This runs on
-digests; the texts are shuffled once, for rendering.
+digests. The texts are shuffled once, for rendering, and once more if their conversation is split.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faresift.llm.documents import measured
 from faresift.operators.ordering import running
 from faresift.runtime import materialise
 
@@ -23,7 +24,7 @@ UNKNOWN_ROLE = "unknown"
 class ChatTemplate:
     """A turn reads `opening`, role, `separator`, text, `closing`.
 
-    A rendered row covers `part_turns` consecutive turn numbers, which bounds its size.
+    A rendered row holds at most `part_turns` turns, however they are numbered.
     """
 
     opening: str = "<|im_start|>"
@@ -39,28 +40,7 @@ def maximal_conversations(log: DataFrame) -> DataFrame:
     Conversations are compared by their sequences of roles and texts, not by turn numbers. The
     smallest id stands for all `n_copies` equal ones.
     """
-    order, lanes = ["turn", "digest"], ["low", "high"]
-    turns = materialise(_turns(log).select("conv_id", *order).distinct())
-    # The sum of hashes of (position, turn) extends by one term per turn. Two lanes give 128 bits.
-    terms = {
-        lane: F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(20, 0)") for lane in lanes
-    }
-    numbered = running(turns, ["conv_id"], order).withColumns(terms)
-    prefixes = materialise(
-        running(numbered.select("conv_id", *order, *lanes), ["conv_id"], order, sums=lanes).select(
-            "conv_id",
-            F.struct("position", *(f"running_{lane}" for lane in lanes)).alias("prefix"),
-            (F.col("position") == F.col("group_size")).alias("is_whole"),
-        )
-    )
-    continued = prefixes.where("NOT is_whole").select("prefix").distinct()
-    return (
-        prefixes.where("is_whole")
-        .groupBy("prefix")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(continued, "prefix", "left_anti")
-        .select("conv_id", F.col("prefix.position").alias("n_turns"), "n_copies")
-    )
+    return _maximal(_prefixes(log))
 
 
 def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -68,19 +48,19 @@ def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate()) -> Dat
 
     The result has `conv_id`, `part`, `n_turns`, `n_copies`, `text` and `trained_spans`, the ranges
     of code points (end exclusive) with the trained role's texts and their closings. A conversation
-    is one row, part 0, unless its turn numbers pass `part_turns`; then its parts follow each other.
+    is one row, part 0, unless it has over `part_turns` turns; then its parts follow each other.
 
     Repeated rows count once. Different rows with one turn number all stay, ordered by a digest of
     their content, and null turn numbers come first. A null role is `unknown` and a null text is
     empty. Rows without a conv_id are in no conversation. Other columns are ignored.
     """
-    number = F.greatest("turn", F.lit(0))
-    turns = _turns(log).withColumn("part", F.floor(number / template.part_turns))
-    keys = ["conv_id", "part"]
-    kept = turns.select(*keys).distinct().join(maximal_conversations(log), "conv_id")
+    prefixes, keys = _prefixes(log), ["conv_id", "part"]
+    each_part = F.expr(f"explode(sequence(0L, (n_turns - 1) DIV {template.part_turns}))")
+    kept = _maximal(prefixes).withColumn("part", each_part)
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
     return (
-        turns.groupBy(*keys)
+        _in_parts(_turns(log), prefixes, template.part_turns)
+        .groupBy(*keys)
         .agg(in_order.alias("turns"))
         .join(kept, keys)
         .withColumn("pieces", F.transform("turns", lambda turn: _render(turn, template)))
@@ -103,6 +83,51 @@ def _turns(log: DataFrame) -> DataFrame:
     )
 
 
+def _prefixes(log: DataFrame) -> DataFrame:
+    """Each distinct turn with the `prefix` that it ends: a length and a rolling hash."""
+    order, lanes = ["turn", "digest"], ["low", "high"]
+    turns = materialise(_turns(log).select("conv_id", *order).distinct())
+    # The sum of hashes of (position, turn) extends by one term per turn. Two lanes give 128 bits.
+    terms = {
+        lane: F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(20, 0)") for lane in lanes
+    }
+    numbered = running(turns, ["conv_id"], order).withColumns(terms)
+    return materialise(
+        running(numbered.select("conv_id", *order, *lanes), ["conv_id"], order, sums=lanes).select(
+            "conv_id",
+            *order,
+            F.struct("position", *(f"running_{lane}" for lane in lanes)).alias("prefix"),
+            (F.col("position") == F.col("group_size")).alias("is_whole"),
+        )
+    )
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    continued = prefixes.where("NOT is_whole").select("prefix").distinct()
+    return (
+        prefixes.where("is_whole")
+        .groupBy("prefix")
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+        .join(continued, "prefix", "left_anti")
+        .select("conv_id", F.col("prefix.position").alias("n_turns"), "n_copies")
+    )
+
+
+def _in_parts(turns: DataFrame, prefixes: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's `part`. Only the turns of long conversations look up their position."""
+    later = prefixes.where(F.col("prefix.position") > part_turns)
+    long = measured(later.where("is_whole").select("conv_id"))
+    # As a field of a struct, a null turn number equals itself.
+    key = F.struct("conv_id", "turn", "digest").alias("key")
+    parts = later.select(key, F.expr(f"(prefix.position - 1) DIV {part_turns} AS part"))
+    split = turns.join(long, "conv_id", "left_semi").select("*", key).dropDuplicates(["key"])
+    return (
+        turns.join(long, "conv_id", "left_anti")
+        .unionByName(split.join(parts, "key", "left").drop("key"), allowMissingColumns=True)
+        .fillna({"part": 0})
+    )
+
+
 def _render(turn: Column, template: ChatTemplate) -> Column:
     head = F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
     return F.concat(head, turn["text"], F.lit(template.closing))

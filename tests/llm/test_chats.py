@@ -52,6 +52,20 @@ def test_a_huge_conversation_comes_in_parts_and_absorbs_its_snapshot(spark, as_i
     assert "".join(row.text for row in parts) == rendered(turns)
 
 
+def test_parts_count_turns_however_they_are_numbered(spark, as_if_large):
+    # Made-up turns, numbered by nulls, by one number and by timestamps.
+    rows = [(1, None, "user", f"a{no}") for no in range(25)]
+    rows += [(2, 7, "user", f"b{no}") for no in range(20)]
+    rows += [(3, 1_700_000_000 + 60 * no, "user", f"c{no}") for no in range(10)]
+    log = small_frame(spark, rows * 2, LOG)
+    parts = sorted(format_chats(log, ChatTemplate(part_turns=10)).collect())
+    sizes = [(row.conv_id, row.part, row.text.count("<|im_start|>")) for row in parts]
+    assert sizes == [(1, 0, 10), (1, 1, 10), (1, 2, 5), (2, 0, 10), (2, 1, 10), (3, 0, 10)]
+    whole = "".join(row.text for row in parts)
+    assert all(whole.count(rendered([row[2:]])) == 1 for row in rows)
+    assert parts[-1].text == rendered(row[2:] for row in rows[-10:])
+
+
 def test_nulls_ties_and_empty_logs(spark):
     # Made-up turns.
     rows = [(1, 0, None, None), (1, None, "user", "a"), (None, 0, "user", "lost")]
