@@ -12,12 +12,12 @@ it as a tree would, so every stump is exact.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, pairwise
+from operator import methodcaller
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -26,13 +26,23 @@ from pyspark.sql import DataFrame, SparkSession
 from faresift.learners.base import Fitted, Learner, TrainingSet
 from faresift.learners.bins import SEARCH_BINS, Bins, Columns, Layout
 from faresift.learners.blocks import Block
+from faresift.learners.boosting import saved_trees
 from faresift.learners.growth import Grower, TreePlan
 from faresift.learners.histograms import Histogram
-from faresift.learners.models import TreeModel
+from faresift.learners.models import TreeModel, node_rows
+from faresift.learners.reweighting import (
+    TREE_ROUNDS,
+    Round,
+    boosted_trees,
+    log_shrinkage,
+    tree_rounds_frame,
+    weigh_leaves,
+)
 from faresift.learners.rules import TIE_TOLERANCE, TINY, GrowthRule
 from faresift.learners.search import best_split
 from faresift.learners.trees import ROOT, NodeRow, Tree
 from faresift.runtime import small_frame
+from faresift.schema import TREE_NODES
 from faresift.settings import POSITIVE, setting, whole
 from faresift.sources.folders import Folder
 
@@ -41,6 +51,7 @@ ROUNDS = (
     "weighted_error double, alpha double"
 )
 SAVE_EVERY = 1000
+SAVE_TREES_EVERY = 20
 MAX_WATCHED = 36
 # The watched cuts are chosen so that a pass provably returns at most this many sums.
 MAX_SUMS = 1 << 20
@@ -67,16 +78,10 @@ class Stump(NamedTuple):
         sides: Sequence[Sequence[float]],
         learning_rate: float = 1.0,
     ) -> Stump | None:
-        """The stump whose left and right side hold these (non-fraud, fraud) weights.
-
-        Each side predicts its heavier class, 0 at a draw. None if that is no better than chance.
-        """
-        classes = [int(fraud > legit * (1 + TIE_TOLERANCE)) for legit, fraud in sides]
-        missed = sum(side[1 - predicted] for side, predicted in zip(sides, classes))
-        error = float(missed / sum(map(sum, sides)))
-        if error >= 0.5 - TIE_TOLERANCE:
+        """The stump whose sides hold these (non-fraud, fraud) weights, if it beats chance."""
+        if (weighed := weigh_leaves(sides, learning_rate)) is None:
             return None
-        alpha = learning_rate * math.log((1 - error) / error) if error else 1.0
+        classes, error, alpha = weighed
         return cls(feature, threshold, *classes, error, alpha)
 
     @property
@@ -153,8 +158,8 @@ class StumpBooster:
                     if cut not in watched:
                         break
                     missed ^= keys & (2 << watched.index(cut)) != 0
-                factors = np.exp(stump.alpha * np.array([-0.5, 0.5]) - log_shrinkage(stump))
-                weights *= factors.take(missed)
+                shrinkage = log_shrinkage(stump.weighted_error, stump.alpha)
+                weights *= np.exp(stump.alpha * np.array([-0.5, 0.5]) - shrinkage).take(missed)
 
     def _cut_of(self, stump: Stump) -> _Cut:
         slot = self._bins.slots[stump.feature]
@@ -261,7 +266,7 @@ class _Vote:
         left, right = stump.votes
         self._constant += right
         self.jumps[cut] = self.jumps.pop(cut, 0.0) + left - right
-        self._log_scale += log_shrinkage(stump)
+        self._log_scale += log_shrinkage(stump.weighted_error, stump.alpha)
 
     def __call__(self, block: Block) -> np.ndarray:
         """Each row's weight, and its weight as a fraud."""
@@ -270,12 +275,6 @@ class _Vote:
         return np.array([weights, weights * block.label])
 
 
-def log_shrinkage(stump: Stump) -> float:
-    """How the total weight changes when misses grow and hits shrink by exp(alpha / 2)."""
-    error = stump.weighted_error
-    return math.log(error * math.exp(stump.alpha) + 1 - error) - stump.alpha / 2
-
-
 def _row_counts(layout: Layout, block: Block) -> Iterator[tuple[int, np.ndarray]]:
     for slot, size in enumerate(layout.sizes):
         yield slot, np.bincount(block.inputs.bins[slot], minlength=size)
@@ -330,23 +329,50 @@ def _merge_sums(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndar
 
 @dataclass(frozen=True)
 class AdaBoost(Learner):
-    """Boosted stumps. Training ends early if a stump is perfect or no better than chance."""
+    """Boosted gini trees of `max_depth`, by default stumps. Deeper ones take a pass per level.
+
+    Training ends early if a tree is perfect or no better than chance.
+    """
 
     name: ClassVar[str] = "adaboost"
 
     n_estimators: int = setting(10_000, whole(1))
     learning_rate: float = setting(1.0, POSITIVE)
     max_bins: int = setting(SEARCH_BINS, whole(2))
+    max_depth: int = setting(1, whole(1))
 
     def fit(self, data: TrainingSet, progress: Folder) -> Fitted:
-        saved = progress.latest()
-        stumps = [Stump(*row[1:]) for row in sorted(saved.read(ROUNDS).collect())] if saved else []
         rows, n_rows = data.subset("train"), data.sizes["train"].total
         bins = Bins.fit(rows, data.spec.features, max_bins=self.max_bins)
         with Grower.on(rows, n_rows, bins) as grower:
-            booster = StumpBooster(grower, self.learning_rate, stumps)
-            for stump in islice(booster, self.n_estimators - len(stumps)):
-                stumps.append(stump)
-                if len(stumps) % SAVE_EVERY == 0 and stump.weighted_error:
-                    (progress / len(stumps)).write(rounds_frame(progress.spark, stumps))
+            if self.max_depth == 1:
+                return self._fit_stumps(grower, progress)
+            return self._fit_trees(grower, data.sizes["resampled"].total, progress)
+
+    def _fit_stumps(self, grower: Grower, progress: Folder) -> Fitted:
+        saved = progress.latest()
+        stumps = [Stump(*row[1:]) for row in sorted(saved.read(ROUNDS).collect())] if saved else []
+        booster = StumpBooster(grower, self.learning_rate, stumps)
+        for stump in islice(booster, self.n_estimators - len(stumps)):
+            stumps.append(stump)
+            if len(stumps) % SAVE_EVERY == 0 and stump.weighted_error:
+                (progress / len(stumps)).write(rounds_frame(progress.spark, stumps))
         return Fitted(stump_model(stumps), {"rounds": rounds_frame(progress.spark, stumps)})
+
+    def _fit_trees(self, grower: Grower, pool_size: int, progress: Folder) -> Fitted:
+        spark, bins, trees, rounds = progress.spark, grower.bins, [], []
+        if saved := progress.latest():
+            done = sorted((saved / "rounds").read(TREE_ROUNDS).collect())
+            trees, rounds = saved_trees(progress, bins), [Round(*row[1:]) for row in done]
+        rule = GrowthRule("gini", self.max_depth, learning_rate=self.learning_rate)
+        following = boosted_trees(grower, rule, pool_size, tuple(trees), tuple(rounds))
+        for tree, own in islice(following, self.n_estimators - len(trees)):
+            trees.append(tree)
+            rounds.append(own)
+            if len(trees) % SAVE_TREES_EVERY == 0:
+                first = len(trees) - SAVE_TREES_EVERY
+                nodes = small_frame(spark, node_rows(trees[first:], bins, first), TREE_NODES)
+                tables = {"nodes": nodes, "rounds": tree_rounds_frame(spark, rounds)}
+                (progress / len(trees)).publish(methodcaller("fill", tables))
+        model = TreeModel.of("logit", 0.0, trees or [Tree()], bins)
+        return Fitted(model, {"rounds": tree_rounds_frame(spark, rounds)})

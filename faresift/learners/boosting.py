@@ -191,14 +191,18 @@ def _save(
     folder.publish(lambda to: to.fill({"nodes": nodes, "losses": history.to_frame(folder.spark)}))
 
 
+def saved_trees(progress: Folder, bins: Bins) -> list[Tree]:
+    """The trees in the `nodes` of all numbered steps of a fit, of which there must be one."""
+    table = collect_model_table((progress / "[0-9]*/nodes").read(TREE_NODES))
+    by_tree = groupby(read_nodes(table.sort_by("tree_no")), lambda node: node.tree_no)
+    return [Tree.from_rows(nodes, bins) for _, nodes in by_tree]
+
+
 def _restore(progress: Folder, bins: Bins) -> tuple[list[Tree], LossHistory]:
     latest = progress.latest()
     if latest is None:
         return [], LossHistory()
-    table = collect_model_table((progress / "[0-9]*/nodes").read(TREE_NODES))
-    by_tree = groupby(read_nodes(table.sort_by("tree_no")), lambda node: node.tree_no)
-    trees = [Tree.from_rows(nodes, bins) for _, nodes in by_tree]
-    return trees, LossHistory.from_frame((latest / "losses").read())
+    return saved_trees(progress, bins), LossHistory.from_frame((latest / "losses").read())
 
 
 @dataclass(frozen=True)

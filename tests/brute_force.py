@@ -95,6 +95,27 @@ def stumps(columns, label, weight, n_rounds, learning_rate=1.0):
         weight /= weight.sum()
 
 
+def boosted_trees(columns, label, weight, n_rounds, max_depth, learning_rate):
+    """(leaves, error, alpha, each row's class) for each AdaBoost round on deeper trees."""
+
+    def leaves_of(rows, levels):
+        options = list(cuts(columns[rows])) if levels and len(set(label[rows])) > 1 else []
+        if not options:
+            return [rows]
+        *_, left = best_cut(options, label[rows], weight[rows])
+        return leaves_of(rows[left], levels - 1) + leaves_of(rows[~left], levels - 1)
+
+    for _ in range(n_rounds):
+        weight, predicted = weight / weight.sum(), np.zeros(len(label))
+        leaves = leaves_of(np.arange(len(label)), max_depth)
+        for rows in leaves:
+            predicted[rows] = weight[rows] @ (2 * label[rows] - 1) > 1e-13
+        error = float(weight[predicted != label].sum())
+        alpha = learning_rate * math.log((1 - error) / error)
+        yield len(leaves), error, alpha, predicted
+        weight = weight * np.exp(alpha * (predicted != label))
+
+
 def newton_leaves(columns, n_nominal, gradient, hessian, l2, n_leaves):
     """The row sets of a tree grown best leaf first, trying every cut and category set."""
 

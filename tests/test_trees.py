@@ -19,6 +19,8 @@ from faresift.learners.boosting import (
 from faresift.learners.exact import exact_stumps, exact_tree
 from faresift.learners.forests import DecisionTree, ExtraTrees, RandomForest
 from faresift.learners.models import node_rows, sigmoid
+from faresift.learners.reweighting import boosted_trees
+from faresift.learners.rules import GrowthRule
 from faresift.learners.trees import ROOT
 from faresift.operators import dealing
 from faresift.operators.dealing import Share
@@ -141,6 +143,33 @@ def test_adaboost_equals_brute_force_whatever_it_watches(
     assert np.allclose(fitted.model.margin(train), vote)
 
 
+@pytest.mark.parametrize("max_depth, learning_rate, max_bins", [(3, 1.0, 8192), (2, 0.5, 16)])
+def test_adaboost_of_deeper_trees_equals_brute_force_also_when_resumed(
+    data, train, progress, monkeypatch, max_depth, learning_rate, max_bins
+):
+    monkeypatch.setattr(adaboost, "SAVE_TREES_EVERY", 2)
+    AdaBoost(5, learning_rate, max_bins, max_depth).fit(data, progress)
+    assert sorted(progress.numbers()) == [2, 4]
+    fitted = AdaBoost(7, learning_rate, max_bins, max_depth).fit(data, progress)
+    rounds = list(brute_force.boosted_trees(*arrays(train), 7, max_depth, learning_rate))
+    expected = [(no, *own[:3]) for no, own in enumerate(rounds, 1)]
+    assert_same_rows(fitted.tables["rounds"].collect(), expected)
+    vote = sum(alpha * (2 * predicted - 1) for *_, alpha, predicted in rounds)
+    assert np.allclose(fitted.model.margin(train), vote)
+
+
+@pytest.mark.parametrize(
+    "values, labels, expected",
+    [([1, 2, 3], [0, 1, 0], [(3, 0.0, 1.0)]), ([1, 1, 2, 2], [0, 1, 0, 1], []), ([], [], [])],
+)
+def test_boosting_stops_at_a_perfect_or_useless_tree(spark, values, labels, expected):
+    schema = "row_id bigint, x double, fraud int, copies int"
+    rows = small_frame(spark, zip(range(9), values, labels, [1] * 9), schema)
+    with growth.Grower.on(rows, len(values), Bins.fit(rows, ["x"])) as grower:
+        boosted = boosted_trees(grower, GrowthRule("gini", 2), len(values), [], [])
+        assert [own for _, own in boosted] == expected
+
+
 def test_leafwise_trees_equal_an_exhaustive_best_first_search(data, train, progress):
     settings = LeafwiseBoosting(
         n_estimators=3,
