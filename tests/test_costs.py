@@ -5,11 +5,17 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from faresift.learners.bins import Bins, OrderedBins
 from faresift.learners.blocks import Blocks
-from faresift.learners.boosting import GradientBoosting
+from faresift.learners.boosting import GradientBoosting, LeafwiseBoosting
+from faresift.learners.models import margin_loss
+from faresift.learners.trees import ROOT, Split, Tree
+from faresift.plans.preparation import prepare
 from faresift.schema import FeatureSpec
+from faresift.settings import Preparation
 from faresift.sources.folders import Folder
 from tests.compare import is_close
 from tests.test_many_values import prepared
@@ -60,3 +66,23 @@ def test_gradient_boosting_takes_one_light_pass_per_level(prices, progress, pass
     assert len(passes) == 4 and max(own.row_bytes for own in passes) < 18
     zoomed = replace(settings, max_bins=99).fit(prices, progress)
     assert is_close(nodes_of(fitted), nodes_of(zoomed))
+
+
+def test_early_stopping_reads_bins_and_few_values(spark, prices, price_folder, progress, passes):
+    split = Preparation(validation_share=0.1)
+    data = prepare(spark, price_folder, price_folder, split, PRICES).data
+    fitted = LeafwiseBoosting(2, num_leaves=6, early_stopping_rounds=5).fit(data, progress)
+    assert max(own.row_bytes for own in passes) < 18
+    held = data.subset("validation").toArrow()
+    expected = margin_loss(fitted.model.margin(held), held["fraud"].to_numpy()).mean()
+    (best,) = fitted.tables["loss_history"].where("is_best").collect()
+    assert best.val_loss == pytest.approx(expected, rel=1e-12)
+
+
+def test_values_between_and_beyond_the_bins_go_by_the_threshold():
+    bins = Bins((OrderedBins("x", np.array([1.0, 5.0]), np.array([2.0, 6.0])),))
+    rows = pa.table({"x": [None, 0.0, 1.5, 3.0, 4.0, 5.0, 7.0]})
+    columns = bins.assign(rows)._replace(strays=bins.strays(rows))
+    tree = Tree({ROOT: Split(0, False, *bins.features[0].cut_between(1, 2))}, {}, {2: 0, 3: 1})
+    assert columns.strays[0].tolist() == [1, 3, 4, 6]
+    assert tree.predict(columns).tolist() == [1, 0, 0, 0, 1, 1, 1]
