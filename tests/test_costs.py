@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from faresift.learners.adaboost import AdaBoost
 from faresift.learners.bins import Bins, OrderedBins
 from faresift.learners.blocks import Blocks
 from faresift.learners.boosting import GradientBoosting, LeafwiseBoosting
+from faresift.learners.growth import Grower
 from faresift.learners.models import margin_loss
 from faresift.learners.trees import ROOT, Split, Tree
 from faresift.plans.preparation import prepare
@@ -60,6 +62,18 @@ def passes(monkeypatch):
     return made
 
 
+def calls_of(monkeypatch, owner, name):
+    """The arguments of each call of a function from now on."""
+    function, calls = getattr(owner, name), []
+
+    def watched(*arguments, **named):
+        calls.append(arguments)
+        return function(*arguments, **named)
+
+    monkeypatch.setattr(owner, name, watched)
+    return calls
+
+
 def test_gradient_boosting_takes_one_light_pass_per_level(prices, progress, passes):
     settings = GradientBoosting(n_estimators=2, max_depth=2)
     fitted = settings.fit(prices, progress)
@@ -86,3 +100,10 @@ def test_values_between_and_beyond_the_bins_go_by_the_threshold():
     tree = Tree({ROOT: Split(0, False, *bins.features[0].cut_between(1, 2))}, {}, {2: 0, 3: 1})
     assert columns.strays[0].tolist() == [1, 3, 4, 6]
     assert tree.predict(columns).tolist() == [1, 0, 0, 0, 1, 1, 1]
+
+
+def test_stumps_on_many_prices_need_no_zooming(prices, progress, monkeypatch):
+    expected = AdaBoost(8, max_bins=999).fit(prices, progress).tables["rounds"].collect()
+    zooms = calls_of(monkeypatch, Grower, "settle")
+    assert is_close(AdaBoost(8).fit(prices, progress).tables["rounds"].collect(), expected)
+    assert not zooms
