@@ -16,6 +16,7 @@ from faresift.learners.growth import Grower
 from faresift.learners.models import margin_loss
 from faresift.learners.trees import ROOT, Split, Tree
 from faresift.plans.preparation import prepare
+from faresift.plans.sweeps import sweep
 from faresift.schema import FeatureSpec
 from faresift.settings import Preparation
 from faresift.sources.folders import Folder
@@ -107,3 +108,16 @@ def test_stumps_on_many_prices_need_no_zooming(prices, progress, monkeypatch):
     zooms = calls_of(monkeypatch, Grower, "settle")
     assert is_close(AdaBoost(8).fit(prices, progress).tables["rounds"].collect(), expected)
     assert not zooms
+
+
+def test_trials_share_one_binned_copy(spark, prices, price_folder, progress, monkeypatch):
+    packed, split = calls_of(monkeypatch, Blocks, "__init__"), Preparation(test_share=0.01)
+    settings, space = LeafwiseBoosting(2, 1.0), {"num_leaves": (2, 3, 5)}
+    split = replace(split, fraud_ratio=0)
+    done = sweep(spark, price_folder, price_folder, settings, space, preparation=split, spec=PRICES)
+    assert len(packed) == 1 and not packed[0][0]._fixed.is_cached
+    test = prices.subset("test").toArrow()
+    for trial in done.trials.collect():
+        model = replace(settings, num_leaves=trial.num_leaves).fit(prices, progress).model
+        flagged = test["fraud"].to_numpy()[model.decide(test)]
+        assert (trial.tp, trial.fp) == (flagged.sum(), len(flagged) - flagged.sum())
