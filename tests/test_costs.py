@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from faresift.learners import growth
 from faresift.learners.adaboost import AdaBoost
 from faresift.learners.bins import Bins, OrderedBins
 from faresift.learners.blocks import Blocks
@@ -121,3 +122,15 @@ def test_trials_share_one_binned_copy(spark, prices, price_folder, progress, mon
         model = replace(settings, num_leaves=trial.num_leaves).fit(prices, progress).model
         flagged = test["fraud"].to_numpy()[model.decide(test)]
         assert (trial.tp, trial.fp) == (flagged.sum(), len(flagged) - flagged.sum())
+
+
+def test_deep_levels_still_subtract_when_few_histograms_fit(prices, progress, monkeypatch):
+    settings = LeafwiseBoosting(1, num_leaves=30)
+    built = calls_of(monkeypatch, Grower, "_pass")
+    expected = nodes_of(settings.fit(prices, progress))
+    n_built, n_cells = sum(len(jobs) for _, jobs, *_ in built), sum(built[0][0].bins.layout.sizes)
+    widest = 2 * max(len(jobs) for _, jobs, *_ in built)
+    monkeypatch.setattr(growth, "KEPT_BYTES", widest * n_cells * growth.CELL_BYTES)
+    built.clear()
+    assert nodes_of(settings.fit(prices, progress)) == expected
+    assert sum(len(jobs) for _, jobs, *_ in built) == n_built
