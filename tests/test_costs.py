@@ -7,13 +7,15 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
-from faresift.learners import growth
+from faresift.learners import blocks, growth
 from faresift.learners.adaboost import AdaBoost
 from faresift.learners.bins import Bins, OrderedBins
 from faresift.learners.blocks import Blocks
-from faresift.learners.boosting import GradientBoosting, LeafwiseBoosting
+from faresift.learners.boosting import GradientBoosting, LeafwiseBoosting, NewtonBoosting
 from faresift.learners.growth import Grower
+from faresift.learners.histograms import Histogram
 from faresift.learners.models import margin_loss
 from faresift.learners.trees import ROOT, Split, Tree
 from faresift.plans.preparation import prepare
@@ -134,3 +136,18 @@ def test_deep_levels_still_subtract_when_few_histograms_fit(prices, progress, mo
     built.clear()
     assert nodes_of(settings.fit(prices, progress)) == expected
     assert sum(len(jobs) for _, jobs, *_ in built) == n_built
+
+
+def test_partial_histograms_of_a_large_table_are_not_collected(prices, progress, monkeypatch):
+    settings, collect, collected = NewtonBoosting(1, max_depth=3), RDD.collect, []
+    expected = nodes_of(settings.fit(prices, progress))
+
+    def watched(items):
+        collected.extend(own := collect(items))
+        return own
+
+    monkeypatch.setattr(blocks, "MANY_ROWS", 10_000)
+    monkeypatch.setattr(blocks, "TINY_BYTES", 2500)
+    monkeypatch.setattr(RDD, "collect", watched)
+    assert nodes_of(settings.fit(prices, progress)) == expected
+    assert collected and not any(isinstance(value, Histogram) for _, value in collected)
