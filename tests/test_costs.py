@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD
+from pyspark import RDD, TaskContext
 
 from faresift.learners import blocks, growth
 from faresift.learners.adaboost import AdaBoost
@@ -18,6 +18,8 @@ from faresift.learners.growth import Grower
 from faresift.learners.histograms import Histogram
 from faresift.learners.models import margin_loss
 from faresift.learners.trees import ROOT, Split, Tree
+from faresift.operators import dealing
+from faresift.plans import sampling
 from faresift.plans.preparation import prepare
 from faresift.plans.sweeps import sweep
 from faresift.schema import FeatureSpec
@@ -151,3 +153,27 @@ def test_partial_histograms_of_a_large_table_are_not_collected(prices, progress,
     monkeypatch.setattr(RDD, "collect", watched)
     assert nodes_of(settings.fit(prices, progress)) == expected
     assert collected and not any(isinstance(value, Histogram) for _, value in collected)
+
+
+def test_many_hands_are_packed_by_a_task_each_and_keep_their_order(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "HAND_ROWS", 100)
+    cores = spark.sparkContext.defaultParallelism
+    n_rows = 300 * cores
+    rows = spark.range(n_rows).selectExpr("id AS row_id", "0 AS fraud", "1 AS copies")
+    with Blocks.pack(rows, n_rows, ["copies"], lambda _: TaskContext.get().partitionId()) as packed:
+        found = packed._blocks.collect()
+    assert packed.n_partitions == cores
+    assert {block.inputs for block in found} == set(range(dealing.partition_count(n_rows)))
+    ends = np.cumsum([0, *(len(block.label) for block in found)]).tolist()
+    assert [*(block.shares["copies"].before for block in found), n_rows] == ends
+
+
+def test_chosen_tickets_are_not_sorted_and_their_tasks_follow_the_rows(
+    spark, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(sampling, "JOINED_PER_TASK", 10)
+    tickets = spark.range(400).selectExpr("id AS row_id", "id % 3 = 0 AS kept")
+    chosen = sampling.chosen_tickets(tickets, tickets, 400)
+    assert sorted(row.row_id for row in chosen.collect()) == list(range(0, 400, 3))
+    assert chosen.rdd.getNumPartitions() > 40
+    assert "Sort" not in chosen._jdf.queryExecution().executedPlan().toString()
