@@ -177,3 +177,12 @@ def test_chosen_tickets_are_not_sorted_and_their_tasks_follow_the_rows(
     assert sorted(row.row_id for row in chosen.collect()) == list(range(0, 400, 3))
     assert chosen.rdd.getNumPartitions() > 40
     assert "Sort" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shuffled_parts_are_merged_as_they_arrive(spark):
+    def merge(parts):
+        totals, most_held = zip(*parts)
+        return sum(totals), max(len(parts), *most_held)
+
+    parts = spark.sparkContext.parallelize([("key", (1, 1))] * 9, 9)
+    assert blocks._merge_by_key(parts, merge).collect() == [("key", (9, 2))]
