@@ -11,9 +11,10 @@ from pyspark import RDD, TaskContext
 
 from faresift.learners import blocks, growth
 from faresift.learners.adaboost import AdaBoost
-from faresift.learners.bins import Bins, OrderedBins
+from faresift.learners.bins import Binning, Bins, OrderedBins
 from faresift.learners.blocks import Blocks
 from faresift.learners.boosting import GradientBoosting, LeafwiseBoosting, NewtonBoosting
+from faresift.learners.forests import RandomForest
 from faresift.learners.growth import Grower
 from faresift.learners.histograms import Histogram
 from faresift.learners.models import margin_loss
@@ -186,3 +187,19 @@ def test_shuffled_parts_are_merged_as_they_arrive(spark):
 
     parts = spark.sparkContext.parallelize([("key", (1, 1))] * 9, 9)
     assert blocks._merge_by_key(parts, merge).collect() == [("key", (9, 2))]
+
+
+def plans_for(data, feature_sets, forest):
+    size, n_features = data.sizes["resampled"].total, len(data.spec.features)
+    forests = [forest.plans("copies", size, n_features, frozenset(own)) for own in feature_sets]
+    return [plan for plans in forests for plan in plans]
+
+
+def test_a_level_in_several_passes_draws_each_sample_about_once(prices, monkeypatch):
+    plans = plans_for(prices, [{0}, {2}, {3}], RandomForest(n_estimators=6, max_depth=1))
+    monkeypatch.setattr(growth, "TASK_BYTES", 5 * 33 * growth.CELL_BYTES)
+    made = calls_of(monkeypatch, Grower, "_pass")
+    with prices.grower(Binning(64)) as grower:
+        grower.grow(plans)
+    n_draws = sum(len({plans[job.tree_no].sample for job in jobs}) for _, jobs, *_ in made)
+    assert len(made) == 3 and n_draws == 6
