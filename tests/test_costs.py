@@ -203,3 +203,17 @@ def test_a_level_in_several_passes_draws_each_sample_about_once(prices, monkeypa
         grower.grow(plans)
     n_draws = sum(len({plans[job.tree_no].sample for job in jobs}) for _, jobs, *_ in made)
     assert len(made) == 3 and n_draws == 6
+
+
+def rules_of(trees):
+    return [(tree.splits, {leaf: tree.values[leaf] for leaf in tree.leaves()}) for tree in trees]
+
+
+def test_trees_that_each_lack_a_feature_share_their_histograms(prices, monkeypatch):
+    forest = RandomForest(n_estimators=1, max_depth=2, max_features=2)
+    plans = plans_for(prices, [{0, 1, 2, 3} - {slot} for slot in range(4)], forest)
+    made = calls_of(monkeypatch, Grower, "_pass")
+    with prices.grower(Binning(64)) as grower:
+        together = grower.grow(plans)
+        assert [len(job.subject) for job in made[0][1]] == [3]
+        assert rules_of(together) == rules_of(grower.grow([plan])[0] for plan in plans)
