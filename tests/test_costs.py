@@ -2,6 +2,7 @@
 
 import pickle
 from dataclasses import replace
+from itertools import batched
 from types import SimpleNamespace
 
 import numpy as np
@@ -217,3 +218,24 @@ def test_trees_that_each_lack_a_feature_share_their_histograms(prices, monkeypat
         together = grower.grow(plans)
         assert [len(job.subject) for job in made[0][1]] == [3]
         assert rules_of(together) == rules_of(grower.grow([plan])[0] for plan in plans)
+
+
+@pytest.mark.parametrize("features", [{0}, {2, 3}, {1, 2}])
+def test_trees_on_few_features_route_each_combination_once(prices, monkeypatch, features):
+    plans = plans_for(prices, [features], RandomForest(n_estimators=8, max_depth=3, max_features=2))
+    with prices.grower(Binning(64)) as grower:
+        stored = grower.blocks._blocks.collect()
+
+    def in_this_process(_, summarise, merge, max_bytes, finish, together):
+        parts = (part for own in batched(stored, together) for part in summarise(own))
+        return {key: finish(key, merged) for key, merged in blocks._merged(merge, parts)}
+
+    monkeypatch.setattr(Blocks, "aggregate", in_this_process)
+    with monkeypatch.context() as row_by_row:
+        row_by_row.setattr(growth, "FEW_FEATURES", 0)
+        expected = rules_of(grower.grow(plans))
+    monkeypatch.setattr(growth, "MANY_JOBS", 0)
+    routed = calls_of(monkeypatch, growth, "descend")
+    assert rules_of(grower.grow(plans)) == expected
+    n_combinations = prices.rows.select(*(PRICES.features[x] for x in features)).distinct().count()
+    assert max(len(rows) for *_, rows in routed) <= n_combinations
