@@ -12,7 +12,7 @@ from pyspark import RDD, TaskContext
 
 from faresift.learners import blocks, growth
 from faresift.learners.adaboost import AdaBoost
-from faresift.learners.bins import Binning, Bins, OrderedBins
+from faresift.learners.bins import Binning, Bins, Columns, Layout, OrderedBins, narrowed
 from faresift.learners.blocks import Blocks
 from faresift.learners.boosting import GradientBoosting, LeafwiseBoosting, NewtonBoosting
 from faresift.learners.forests import RandomForest
@@ -239,3 +239,34 @@ def test_trees_on_few_features_route_each_combination_once(prices, monkeypatch,
     assert rules_of(grower.grow(plans)) == expected
     n_combinations = prices.rows.select(*(PRICES.features[x] for x in features)).distinct().count()
     assert max(len(rows) for *_, rows in routed) <= n_combinations
+
+
+def test_boosted_trials_share_their_passes(spark, prices, price_folder, monkeypatch):
+    made, split = calls_of(monkeypatch, Grower, "_pass"), Preparation(test_share=0.01)
+    settings, space = GradientBoosting(2), {"learning_rate": (0.1, 1.0), "max_depth": (1, 2)}
+    split = replace(split, fraud_ratio=0)
+    done = sweep(spark, price_folder, price_folder, settings, space, preparation=split, spec=PRICES)
+    assert done.trials.count() == 4 and len(made) == 4
+
+
+def test_boosters_fitted_together_equal_those_fitted_alone(prices, progress):
+    one_side = LeafwiseBoosting(2, num_leaves=2, top_rate=0.3)
+    boosters = [one_side, GradientBoosting(1, max_depth=1), replace(one_side, learning_rate=1.0)]
+    boosters.append(NewtonBoosting(1, max_depth=2, num_parallel_tree=2, subsample=0.5))
+    fits = [(booster, progress / no) for no, booster in enumerate(boosters)]
+    together = LeafwiseBoosting.fit_together(fits, prices)
+    assert list(map(nodes_of, together)) == [nodes_of(own.fit(prices, to)) for own, to in fits]
+
+
+def test_small_features_are_summed_as_one(monkeypatch):
+    random, sizes, n_rows = np.random.default_rng(0), (5, 900, 30, 4, 3), 80_000
+    bins = [narrowed(random.integers(size, size=n_rows)) for size in sizes]
+    rows = np.flatnonzero(random.random(n_rows) < 0.9)
+    statistics = random.integers(1, 9, size=(3, len(rows))).astype(float)
+    layout, added, add_at = Layout(sizes, (False,) * 5), [], np.add.at
+    with monkeypatch.context() as counting:
+        counter = SimpleNamespace(at=lambda *own: added.append(len(own[1])) or add_at(*own))
+        counting.setattr(np, "add", counter)
+        found = Histogram.of(Columns(bins, {}, n_rows), statistics, rows, range(5), layout)
+    expected = np.hstack([[np.bincount(own[rows], line) for line in statistics] for own in bins])
+    assert np.array_equal(found.sums, expected) and sum(added) == 4 * len(rows)
