@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from faresift.learners import network
-from faresift.learners.backprop import LOSSES, OPTIMIZERS, apply_gradients
+from faresift.learners.backprop import LOSSES, OPTIMIZERS, Descent, apply_gradients
 from faresift.learners.blocks import Block
 from faresift.learners.models import network_margin, sigmoid
 from faresift.learners.network import EmbeddingNetwork, Network
@@ -136,3 +136,24 @@ def test_learned_embeddings_cover_every_category(spark, awkward):
     for name, own in vectors.groupby("feature"):
         assert set(own.category) == set(tickets[name])
         assert np.vstack(own.embedding).shape == (len(own), max(1, len(own) // 2))
+
+
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+def test_moving_all_layers_as_one_equals_moving_each(optimizer):
+    shape = Network((300, 200), batch_norm=True).architecture((7, 3), 2)
+    codes, numbers, label = toy_batch()
+    batch, parameters = (codes, np.float32(numbers), np.int8(label)), shape.initial(1)
+    descent = Descent(shape, parameters, optimizer, 0.01)
+    for step in range(1, 4):
+        loss, gradients, rows = shape.gradients(parameters, batch, np.random.default_rng(step))
+        apply_gradients(parameters, gradients, rows, optimizer, 0.01, step)
+        assert descent.step(batch, np.random.default_rng(step), step) == loss
+    assert all(np.array_equal(descent.parameters[name], parameters[name]) for name in parameters)
+
+
+def test_the_averages_of_an_idle_unit_never_become_subnormal():
+    parameters = {"embeddings": np.empty((3, 0, 0)), "biases0": np.ones((3, 1), np.float32)}
+    gradients, no_rows = {"biases0": np.zeros(1, np.float32)}, np.empty(0, int)
+    for step in range(1, 1200):
+        apply_gradients(parameters, gradients, no_rows, "adam", 0.001, step)
+        assert not 0 < parameters["biases0"][1, 0] < np.finfo(np.float32).tiny
