@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark import RDD, TaskContext
 
-from faresift.learners import blocks, growth
+from faresift.learners import adaboost, blocks, growth
 from faresift.learners.adaboost import AdaBoost
 from faresift.learners.bins import Binning, Bins, Columns, Layout, OrderedBins, narrowed
 from faresift.learners.blocks import Blocks
@@ -270,3 +270,13 @@ def test_small_features_are_summed_as_one(monkeypatch):
         found = Histogram.of(Columns(bins, {}, n_rows), statistics, rows, range(5), layout)
     expected = np.hstack([[np.bincount(own[rows], line) for line in statistics] for own in bins])
     assert np.array_equal(found.sums, expected) and sum(added) == 4 * len(rows)
+
+
+def test_foreseeing_cuts_saves_passes_and_changes_no_stump(prices, progress, monkeypatch):
+    monkeypatch.setattr(adaboost, "MAX_SUMS", 1 << 18)
+    made = calls_of(monkeypatch, adaboost.StumpBooster, "_sum_weights")
+    rounds, n_passes = AdaBoost(60).fit(prices, progress).tables["rounds"].collect(), len(made)
+    made.clear()
+    monkeypatch.setattr(adaboost, "FORESEEN_ROUNDS", 0, raising=False)
+    assert is_close(rounds, AdaBoost(60).fit(prices, progress).tables["rounds"].collect())
+    assert n_passes < 0.8 * len(made)
