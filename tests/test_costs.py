@@ -19,6 +19,8 @@ from faresift.learners.forests import RandomForest
 from faresift.learners.growth import Grower
 from faresift.learners.histograms import Histogram
 from faresift.learners.models import margin_loss
+from faresift.learners.network import Network
+from faresift.learners.stacking import StackedEnsemble
 from faresift.learners.trees import ROOT, Split, Tree
 from faresift.operators import dealing
 from faresift.plans import sampling
@@ -280,3 +282,13 @@ def test_foreseeing_cuts_saves_passes_and_changes_no_stump(prices, progress, mon
     monkeypatch.setattr(adaboost, "FORESEEN_ROUNDS", 0, raising=False)
     assert is_close(rounds, AdaBoost(60).fit(prices, progress).tables["rounds"].collect())
     assert n_passes < 0.8 * len(made)
+
+
+def test_ensembles_fit_equal_voters_once(spark, prices, price_folder, monkeypatch):
+    voters = LeafwiseBoosting(1), NewtonBoosting(1, max_depth=1), GradientBoosting(1, max_depth=1)
+    settings = StackedEnsemble(*voters, Network((4,), epochs=1))
+    space = {"leafwise.num_leaves": (2, 3)}
+    grown, split = calls_of(monkeypatch, Grower, "grow"), Preparation(validation_share=0.1)
+    done = sweep(spark, price_folder, price_folder, settings, space, preparation=split, spec=PRICES)
+    assert done.trials.count() == 2
+    assert sorted(len(plans) for _, plans in grown) == [1, 1, 2]
