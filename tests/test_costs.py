@@ -292,3 +292,12 @@ def test_ensembles_fit_equal_voters_once(spark, prices, price_folder, monkeypatc
     done = sweep(spark, price_folder, price_folder, settings, space, preparation=split, spec=PRICES)
     assert done.trials.count() == 2
     assert sorted(len(plans) for _, plans in grown) == [1, 1, 2]
+
+
+def test_the_trunk_of_a_lopsided_tree_is_routed_without_picking_its_rows(monkeypatch):
+    codes = narrowed(np.arange(20_000) % 200)
+    splits = {2 ** (no + 1) - 1: Split(0, False, members=np.array([no + 1])) for no in range(9)}
+    tree = Tree(splits, values={2 * node: no + 1 for no, node in enumerate(splits)} | {1023: 0})
+    tested = calls_of(monkeypatch, Split, "goes_left")
+    assert np.array_equal(tree.predict(Columns([codes], {}, len(codes))), codes * (codes < 10))
+    assert len(tested) == 9 and all(own is codes for _, own in tested)
