@@ -157,3 +157,16 @@ def test_the_averages_of_an_idle_unit_never_become_subnormal():
     for step in range(1, 1200):
         apply_gradients(parameters, gradients, no_rows, "adam", 0.001, step)
         assert not 0 < parameters["biases0"][1, 0] < np.finfo(np.float32).tiny
+
+
+def test_touched_embeddings_are_added_to_their_sum_in_place():
+    def touched(*rows):
+        states, weights = np.ones((3, len(rows), 2), np.float32), np.ones((len(rows), 1))
+        return network._Touched(np.array(rows), states, weights)
+
+    first = touched(2048, 2050)
+    earlier = network._add_up([first, touched(2050)])
+    total = network._add_up([earlier, touched(2049, 2050)])
+    assert total.states is earlier.states and first.weights.sum() == 2
+    assert total.rows[:3].tolist() == [2048, 2049, 2050]
+    assert total.states[0, :3, 0].tolist() == [1, 1, 3] and total.weights.sum() == 5
