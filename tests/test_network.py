@@ -1,13 +1,15 @@
+import tracemalloc
 from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from faresift.learners import network
 from faresift.learners.backprop import LOSSES, OPTIMIZERS, Descent, apply_gradients
 from faresift.learners.blocks import Block
-from faresift.learners.models import network_margin, sigmoid
+from faresift.learners.models import NetworkModel, network_margin, sigmoid
 from faresift.learners.network import EmbeddingNetwork, Network
 from faresift.learners.stacking import StackedEnsemble
 from faresift.operators.dealing import Share
@@ -170,3 +172,14 @@ def test_touched_embeddings_are_added_to_their_sum_in_place():
     assert total.states is earlier.states and first.weights.sum() == 2
     assert total.rows[:3].tolist() == [2048, 2049, 2050]
     assert total.states[0, :3, 0].tolist() == [1, 1, 3] and total.weights.sum() == 5
+
+
+def test_scoring_a_batch_does_not_copy_the_embedding_table():
+    vectors = np.random.default_rng(0).normal(size=(20_000, 50))
+    embeddings = {"desk": (list(map(str, range(len(vectors)))), vectors)}
+    model = NetworkModel(embeddings, (), [(np.ones((50, 1)), np.zeros(1))])
+    rows = pa.table({"desk": [7, None, -1]})
+    tracemalloc.start()
+    scores, (_, peak) = model.score(rows), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.allclose(scores, [sigmoid(vectors[7].sum()), 0.5, 0.5]) and peak < vectors.nbytes / 8
