@@ -13,6 +13,9 @@ from faresift.sources.folders import Folder
 
 COMPACT_EVERY = 16
 COMPACT_AT_SHARE = 0.25
+# Over this many pending changes, stored rows are looked up in hashed keys, so many per task.
+MANY_CHANGES = 100_000
+KEYS_PER_TASK = 1 << 18
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -66,9 +69,18 @@ class UpsertTable:
         if not batches:
             return stored
         changes = spark.read.schema(self.schema).parquet(*(batch.path for batch in batches))
-        keys = list(self.keys)
-        contested = changes.unionByName(stored.join(changes, keys, "left_semi"))
-        untouched = stored.join(changes, keys, "left_anti")
+        keys, version = list(self.keys), F.col(self.version)
+        measured = changes.agg(F.count("*"), F.count(version), F.min(version))
+        n_changes, n_versions, oldest = measured.first()
+        # A stored row that is older than every change cannot win, and need not be compared.
+        rivals = stored.where(version >= oldest) if n_versions == n_changes else stored
+        changed = changes.select(*keys)
+        contested = changes.unionByName(rivals.join(changed, keys, "left_semi"))
+        if n_changes > MANY_CHANGES:
+            n_tasks = max(stored.rdd.getNumPartitions(), n_changes // KEYS_PER_TASK + 1)
+            stored = stored.repartition(n_tasks, *keys)
+            changed = changed.repartition(n_tasks, *keys).hint("shuffle_hash")
+        untouched = stored.join(changed, keys, "left_anti")
         return newest_per_key(contested, keys, self.version).unionByName(untouched)
 
     def superseded(self) -> list[Folder]:
