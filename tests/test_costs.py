@@ -301,3 +301,20 @@ def test_the_trunk_of_a_lopsided_tree_is_routed_without_picking_its_rows(monkeyp
     tested = calls_of(monkeypatch, Split, "goes_left")
     assert np.array_equal(tree.predict(Columns([codes], {}, len(codes))), codes * (codes < 10))
     assert len(tested) == 9 and all(own is codes for _, own in tested)
+
+
+@pytest.mark.parametrize("most_cells", [0, 1 << 14])
+def test_only_large_nodes_send_back_wide_features(prices, progress, monkeypatch, most_cells):
+    settings = NewtonBoosting(1, max_depth=4, max_bins=30_000)
+    monkeypatch.setattr(growth, "KEPT_CELLS", most_cells, raising=False)
+    aggregate, n_bytes = Blocks.aggregate, []
+
+    def watched(*arguments):
+        n_bytes.append(len(pickle.dumps(results := aggregate(*arguments))))
+        return results
+
+    monkeypatch.setattr(Blocks, "aggregate", watched)
+    nodes = nodes_of(settings.fit(prices, progress))
+    assert n_bytes[2] < 0.6 * n_bytes[0]
+    monkeypatch.setattr(growth, "KEPT_BYTES", 0)
+    assert nodes == nodes_of(settings.fit(prices, progress))
